@@ -1,0 +1,101 @@
+"""Return requests counted as requests, in their current state. The report counts their articles instead."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, last_full_day, period_no
+from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, ratio, return_outcome, sums
+from tillwatch.functions.windows import Windows, per_window, windows_to_rows
+from tillwatch.operators.quantiles import exact_quantiles, value_counts
+from tillwatch.operators.series import add_quiet_days
+from tillwatch.plans.metrics.totals import detail_totals
+from tillwatch.plans.trends.calendar import in_closed_days
+from tillwatch.sources.snapshot import Source, read_table
+
+_AGE_LIMITS_DAYS = (1, 7, 30)
+
+
+def current_requests(return_request: DataFrame) -> DataFrame:
+    """One row per return: the last updated one. The other columns break ties, so row order does not matter."""
+    newest = F.max(F.struct("updated_at", "review_status", "merchant_id", "initiated_at"))
+    return return_request.groupBy("return_id").agg(newest.alias("newest")).select("return_id", "newest.*")
+
+
+def return_decisions_by_request(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Approved and declined requests and the approval rate, per merchant and window of the decision."""
+    wide = (
+        _merchants_requests(spark, source)
+        .withColumn("windows", Windows.at(as_of_ms).of("updated_at"))
+        .groupBy("merchant_id")
+        .agg(
+            *per_window("approved_requests", f"count_if(review_status = {APPROVED})"),
+            *per_window("declined_requests", f"count_if(review_status = {DECLINED})"),
+        )
+    )
+    return windows_to_rows(wide, ["merchant_id"], ["approved_requests", "declined_requests"]).withColumn(
+        "approval_rate", ratio("approved_requests", "approved_requests + declined_requests")
+    )
+
+
+def return_decision_latency(spark: SparkSession, source: Source) -> DataFrame:
+    """The mean, exact median, exact 90th percentile and longest wait for an approval and for a decline."""
+    group = ["merchant_id", "outcome"]
+    decided = (
+        _merchants_requests(spark, source)
+        .where("outcome != 'undecided' AND initiated_at >= 0 AND updated_at >= initiated_at")
+        .withColumn("wait_ms", F.try_subtract("updated_at", "initiated_at"))
+    )
+    waits = value_counts(decided, group, "wait_ms")
+    total_wait = F.sum(F.col("wait_ms").cast("decimal(19,0)") * F.col("occurrences")).cast("double")
+    summary = waits.groupBy(*group).agg(
+        F.sum("occurrences").alias("request_count"),
+        (total_wait / F.sum("occurrences")).alias("mean_wait_ms"),
+    )
+    percents = {"p50_wait_ms": 50, "p90_wait_ms": 90, "max_wait_ms": 100}
+    return summary.join(exact_quantiles(waits, group, "wait_ms", percents), group)
+
+
+def pending_return_aging(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """The requests still waiting for a decision and the money tied up in them, by merchant and age."""
+    opened = F.col("initiated_at")
+    age_band = F.when(opened.isNull(), "unknown")
+    for days in _AGE_LIMITS_DAYS:
+        age_band = age_band.when(opened > as_of_ms - days * DAY_MS, f"under_{days}d")
+    age_band = age_band.otherwise(f"from_{_AGE_LIMITS_DAYS[-1]}d")
+    return (
+        _merchants_requests(spark, source)
+        .where("outcome = 'undecided'")
+        .join(detail_totals(read_table(spark, source, "return_details")), "return_id", "left")
+        .groupBy("merchant_id", age_band.alias("age_band"))
+        .agg(
+            F.count("*").alias("request_count"),
+            F.count_if(F.col("articles").isNull()).alias("without_details"),
+            F.zeroifnull(F.sum("return_value")).cast("double").alias("pending_value"),
+        )
+    )
+
+
+def open_returns_daily(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each merchant's backlog of undecided requests at the end of every day that has one or changed it."""
+    last_day = last_full_day(as_of_ms)
+    closing_day = F.when(F.col("outcome") != "undecided", F.greatest("day", period_no("updated_at", DAY_MS)))
+    movements = ["opened_count", "closed_count"]
+    so_far = Window.partitionBy("merchant_id").orderBy("day")
+    days_with_movements = (
+        in_closed_days(_merchants_requests(spark, source), "initiated_at", as_of_ms)
+        .withColumn("closing_day", closing_day)
+        .selectExpr("merchant_id", "stack(2, bigint(day), 1, 0, closing_day, 0, 1) AS (day, opened_count, closed_count)")
+        .where(F.col("day") <= last_day)
+        .groupBy("merchant_id", F.col("day").cast("int").alias("day"))
+        .agg(*sums(*movements))
+        .withColumn("open_count", F.sum(F.col("opened_count") - F.col("closed_count")).over(so_far))
+    )
+    stands_through = F.when(F.col("open_count") > 0, last_day).otherwise(F.col("day"))
+    return add_quiet_days(days_with_movements, "merchant_id", movements, stands_through).select(
+        "merchant_id", F.date_from_unix_date("day").alias("backlog_date"), *movements, "open_count"
+    )
+
+
+def _merchants_requests(spark: SparkSession, source: Source) -> DataFrame:
+    requests = current_requests(read_table(spark, source, "return_request"))
+    return requests.where(has_merchant()).withColumn("outcome", return_outcome())

@@ -1,0 +1,108 @@
+"""Trade by hour, day, week and month."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwatch.functions.clock import (
+    DEFAULT_AS_OF_MS,
+    HOUR_MS,
+    WEEK_MS,
+    day_no,
+    in_full_days,
+    last_full_day,
+    period_no,
+    utc_date,
+)
+from tillwatch.functions.measures import has_merchant, is_review, money_as_double, order_measures, ratio, sums_or_zero
+from tillwatch.operators.joins import stack_rows
+from tillwatch.operators.series import add_quiet_days, trailing_sum
+from tillwatch.plans.metrics.totals import valued_requests
+from tillwatch.sources.snapshot import Source, read_table
+
+
+def in_closed_days(rows: DataFrame, time: str, as_of_ms: int) -> DataFrame:
+    """The rows that have a merchant and a plausible time in a finished UTC day, with its number in ``day``."""
+    return rows.where(has_merchant() & in_full_days(time, as_of_ms)).withColumn("day", day_no(time))
+
+
+def daily_order_counts(purchase: DataFrame, as_of_ms: int) -> DataFrame:
+    """``order_count`` per merchant and finished ``day`` with orders."""
+    days = in_closed_days(purchase, "timestamp", as_of_ms)
+    return days.groupBy("merchant_id", "day").agg(F.count("*").alias("order_count"))
+
+
+def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders, value, reviews and distinct customers by 'week', 'month' and 'all' time.
+
+    Rows with a null merchant id are the totals of all merchants. Orders without a date count only in 'all'.
+    """
+    periods = F.expr(
+        """stack(3, 'week', trunc(order_date, 'week'), 'month', trunc(order_date, 'month'), 'all', NULL)
+           AS (grain, period_start)"""
+    )
+    return money_as_double(
+        read_table(spark, source, "purchase")
+        .where(has_merchant())
+        .withColumn("order_date", utc_date("timestamp"))
+        .select("*", periods)
+        .where(F.col("period_start").isNotNull() | (F.col("grain") == "all"))
+        .groupingSets(
+            [["merchant_id", "grain", "period_start"], ["grain", "period_start"]],
+            "merchant_id",
+            "grain",
+            "period_start",
+        )
+        .agg(*order_measures(), F.count_distinct("customer_id").alias("unique_customers"))
+    )
+
+
+def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+    """Each merchant's hours beside the same hours a week earlier, to see when a change began.
+
+    An hour that fell silent has a row too. ``count_delta`` is positive for a fall, as in the report.
+    """
+    hours = (
+        in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
+        .groupBy("merchant_id", (period_no("timestamp", HOUR_MS) * HOUR_MS).alias("hour_ms"))
+        .agg(F.count("*").alias("orders"), F.sum("amount").alias("value"))
+    )
+    measures = ["order_count", "order_value", "wow_order_count", "wow_order_value"]
+    in_both_roles = F.expr(
+        f"""stack(2, hour_ms, orders, value, NULL, NULL, hour_ms + {WEEK_MS}, NULL, NULL, orders, value)
+            AS (hour_ms, {", ".join(measures)})"""
+    )
+    return money_as_double(
+        hours.select("merchant_id", in_both_roles)
+        .where(in_full_days("hour_ms", as_of_ms))
+        .groupBy("merchant_id", "hour_ms")
+        .agg(*sums_or_zero(*measures))
+        .withColumn("count_delta", F.col("wow_order_count") - F.col("order_count"))
+    )
+
+
+def rolling_rates(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, days: int = 7) -> DataFrame:
+    """Review and return rates over the trailing ``days``, for every date whose span saw any trade."""
+    orders = in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(
+        {"order_count": F.lit(1), "order_value": F.col("amount"), "review_count": is_review().cast("int")}
+    )
+    returns = valued_requests(
+        in_closed_days(read_table(spark, source, "return_request"), "initiated_at", as_of_ms),
+        read_table(spark, source, "return_details"),
+    )
+    measures = ["order_count", "order_value", "review_count", "return_value"]
+    daily = stack_rows(orders, returns).groupBy("merchant_id", "day").agg(*sums_or_zero(*measures))
+    last_covering_day = F.least(F.col("day") + (days - 1), F.lit(last_full_day(as_of_ms)))
+    series = Window.partitionBy("merchant_id").orderBy("day")
+    return money_as_double(
+        add_quiet_days(daily, "merchant_id", measures, last_covering_day)
+        .withColumns({name: trailing_sum(name, series, days - 1) for name in measures})
+        .select(
+            "merchant_id",
+            F.date_from_unix_date("day").alias("end_date"),
+            "order_count",
+            "order_value",
+            "return_value",
+            ratio("review_count", "order_count").alias("review_rate"),
+            ratio("return_value", "order_value").alias("return_rate"),
+        )
+    )
