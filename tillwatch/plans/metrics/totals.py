@@ -33,9 +33,13 @@ RATES = {"review_rate": ("review_count", "order_count"), "return_rate": ("return
 BASE_METRICS = tuple(metric for metric in METRICS if metric not in RATES)
 RETURN_METRICS = ("return_count", "return_value", "approve_count", "decline_count")
 
-HEALTH_TYPES = {"merchant_id": "bigint"} | {
-    name: "bigint" if "_count_" in name else "double" for name in window_columns(*METRICS)
-}
+
+def metric_type(name: str) -> str:
+    """The type of a metric, or of one of its columns, in a final result."""
+    return "bigint" if "_count" in name else "double"
+
+
+HEALTH_TYPES = {"merchant_id": "bigint"} | {name: metric_type(name) for name in window_columns(*METRICS)}
 HEALTH_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in HEALTH_TYPES.items())
 
 

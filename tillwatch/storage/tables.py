@@ -11,17 +11,18 @@ Nothing that was written is removed; ``live_folders`` tells a retention policy w
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.joins import rows_with_keys
 from tillwatch.storage.files import Folder
+from tillwatch.storage.scratch import cached
 
 _MANIFESTS = "_manifests"
 
@@ -58,6 +59,11 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._scan(self._manifest().folders).drop("version")
 
+    def read_partition(self, value: object) -> DataFrame:
+        """One partition without its partition column. No other folder is listed."""
+        folders = [name for name in self._manifest().folders if name.endswith(self._suffix(value))]
+        return self._scan(folders).drop("version", self._partition_by)
+
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows written by the last batch of a feed."""
         manifest = self._manifest()
@@ -82,12 +88,18 @@ class StoredTable:
         base = self._manifest()
         self._commit(base, self._write(base, rows))
 
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows``, in their order, the content of one partition. They need no partition column."""
+        base = self._manifest()
+        name = f"{self._new_folder(base)}{self._suffix(value)}"
+        self._typed(rows, without=self._partition_by).write.parquet(f"{self.path}/{name}")
+        self._commit(base, [*self._other_partitions(base, [value]), name])
+
     def replace_partitions(self, values: Sequence[object], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions, emptying those that it has no rows for."""
         base = self._manifest()
-        replaced = tuple(f"/{self._partition_by}={value}" for value in values)
-        kept = [name for name in base.folders if not name.endswith(replaced)]
-        self._commit(base, kept + self._write(base, rows.where(F.col(self._partition_by).isin(*values))))
+        written = self._write(base, rows.where(F.col(self._partition_by).isin(*values)))
+        self._commit(base, self._other_partitions(base, values) + written)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless the table has this batch already."""
@@ -109,13 +121,28 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*self.schema.names, "version")
 
     def _write(self, base: _Manifest, rows: DataFrame) -> list[str]:
-        name = f"version={base.version + 1}/attempt={uuid4().hex}"
-        typed = (f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema)
-        rows.selectExpr(*typed).write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
+        name = self._new_folder(base)
         if self._partition_by is None:
+            self._typed(rows).write.parquet(f"{self.path}/{name}")
             return [name]
+        # Rebalancing gives a small partition one file and shares a large one among several tasks.
+        gathered = self._typed(rows).hint("rebalance", self._partition_by)
+        gathered.write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
         return [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
 
+    def _typed(self, rows: DataFrame, without: str | None = None) -> DataFrame:
+        columns = (column for column in self.schema if column.name != without)
+        return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns))
+
+    def _new_folder(self, base: _Manifest) -> str:
+        return f"version={base.version + 1}/attempt={uuid4().hex}"
+
+    def _suffix(self, value: object) -> str:
+        return f"/{self._partition_by}={value}"
+
+    def _other_partitions(self, base: _Manifest, values: Sequence[object]) -> list[str]:
+        return [name for name in base.folders if not name.endswith(tuple(map(self._suffix, values)))]
+
     def _commit(self, base: _Manifest, folders: list[str], batch: Batch | None = None) -> None:
         """Publish the next manifest. Of two writers that started from the same one, the second fails."""
         manifest = _Manifest(base.version + 1, folders, dict(base.last_numbers), dict(base.last_versions))
@@ -136,6 +163,7 @@ class KeyedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self._values = [name for name in self.schema.names if name not in key]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, which holds some of the key columns, only those that match."""
@@ -148,12 +176,20 @@ class KeyedTable(StoredTable):
             self._commit(base, self._write(base, self._current(base.folders)))
         self.append(rows, batch)
 
+    def accumulate(self, rows: DataFrame, batch: Batch, **combine: Callable[[str], Column]) -> None:
+        """Add ``rows`` to the stored ones of the same key. ``combine`` names other aggregates than the sum."""
+        if self.has(batch):
+            return
+        totals = [combine.get(name, F.sum)(name).alias(name) for name in self._values]
+        with cached(rows.groupBy(*self.key).agg(*totals)) as increments:
+            stored = self.read(increments.select(*self.key))
+            self.upsert(stored.unionByName(increments).groupBy(*self.key).agg(*totals), batch)
+
     def _current(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
         if folders and keys is not None:
             rows = rows_with_keys(rows, keys)
         if len(folders) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.key))
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("newest"))
-            rows = rows.select(*self.key, "newest.*")
+            newest = F.max_by(F.struct(*self._values), "version").alias("newest")
+            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
         return rows.select(*self.schema.names)
