@@ -1,13 +1,42 @@
-from collections.abc import Iterator
+import os
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import odd_tables
+from tests.support import start_test_session, write_snapshot
+from tests.worked_example import WORKED_EXAMPLE
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    from tests.support import start_test_session
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return start_test_session(tmp_path_factory.mktemp("checkpoints"))
 
-    yield start_test_session(tmp_path_factory.mktemp("checkpoints"))
+
+@pytest.fixture(scope="session")
+def example(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The snapshot folder of the worked example."""
+    return write_snapshot(tmp_path_factory.mktemp("example"), **WORKED_EXAMPLE)
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[tuple]]:
+    return odd_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory: pytest.TempPathFactory, odd_rows: dict[str, list[tuple]]) -> str:
+    """The snapshot folder of ``odd_rows``."""
+    return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A snapshot folder whose tables have no rows."""
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample() -> str:
+    """The folder of a sample snapshot of about 400 merchants."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -1,20 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
+import itertools
 import math
-import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.session import build_session
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.snapshot import table_path
+from tillwatch.storage.tables import StoredTable
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
 
@@ -36,20 +41,58 @@ def start_test_session(checkpoint_dir: Path) -> SparkSession:
     return spark
 
 
-def sample_data(size: str) -> str:
-    """The folder of one of the sample snapshots, such as 'sf0.01'."""
-    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings during a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Write tuples as one Parquet file with the table's schema. Amounts may be given as text or integers."""
+class SimulatedStop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_commit(number: int) -> Iterator[None]:
+    """Let the block die when a table has written its data but not its manifest, for the ``number``-th time."""
+    commit, calls = StoredTable._commit, itertools.count(1)
+
+    def failing_commit(*arguments: object) -> None:
+        if next(calls) == number:
+            raise SimulatedStop("simulated stop")
+        commit(*arguments)
+
+    with mock.patch.object(StoredTable, "_commit", failing_commit):
+        with pytest.raises((SimulatedStop, StreamingQueryException), match="simulated stop"):
+            yield
+
+
+def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
+    """Tuples with the schema of a source table. Amounts may be given as text or integers."""
     schema = to_arrow_schema(SCHEMAS[table])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     for record in records:
         if record.get("amount") is not None:
             record["amount"] = Decimal(record["amount"])
+    return pa.Table.from_pylist(records, schema)
+
+
+def table_frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table, rows))
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_snapshot(folder: Path, **rows: Iterable[Sequence]) -> str:

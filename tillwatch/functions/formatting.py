@@ -9,9 +9,9 @@ NOT_AVAILABLE = "N/A"
 _COARSE_FROM = 2.0**42
 
 
-def metric_label(metric: Column) -> Column:
+def metric_label(metric: str) -> str:
     """'order_line_count' becomes 'Order Line Count'."""
-    return F.initcap(F.translate(metric, "_", " "))
+    return " ".join(word.capitalize() for word in metric.split("_"))
 
 
 def page_heading(name: Column, merchant_id: Column) -> Column:

@@ -34,7 +34,10 @@ def merchant_segments(
         return merchants.withColumn("segment", F.lit(1))
 
     points = merchants.withColumn("features", array_to_vector(F.array(*scaled)))
-    fits = (KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.01).fit(points) for start in range(starts))
+    # Spark's k-means fails unless its seeding finds k different points; each step adds at least one.
+    k = points.select(*scaled).distinct().limit(segments).count()
+    k_means = KMeans(k=k, initSteps=k, maxIter=100, tol=0.01)
+    fits = (k_means.setSeed(seed + start).fit(points) for start in range(starts))
     assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     clusters = sorted(assigned.groupBy("prediction").agg(F.min("merchant_id")).collect(), key=lambda row: row[1])
     segment = F.array_position(F.lit([row.prediction for row in clusters]), F.col("prediction"))

@@ -14,13 +14,23 @@ from tillwatch.plans.metrics.health import merchant_health
 from tillwatch.plans.metrics.totals import BASE_METRICS, METRICS, Facts, merchant_totals, reported
 from tillwatch.sources.snapshot import Source
 
+# The column titles of a report page.
+COLUMN_TITLES = {
+    "label": "Metric",
+    "cell_now": "Last 24 hours",
+    "cell_7d": "Last 7 Days",
+    "cell_wow": "WoW - Last 24 hrs",
+    "cell_global": "Lifetime",
+}
+
 
 def metric_rows(wide: DataFrame, keep: Sequence[str], metrics: Sequence[str] = METRICS) -> DataFrame:
-    """One row per wide row and metric: ``metric_no``, ``metric`` and ``value_<window>`` for each window."""
+    """One row per wide row and metric: ``metric_no``, ``metric``, ``label`` and each ``value_<window>``."""
 
     def row(metric: str) -> str:
         values = ", ".join(f"{metric}_{window} AS value_{window}" for window in WINDOW_NAMES)
-        return f"struct({METRICS.index(metric) + 1} AS metric_no, '{metric}' AS metric, {values})"
+        names = f"{METRICS.index(metric) + 1} AS metric_no, '{metric}' AS metric, '{metric_label(metric)}' AS label"
+        return f"struct({names}, {values})"
 
     return wide.selectExpr(*keep, f"inline(array({', '.join(map(row, metrics))}))")
 
@@ -31,7 +41,7 @@ def formatted_cells(health: DataFrame, keep: Sequence[str]) -> DataFrame:
     return metric_rows(health, keep).select(
         *keep,
         "metric_no",
-        metric_label(metric).alias("label"),
+        "label",
         level_cell(F.col("value_now"), metric).alias("cell_now"),
         level_cell(F.col("value_7d"), metric).alias("cell_7d"),
         change_cell(F.col("value_wow") - F.col("value_now"), metric).alias("cell_wow"),

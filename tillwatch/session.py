@@ -5,8 +5,18 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These take effect only when the session starts.
+_STARTUP = {
+    "spark.ui.enabled": "false",
+    # A stream runs the same few dozen plans in every batch; this keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # No result depends on these; they only make the plans cheaper.
 _TUNING = {
+    # Id columns shrink tenfold in Parquet, so a file's size says little. Measured sizes keep the usual limit.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Hash joins replace sort-merge joins once the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches of small merchants are tiny, so many fit in memory before sorting is needed.
@@ -16,8 +26,7 @@ _TUNING = {
 
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Tuning given in ``settings`` or to ``spark-submit`` wins over ours."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_STARTUP | dict(settings or {})).getOrCreate()
     given: SparkConf = spark.sparkContext.getConf()
     for name, value in _TUNING.items():
         if not given.contains(name):

@@ -1,8 +1,8 @@
 """One CSV file with a header (RFC 4180, UTF-8), written and read by many tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillwatch.operators.ordering import SLICE, running
 from tillwatch.sources.schemas import SchemaMismatchError
@@ -15,6 +15,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
 }
+# ``from_csv`` takes NUL and U+FFFF for the end of a record, so they pass through it under other spellings.
+_STAND_INS = {"%": "%25", "\x00": "%00", "\uffff": "%FF"}
 
 
 def write_csv_file(rows: DataFrame, folder: str, name: str) -> None:
@@ -50,6 +52,19 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
         lines.groupBy((F.col("records_so_far") - 1).alias("record_no"))
         .agg(text.alias("text"))
         .where(F.col("record_no") > 0)
-        .select("record_no", F.from_csv("text", schema.toDDL(), _DIALECT | {"mode": "FAILFAST"}).alias("record"))
+        .withColumn("record", F.from_csv(_masked(F.col("text")), schema.toDDL(), _DIALECT | {"mode": "FAILFAST"}))
         .select("record_no", "record.*")
+        .withColumns({field.name: _unmasked(F.col(field.name)) for field in schema if field.dataType == StringType()})
     )
+
+
+def _masked(text: Column) -> Column:
+    for character, stand_in in _STAND_INS.items():
+        text = F.replace(text, F.lit(character), F.lit(stand_in))
+    return text
+
+
+def _unmasked(text: Column) -> Column:
+    for character, stand_in in reversed(_STAND_INS.items()):
+        text = F.replace(text, F.lit(stand_in), F.lit(character))
+    return text

@@ -62,6 +62,12 @@ class Folder:
         mode = modes.OVERWRITE if replace else modes.NONE
         context.rename(self._at(draft), self._at(name), self._array(modes, [mode]))
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a small new file that no reader can see half written. Fails if the name is taken."""
+        with self.drafts() as drafts:
+            self.write_text(f"{drafts}/text", text)
+            self.publish(f"{drafts}/text", name)
+
     @contextmanager
     def drafts(self) -> Iterator[str]:
         """The name of a new hidden subfolder, which is removed on leaving the block."""

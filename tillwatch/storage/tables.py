@@ -24,8 +24,6 @@ from tillwatch.operators.joins import rows_with_keys
 from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import cached
 
-_MANIFESTS = "_manifests"
-
 
 class Batch(NamedTuple):
     """Names a write, so that repeating it changes nothing. A feed's numbers must rise."""
@@ -55,6 +53,7 @@ class StoredTable:
         self._partition_by = partition_by
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._manifests = Folder(spark, f"{self.path}/_manifests")
 
     def read(self) -> DataFrame:
         return self._scan(self._manifest().folders).drop("version")
@@ -108,10 +107,10 @@ class StoredTable:
             self._commit(base, base.folders + self._write(base, rows), batch)
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
+        names = [name for name in self._manifests.names() if name.endswith(".json")]
         if not names:
             return _Manifest()
-        return _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}")))
+        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long").add("attempt", "string")
@@ -149,9 +148,7 @@ class StoredTable:
         if batch is not None:
             manifest.last_numbers[batch.feed] = batch.number
             manifest.last_versions[batch.feed] = manifest.version
-        draft = f"{_MANIFESTS}/{uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps(asdict(manifest)))
-        self._folder.publish(draft, f"{_MANIFESTS}/{manifest.version:010}.json")
+        self._manifests.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
 
 
 class KeyedTable(StoredTable):

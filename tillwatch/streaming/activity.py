@@ -23,7 +23,7 @@ class MerchantActivity(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, pause_ms: int = 6 * HOUR_MS, as_of_ms: int | None = DEFAULT_AS_OF_MS
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, pause_ms=pause_ms)
         self.pause_ms = pause_ms
         self._now = F.unix_millis(F.current_timestamp()) if as_of_ms is None else F.lit(as_of_ms)
         self._spells = KeyedTable(spark, f"{folder}/spells", _SCHEMA, ["merchant_id", "first_ms"])

@@ -37,7 +37,7 @@ class MerchantHealth(StreamJob):
     inputs = FACT_TABLES
 
     def __init__(self, spark: SparkSession, folder: str, as_of_ms: int = DEFAULT_AS_OF_MS):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, as_of_ms=as_of_ms)
         self._windows = Windows.at(as_of_ms)
         columns = {column.name: column for table in FACT_TABLES for column in SCHEMAS[table]}
         arrival = StructType(list(columns.values())).add("table_name", "string")

@@ -1,5 +1,6 @@
 """What the streaming jobs have in common."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.schemas import SCHEMAS, check_schema
+from tillwatch.storage.files import Folder
 from tillwatch.storage.tables import Batch, StoredTable
 
+_IDENTITY = "job.json"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,14 +37,17 @@ class StreamJob(ABC):
     inputs: ClassVar[tuple[str, ...]] = ("purchase",)
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **fixed: float):
+        """``fixed`` are the parameters that the stored state depends on; a restart may not change them."""
         self.spark = spark
         self.folder = folder
+        self._identity = {"job": type(self).__name__} | fixed
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as '5 minutes'; without one, take what is there and stop."""
         for table, stream in zip(self.inputs, streams, strict=True):
             check_schema(table, stream.schema)
+        self._claim_folder()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -70,6 +76,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def _claim_folder(self) -> None:
+        folder = Folder(self.spark, self.folder)
+        if _IDENTITY not in folder.names():
+            folder.publish_text(_IDENTITY, json.dumps(self._identity))
+        owner = json.loads(folder.read_text(_IDENTITY))
+        if owner != self._identity:
+            raise ValueError(f"{self.folder} holds the state of {owner}; {self._identity} needs a new folder")
+
 
 class AggregateJob(StreamJob):
     """A job whose totals live in Spark's state store. Each batch brings the groups that changed."""

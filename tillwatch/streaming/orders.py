@@ -42,7 +42,7 @@ class SlidingReviewAlerts(AggregateJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_orders: int = 10, min_rate: float = 0.3):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, min_orders=min_orders, min_rate=min_rate)
         self.min_orders, self.min_rate = min_orders, min_rate
         alert = "struct<window_start_ms: bigint, order_count: bigint, review_count: bigint>"
         schema = f"merchant_id bigint, day bigint, alerts array<{alert}>"
