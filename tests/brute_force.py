@@ -63,7 +63,8 @@ def order_lines(purchase: list[tuple], cart_item: list[tuple]) -> Iterator[tuple
 
 def new_customers(purchase: list[tuple]) -> Iterator[tuple]:
     seen, rows = set(), _dated(purchase, FIRST_PLAUSIBLE_MS, LAST_CALENDAR_MS)
-    days = _grouped((row for row in rows if row.customer is not None), lambda row: (row.merchant, run_date_of(row.time)))
+    visits = (row for row in rows if row.customer is not None)
+    days = _grouped(visits, lambda row: (row.merchant, run_date_of(row.time)))
     for day in sorted(days):
         customers = {(row.merchant, row.customer) for row in days[day]}
         yield *day, len(customers - seen), len(customers & seen)
@@ -72,13 +73,15 @@ def new_customers(purchase: list[tuple]) -> Iterator[tuple]:
 
 def merchant_activity(purchase: list[tuple]) -> Iterator[tuple]:
     pause = 6 * HOUR_MS
-    for merchant, rows in _grouped(_dated(purchase, FIRST_PLAUSIBLE_MS, DEFAULT_AS_OF_MS), lambda row: row.merchant).items():
+    orders = _dated(purchase, FIRST_PLAUSIBLE_MS, DEFAULT_AS_OF_MS)
+    for merchant, rows in _grouped(orders, lambda row: row.merchant).items():
         spells = []
         for time in sorted(row.time for row in rows):
             if not spells or time - spells[-1][-1] > pause:
                 spells.append([])
             spells[-1].append(time)
-        yield from ((merchant, times[0], times[-1], len(times), times[-1] >= DEFAULT_AS_OF_MS - pause) for times in spells)
+        for times in spells:
+            yield merchant, times[0], times[-1], len(times), times[-1] >= DEFAULT_AS_OF_MS - pause
 
 
 def _of_merchants(purchase: list[tuple]) -> list[Purchase]:

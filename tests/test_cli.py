@@ -27,7 +27,8 @@ def test_spellings_of_an_instant(text):
 def test_a_report_on_chosen_merchants_goes_into_the_history(spark, example, output):
     main(["daily-report", "--source", example, "--output", output, "--as-of", "2024-01-31", "--merchants", "3", "1"])
     main(["metrics-history", f"{output}/daily_merchant_metrics_2024-01-31.csv", "--output", output])
-    assert_same_rows(report_pages_table(spark, output).read().select("page_no", "merchant_id").distinct(), [(1, 3), (2, 1)])
+    pages = report_pages_table(spark, output).read()
+    assert_same_rows(pages.select("page_no", "merchant_id").distinct(), [(1, 3), (2, 1)])
     assert MetricsHistory(spark, output).read().count() == 2
 
 
@@ -52,7 +53,8 @@ def test_dates_reach_the_backfill_and_the_daily_facts(spark, example, output):
 
 def test_a_delivery_named_twice_counts_once(spark, example, output):
     main(["lifetime-totals", f"{example}/purchase.parquet", f"{example}/purchase.parquet", "--output", output])
-    assert sum(row.order_count for row in LifetimeTotals(spark, output).read().collect()) == len(WORKED_EXAMPLE["purchase"])
+    totals = LifetimeTotals(spark, output).read().collect()
+    assert sum(row.order_count for row in totals) == len(WORKED_EXAMPLE["purchase"])
 
 
 def test_changes_are_merged_in_batches_or_as_a_stream(spark, example, output, tmp_path):

@@ -109,7 +109,8 @@ def test_a_reissued_file_replaces_its_date_in_the_history(spark, finished_run, t
 def test_the_history_refuses_foreign_files(spark, finished_run, tmp_path):
     history = MetricsHistory(spark, str(tmp_path))
     text = (finished_run / TODAYS_FILE).read_text()
-    (tmp_path / TODAYS_FILE).write_text(text.replace("order_count_7d,order_count_wow", "order_count_wow,order_count_7d"))
+    swapped = text.replace("order_count_7d,order_count_wow", "order_count_wow,order_count_7d")
+    (tmp_path / TODAYS_FILE).write_text(swapped)
     (tmp_path / "metrics.csv").write_text(text)
     with pytest.raises(SchemaMismatchError):
         history.load(str(tmp_path / TODAYS_FILE))

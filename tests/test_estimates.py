@@ -46,7 +46,8 @@ def test_estimated_customers_per_list_and_month(spark, source, tmp_path):
     rows = approx_customer_rollup(spark, source, output=str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sorted(exact)
     assert_close_counts([(row.unique_customers, exact[row[:3]]) for row in rows])
-    from_summaries = CustomerSketches(spark, str(tmp_path)).by_list_and_month(read_table(spark, source, "merchant_list_file"))
+    lists = read_table(spark, source, "merchant_list_file")
+    from_summaries = CustomerSketches(spark, str(tmp_path)).by_list_and_month(lists)
     assert_same_rows(from_summaries.drop("unique_customers"), exact)
 
 
@@ -83,5 +84,6 @@ def test_the_audit_sample_is_even_and_weighted(spark, source):
 
 def test_the_audit_sample_depends_on_the_seed_alone(spark, odd, odd_rows, tmp_path):
     sample = review_audit_sample(spark, odd).collect()
-    assert_same_rows(review_audit_sample(spark, write_snapshot(tmp_path, purchase=odd_rows["purchase"][::-1] * 2)), sample)
+    reversed_and_doubled = write_snapshot(tmp_path, purchase=odd_rows["purchase"][::-1] * 2)
+    assert_same_rows(review_audit_sample(spark, reversed_and_doubled), sample)
     assert set(review_audit_sample(spark, odd, seed=1).collect()) != set(sample)

@@ -63,7 +63,8 @@ def test_daily_facts_can_be_replaced_date_by_date(spark, odd, example, tmp_path)
     new = merchant_daily_facts(spark, example, output=output).collect()
     old = merchant_daily_facts(spark, odd, output=output).collect()
     mixed = merchant_daily_facts(spark, example, dates, output)
-    assert_same_rows(mixed, [row for row in old if row.fact_date not in dates] + [row for row in new if row.fact_date in dates])
+    kept = [row for row in old if row.fact_date not in dates]
+    assert_same_rows(mixed, kept + [row for row in new if row.fact_date in dates])
     assert len(daily_facts_table(spark, output).read_partition(dates[0]).inputFiles()) == 1
 
 

@@ -23,7 +23,10 @@ def many_partitions(spark):
 
 def test_running_values_cross_the_cuts_between_slices(spark):
     rng = random.Random(0)
-    rows = sorted((rng.choice((0, 0, 0, 1, rng.randrange(40))), place, rng.choice((None,) * 60 + (place,))) for place in range(900))
+    rows = sorted(
+        (rng.choice((0, 0, 0, 1, rng.randrange(40))), place, rng.choice((None,) * 60 + (place,)))
+        for place in range(900)
+    )
     expected, totals, lasts = [], Counter(), {}
     for group, place, value in rows:
         totals[group] += value or 0
@@ -85,9 +88,13 @@ def nearest_by_brute_force(memberships, k):
     for set_id, member in memberships:
         sets[set_id].add(member)
     for set_id, members in sets.items():
-        overlaps = ((other_id, len(members & other), len(members | other)) for other_id, other in sets.items())
-        ranked = sorted((-both / either, other_id, both) for other_id, both, either in overlaps if both and other_id != set_id)
-        yield from ((set_id, other_id, both, -score, rank) for rank, (score, other_id, both) in enumerate(ranked[:k], 1))
+        ranked = sorted(
+            (-len(members & other) / len(members | other), other_id, len(members & other))
+            for other_id, other in sets.items()
+            if other_id != set_id and members & other
+        )
+        for rank, (negated_similarity, other_id, shared) in enumerate(ranked[:k], start=1):
+            yield set_id, other_id, shared, -negated_similarity, rank
 
 
 @pytest.mark.parametrize(("seed", "k", "longest_beginning"), [(0, 1, 1000), (1, 3, 1000), (2, 5, 2)])

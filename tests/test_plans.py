@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, session_settings
 from tests.worked_example import EIGHT_DAYS_AGO, NOW
-from tillwatch.operators.joins import lookup_join, rows_with_keys
+from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.customers.activity import customer_order_velocity, top_customers_per_merchant
 from tillwatch.plans.merchants.trade import cross_merchant_lines, merchant_trade_groups
 from tillwatch.plans.metrics.families import order_line_windows, return_windows
@@ -33,7 +33,8 @@ def generated(spark):
     """Make a source table of ``ROWS`` rows from one SQL expression of ``id`` per column."""
 
     def generate(table: str, *values: object):
-        columns = (F.expr(str(value)).cast(field.dataType).alias(field.name) for value, field in zip(values, SCHEMAS[table]))
+        fields = zip(SCHEMAS[table], values, strict=True)
+        columns = (F.expr(str(value)).cast(field.dataType).alias(field.name) for field, value in fields)
         return spark.range(ROWS, numPartitions=8).select(*columns)
 
     return generate
@@ -62,7 +63,7 @@ def test_alerts_read_only_the_last_eight_days(spark, sample):
 
 def test_a_lookup_of_keys_pushes_their_range_into_the_scan(spark, example):
     keys = spark.createDataFrame([(3,), (5,)], "order_id long")
-    (scan,) = scans(spark, rows_with_keys(read_table(spark, example, "purchase"), keys))
+    (scan,) = scans(spark, read_table(spark, example, "purchase").transform(key_filter(keys)))
     assert "GreaterThanOrEqual(order_id,3)" in scan and "LessThanOrEqual(order_id,5)" in scan
 
 

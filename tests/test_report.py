@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, write_snapshot
 from tests.worked_example import WORKED_CELLS
 from tillwatch.functions.formatting import change_cell, level_cell, two_decimals
+from tillwatch.operators import joins
 from tillwatch.plans.metrics.health import merchant_health
 from tillwatch.plans.report import targets
 from tillwatch.plans.report.grid import metrics_long, report_cells, top_wow_movers
@@ -76,7 +77,7 @@ def test_missing_merchants_come_with_their_reason(spark, example):
 
 def test_a_list_too_long_to_broadcast_gives_the_same_entries(spark, odd, monkeypatch):
     short = targets.report_entries(spark, odd, 0).collect(), targets.missing_merchants(spark, odd).collect()
-    monkeypatch.setattr(targets, "MAX_BROADCAST_ENTRIES", 3)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
     assert_same_rows(targets.report_entries(spark, odd, 0), short[0])
     assert_same_rows(targets.missing_merchants(spark, odd), short[1])
 

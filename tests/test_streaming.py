@@ -1,6 +1,7 @@
 """Whatever the batches, restarts and stops, every stream ends with the result of one pass over all rows."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, stop_before_commit, table_frame, write_rows
 from tests.worked_example import NOW, WORKED_EXAMPLE
 from tillwatch.functions.clock import DAY_MS, HOUR_MS, run_date_of
+from tillwatch.operators import joins
 from tillwatch.plans.metrics.health import merchant_health
 from tillwatch.streaming.activity import MerchantActivity
 from tillwatch.streaming.customers import NewCustomers
@@ -45,7 +47,9 @@ class Feed:
             # Every attempt after the first gets one commit further.
             with stop_before_commit(2 if stop else 1):
                 self.run()
-        return self.run(**third)
+        # The last batch counts as too large to broadcast its keys.
+        with mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0):
+            return self.run(**third)
 
 
 @pytest.fixture
@@ -83,7 +87,8 @@ def test_return_decisions_survive_stops(spark, feed, odd_rows):
     changes.job.start_from(requests)
     changes.run_with_stops(odd_rows, 2)
     changes.job.start_from(requests)
-    assert_same_rows(changes.job.read(), brute_force.return_decisions(odd_rows["return_request"], odd_rows["return_change"]))
+    expected = brute_force.return_decisions(odd_rows["return_request"], odd_rows["return_change"])
+    assert_same_rows(changes.job.read(), expected)
 
 
 def test_streamed_metrics_equal_the_batch_metrics_despite_stops(spark, feed, odd, odd_rows):

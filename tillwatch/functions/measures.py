@@ -41,6 +41,11 @@ def order_measures() -> list[Column]:
     ]
 
 
+def order_terms() -> dict[str, Column]:
+    """What one purchase row adds to the ``order_measures``, for summing it along with other rows."""
+    return {"order_count": F.lit(1), "order_value": F.col("amount"), "review_count": is_review().cast("int")}
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name; null over nothing."""
     return [F.expr(f"sum({name}) AS {name}") for name in names]

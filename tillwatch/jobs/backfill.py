@@ -44,6 +44,7 @@ def report_backfill(
     dates = [first_date + timedelta(days=days) for days in range((last_date - first_date).days + 1)]
     for start in range(0, len(dates), MAX_RUNS):
         one_pass = dates[start : start + MAX_RUNS]
-        table.replace_partitions(one_pass, rewound_health(facts, one_pass[0], one_pass[-1]))
+        rows = rewound_health(facts, one_pass[0], one_pass[-1])
+        table.replace_partitions(one_pass, rows.hint("rebalance", "run_date"))
         logger.info("Stored the run dates %s to %s", one_pass[0], one_pass[-1])
     return table.read().where(F.col("run_date").between(first_date, last_date))

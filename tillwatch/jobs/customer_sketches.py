@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
-from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.customers.reach import SKETCH_BITS
 from tillwatch.plans.trends.calendar import in_closed_days
 from tillwatch.sources.merchant_lists import list_members

@@ -25,9 +25,10 @@ def merchant_daily_facts(
     """Build the table, partitioned by date, and return it. With ``dates``, replace only those."""
     check_tables(spark, source, FACT_TABLES)
     table = daily_facts_table(spark, output or scratch_folder(spark))
-    facts = Facts.read(spark, source)
-    if dates is None:
-        table.replace(daily_facts(facts))
-    elif dates:
-        table.replace_partitions(dates, daily_facts(facts, dates))
+    # Rebalancing gives a small date one file and shares a large one among several tasks.
+    rows = daily_facts(Facts.read(spark, source), dates).hint("rebalance", "fact_date")
+    if dates:
+        table.replace_partitions(dates, rows)
+    else:
+        table.replace(rows)
     return table.read()

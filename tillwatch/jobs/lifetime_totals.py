@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import has_merchant, is_review
-from tillwatch.operators.joins import rows_with_keys, stack_rows
+from tillwatch.functions.measures import has_merchant, order_terms
+from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.sources.schemas import check_schema
-from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 
 _TOTALS_SCHEMA = (
@@ -33,17 +32,12 @@ class LifetimeTotals:
         if self._totals.has(batch):
             return
         orders = delivery.where(has_merchant())
-        with cached(orders.select(*self._customers.schema.names).dropna().distinct()) as customers:
-            known = rows_with_keys(self._customers.read(), customers)
-            self._customers.append(customers.join(known, customers.columns, "left_anti"), batch)
-        each_order = orders.select(
-            "merchant_id",
-            F.lit(1).alias("order_count"),
-            F.col("amount").alias("order_value"),
-            is_review().cast("int").alias("review_count"),
-            F.lit(0).alias("unique_customers"),
-            F.col("timestamp").alias("first_order_ms"),
-            F.col("timestamp").alias("last_order_ms"),
+        customers = orders.select(*self._customers.schema.names).dropna()
+        known = self._customers.read().transform(key_filter(customers))
+        self._customers.append(customers.distinct().join(known, customers.columns, "left_anti"), batch)
+        time = F.col("timestamp")
+        each_order = orders.withColumns(
+            order_terms() | {"unique_customers": F.lit(0), "first_order_ms": time, "last_order_ms": time}
         )
         each_new_customer = self._customers.read_batch(batch).withColumn("unique_customers", F.lit(1))
         self._totals.accumulate(

@@ -25,6 +25,7 @@ _PRIOR_CASES = 15
 # Beyond about twelve times the usual size, an amount is more likely mistyped than telling.
 _MAX_LOG_RATIO = 2.5
 _DAY_PARTS = 4
+_GRID_STEPS = 10
 
 
 def review_decision_model(
@@ -91,12 +92,17 @@ def score_cases(
     # A training case is left out of its merchant's rate, which would otherwise give its label away.
     others = {"_cases": F.col("_cases") - 1, "_hits": F.col("_hits") - F.col("_label")}
     inputs = [column.cast("double") for column in (*_merchant_features(overall_rate), *features)]
-    examples = (
+    # Cases with nearly the same inputs become one weighted example, so the fit's passes do not grow with them.
+    on_grid = {f"input_{no}": F.rint(column * _GRID_STEPS) / _GRID_STEPS for no, column in enumerate(inputs)}
+    examples = materialize(
         lookup_join(training, merchants, ["merchant_id"])
         .withColumns(others)
-        .select(array_to_vector(F.array(*inputs)).alias("features"), F.col("_label").alias("label"))
+        .withColumns(on_grid)
+        .groupBy(*on_grid, F.col("_label").alias("label"))
+        .count()
     )
-    model = LogisticRegression(regParam=2 / total).fit(examples)
+    regression = LogisticRegression(regParam=2 / total, weightCol="count")
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.array(*on_grid))))
     weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
     log_odds = sum(weight * column for weight, column in zip(weights, (F.lit(1.0), *inputs)))
     return lookup_join(unseen, merchants, ["merchant_id"], "left").withColumn("chance", 1 / (1 + F.exp(-log_odds)))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import shuffle_partitions
+
 _CHUNK_ROWS = 1_000_000
 
 
@@ -13,11 +15,10 @@ def split_copies(rows: DataFrame, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
     written out again in chunks that are dealt to different tasks.
     """
     counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_copies"))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = (
         counted.where(F.col("_copies") > 0)
         .withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-chunk_rows))))
-        .repartition(tasks, *rows.columns, "_left")
+        .repartition(shuffle_partitions(rows), *rows.columns, "_left")
         .withColumn("is_copy", F.explode(F.array_repeat(F.lit(True), F.least("_left", F.lit(chunk_rows)).cast("int"))))
     )
     # Reading the count on this side too lets both sides share one shuffle.

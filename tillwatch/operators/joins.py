@@ -1,11 +1,14 @@
 """Joins and unions that the plans share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of ids that are broadcast, and only after they have been counted: some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a lookup with few rows per key, so that Spark can split a hot key.
@@ -20,16 +23,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of ``keys`` in all of its columns.
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows a table toward the rows that match ``keys``, as far as it can without a shuffle.
 
-    The range of the first key column is pushed into the scan. Where ids rise with time, looking up a
-    recent batch therefore skips the old part of a stored table.
+    Every matching row stays, and the rows of any other key stay or go together. The range of the first key
+    column is pushed into the scan, which skips old history where ids rise with time. The keys themselves
+    are broadcast if they are few. Joining many would cost as much as the work that it is meant to save.
     """
-    leading = keys.columns[0]
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    in_range = rows.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))
-    return lookup_join(in_range, keys.distinct(), keys.columns, "left_semi")
+    keys, leading = keys.dropna(), keys.columns[0]
+    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        in_range = rows.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return in_range.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+
+    return narrow
 
 
 def stack_rows(*parts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import shuffle_partitions
 from tillwatch.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -28,8 +29,7 @@ def top_per_group(
         return candidates.withColumn(rank, place).where(F.col(rank) <= limit)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(lanes)))
+        spread = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows))))
         rows = ranked(spread, *group, "_lane").drop("_lane", rank)
     return ranked(rows, *group)
 

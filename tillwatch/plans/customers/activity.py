@@ -1,56 +1,67 @@
 """What single customers do. Guest accounts make some of them very large."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY_MS, MINUTE_MS, period_no
 from tillwatch.functions.measures import has_merchant, money_as_double, order_measures, ratio, sums
+from tillwatch.operators.joins import stack_rows
 from tillwatch.operators.ordering import top_per_group
 from tillwatch.operators.series import trailing_sum
 from tillwatch.operators.similarity import nearest_sets
+from tillwatch.operators.skew import split_by_heat
 from tillwatch.sources.snapshot import Source, read_table
 
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
+_DAY_SUMS = {"orders_24h": "order_count", "reviews_24h": "review_count", "value_24h": "order_value"}
 
 
 def customer_order_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """For every moment a customer ordered, their orders, reviews and spend in the 24 hours up to it.
 
-    Such a span is a run of whole minutes plus two part minutes, which have the same time of day. The whole
-    minutes come from per-minute totals. For the part minutes a customer's moments are grouped by minute of
-    the day, which spreads a guest account over 1,440 groups.
+    Orders at all merchants count, which explains review spikes that one merchant's rows cannot.
     """
-    spans = {"order_count": "orders_24h", "review_count": "reviews_24h", "order_value": "value_24h"}
-    moments = (
-        read_table(spark, source, "purchase")
-        .where(F.col("customer_id").isNotNull() & (F.col("timestamp") >= 0))
-        .groupBy("customer_id", F.col("timestamp").alias("order_ms"))
-        .agg(*order_measures())
-        .withColumn("minute", period_no("order_ms", MINUTE_MS))
-    )
+    purchase = read_table(spark, source, "purchase")
+    ordinary, hot = split_by_heat(purchase.where("customer_id IS NOT NULL AND timestamp >= 0"), "customer_id")
+    in_one_task = _trailing_day(_moments(ordinary.repartition("customer_id")), "customer_id")
+    velocity = stack_rows(in_one_task, _trailing_day_in_parallel(_moments(hot)))
+    return money_as_double(velocity.select("customer_id", "order_ms", *_DAY_SUMS, "previous_order_ms"))
+
+
+def _moments(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("customer_id", F.col("timestamp").alias("order_ms")).agg(*order_measures())
+
+
+def _trailing_day(moments: DataFrame, *group: Column | str) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy("order_ms")
+    day_sums = {name: trailing_sum(measure, in_order, DAY_MS) for name, measure in _DAY_SUMS.items()}
+    return moments.withColumns(day_sums | {"previous_order_ms": F.lag("order_ms").over(in_order)})
+
+
+def _trailing_day_in_parallel(moments: DataFrame) -> DataFrame:
+    """The same for customers too large for one task.
+
+    Any 24 hours are a run of whole minutes plus two part minutes, which have the same time of day. The
+    whole minutes come from per-minute totals. For the part minutes the moments are grouped by minute of the
+    day, which makes 1,440 groups of a customer.
+    """
+    moments = moments.withColumn("minute", period_no("order_ms", MINUTE_MS))
     by_minute = Window.partitionBy("customer_id").orderBy("minute")
+    whole_sums = {
+        f"whole_{name}": trailing_sum(measure, by_minute, _MINUTES_PER_DAY - 1, 1)
+        for name, measure in _DAY_SUMS.items()
+    }
     whole_minutes = (
         moments.groupBy("customer_id", "minute")
-        .agg(F.max("order_ms").alias("last_ms"), *sums(*spans))
-        .select(
-            "customer_id",
-            "minute",
-            F.lag("last_ms").over(by_minute).alias("earlier_ms"),
-            *(trailing_sum(name, by_minute, _MINUTES_PER_DAY - 1, 1).alias(f"whole_{name}") for name in spans),
-        )
-        .where(F.col("earlier_ms").isNotNull())
+        .agg(F.max("order_ms").alias("last_ms"), *sums(*_DAY_SUMS.values()))
+        .withColumns(whole_sums | {"earlier_ms": F.lag("last_ms").over(by_minute)})
+        .select("customer_id", "minute", "earlier_ms", *whole_sums)
     )
-    by_time_of_day = Window.partitionBy("customer_id", F.col("minute") % _MINUTES_PER_DAY).orderBy("order_ms")
-    return money_as_double(
-        moments.join(whole_minutes, ["customer_id", "minute"], "left").select(
-            "customer_id",
-            "order_ms",
-            *(
-                (trailing_sum(name, by_time_of_day, DAY_MS) + F.zeroifnull(f"whole_{name}")).alias(span)
-                for name, span in spans.items()
-            ),
-            F.greatest(F.lag("order_ms").over(by_time_of_day), "earlier_ms").alias("previous_order_ms"),
-        )
+    return (
+        _trailing_day(moments, "customer_id", F.col("minute") % _MINUTES_PER_DAY)
+        .join(whole_minutes, ["customer_id", "minute"])
+        .withColumns({name: F.col(name) + F.col(f"whole_{name}") for name in _DAY_SUMS})
+        .withColumn("previous_order_ms", F.greatest("previous_order_ms", "earlier_ms"))
     )
 
 
@@ -62,7 +73,8 @@ def top_customers_per_merchant(spark: SparkSession, source: Source, customers: i
         .groupBy("merchant_id", "customer_id")
         .agg(F.count("*").alias("order_count"), F.zeroifnull(F.sum("amount")).alias("order_value"))
     )
-    largest = top_per_group(spending, ["merchant_id"], [F.desc("order_value"), "customer_id"], customers, "customer_rank")
+    by_value = [F.desc("order_value"), "customer_id"]
+    largest = top_per_group(spending, ["merchant_id"], by_value, customers, "customer_rank")
     totals = purchase.groupBy("merchant_id").agg(F.sum("amount").alias("merchant_value"))
     return largest.join(totals, "merchant_id").select(
         "merchant_id",

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY_MS, midnight_ms, utc_date
-from tillwatch.functions.measures import has_merchant, is_review, money_as_double, sums_or_zero
+from tillwatch.functions.measures import has_merchant, money_as_double, order_terms, sums_or_zero
 from tillwatch.operators.joins import stack_rows
 from tillwatch.plans.metrics.totals import Facts, own_lines, valued_requests
 
@@ -29,21 +29,15 @@ def daily_facts(facts: Facts, dates: Sequence[date] | None = None) -> DataFrame:
     With ``dates``, only those are computed, and their range is pushed into the scan of the purchases.
     """
 
-    def dated(rows: DataFrame, time: str, *columns: Column | str) -> DataFrame:
-        if dates is not None:
+    def dated(rows: DataFrame, time: str, *columns: str) -> DataFrame:
+        if dates:
             in_range = F.col(time).between(midnight_ms(min(dates)), midnight_ms(max(dates)) + DAY_MS - 1)
             rows = rows.where(in_range & utc_date(time).isin(*dates))
         return rows.select("merchant_id", utc_date(time).alias("fact_date"), *columns)
 
     purchase = facts.purchase.where(has_merchant())
     requests = valued_requests(facts.return_request.where(has_merchant()), facts.return_details)
-    orders = dated(
-        purchase,
-        "timestamp",
-        F.lit(1).alias("order_count"),
-        F.col("amount").alias("order_value"),
-        is_review().cast("int").alias("review_count"),
-    )
+    orders = dated(purchase, "timestamp", "amount", "decision").withColumns(order_terms())
     lines = (
         own_lines(dated(purchase, "timestamp", "order_id"), facts.cart_item)
         .select("merchant_id", "fact_date", "line_id")

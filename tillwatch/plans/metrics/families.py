@@ -7,7 +7,7 @@ from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import money_as_double
 from tillwatch.functions.windows import Windows, window_columns
 from tillwatch.plans.metrics.health import merchant_health
-from tillwatch.plans.metrics.totals import line_totals, purchase_totals, return_totals, with_rates
+from tillwatch.plans.metrics.totals import line_totals, purchase_totals, return_totals, valued_requests, with_rates
 from tillwatch.sources.snapshot import Source, read_table
 
 # 2023-11-07 12:00 UTC, two days after the clocks went back in New York.
@@ -43,7 +43,7 @@ def return_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_
     A request without details counts nowhere.
     """
     requests, details = read_table(spark, source, "return_request"), read_table(spark, source, "return_details")
-    return money_as_double(return_totals(requests, details, Windows.at(as_of_ms)))
+    return money_as_double(return_totals(valued_requests(requests, details), Windows.at(as_of_ms)))
 
 
 def return_decision_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

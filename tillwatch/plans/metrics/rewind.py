@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY_MS, midnight_ms
-from tillwatch.functions.measures import has_merchant, is_review, sums
+from tillwatch.functions.measures import has_merchant, order_terms, sums
 from tillwatch.functions.windows import WINDOW_NAMES, window_columns
 from tillwatch.operators.joins import stack_rows
 from tillwatch.plans.metrics.totals import (
@@ -88,13 +88,12 @@ def rewound_health(facts: Facts, first_date: date, last_date: date) -> DataFrame
 
 
 def _total(metric: str, window: str) -> Column:
-    total = f"sum({metric}) FILTER (WHERE bit_get(runs_{window}, run) = 1)"
+    total = f"sum({metric}) FILTER (WHERE {metric} IS NOT NULL AND bit_get(runs_{window}, run) = 1)"
     return F.expr(f"coalesce({total}, 0)" if metric.endswith("count") else total).alias(f"{metric}_{window}")
 
 
 def _orders(purchase: DataFrame, runs: _Runs) -> DataFrame:
-    measures = {"order_count": F.lit(1), "order_value": F.col("amount"), "review_count": is_review().cast("int")}
-    return purchase.withColumns(runs.counting("slot") | measures)
+    return purchase.withColumns(runs.counting("slot") | order_terms())
 
 
 def _lines(purchase: DataFrame, cart_item: DataFrame, runs: _Runs) -> DataFrame:

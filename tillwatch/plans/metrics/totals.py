@@ -97,20 +97,20 @@ def line_totals(purchase: DataFrame, cart_item: DataFrame, windows: Windows) ->
     return distinct_per_window(own_lines(orders, cart_item), ["merchant_id"], "line_id", "order_line_count")
 
 
-def detail_totals(return_details: DataFrame) -> DataFrame:
+def detail_totals(return_details: DataFrame, *apart_by: str) -> DataFrame:
     """Per return, the number of its articles and their value."""
-    return return_details.groupBy("return_id").agg(
+    return return_details.groupBy("return_id", *apart_by).agg(
         F.count("*").alias("articles"), F.sum(F.col("amount") * F.col("quantity")).alias("return_value")
     )
 
 
-def valued_requests(return_request: DataFrame, return_details: DataFrame) -> DataFrame:
+def valued_requests(return_request: DataFrame, return_details: DataFrame, *apart_by: str) -> DataFrame:
     """The request rows that have details, with ``return_value``, ``approve_count`` and ``decline_count``.
 
     Approvals and declines count articles, not requests. One such row stands for all pairs of the request
-    row with its details, so the pairs are never made.
+    row with its details (those alike in ``apart_by``), so the pairs are never made.
     """
-    return lookup_join(return_request, detail_totals(return_details), ["return_id"]).withColumns(
+    return lookup_join(return_request, detail_totals(return_details, *apart_by), ["return_id"]).withColumns(
         {
             name: F.when(F.col("review_status") == status, F.col("articles"))
             for name, status in (("approve_count", APPROVED), ("decline_count", DECLINED))
@@ -118,21 +118,24 @@ def valued_requests(return_request: DataFrame, return_details: DataFrame) -> Dat
     )
 
 
-def return_totals(return_request: DataFrame, return_details: DataFrame, windows: Windows) -> DataFrame:
-    """Returns and their value by opening time; approved and declined articles by decision time."""
+def return_totals(valued: DataFrame, windows: Windows, counted_in: str = "bit_or(windows)") -> DataFrame:
+    """Of ``valued_requests``: returns and their value by opening time, decisions by the time they were made.
+
+    ``counted_in`` is the SQL aggregate of a return's rows that gives the windows in which it counts.
+    """
     return (
-        valued_requests(return_request.where(has_merchant()), return_details)
-        .withColumns({"opened": windows.of("initiated_at"), "decided": windows.of("updated_at")})
+        valued.where(has_merchant())
+        .withColumns({"windows": windows.of("initiated_at"), "decided": windows.of("updated_at")})
         .groupBy("merchant_id", "return_id")
         .agg(
-            F.bit_or("opened").alias("windows"),
-            *per_window("return_value", "sum(return_value)", "opened"),
+            F.expr(counted_in).alias("opened"),
+            *per_window("return_value", "sum(return_value)"),
             *per_window("approve_count", "sum(approve_count)", "decided", empty=0),
             *per_window("decline_count", "sum(decline_count)", "decided", empty=0),
         )
         .groupBy("merchant_id")
         .agg(
-            *per_window("return_count", "count(*)"),
+            *per_window("return_count", "count(*)", "opened"),
             *sums(*window_columns("return_value", "approve_count", "decline_count")),
         )
     )
@@ -140,10 +143,11 @@ def return_totals(return_request: DataFrame, return_details: DataFrame, windows:
 
 def merchant_totals(facts: Facts, windows: Windows) -> DataFrame:
     """The base metrics of every merchant with purchases; null where it has no own lines or no returns."""
+    requests = valued_requests(facts.return_request, facts.return_details)
     return (
         purchase_totals(facts.purchase, windows)
         .join(line_totals(facts.purchase, facts.cart_item, windows), "merchant_id", "left")
-        .join(return_totals(facts.return_request, facts.return_details, windows), "merchant_id", "left")
+        .join(return_totals(requests, windows), "merchant_id", "left")
     )
 
 

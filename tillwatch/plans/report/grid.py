@@ -38,15 +38,11 @@ def metric_rows(wide: DataFrame, keep: Sequence[str], metrics: Sequence[str] = M
 def formatted_cells(health: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Ten lines of report text per metrics row. The week-over-week cell shows a difference, not a level."""
     metric = F.col("metric")
-    return metric_rows(health, keep).select(
-        *keep,
-        "metric_no",
-        "label",
-        level_cell(F.col("value_now"), metric).alias("cell_now"),
-        level_cell(F.col("value_7d"), metric).alias("cell_7d"),
-        change_cell(F.col("value_wow") - F.col("value_now"), metric).alias("cell_wow"),
-        level_cell(F.col("value_global"), metric).alias("cell_global"),
-    )
+    levels = F.transform(F.array("value_now", "value_7d", "value_global"), lambda value: level_cell(value, metric))
+    change = change_cell(F.col("value_wow") - F.col("value_now"), metric)
+    cells = ["levels[0] AS cell_now", "levels[1] AS cell_7d", "change AS cell_wow", "levels[2] AS cell_global"]
+    lines = metric_rows(health, keep).withColumns({"levels": levels, "change": change})
+    return lines.selectExpr(*keep, "metric_no", "label", *cells)
 
 
 def report_cells(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:

@@ -1,34 +1,17 @@
 """The merchants on the report's list: their names, their metrics, and who gets no page."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import has_merchant, ratio
 from tillwatch.functions.windows import Windows
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.operators.ordering import even_slices, running
 from tillwatch.plans.metrics.totals import Facts, merchant_totals, own_lines
 from tillwatch.sources.snapshot import Source, read_table
 
 UNKNOWN_NAME = "Unknown"
 
-# A list of up to this many entries (8 MB of ids) is broadcast to the scans.
-MAX_BROADCAST_ENTRIES = 1_000_000
-
-
-def listed_filter(targets: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that drops the rows of unlisted merchants ahead of any shuffle, if the list is short enough.
-
-    Joining a longer list to the facts would shuffle them once more, by a skewed key. The step then leaves
-    them whole, and the list meets only the per-merchant totals.
-    """
-    if targets.count() > MAX_BROADCAST_ENTRIES:
-        return lambda table: table
-    listed = F.broadcast(targets.select("merchant_id"))
-    return lambda table: table.join(listed, "merchant_id", "left_semi")
-
 
 def named_targets(targets: DataFrame, merchant: DataFrame) -> DataFrame:
     """Add ``merchant_name`` and ``is_known``. Of an id's several names the smallest is taken."""
@@ -46,7 +29,7 @@ def named_targets(targets: DataFrame, merchant: DataFrame) -> DataFrame:
 def report_entries(spark: SparkSession, source: Source, as_of_ms: int) -> DataFrame:
     """Every list entry with its name and totals. ``reason`` says why it gets no page, or is null."""
     targets = read_table(spark, source, "report_target")
-    facts = Facts.read(spark, source).of_merchants(listed_filter(targets))
+    facts = Facts.read(spark, source).of_merchants(key_filter(targets.select("merchant_id")))
     totals = merchant_totals(facts, Windows.at(as_of_ms))
     named = named_targets(targets, read_table(spark, source, "merchant"))
     reason = _reason(F.col("order_count_global").isNull(), F.col("order_line_count_global").isNull())
@@ -61,7 +44,7 @@ def merchant_names(spark: SparkSession, source: Source) -> DataFrame:
 def missing_merchants(spark: SparkSession, source: Source) -> DataFrame:
     """The list entries that get no page, because they have 'no_purchases' or 'no_own_lines'."""
     targets = read_table(spark, source, "report_target")
-    keep_listed = listed_filter(targets)
+    keep_listed = key_filter(targets.select("merchant_id"))
     orders = keep_listed(read_table(spark, source, "purchase")).select("order_id", "merchant_id")
     lines = own_lines(orders, keep_listed(read_table(spark, source, "cart_item")))
     trading = _merchants_in(orders, "has_purchases").join(_merchants_in(lines, "has_lines"), "merchant_id", "left")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, last_full_day, period_no
-from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, ratio, return_outcome, sums
+from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, ratio, return_outcome
 from tillwatch.functions.windows import Windows, per_window, windows_to_rows
 from tillwatch.operators.quantiles import exact_quantiles, value_counts
 from tillwatch.operators.series import add_quiet_days
@@ -79,17 +79,16 @@ def open_returns_daily(spark: SparkSession, source: Source, as_of_ms: int = DEFA
     """Each merchant's backlog of undecided requests at the end of every day that has one or changed it."""
     last_day = last_full_day(as_of_ms)
     closing_day = F.when(F.col("outcome") != "undecided", F.greatest("day", period_no("updated_at", DAY_MS)))
-    movements = ["opened_count", "closed_count"]
     so_far = Window.partitionBy("merchant_id").orderBy("day")
     days_with_movements = (
         in_closed_days(_merchants_requests(spark, source), "initiated_at", as_of_ms)
-        .withColumn("closing_day", closing_day)
-        .selectExpr("merchant_id", "stack(2, bigint(day), 1, 0, closing_day, 0, 1) AS (day, opened_count, closed_count)")
+        .select("merchant_id", F.posexplode(F.array("day", closing_day)).alias("closes", "day"))
         .where(F.col("day") <= last_day)
         .groupBy("merchant_id", F.col("day").cast("int").alias("day"))
-        .agg(*sums(*movements))
+        .agg(F.count_if(F.col("closes") == 0).alias("opened_count"), F.sum("closes").alias("closed_count"))
         .withColumn("open_count", F.sum(F.col("opened_count") - F.col("closed_count")).over(so_far))
     )
+    movements = ["opened_count", "closed_count"]
     stands_through = F.when(F.col("open_count") > 0, last_day).otherwise(F.col("day"))
     return add_quiet_days(days_with_movements, "merchant_id", movements, stands_through).select(
         "merchant_id", F.date_from_unix_date("day").alias("backlog_date"), *movements, "open_count"

@@ -1,6 +1,6 @@
 """Trade by hour, day, week and month."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import (
@@ -13,8 +13,16 @@ from tillwatch.functions.clock import (
     period_no,
     utc_date,
 )
-from tillwatch.functions.measures import has_merchant, is_review, money_as_double, order_measures, ratio, sums_or_zero
-from tillwatch.operators.joins import stack_rows
+from tillwatch.functions.measures import (
+    has_merchant,
+    money_as_double,
+    order_measures,
+    order_terms,
+    ratio,
+    sums,
+    sums_or_zero,
+)
+from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.series import add_quiet_days, trailing_sum
 from tillwatch.plans.metrics.totals import valued_requests
 from tillwatch.sources.snapshot import Source, read_table
@@ -36,23 +44,23 @@ def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows with a null merchant id are the totals of all merchants. Orders without a date count only in 'all'.
     """
-    periods = F.expr(
-        """stack(3, 'week', trunc(order_date, 'week'), 'month', trunc(order_date, 'month'), 'all', NULL)
-           AS (grain, period_start)"""
-    )
-    return money_as_double(
-        read_table(spark, source, "purchase")
-        .where(has_merchant())
-        .withColumn("order_date", utc_date("timestamp"))
-        .select("*", periods)
-        .where(F.col("period_start").isNotNull() | (F.col("grain") == "all"))
-        .groupingSets(
-            [["merchant_id", "grain", "period_start"], ["grain", "period_start"]],
-            "merchant_id",
-            "grain",
-            "period_start",
-        )
-        .agg(*order_measures(), F.count_distinct("customer_id").alias("unique_customers"))
+    orders = read_table(spark, source, "purchase").where(has_merchant())
+    orders = orders.withColumns({grain: F.trunc(utc_date("timestamp"), grain) for grain in ("week", "month")})
+    # The sums roll up from a few rows per merchant, which keeps the large shuffle of customer ids narrow.
+    weeks_in_months = orders.groupBy("merchant_id", "week", "month").agg(*order_measures())
+    totals = _by_period(weeks_in_months).agg(*sums("order_count", "order_value", "review_count"))
+    customers = _by_period(orders).agg(F.count_distinct("customer_id").alias("unique_customers"))
+    both = lookup_join(totals, customers, ["merchant_id", "grain", "period_start"])
+    return money_as_double(both.withColumn("grain", F.get(F.lit(["week", "month", "all"]), "grain")))
+
+
+def _by_period(rows: DataFrame) -> GroupedData:
+    """Group by week, month and lifetime (``grain`` 0, 1 and 2), per merchant and for all together."""
+    period = ["grain", "period_start"]
+    return (
+        rows.selectExpr("*", "posexplode(array(week, month, NULL)) AS (grain, period_start)")
+        .where("period_start IS NOT NULL OR grain = 2")
+        .groupingSets([["merchant_id", *period], period], "merchant_id", *period)
     )
 
 
@@ -82,9 +90,7 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAU
 
 def rolling_rates(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, days: int = 7) -> DataFrame:
     """Review and return rates over the trailing ``days``, for every date whose span saw any trade."""
-    orders = in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(
-        {"order_count": F.lit(1), "order_value": F.col("amount"), "review_count": is_review().cast("int")}
-    )
+    orders = in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(order_terms())
     returns = valued_requests(
         in_closed_days(read_table(spark, source, "return_request"), "initiated_at", as_of_ms),
         read_table(spark, source, "return_details"),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import rows_with_keys
+from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import cached
 
@@ -114,19 +114,19 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long").add("attempt", "string")
-        reader = self.spark.read.schema(schema)
         if folders:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*self.schema.names, "version")
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        else:
+            # The limit tells the optimizer that there is nothing to read or join.
+            rows = self.spark.createDataFrame([], schema).limit(0)
+        return rows.select(*self.schema.names, "version")
 
     def _write(self, base: _Manifest, rows: DataFrame) -> list[str]:
         name = self._new_folder(base)
+        self._typed(rows).write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
         if self._partition_by is None:
-            self._typed(rows).write.parquet(f"{self.path}/{name}")
             return [name]
-        # Rebalancing gives a small partition one file and shares a large one among several tasks.
-        gathered = self._typed(rows).hint("rebalance", self._partition_by)
-        gathered.write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
         return [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
 
     def _typed(self, rows: DataFrame, without: str | None = None) -> DataFrame:
@@ -162,9 +162,9 @@ class KeyedTable(StoredTable):
         self.key = list(key)
         self._values = [name for name in self.schema.names if name not in key]
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, which holds some of the key columns, only those that match."""
-        return self._current(self._manifest().folders, keys)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows. Those that match nothing in ``near``, which holds key columns, may be left out."""
+        return self._current(self._manifest().folders, near)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once, unless the table has this batch already."""
@@ -179,14 +179,14 @@ class KeyedTable(StoredTable):
             return
         totals = [combine.get(name, F.sum)(name).alias(name) for name in self._values]
         with cached(rows.groupBy(*self.key).agg(*totals)) as increments:
-            stored = self.read(increments.select(*self.key))
-            self.upsert(stored.unionByName(increments).groupBy(*self.key).agg(*totals), batch)
+            both = stack_rows(self.read(increments.select(*self.key)), increments.withColumn("_is_new", F.lit(True)))
+            merged = both.groupBy(*self.key).agg(*totals, F.bool_or("_is_new").alias("_has_changed"))
+            self.upsert(merged.where("_has_changed"), batch)
 
-    def _current(self, folders: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+    def _current(self, folders: Sequence[str], near: DataFrame | None = None) -> DataFrame:
         rows = self._scan(folders)
-        if folders and keys is not None:
-            rows = rows_with_keys(rows, keys)
+        if folders and near is not None:
+            rows = rows.transform(key_filter(near))
         if len(folders) > 1:
-            newest = F.max_by(F.struct(*self._values), "version").alias("newest")
-            rows = rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
+            rows = rows.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in self._values))
         return rows.select(*self.schema.names)

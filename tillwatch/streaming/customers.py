@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, utc_date
-from tillwatch.operators.joins import rows_with_keys
+from tillwatch.operators.joins import key_filter
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import StreamJob
 
@@ -31,7 +31,8 @@ class NewCustomers(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._visits.append(rows.distinct(), batch)
         visits = (
-            rows_with_keys(self._visits.read_marking(batch), self._visits.read_batch(batch).select(*_CUSTOMER))
+            self._visits.read_marking(batch)
+            .transform(key_filter(self._visits.read_batch(batch).select(*_CUSTOMER)))
             .repartition(*_CUSTOMER)
             .groupBy(*_CUSTOMER, "order_date")
             .agg(F.bool_and("is_new").alias("is_new"))

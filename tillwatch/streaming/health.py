@@ -6,32 +6,32 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.windows import Windows, per_window, window_columns
-from tillwatch.operators.joins import rows_with_keys, stack_rows
+from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.plans.metrics.totals import (
     BASE_METRICS,
     HEALTH_SCHEMA,
-    Facts,
     health_rows,
     own_lines,
     purchase_totals,
     return_totals,
+    valued_requests,
 )
 from tillwatch.sources.schemas import FACT_TABLES, SCHEMAS
-from tillwatch.storage.scratch import cached
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import StreamJob
 
 _TOTALS_SCHEMA = "merchant_id bigint, " + ", ".join(
     f"{name} {'decimal(38,2)' if '_value_' in name else 'bigint'}" for name in window_columns(*BASE_METRICS)
 )
+# Of the rows of one line or return: the windows that it is in now and was not in before the batch.
+_GAINED_WINDOWS = "bit_or(windows) & ~bit_or(IF(is_new OR partner_is_new, 0, windows))"
 
 
 class MerchantHealth(StreamJob):
     """The rows of ``merchant_health`` for fixed window bounds, over everything that has arrived.
 
-    A line or a detail counts once its counterpart is there, so all arrivals are kept. A batch looks up the
-    lines and returns that it touches, and adds to the totals what these count for now less what they
-    counted for before. Only those rows are shuffled, however long the history is.
+    A line or a detail counts once its counterpart is there, so all arrivals are kept. A batch looks up only
+    the lines and returns that it touches, and adds to the totals what the pairs with a new row bring.
     """
 
     inputs = FACT_TABLES
@@ -41,7 +41,7 @@ class MerchantHealth(StreamJob):
         self._windows = Windows.at(as_of_ms)
         columns = {column.name: column for table in FACT_TABLES for column in SCHEMAS[table]}
         arrival = StructType(list(columns.values())).add("table_name", "string")
-        self._arrivals = StoredTable(spark, f"{folder}/arrivals", arrival)
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals", arrival, "table_name")
         self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, ["merchant_id"])
         self._metrics = KeyedTable(spark, f"{folder}/merchant_health", HEALTH_SCHEMA, ["merchant_id"])
 
@@ -50,49 +50,51 @@ class MerchantHealth(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(rows, batch)
-        new = _as_facts(self._arrivals.read_batch(batch))
-        known = _as_facts(self._arrivals.read_marking(batch), "is_new")
-        with cached(_touched_lines(new, known)) as lines:
-            changes = stack_rows(
-                purchase_totals(new.purchase, self._windows),
-                self._line_changes(lines, known.purchase),
-                self._return_changes(new, known),
-            )
-            self._totals.accumulate(changes, batch)
+        new, known = self._arrivals.read_batch(batch), self._arrivals.read_marking(batch)
+        order_gains = purchase_totals(_table(new, "purchase"), self._windows)
+        gains = stack_rows(order_gains, self._line_gains(new, known), self._return_gains(new, known))
+        self._totals.accumulate(gains, batch)
         self._metrics.upsert(health_rows(self._totals.read_batch(batch)), batch)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
 
-    def _line_changes(self, cart_item: DataFrame, purchase: DataFrame) -> DataFrame:
-        """Per merchant and window, the lines that count there for the first time."""
-        orders = rows_with_keys(purchase, cart_item.selectExpr("purchase_order AS order_id")).select(
-            "order_id", "merchant_id", self._windows.of("timestamp").alias("windows"), F.col("is_new").alias("new_order")
+    def _line_gains(self, new: DataFrame, known: DataFrame) -> DataFrame:
+        lines = _touched_lines(new, known)
+        orders = (
+            _table(known, "purchase", "partner_is_new")
+            .transform(key_filter(lines.selectExpr("purchase_order AS order_id")))
+            .select("order_id", "merchant_id", self._windows.of("timestamp").alias("windows"), "partner_is_new")
         )
-        gained = F.expr("bit_or(windows) & ~bit_or(IF(is_new OR new_order, 0, windows))")
         return (
-            own_lines(orders, cart_item)
+            own_lines(orders, lines)
             .groupBy("merchant_id", "line_id")
-            .agg(gained.alias("windows"))
+            .agg(F.expr(_GAINED_WINDOWS).alias("windows"))
             .groupBy("merchant_id")
             .agg(*per_window("order_line_count", "count(*)"))
         )
 
-    def _return_changes(self, new: Facts, known: Facts) -> DataFrame:
-        touched = new.return_request.select("return_id").union(new.return_details.select("return_id"))
-        requests, details = (rows_with_keys(rows, touched) for rows in (known.return_request, known.return_details))
-        before = return_totals(requests.where("NOT is_new"), details.where("NOT is_new"), self._windows)
-        taken_back = before.selectExpr("merchant_id", *(f"-{name} AS {name}" for name in before.columns[1:]))
-        return stack_rows(return_totals(requests, details, self._windows), taken_back)
+    def _return_gains(self, new: DataFrame, known: DataFrame) -> DataFrame:
+        touched = known.transform(key_filter(new.select("return_id")))
+        requests = _table(touched, "return_request", "is_new")
+        details = _table(touched, "return_details", "partner_is_new")
+        only_if_new = {
+            name: F.expr(f"IF(is_new OR partner_is_new, {name}, NULL)")
+            for name in ("return_value", "approve_count", "decline_count")
+        }
+        pairs = valued_requests(requests, details, "partner_is_new").withColumns(only_if_new)
+        return return_totals(pairs, self._windows, _GAINED_WINDOWS)
 
 
-def _as_facts(arrivals: DataFrame, *marks: str) -> Facts:
-    return Facts._make(
-        arrivals.where(F.col("table_name") == name).select(*SCHEMAS[name].names, *marks) for name in FACT_TABLES
-    )
+def _table(arrivals: DataFrame, name: str, newness: str | None = None) -> DataFrame:
+    """The arrivals of one table; with ``newness``, along with their ``is_new`` under that name."""
+    marks = [F.col("is_new").alias(newness)] if newness else []
+    return arrivals.where(F.col("table_name") == name).select(*SCHEMAS[name].names, *marks)
 
 
-def _touched_lines(new: Facts, known: Facts) -> DataFrame:
+def _touched_lines(new: DataFrame, known: DataFrame) -> DataFrame:
     """All rows of the line ids that are new, or that stand under an order with a new row."""
-    of_new_orders = rows_with_keys(known.cart_item, new.purchase.selectExpr("order_id AS purchase_order"))
-    return rows_with_keys(known.cart_item, new.cart_item.select("id").union(of_new_orders.select("id")))
+    lines = _table(known, "cart_item", "is_new")
+    of_new_orders = key_filter(_table(new, "purchase").selectExpr("order_id AS purchase_order"))
+    touched = lines.where("is_new").union(of_new_orders(lines.where("NOT is_new")))
+    return lines.transform(key_filter(touched.select("id")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import has_merchant
-from tillwatch.operators.joins import lookup_join, rows_with_keys, stack_rows
+from tillwatch.operators.joins import key_filter, lookup_join, stack_rows
 from tillwatch.plans.metrics.totals import cart_lines
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import StreamJob
@@ -34,7 +34,8 @@ class OrderLines(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(rows, batch)
-        touched = rows_with_keys(self._arrivals.read_marking(batch), self._arrivals.read_batch(batch).select(*_ORDER))
+        of_touched_orders = key_filter(self._arrivals.read_batch(batch).select(*_ORDER))
+        touched = of_touched_orders(self._arrivals.read_marking(batch))
         time_before = F.min(F.when(~F.col("is_new"), F.col("order_ms")))
         has_changed = F.bool_and("is_new") | ~F.min("order_ms").eqNullSafe(time_before)
         orders = (

@@ -17,7 +17,8 @@ class HourlyOrders(AggregateJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "merchant_id bigint, hour_ms bigint, order_count bigint, order_value decimal(38,2), review_count bigint"
+        measures = "order_count bigint, order_value decimal(38,2), review_count bigint"
+        schema = f"merchant_id bigint, hour_ms bigint, {measures}"
         self.table = KeyedTable(spark, f"{folder}/hourly_orders", schema, ["merchant_id", "hour_ms"])
 
     def prepare(self, purchase: DataFrame) -> DataFrame:
