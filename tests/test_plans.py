@@ -82,7 +82,7 @@ def test_a_lookup_join_is_split_even_between_aggregates_on_its_key(spark):
 def test_an_order_with_all_rows_of_both_tables_is_split_and_makes_no_pairs(spark, generated):
     source = {
         "purchase": generated("purchase", "id div 299000", 1, 1, f"{NOW} - id * 10000", 1, "NULL"),
-        "cart_item": generated("cart_item", "id", "id div 299000", 1),
+        "cart_item": generated("cart_item", "xxhash64(id)", "id div 299000", 1),
     }
     with session_settings(spark, SMALL_SKEW_LIMITS):
         lines = order_line_windows(spark, source)

@@ -11,8 +11,8 @@ from tillwatch.plans.metrics import families, health
 from tillwatch.plans.orders import amounts, baskets, decisions
 from tillwatch.plans.quality import audits
 from tillwatch.plans.report import grid, portfolios, targets
-from tillwatch.plans.returns import requests
-from tillwatch.plans.trends import calendar, disruptions, reviews
+from tillwatch.plans.returns import handling
+from tillwatch.plans.trends import disruptions, periods, reviews
 
 Query = Callable[..., DataFrame]
 
@@ -38,9 +38,9 @@ EXACT_QUERIES: tuple[Query, ...] = (
     targets.report_value_coverage,
     portfolios.merchant_list_parse,
     portfolios.list_portfolio_health,
-    calendar.calendar_rollup,
-    calendar.hourly_wow_series,
-    calendar.rolling_rates,
+    periods.calendar_rollup,
+    periods.hourly_wow_series,
+    periods.rolling_rates,
     disruptions.merchant_traffic_gaps,
     disruptions.daily_volume_anomalies,
     reviews.review_rate_shift_alerts,
@@ -54,10 +54,10 @@ EXACT_QUERIES: tuple[Query, ...] = (
     amounts.order_amount_outliers,
     baskets.basket_size_distribution,
     decisions.decision_mix_by_amount,
-    requests.return_decisions_by_request,
-    requests.return_decision_latency,
-    requests.pending_return_aging,
-    requests.open_returns_daily,
+    handling.return_decisions_by_request,
+    handling.return_decision_latency,
+    handling.pending_return_aging,
+    handling.open_returns_daily,
     peers.merchant_peer_ranks,
     trade.cross_merchant_lines,
     trade.merchant_trade_groups,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the report shows for a null value or name.
 NOT_AVAILABLE = "N/A"
 
 # From here on a double has at most ten binary places, and its shortest spelling may hide some cents.

@@ -84,16 +84,6 @@ def per_window(metric: str, aggregate: str, windows: str = "windows", empty: int
     return columns
 
 
-def distinct_per_window(rows: DataFrame, group: list[str], counted: str, metric: str) -> DataFrame:
-    """Exact counts of the distinct non-null values of ``counted`` per group and window."""
-    return (
-        rows.groupBy(*group, counted)
-        .agg(F.bit_or("windows").alias("windows"))
-        .groupBy(*group)
-        .agg(*per_window(metric, f"count({counted})"))
-    )
-
-
 def windows_to_rows(wide: DataFrame, keep: list[str], metrics: list[str]) -> DataFrame:
     """Turn each wide row into four, with ``window_name`` and one column per metric."""
     rows = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.plans.customers.reach import SKETCH_BITS
-from tillwatch.plans.trends.calendar import in_closed_days
+from tillwatch.plans.days import with_full_day
 from tillwatch.sources.merchant_lists import list_members
 from tillwatch.sources.snapshot import Source, check_tables, read_table
 from tillwatch.storage.scratch import scratch_folder
@@ -23,7 +23,7 @@ class CustomerSketches:
     def build(self, purchase: DataFrame, as_of_ms: int) -> None:
         """Summarise every day that has ended at ``as_of_ms``."""
         self._table.replace(
-            in_closed_days(purchase, "timestamp", as_of_ms)
+            with_full_day(purchase, "timestamp", as_of_ms)
             .groupBy("merchant_id", F.date_from_unix_date("day").alias("order_date"))
             .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
         )

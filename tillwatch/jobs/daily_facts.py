@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.skew import shuffle_partitions
 from tillwatch.plans.metrics.daily import DAILY_METRICS, daily_facts
 from tillwatch.plans.metrics.totals import Facts, metric_type
 from tillwatch.sources.schemas import FACT_TABLES
@@ -25,8 +26,9 @@ def merchant_daily_facts(
     """Build the table, partitioned by date, and return it. With ``dates``, replace only those."""
     check_tables(spark, source, FACT_TABLES)
     table = daily_facts_table(spark, output or scratch_folder(spark))
-    # Rebalancing gives a small date one file and shares a large one among several tasks.
-    rows = daily_facts(Facts.read(spark, source), dates).hint("rebalance", "fact_date")
+    rows = daily_facts(Facts.read(spark, source), dates)
+    # Ranges give a quiet date few files and share a busy one among several tasks.
+    rows = rows.repartitionByRange(shuffle_partitions(rows), "fact_date", "merchant_id")
     if dates:
         table.replace_partitions(dates, rows)
     else:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import DELETE
+from tillwatch.plans.returns.handling import current_requests
 from tillwatch.plans.returns.history import status_runs
-from tillwatch.plans.returns.requests import current_requests
 from tillwatch.sources.schemas import SCHEMAS, check_schema
 from tillwatch.sources.snapshot import Source, check_tables, read_table
 from tillwatch.storage.scratch import scratch_folder

@@ -16,7 +16,7 @@ from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, HOUR_MS, period_
 from tillwatch.functions.measures import is_review, return_outcome
 from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.metrics.totals import detail_totals
-from tillwatch.plans.returns.requests import current_requests
+from tillwatch.plans.returns.handling import current_requests
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 

@@ -60,31 +60,36 @@ def running(
     in_slice = Window.partitionBy(*group, SLICE).orderBy(*order)
     up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_row = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    before_slice = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.col("_carried")
+    results = {}
+    for name, value in totals.items():
+        results[name] = F.zeroifnull(F.sum(value).over(up_to_row)) + F.zeroifnull(carried[name])
+    for name, value in previous.items():
+        results[name] = F.coalesce(F.last(value, ignorenulls=True).over(before_row), carried[name])
+    carries = _carried_into_slices(rows, group, order, totals, previous)
+    return rows.join(carries, [*group, SLICE], "left").withColumns(results).drop("_carried")
 
+
+def _carried_into_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    previous: Mapping[str, Column],
+) -> DataFrame:
+    """For each slice of a group but its first, the running values at its start."""
+    place = F.struct(*order)
     summaries = rows.groupBy(*group, SLICE).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), F.struct(*order) if order[1:] else F.col(order[0]))).alias(name)
-            for name, value in previous.items()
-        ),
+        *(F.max_by(value, F.when(value.isNotNull(), place)).alias(name) for name, value in previous.items()),
     )
-    carried = summaries.select(
-        *group,
-        SLICE,
-        *(F.sum(name).over(before_slice).alias(f"_carried_{name}") for name in totals),
-        *(F.last(name, ignorenulls=True).over(before_slice).alias(f"_carried_{name}") for name in previous),
+    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        *(F.sum(name).over(earlier_slices).alias(name) for name in totals),
+        *(F.last(name, ignorenulls=True).over(earlier_slices).alias(name) for name in previous),
     )
-    carried_names = [f"_carried_{name}" for name in (*totals, *previous)]
-    results = {
-        name: F.zeroifnull(F.sum(value).over(up_to_row)) + F.zeroifnull(f"_carried_{name}")
-        for name, value in totals.items()
-    } | {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(before_row), f"_carried_{name}")
-        for name, value in previous.items()
-    }
     return (
-        rows.join(carried.dropna(how="all", subset=carried_names), [*group, SLICE], "left")
-        .withColumns(results)
-        .drop(*carried_names)
+        summaries.withColumns({"_carried": carried, "_is_first": F.count("*").over(earlier_slices) == 0})
+        .where("NOT _is_first")
+        .select(*group, SLICE, "_carried")
     )

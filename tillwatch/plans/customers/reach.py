@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import has_merchant, ratio
-from tillwatch.functions.windows import Windows, distinct_per_window, per_window, window_columns
-from tillwatch.plans.trends.calendar import in_closed_days
+from tillwatch.functions.windows import Windows, per_window, window_columns
+from tillwatch.operators.distinct import distinct_per_window
+from tillwatch.plans.days import with_full_day
 from tillwatch.sources.snapshot import Source, read_table
 
 # A HyperLogLog sketch of 2**14 registers takes at most 16 KB and has a standard error of 0.8%.
@@ -41,7 +42,7 @@ def rolling_unique_customers(
     work does not grow with the length of a span.
     """
     visits = (
-        in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
+        with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
         .select("merchant_id", "customer_id", "day")
         .distinct()
         .withColumn("next_day", F.lead("day").over(Window.partitionBy("merchant_id", "customer_id").orderBy("day")))
@@ -69,7 +70,7 @@ def customer_cohort_retention(spark: SparkSession, source: Source, as_of_ms: int
     """Of the customers who first bought at a merchant in one week, the share buying there in each later week."""
     # The set of a customer's weeks is bounded by the calendar, and is built before the shuffle.
     weeks = (
-        in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
+        with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
         .where(F.col("customer_id").isNotNull())
         .groupBy("merchant_id", "customer_id")
         .agg(F.collect_set(F.trunc(F.date_from_unix_date("day"), "week")).alias("weeks"))

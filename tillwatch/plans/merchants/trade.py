@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import has_merchant, sums, sums_or_zero
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join, stack_rows
-from tillwatch.plans.metrics.totals import cart_lines
+from tillwatch.plans.metrics.totals import line_blocks
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 
@@ -15,24 +15,30 @@ def cross_merchant_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Per ordering and selling merchant, the distinct lines and orders in which the two differ.
 
     An order id may be used by many merchants and have many lines. So lines are counted per order before
-    they meet its merchants; only a line id that stands under several orders has to meet them by itself.
+    they meet its merchants; only a block with an id that stands under several orders meets them by itself.
     """
     owners = _order_owners(spark, source)
-    foreign = materialize(_foreign_lines(spark, source, owners).select("order_id", "merchant_id", "line_id").distinct())
-    lines = foreign.groupBy("merchant_id", "line_id").agg(
-        F.min("order_id").alias("order_id"), (F.count("*") > 1).alias("is_shared")
+    foreign = _foreign_lines(spark, source, owners)
+    shared_blocks = (
+        foreign.groupBy("merchant_id", "block")
+        .agg((F.sum(F.bit_count("ids")) > F.bit_count(F.bit_or("ids"))).alias("is_shared"))
+        .where("is_shared")
     )
-    counted = lines.where("NOT is_shared").groupBy("order_id", "merchant_id").agg(F.count("*").alias("lines"))
-    shared = lookup_join(foreign, lines.where("is_shared"), ["merchant_id", "line_id"], "left_semi")
-    sellers = stack_rows(counted, shared).withColumnRenamed("merchant_id", "line_merchant_id")
+    blocks = lookup_join(foreign, shared_blocks, ["merchant_id", "block"], "left")
+    counted = blocks.groupBy("order_id", "merchant_id").agg(
+        F.sum(F.when(F.col("is_shared"), 0).otherwise(F.bit_count("ids"))).alias("line_count"),
+        F.lit(1).alias("order_count"),
+    )
+    pair = ["order_merchant_id", "line_merchant_id"]
     return (
-        sellers.join(owners.distinct(), "order_id")
+        stack_rows(counted, blocks.where("is_shared"))
+        .withColumnRenamed("merchant_id", "line_merchant_id")
+        .join(owners.distinct(), "order_id")
         .where(F.col("order_merchant_id") != F.col("line_merchant_id"))
-        .groupBy("order_merchant_id", "line_merchant_id")
-        .agg(
-            (F.zeroifnull(F.sum("lines")) + F.count_distinct("line_id")).alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
+        .groupBy(*pair, "block")
+        .agg(F.coalesce(F.sum("line_count"), F.bit_count(F.bit_or("ids"))).alias("line_count"), *sums("order_count"))
+        .groupBy(*pair)
+        .agg(*sums("line_count", "order_count"))
     )
 
 
@@ -44,7 +50,7 @@ def merchant_trade_groups(spark: SparkSession, source: Source) -> DataFrame:
     # Everyone involved in an order with a foreign line is in one group. Linking each of them to the
     # order's lowest merchant says so with one link apiece, where all pairs would take their product.
     owners = _order_owners(spark, source)
-    sellers = materialize(_foreign_lines(spark, source, owners).select("order_id", "merchant_id", "lowest").distinct())
+    sellers = _foreign_lines(spark, source, owners)
     co_owners = lookup_join(owners, sellers.select("order_id", "lowest").distinct(), ["order_id"])
     links = sellers.select("merchant_id", "lowest").union(co_owners.select("order_merchant_id", "lowest"))
     roots = connected_components(links).toDF("merchant_id", "root")
@@ -68,9 +74,9 @@ def _order_owners(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _foreign_lines(spark: SparkSession, source: Source, owners: DataFrame) -> DataFrame:
-    """The lines whose order has a merchant other than theirs, with the order's ``lowest`` merchant."""
+    """The blocks of lines whose order has a merchant other than theirs, with the order's ``lowest`` merchant."""
     extremes = owners.groupBy("order_id").agg(
         F.min("order_merchant_id").alias("lowest"), F.max("order_merchant_id").alias("highest")
     )
-    lines = lookup_join(cart_lines(read_table(spark, source, "cart_item")), extremes, ["order_id"])
-    return lines.where("merchant_id != lowest OR merchant_id != highest")
+    lines = lookup_join(line_blocks(read_table(spark, source, "cart_item")), extremes, ["order_id"])
+    return materialize(lines.where("merchant_id != lowest OR merchant_id != highest"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import DAY_MS, midnight_ms, utc_date
 from tillwatch.functions.measures import has_merchant, money_as_double, order_terms, sums_or_zero
 from tillwatch.operators.joins import stack_rows
-from tillwatch.plans.metrics.totals import Facts, own_lines, valued_requests
+from tillwatch.plans.metrics.totals import Facts, line_blocks, own_lines, valued_requests
 
 DAILY_METRICS = (
     "order_count",
@@ -39,10 +39,9 @@ def daily_facts(facts: Facts, dates: Sequence[date] | None = None) -> DataFrame:
     requests = valued_requests(facts.return_request.where(has_merchant()), facts.return_details)
     orders = dated(purchase, "timestamp", "amount", "decision").withColumns(order_terms())
     lines = (
-        own_lines(dated(purchase, "timestamp", "order_id"), facts.cart_item)
-        .select("merchant_id", "fact_date", "line_id")
-        .distinct()
-        .withColumn("order_line_count", F.lit(1))
+        own_lines(dated(purchase, "timestamp", "order_id"), line_blocks(facts.cart_item))
+        .groupBy("merchant_id", "fact_date", "block")
+        .agg(F.bit_count(F.bit_or("ids")).alias("order_line_count"))
     )
     returns = (
         dated(requests, "initiated_at", "return_id", "return_value")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import money_as_double, order_measures, ratio, sums
-from tillwatch.functions.windows import Windows, distinct_per_window, per_window, window_columns, windows_to_rows
+from tillwatch.functions.windows import Windows, per_window, window_columns, windows_to_rows
+from tillwatch.operators.distinct import distinct_per_window
 from tillwatch.operators.joins import stack_rows
 from tillwatch.plans.metrics.totals import Facts, health_rows, merchant_totals, valued_requests
 from tillwatch.sources.snapshot import Source, read_table

@@ -15,10 +15,12 @@ from tillwatch.functions.clock import DAY_MS, midnight_ms
 from tillwatch.functions.measures import has_merchant, order_terms, sums
 from tillwatch.functions.windows import WINDOW_NAMES, window_columns
 from tillwatch.operators.joins import stack_rows
+from tillwatch.operators.skew import shuffle_partitions
 from tillwatch.plans.metrics.totals import (
     BASE_METRICS,
     RETURN_METRICS,
     Facts,
+    cart_lines,
     health_rows,
     own_lines,
     valued_requests,
@@ -74,8 +76,9 @@ def rewound_health(facts: Facts, first_date: date, last_date: date) -> DataFrame
         .groupBy("merchant_id", *_RUN_SETS)
         .agg(*sums(*BASE_METRICS))
     )
+    # The rows are about to multiply, so their number of partitions is not left to follow their present size.
     totals = (
-        reduced.repartition("merchant_id")
+        reduced.repartition(shuffle_partitions(reduced), "merchant_id")
         .withColumn("run", F.explode(F.lit(list(range(runs.count)))))
         .where("bit_get(runs_global, run) = 1")
         .groupBy("merchant_id", "run")
@@ -97,7 +100,7 @@ def _orders(purchase: DataFrame, runs: _Runs) -> DataFrame:
 
 
 def _lines(purchase: DataFrame, cart_item: DataFrame, runs: _Runs) -> DataFrame:
-    lines = own_lines(purchase.select("order_id", "merchant_id", "slot"), cart_item)
+    lines = own_lines(purchase.select("order_id", "merchant_id", "slot"), cart_lines(cart_item))
     return _each_id_once(lines.withColumns(runs.counting("slot")), "line_id", "order_line_count")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, is_review, ratio, sums
-from tillwatch.functions.windows import WINDOW_NAMES, Windows, distinct_per_window, per_window, window_columns
+from tillwatch.functions.windows import WINDOW_NAMES, Windows, per_window, window_columns
+from tillwatch.operators.distinct import pack_ids
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.snapshot import Source, read_table
 
@@ -81,20 +82,30 @@ def cart_lines(cart_item: DataFrame) -> DataFrame:
     return lines.where(has_merchant() & F.col("order_id").isNotNull())
 
 
-def own_lines(orders: DataFrame, cart_item: DataFrame) -> DataFrame:
-    """The lines that a merchant sells in its own orders, with the other columns of ``orders``.
+def line_blocks(cart_item: DataFrame) -> DataFrame:
+    """The ``cart_lines`` of each order and merchant, with their ids packed into ``block`` and ``ids``."""
+    return pack_ids(cart_lines(cart_item), ["order_id", "merchant_id"], "line_id")
+
+
+def own_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines, single or in blocks, that a merchant sells in its own orders, with the orders' columns.
 
     ``orders`` holds ``order_id``, ``merchant_id`` and a coarse form of the time, such as its windows or its
     date. An order then has few distinct rows however often it is repeated, and cannot multiply its lines.
     """
-    distinct_orders = orders.where(has_merchant()).distinct()
-    return cart_lines(cart_item).join(distinct_orders, ["order_id", "merchant_id"])
+    return lines.join(orders.where(has_merchant()).distinct(), ["order_id", "merchant_id"])
 
 
 def line_totals(purchase: DataFrame, cart_item: DataFrame, windows: Windows) -> DataFrame:
     """Distinct own lines per window, dated by their orders."""
     orders = purchase.select("order_id", "merchant_id", windows.of("timestamp").alias("windows"))
-    return distinct_per_window(own_lines(orders, cart_item), ["merchant_id"], "line_id", "order_line_count")
+    return (
+        own_lines(orders, line_blocks(cart_item))
+        .groupBy("merchant_id", "block")
+        .agg(*per_window("ids", "bit_or(ids)", empty=0))
+        .groupBy("merchant_id")
+        .agg(*(F.expr(f"sum(bit_count(ids_{window})) AS order_line_count_{window}") for window in WINDOW_NAMES))
+    )
 
 
 def detail_totals(return_details: DataFrame, *apart_by: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import has_merchant
+from tillwatch.functions.measures import has_merchant, sums_or_zero
 from tillwatch.operators.joins import stack_rows
-from tillwatch.plans.metrics.totals import cart_lines
+from tillwatch.plans.metrics.totals import line_blocks
 from tillwatch.sources.snapshot import Source, read_table
 
 
@@ -13,12 +13,12 @@ def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each merchant's orders have each number of own lines, 0 included."""
     purchase = read_table(spark, source, "purchase").where(has_merchant())
     orders = purchase.select("merchant_id", "order_id", F.lit(True).alias("is_order"))
-    lines = cart_lines(read_table(spark, source, "cart_item")).distinct()
+    lines = line_blocks(read_table(spark, source, "cart_item")).withColumn("own_lines", F.bit_count("ids"))
     # One aggregate over both tables takes the place of a join, and has no trouble with a huge order.
     baskets = (
         stack_rows(orders, lines)
         .groupBy("merchant_id", "order_id")
-        .agg(F.bool_or("is_order").alias("is_order"), F.count("line_id").alias("own_lines"))
+        .agg(F.bool_or("is_order").alias("is_order"), *sums_or_zero("own_lines"))
         .where("is_order")
     )
     # Having n different basket sizes takes about n * n / 2 lines, so this window stays small.

@@ -7,9 +7,10 @@ from tillwatch.functions.measures import has_merchant, ratio
 from tillwatch.functions.windows import Windows
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.operators.ordering import even_slices, running
-from tillwatch.plans.metrics.totals import Facts, merchant_totals, own_lines
+from tillwatch.plans.metrics.totals import Facts, cart_lines, merchant_totals, own_lines
 from tillwatch.sources.snapshot import Source, read_table
 
+# What the report calls a merchant that the merchant table lacks.
 UNKNOWN_NAME = "Unknown"
 
 
@@ -46,7 +47,8 @@ def missing_merchants(spark: SparkSession, source: Source) -> DataFrame:
     targets = read_table(spark, source, "report_target")
     keep_listed = key_filter(targets.select("merchant_id"))
     orders = keep_listed(read_table(spark, source, "purchase")).select("order_id", "merchant_id")
-    lines = own_lines(orders, keep_listed(read_table(spark, source, "cart_item")))
+    sold_in = cart_lines(keep_listed(read_table(spark, source, "cart_item"))).drop("line_id").distinct()
+    lines = own_lines(orders, sold_in)
     trading = _merchants_in(orders, "has_purchases").join(_merchants_in(lines, "has_lines"), "merchant_id", "left")
     return (
         lookup_join(targets, trading, ["merchant_id"], "left")

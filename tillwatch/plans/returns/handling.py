@@ -8,8 +8,8 @@ from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, ratio
 from tillwatch.functions.windows import Windows, per_window, windows_to_rows
 from tillwatch.operators.quantiles import exact_quantiles, value_counts
 from tillwatch.operators.series import add_quiet_days
+from tillwatch.plans.days import with_full_day
 from tillwatch.plans.metrics.totals import detail_totals
-from tillwatch.plans.trends.calendar import in_closed_days
 from tillwatch.sources.snapshot import Source, read_table
 
 _AGE_LIMITS_DAYS = (1, 7, 30)
@@ -81,7 +81,7 @@ def open_returns_daily(spark: SparkSession, source: Source, as_of_ms: int = DEFA
     closing_day = F.when(F.col("outcome") != "undecided", F.greatest("day", period_no("updated_at", DAY_MS)))
     so_far = Window.partitionBy("merchant_id").orderBy("day")
     days_with_movements = (
-        in_closed_days(_merchants_requests(spark, source), "initiated_at", as_of_ms)
+        with_full_day(_merchants_requests(spark, source), "initiated_at", as_of_ms)
         .select("merchant_id", F.posexplode(F.array("day", closing_day)).alias("closes", "day"))
         .where(F.col("day") <= last_day)
         .groupBy("merchant_id", F.col("day").cast("int").alias("day"))

@@ -8,7 +8,7 @@ from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.quantiles import BUCKET_BITS, exact_quantiles, value_counts
 from tillwatch.operators.series import add_quiet_days, trailing_sum
-from tillwatch.plans.trends.calendar import daily_order_counts
+from tillwatch.plans.days import daily_order_counts
 from tillwatch.sources.snapshot import Source, read_table
 
 

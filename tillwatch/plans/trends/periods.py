@@ -7,7 +7,6 @@ from tillwatch.functions.clock import (
     DEFAULT_AS_OF_MS,
     HOUR_MS,
     WEEK_MS,
-    day_no,
     in_full_days,
     last_full_day,
     period_no,
@@ -24,21 +23,11 @@ from tillwatch.functions.measures import (
 )
 from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.series import add_quiet_days, trailing_sum
+from tillwatch.plans.days import with_full_day
 from tillwatch.plans.metrics.totals import valued_requests
 from tillwatch.sources.snapshot import Source, read_table
 
 
-def in_closed_days(rows: DataFrame, time: str, as_of_ms: int) -> DataFrame:
-    """The rows that have a merchant and a plausible time in a finished UTC day, with its number in ``day``."""
-    return rows.where(has_merchant() & in_full_days(time, as_of_ms)).withColumn("day", day_no(time))
-
-
-def daily_order_counts(purchase: DataFrame, as_of_ms: int) -> DataFrame:
-    """``order_count`` per merchant and finished ``day`` with orders."""
-    days = in_closed_days(purchase, "timestamp", as_of_ms)
-    return days.groupBy("merchant_id", "day").agg(F.count("*").alias("order_count"))
-
-
 def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, value, reviews and distinct customers by 'week', 'month' and 'all' time.
 
@@ -70,7 +59,7 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAU
     An hour that fell silent has a row too. ``count_delta`` is positive for a fall, as in the report.
     """
     hours = (
-        in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
+        with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
         .groupBy("merchant_id", (period_no("timestamp", HOUR_MS) * HOUR_MS).alias("hour_ms"))
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("value"))
     )
@@ -90,9 +79,9 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAU
 
 def rolling_rates(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, days: int = 7) -> DataFrame:
     """Review and return rates over the trailing ``days``, for every date whose span saw any trade."""
-    orders = in_closed_days(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(order_terms())
+    orders = with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(order_terms())
     returns = valued_requests(
-        in_closed_days(read_table(spark, source, "return_request"), "initiated_at", as_of_ms),
+        with_full_day(read_table(spark, source, "return_request"), "initiated_at", as_of_ms),
         read_table(spark, source, "return_details"),
     )
     measures = ["order_count", "order_value", "review_count", "return_value"]

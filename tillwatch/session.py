@@ -21,6 +21,9 @@ _TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches of small merchants are tiny, so many fit in memory before sorting is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A batch uploads its changes to the state store, and does not read every key just to count it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +13,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop
         self._new_path = self._hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._at(".").getFileSystem(self._conf)
-        if self._fs.getUri().getScheme() == "file":
+        if is_instance_of(self._gateway, self._fs, "org.apache.hadoop.fs.LocalFileSystem"):
             # The raw local file system leaves no hidden checksum files beside the outputs.
             self._fs = self._fs.getRawFileSystem()
 
@@ -33,6 +33,9 @@ class Folder:
         paths = self._hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(folder))
         return sorted(path.getName() for path in paths)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -92,7 +95,7 @@ class Folder:
         return self._fs.hasPathCapability(self._at("."), "fs.capability.paths.concat")
 
     def _array(self, java_class: object, items: Sequence[JavaObject]) -> JavaObject:
-        array = self._spark.sparkContext._gateway.new_array(java_class, len(items))
+        array = self._gateway.new_array(java_class, len(items))
         for index, item in enumerate(items):
             array[index] = item
         return array

@@ -44,6 +44,10 @@ class _Manifest:
         return batch is not None and self.last_numbers.get(batch.feed, -1) >= batch.number
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010}.json"
+
+
 class StoredTable:
     """A table with a declared schema. It reads as empty until it is first written."""
 
@@ -54,6 +58,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._seen_version = 0
 
     def read(self) -> DataFrame:
         return self._scan(self._manifest().folders).drop("version")
@@ -107,10 +112,15 @@ class StoredTable:
             self._commit(base, base.folders + self._write(base, rows), batch)
 
     def _manifest(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest. A stream makes thousands, so they are listed only until one has been seen."""
+        if not self._seen_version:
+            names = (name for name in self._manifests.names() if name.endswith(".json"))
+            self._seen_version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while self._manifests.has(_manifest_name(self._seen_version + 1)):
+            self._seen_version += 1
+        if not self._seen_version:
             return _Manifest()
-        return _Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(self._seen_version))))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("version", "long").add("attempt", "string")
@@ -148,7 +158,7 @@ class StoredTable:
         if batch is not None:
             manifest.last_numbers[batch.feed] = batch.number
             manifest.last_versions[batch.feed] = manifest.version
-        self._manifests.publish_text(f"{manifest.version:010}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
 class KeyedTable(StoredTable):

@@ -10,6 +10,7 @@ from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.plans.metrics.totals import (
     BASE_METRICS,
     HEALTH_SCHEMA,
+    cart_lines,
     health_rows,
     own_lines,
     purchase_totals,
@@ -67,7 +68,7 @@ class MerchantHealth(StreamJob):
             .select("order_id", "merchant_id", self._windows.of("timestamp").alias("windows"), "partner_is_new")
         )
         return (
-            own_lines(orders, lines)
+            own_lines(orders, cart_lines(lines))
             .groupBy("merchant_id", "line_id")
             .agg(F.expr(_GAINED_WINDOWS).alias("windows"))
             .groupBy("merchant_id")

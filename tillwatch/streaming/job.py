@@ -78,7 +78,7 @@ class StreamJob(ABC):
 
     def _claim_folder(self) -> None:
         folder = Folder(self.spark, self.folder)
-        if _IDENTITY not in folder.names():
+        if not folder.has(_IDENTITY):
             folder.publish_text(_IDENTITY, json.dumps(self._identity))
         owner = json.loads(folder.read_text(_IDENTITY))
         if owner != self._identity:
