@@ -10,7 +10,7 @@ from tests.worked_example import WORKED_EXAMPLE
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    return start_test_session(tmp_path_factory.mktemp("checkpoints"))
+    return start_test_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")

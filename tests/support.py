@@ -24,14 +24,15 @@ from tillwatch.storage.tables import StoredTable
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string"}
 
 
-def start_test_session(checkpoint_dir: Path) -> SparkSession:
+def start_test_session(folder: Path) -> SparkSession:
     spark = build_session(
         "tillwatch-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(checkpoint_dir),
+            "spark.checkpoint.dir": str(folder / "checkpoints"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a plan that depends on the session's zone fails.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -44,6 +44,11 @@ def test_a_query_runs_at_the_present_time_unless_told_otherwise(spark, example,
     assert spark.read.parquet(output).where("merchant_id = 1").collect() == [(1, 0, 0, 0, 3)]
 
 
+def test_a_querys_parameters_can_be_set(spark, example, output):
+    main(["query", "top_customers_per_merchant", "--source", example, "--output", output, "--set", "customers=1"])
+    assert spark.read.parquet(output).where("merchant_id = 1").select("customer_id").collect() == [(2,)]
+
+
 def test_dates_reach_the_backfill_and_the_daily_facts(spark, example, output):
     main(["backfill", "2024-01-30", "2024-01-31", "--source", example, "--output", output])
     main(["daily-facts", "--dates", "2024-01-23", "--source", example, "--output", output])

@@ -11,8 +11,10 @@ from tests.support import assert_same_rows, session_settings
 from tillwatch.operators import similarity
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.copies import split_copies
+from tillwatch.operators.distinct import pack_ids
 from tillwatch.operators.ordering import SLICE, even_slices, running, top_per_group
-from tillwatch.operators.quantiles import exact_quantiles, value_counts
+from tillwatch.operators.quantiles import exact_quantiles, median_over, value_counts
+from tillwatch.operators.skew import split_by_heat
 
 
 @pytest.fixture(autouse=True)
@@ -65,6 +67,26 @@ def test_exact_quantiles_over_many_buckets(spark):
     )
 
 
+def test_a_median_in_one_task_takes_the_lower_middle_and_skips_nulls(spark):
+    rows = spark.createDataFrame([(1, 9), (1, 2), (1, None), (1, 5), (1, 7), (2, None)], "key int, value long")
+    assert_same_rows(rows.select("key", median_over("value", "key")).distinct(), [(1, 5), (2, None)])
+
+
+def test_only_keys_that_would_crowd_a_partition_are_hot(spark):
+    counts = {1: 300, 2: 70, 3: 60} | dict.fromkeys(range(4, 574), 1)
+    rows = spark.createDataFrame([(key,) for key in Counter(counts).elements()], "key int")
+    ordinary, hot = split_by_heat(rows, "key")
+    assert_same_rows(hot.groupBy("key").count(), [(1, 300), (2, 70)])
+    assert_same_rows(ordinary.groupBy("key").count(), list(counts.items())[2:])
+
+
+def test_packed_ids_unpack_to_the_distinct_ids(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 62, 63, 63, 64, 2**63 - 1]
+    blocks = pack_ids(spark.createDataFrame([(value,) for value in ids], "id long"), [], "id").collect()
+    unpacked = [block * 64 + bit for block, bits in blocks for bit in range(64) if bits >> bit & 1]
+    assert sorted(unpacked) == sorted(set(ids))
+
+
 def test_copies_are_all_kept_and_one_of_each_is_the_original(spark):
     counts = {(1, "a"): 1, (1, None): 2, (2, "a"): 4, (2, "A"): 7, (None, None): 11}
     rows = spark.createDataFrame(list(Counter(counts).elements()), "id int, text string")

@@ -56,6 +56,18 @@ def test_one_merchants_id_reaches_every_scan_that_has_the_column(spark, example)
     assert len(with_column) == 4 and all("EqualTo(merchant_id,1)" in scan for scan in with_column)
 
 
+def test_tables_bucketed_by_order_meet_without_a_shuffle(spark, sample, tmp_path):
+    bucketed = {}
+    for table, order_column in (("purchase", "order_id"), ("cart_item", "purchase_order")):
+        writer = read_table(spark, sample, table).write.bucketBy(8, order_column, "merchant_id")
+        writer.saveAsTable(f"bucketed_{table}", path=str(tmp_path / table))
+        bucketed[table] = spark.table(f"bucketed_{table}")
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        lines = order_line_windows(spark, bucketed)
+        assert not re.search("Exchange.*order", final_plan(lines))
+    assert_same_rows(lines, order_line_windows(spark, sample))
+
+
 def test_alerts_read_only_the_last_eight_days(spark, sample):
     (scan,) = scans(spark, review_rate_shift_alerts(spark, sample))
     assert f"GreaterThanOrEqual(timestamp,{EIGHT_DAYS_AGO})" in scan

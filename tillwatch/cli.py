@@ -5,6 +5,7 @@ import logging
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,7 @@ def build_parser() -> ArgumentParser:
     query = command("query", _query, "source", "as-of")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
+    query.add_argument("--set", type=setting, nargs="+", default=[], metavar="NAME=VALUE", help="its other parameters")
     command("extract", _extract, "output")
     command("load", _load, "source", "output", "as-of")
     backfill = command("backfill", _backfill, "source", "output")
@@ -105,6 +107,15 @@ def instant(text: str) -> int:
     return round(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp() * 1000)
 
 
+def setting(text: str) -> tuple[str, int | float | str]:
+    """A keyword argument from 'name=value'. The value is a number if it can be read as one."""
+    name, value = text.split("=", 1)
+    for number_type in (int, float):
+        with suppress(ValueError):
+            return name, number_type(value)
+    return name, value
+
+
 def _as_of(options: Namespace) -> int:
     return time.time_ns() // 1_000_000 if options.as_of is None else options.as_of
 
@@ -139,7 +150,7 @@ def _merchant(spark: SparkSession, options: Namespace) -> None:
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run an analysis or a model."""
     query = QUERIES[options.name]
-    result = query(spark, options.source, **_timing(query, _as_of(options)))
+    result = query(spark, options.source, **_timing(query, _as_of(options)), **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,7 +7,7 @@ modest one that breaks the pattern, such as orders without lines.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
@@ -66,13 +66,14 @@ def _deviation(metric: str) -> str:
 def _scored(merchants: DataFrame, normal: DataFrame) -> DataFrame:
     """Score ``merchants`` against the pattern of ``normal``; ``parts`` are the terms of the squared score."""
     centre, covariance = _moments(normal)
-    precision = np.linalg.inv(covariance + _LEAST_VARIANCE * np.eye(len(METRICS)))
+    variances, axes = np.linalg.eigh(covariance)
+    precision = axes / (variances.clip(min=0) + _LEAST_VARIANCE) @ axes.T
     offsets = [f"(deviations[{index}] - {mean!r}D)" for index, mean in enumerate(centre.tolist())]
     parts = (
         f"{offset} * ({' + '.join(f'{weight!r}D * {other}' for weight, other in zip(row, offsets))})"
         for offset, row in zip(offsets, precision.tolist())
     )
-    squared: Column = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
+    squared = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part)
     return (
         merchants.withColumn("parts", F.expr(f"array({', '.join(parts)})"))
         .withColumn("anomaly_score", F.sqrt(F.greatest(squared, F.lit(0.0))))

@@ -1,8 +1,8 @@
-"""Exact quantiles per group, without holding a group in one task."""
+"""Exact quantiles of whole numbers per group."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A bucket spans 2**20 whole numbers. Any amount in cents, or 30 years in milliseconds, is below 2**40, so
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 20
 
 
+def median_over(value: str, group: str) -> Column:
+    """The lower middle value of the row's group, as a window function. For groups that fit in one task."""
+    return F.expr(f"bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY {value}) OVER (PARTITION BY {group}))")
+
+
 def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and value, with the number of its rows in ``occurrences``."""
     return rows.groupBy(*group, value).agg(F.count("*").alias("occurrences"))
@@ -19,8 +24,8 @@ def exact_quantiles(counts: DataFrame, group: Sequence[str], value: str, percent
     """Per group and named percent, the smallest value that at least this share of rows does not exceed.
 
     ``counts`` has the form of ``value_counts``, with non-null groups and whole numbers as values. Bucket
-    totals tell which bucket holds the wanted rank, and only that bucket is sorted. 50 percent gives the
-    lower middle value of an even number.
+    totals tell which bucket holds the wanted rank, and only that bucket is sorted, so a group may be of any
+    size. 50 percent gives the lower middle value of an even number.
     """
     bucketed = counts.withColumn("_bucket", F.shiftright(value, BUCKET_BITS))
     whole_group = Window.partitionBy(*group)

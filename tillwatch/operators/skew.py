@@ -11,11 +11,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows of the ordinary keys, and those of the most frequent ones. Keys must not be null.
+    """The rows of the ordinary keys, and those of the hot ones. Keys must not be null.
 
-    As many keys count as hot as a shuffle has partitions. That bounds what is broadcast, and leaves no
-    ordinary key with more rows than an average partition.
+    A key is hot if it alone would fill over half of an average shuffle partition. So an ordinary key fits
+    in one task, and the hot keys, which are broadcast, are fewer than twice the partitions.
     """
-    hottest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(shuffle_partitions(rows))
-    hot_keys = F.broadcast(materialize(hottest.select(key)))
+    counts = rows.groupBy(key).count()
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows))
+    hot_keys = F.broadcast(materialize(counts.where(F.col("count") > half_partition).select(key)))
     return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import has_merchant
 from tillwatch.functions.windows import Windows, per_window, windows_to_rows
-from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.quantiles import exact_quantiles, value_counts
+from tillwatch.operators.joins import lookup_join, stack_rows
+from tillwatch.operators.quantiles import exact_quantiles, median_over, value_counts
+from tillwatch.operators.skew import split_by_heat
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 
@@ -24,15 +25,10 @@ def order_amount_outliers(spark: SparkSession, source: Source, deviations: float
         .where(has_merchant() & (F.col("amount") > 0))
         .withColumn("cents", (F.col("amount") * 100).cast("bigint"))
     )
-    amounts = materialize(value_counts(orders, ["merchant_id"], "cents"))
-    medians = exact_quantiles(amounts, ["merchant_id"], "cents", {"median": 50})
-    distances = lookup_join(amounts, medians, ["merchant_id"]).withColumn(
-        "distance", F.abs(F.col("cents") - F.col("median"))
-    )
-    spreads = exact_quantiles(distances, ["merchant_id", "median"], "distance", {"deviation": 50})
+    ordinary, hot = split_by_heat(orders, "merchant_id")
     return (
-        lookup_join(orders, spreads.where(F.col("deviation") > 0), ["merchant_id"])
-        .where(F.col("cents") - F.col("median") > F.col("deviation") * deviations)
+        stack_rows(_medians_in_one_task(ordinary), _medians_in_parallel(hot))
+        .where((F.col("deviation") > 0) & (F.col("cents") - F.col("median") > F.col("deviation") * deviations))
         .select(
             "order_id",
             "merchant_id",
@@ -43,6 +39,21 @@ def order_amount_outliers(spark: SparkSession, source: Source, deviations: float
     )
 
 
+def _medians_in_one_task(orders: DataFrame) -> DataFrame:
+    """Add the merchant's ``median`` and median ``deviation`` from it, in cents."""
+    centred = orders.withColumn("median", median_over("cents", "merchant_id"))
+    return centred.withColumn("deviation", median_over("abs(cents - median)", "merchant_id"))
+
+
+def _medians_in_parallel(orders: DataFrame) -> DataFrame:
+    """The same for merchants too large for one task."""
+    amounts = materialize(value_counts(orders, ["merchant_id"], "cents"))
+    medians = exact_quantiles(amounts, ["merchant_id"], "cents", {"median": 50})
+    distances = lookup_join(amounts, medians, ["merchant_id"]).withColumn("distance", F.expr("abs(cents - median)"))
+    spreads = exact_quantiles(distances, ["merchant_id", "median"], "distance", {"deviation": 50})
+    return lookup_join(orders, spreads, ["merchant_id"])
+
+
 def approx_order_value_quantiles(
     spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, accuracy: int = 1000
 ) -> DataFrame:

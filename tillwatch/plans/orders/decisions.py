@@ -26,18 +26,19 @@ def decision_mix_by_amount(spark: SparkSession, source: Source) -> DataFrame:
     # Unlike ``upper``, this leaves letters outside ASCII alone.
     cleaned = F.translate(F.trim("decision"), string.ascii_lowercase, string.ascii_uppercase)
     merchant_band = ["merchant_id", "amount_band"]
-    mix = (
+    spellings = (
         read_table(spark, source, "purchase")
         .where(has_merchant())
-        .withColumns({"amount_band": band, "cleaned": F.nullif(cleaned, F.lit(""))})
+        .groupBy("merchant_id", band.alias("amount_band"), "decision")
+        .agg(F.count("*").alias("orders"))
+    )
+    mix = (
+        spellings.withColumn("cleaned", F.nullif(cleaned, F.lit("")))
         .groupBy(*merchant_band, F.coalesce("cleaned", F.lit("(none)")).alias("decision_group"))
-        .agg(
-            F.count("*").alias("order_count"),
-            F.count_if(F.col("cleaned") != F.col("decision")).alias("respelled_count"),
-        )
+        .agg(F.sum("orders").alias("order_count"), F.expr("sum(IF(cleaned != decision, orders, 0)) AS respelled_count"))
     )
     # Decisions are free text, so nothing bounds a band's rows as a window function would need.
-    bands = mix.groupBy(*merchant_band).agg(F.sum("order_count").alias("band_orders"))
+    bands = spellings.groupBy(*merchant_band).agg(F.sum("orders").alias("band_orders"))
     return lookup_join(mix, bands, merchant_band).select(
         *mix.columns, ratio("order_count", "band_orders").alias("band_share")
     )

@@ -1,13 +1,14 @@
 """Outages and surges in a merchant's flow of orders."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, last_full_day
 from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import lookup_join, stack_rows
-from tillwatch.operators.quantiles import BUCKET_BITS, exact_quantiles, value_counts
+from tillwatch.operators.quantiles import BUCKET_BITS, exact_quantiles, median_over, value_counts
 from tillwatch.operators.series import add_quiet_days, trailing_sum
+from tillwatch.operators.skew import split_by_heat
 from tillwatch.plans.days import daily_order_counts
 from tillwatch.sources.snapshot import Source, read_table
 
@@ -20,43 +21,47 @@ def merchant_traffic_gaps(
     min_factor: float = 20,
 ) -> DataFrame:
     """Past and ongoing silences of at least ``min_gap_ms`` and ``min_factor`` times the median pause."""
-    orders = read_table(spark, source, "purchase").where(
-        has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, as_of_ms)
-    )
-    gaps = (
-        _gaps_between_orders(orders)
-        .withColumns({"is_open": F.col("end_ms").isNull(), "end_ms": F.coalesce("end_ms", F.lit(as_of_ms))})
-        .withColumn("length_ms", F.col("end_ms") - F.col("start_ms"))
+    times = (
+        read_table(spark, source, "purchase")
+        .where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, as_of_ms))
+        .select("merchant_id", F.col("timestamp").alias("start_ms"))
     )
-    pauses = value_counts(gaps.where(~F.col("is_open")), ["merchant_id"], "length_ms")
-    usual = exact_quantiles(pauses, ["merchant_id"], "length_ms", {"usual_gap_ms": 50})
+    ordinary, hot = split_by_heat(times, "merchant_id")
+    length = F.col("end_ms") - F.col("start_ms")
     return (
-        lookup_join(gaps.where(F.col("length_ms") >= min_gap_ms), usual, ["merchant_id"])
-        .where(F.col("length_ms") >= F.col("usual_gap_ms") * min_factor)
+        stack_rows(_gaps_in_one_task(ordinary), _gaps_in_parallel(hot))
+        .withColumns({"is_open": F.col("next_ms").isNull(), "end_ms": F.coalesce("next_ms", F.lit(as_of_ms))})
+        .where((length >= min_gap_ms) & (length >= F.col("usual_gap_ms") * min_factor))
         .select("merchant_id", "start_ms", "end_ms", "usual_gap_ms", "is_open")
     )
 
 
-def _gaps_between_orders(orders: DataFrame) -> DataFrame:
-    """From each distinct order time of a merchant to its next; ``end_ms`` is null after the last.
+def _gaps_in_one_task(times: DataFrame) -> DataFrame:
+    """Each distinct order time with the merchant's next one, null after the last, and its median gap."""
+    gaps = times.repartition("merchant_id").distinct().withColumn("next_ms", _next("start_ms", "merchant_id"))
+    return gaps.withColumn("usual_gap_ms", median_over("next_ms - start_ms", "merchant_id"))
+
+
+def _gaps_in_parallel(times: DataFrame) -> DataFrame:
+    """The same for merchants too large for one task.
 
-    Time is cut into slices of about 17 minutes, so that a busy merchant is sorted by many tasks. The gaps
-    across the cuts need only each slice's first and last time.
+    Time is cut into slices of about 17 minutes. The gaps across the cuts need only each slice's two ends.
     """
-    times = (
-        orders.select("merchant_id", F.col("timestamp").alias("start_ms"))
-        .distinct()
-        .withColumn("slice", F.shiftright("start_ms", BUCKET_BITS))
-        .repartition("merchant_id", "slice")
-    )
-    next_time = F.lead("start_ms").over(Window.partitionBy("merchant_id", "slice").orderBy("start_ms"))
-    within = times.withColumn("end_ms", next_time).where(F.col("end_ms").isNotNull())
+    merchant_slice = ["merchant_id", "slice"]
+    times = times.distinct().withColumn("slice", F.shiftright("start_ms", BUCKET_BITS)).repartition(*merchant_slice)
+    within = times.withColumn("next_ms", _next("start_ms", *merchant_slice)).dropna()
     across = (
-        times.groupBy("merchant_id", "slice")
+        times.groupBy(*merchant_slice)
         .agg(F.min("start_ms").alias("first_ms"), F.max("start_ms").alias("start_ms"))
-        .withColumn("end_ms", F.lead("first_ms").over(Window.partitionBy("merchant_id").orderBy("slice")))
+        .withColumn("next_ms", _next("first_ms", "merchant_id"))
     )
-    return stack_rows(within, across).select("merchant_id", "start_ms", "end_ms")
+    gaps = stack_rows(within, across).withColumn("gap_ms", F.col("next_ms") - F.col("start_ms"))
+    closed = value_counts(gaps.dropna(subset="gap_ms"), ["merchant_id"], "gap_ms")
+    return lookup_join(gaps, exact_quantiles(closed, ["merchant_id"], "gap_ms", {"usual_gap_ms": 50}), ["merchant_id"])
+
+
+def _next(time: str, *group: str) -> Column:
+    return F.lead(time).over(Window.partitionBy(*group).orderBy(time))
 
 
 def daily_volume_anomalies(

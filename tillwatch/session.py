@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # These take effect only when the session starts.
@@ -30,7 +29,7 @@ _TUNING = {
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Tuning given in ``settings`` or to ``spark-submit`` wins over ours."""
     spark = SparkSession.builder.appName(app_name).config(map=_STARTUP | dict(settings or {})).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for name, value in _TUNING.items():
         if not given.contains(name):
             spark.conf.set(name, value)
