@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, session_settings
 from tests.worked_example import EIGHT_DAYS_AGO, NOW
+from tillwatch.functions.clock import DAY_MS
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.customers.activity import customer_order_velocity, top_customers_per_merchant
 from tillwatch.plans.merchants.trade import cross_merchant_lines, merchant_trade_groups
+from tillwatch.plans.metrics.daily import daily_facts
 from tillwatch.plans.metrics.families import order_line_windows, return_windows
 from tillwatch.plans.metrics.health import merchant_health, merchant_health_single
+from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.orders.decisions import review_audit_sample
 from tillwatch.plans.report.grid import top_wow_movers
 from tillwatch.plans.trends.reviews import review_rate_shift_alerts
@@ -102,6 +105,14 @@ def test_an_order_with_all_rows_of_both_tables_is_split_and_makes_no_pairs(spark
     assert lines.collect() == [(1, 299_000, 299_000, 299_000, ROWS)]
 
 
+def test_an_order_repeated_on_many_days_does_not_multiply_its_lines(spark, empty, generated):
+    facts = Facts.read(spark, empty)._replace(
+        purchase=generated("purchase", 1, 1, 1, f"id * {DAY_MS}", 1, "NULL"),
+        cart_item=generated("cart_item", "xxhash64(id)", 1, 1),
+    )
+    assert daily_facts(facts).groupBy("order_line_count").count().collect() == [(ROWS, ROWS)]
+
+
 def test_a_return_with_all_rows_of_both_tables_makes_no_pairs(spark, generated):
     source = {
         "return_request": generated("return_request", 1, 1, "id", "id", 1),

@@ -5,22 +5,25 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import shuffle_partitions
 
-_CHUNK_ROWS = 1_000_000
+_CHUNK_ROWS = 10_000
 
 
 def split_copies(rows: DataFrame, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
     """The same rows with ``is_copy``, which is false for exactly one of each set of equal rows.
 
-    Numbering equal rows would bring all of them to one task. They are counted instead, and the copies are
-    written out again in chunks that are dealt to different tasks.
+    Numbering equal rows would bring all of them to one task. They are counted instead and then written out
+    again, a large set in chunks that are dealt to different tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_copies"))
-    copies = (
-        counted.where(F.col("_copies") > 0)
-        .withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-chunk_rows))))
-        .repartition(shuffle_partitions(rows), *rows.columns, "_left")
-        .withColumn("is_copy", F.explode(F.array_repeat(F.lit(True), F.least("_left", F.lit(chunk_rows)).cast("int"))))
+    start, last = F.col("_start"), F.col("_last")
+    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    small_sets = counted.where(last < chunk_rows).withColumn("_start", F.lit(0))
+    chunks_of_large_sets = (
+        counted.where(last >= chunk_rows)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), last, F.lit(chunk_rows))))
+        .repartition(shuffle_partitions(rows), *rows.columns, start)
+    )
+    return (
+        small_sets.union(chunks_of_large_sets)
+        .withColumn("_number", F.explode(F.sequence(start, F.least(start + chunk_rows - 1, last))))
+        .select(*rows.columns, (F.col("_number") > 0).alias("is_copy"))
     )
-    # Reading the count on this side too lets both sides share one shuffle.
-    originals = counted.withColumn("is_copy", F.col("_copies") < 0)
-    return originals.unionByName(copies.drop("_left")).drop("_copies")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import has_merchant, sums, sums_or_zero
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join, stack_rows
-from tillwatch.plans.metrics.totals import line_blocks
+from tillwatch.plans.lines import distinct_lines, line_blocks
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 
@@ -14,31 +14,13 @@ from tillwatch.storage.scratch import materialize
 def cross_merchant_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Per ordering and selling merchant, the distinct lines and orders in which the two differ.
 
-    An order id may be used by many merchants and have many lines. So lines are counted per order before
-    they meet its merchants; only a block with an id that stands under several orders meets them by itself.
+    An order id that several merchants use pairs with its lines under each of them.
     """
     owners = _order_owners(spark, source)
-    foreign = _foreign_lines(spark, source, owners)
-    shared_blocks = (
-        foreign.groupBy("merchant_id", "block")
-        .agg((F.sum(F.bit_count("ids")) > F.bit_count(F.bit_or("ids"))).alias("is_shared"))
-        .where("is_shared")
-    )
-    blocks = lookup_join(foreign, shared_blocks, ["merchant_id", "block"], "left")
-    counted = blocks.groupBy("order_id", "merchant_id").agg(
-        F.sum(F.when(F.col("is_shared"), 0).otherwise(F.bit_count("ids"))).alias("line_count"),
-        F.lit(1).alias("order_count"),
-    )
-    pair = ["order_merchant_id", "line_merchant_id"]
     return (
-        stack_rows(counted, blocks.where("is_shared"))
+        distinct_lines(_foreign_lines(spark, source, owners), owners, ["order_id"], "order_merchant_id")
+        .where(F.col("order_merchant_id") != F.col("merchant_id"))
         .withColumnRenamed("merchant_id", "line_merchant_id")
-        .join(owners.distinct(), "order_id")
-        .where(F.col("order_merchant_id") != F.col("line_merchant_id"))
-        .groupBy(*pair, "block")
-        .agg(F.coalesce(F.sum("line_count"), F.bit_count(F.bit_or("ids"))).alias("line_count"), *sums("order_count"))
-        .groupBy(*pair)
-        .agg(*sums("line_count", "order_count"))
     )
 
 
@@ -56,14 +38,13 @@ def merchant_trade_groups(spark: SparkSession, source: Source) -> DataFrame:
     roots = connected_components(links).toDF("merchant_id", "root")
 
     orders = owners.select(F.col("order_merchant_id").alias("merchant_id"), F.lit(1).alias("group_order_count"))
-    members = (
+    members = materialize(
         stack_rows(orders, read_table(spark, source, "cart_item").where(has_merchant()))
         .groupBy("merchant_id")
         .agg(*sums_or_zero("group_order_count"))
         .join(roots, "merchant_id", "left")
         .withColumn("group_id", F.coalesce("root", "merchant_id"))
     )
-    members = materialize(members)
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), *sums("group_order_count"))
     return lookup_join(members.select("merchant_id", "group_id"), groups, ["group_id"])
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import DAY_MS, midnight_ms, utc_date
 from tillwatch.functions.measures import has_merchant, money_as_double, order_terms, sums_or_zero
 from tillwatch.operators.joins import stack_rows
-from tillwatch.plans.metrics.totals import Facts, line_blocks, own_lines, valued_requests
+from tillwatch.plans.lines import OWN_ORDER, distinct_lines, line_blocks
+from tillwatch.plans.metrics.totals import Facts, valued_requests
 
 DAILY_METRICS = (
     "order_count",
@@ -38,10 +39,9 @@ def daily_facts(facts: Facts, dates: Sequence[date] | None = None) -> DataFrame:
     purchase = facts.purchase.where(has_merchant())
     requests = valued_requests(facts.return_request.where(has_merchant()), facts.return_details)
     orders = dated(purchase, "timestamp", "amount", "decision").withColumns(order_terms())
-    lines = (
-        own_lines(dated(purchase, "timestamp", "order_id"), line_blocks(facts.cart_item))
-        .groupBy("merchant_id", "fact_date", "block")
-        .agg(F.bit_count(F.bit_or("ids")).alias("order_line_count"))
+    order_dates = dated(purchase, "timestamp", "order_id")
+    lines = distinct_lines(line_blocks(facts.cart_item), order_dates, OWN_ORDER, "fact_date").selectExpr(
+        "merchant_id", "fact_date", "line_count AS order_line_count"
     )
     returns = (
         dated(requests, "initiated_at", "return_id", "return_value")

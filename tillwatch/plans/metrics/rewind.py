@@ -14,17 +14,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import DAY_MS, midnight_ms
 from tillwatch.functions.measures import has_merchant, order_terms, sums
 from tillwatch.functions.windows import WINDOW_NAMES, window_columns
-from tillwatch.operators.joins import stack_rows
+from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.skew import shuffle_partitions
-from tillwatch.plans.metrics.totals import (
-    BASE_METRICS,
-    RETURN_METRICS,
-    Facts,
-    cart_lines,
-    health_rows,
-    own_lines,
-    valued_requests,
-)
+from tillwatch.plans.lines import OWN_ORDER, cart_lines
+from tillwatch.plans.metrics.totals import BASE_METRICS, RETURN_METRICS, Facts, health_rows, valued_requests
 
 MAX_RUNS = 62
 
@@ -71,8 +64,9 @@ def rewound_health(facts: Facts, first_date: date, last_date: date) -> DataFrame
     if not 1 <= runs.count <= MAX_RUNS:
         raise ValueError(f"one pass covers 1 to {MAX_RUNS} run dates, not {runs.count}")
     purchase = facts.purchase.where(has_merchant()).withColumn("slot", runs.slot("timestamp"))
+    purchase = purchase.withColumns(runs.counting("slot"))
     reduced = (
-        stack_rows(_orders(purchase, runs), _lines(purchase, facts.cart_item, runs), _returns(facts, runs))
+        stack_rows(purchase.withColumns(order_terms()), _lines(purchase, facts.cart_item), _returns(facts, runs))
         .groupBy("merchant_id", *_RUN_SETS)
         .agg(*sums(*BASE_METRICS))
     )
@@ -95,13 +89,9 @@ def _total(metric: str, window: str) -> Column:
     return F.expr(f"coalesce({total}, 0)" if metric.endswith("count") else total).alias(f"{metric}_{window}")
 
 
-def _orders(purchase: DataFrame, runs: _Runs) -> DataFrame:
-    return purchase.withColumns(runs.counting("slot") | order_terms())
-
-
-def _lines(purchase: DataFrame, cart_item: DataFrame, runs: _Runs) -> DataFrame:
-    lines = own_lines(purchase.select("order_id", "merchant_id", "slot"), cart_lines(cart_item))
-    return _each_id_once(lines.withColumns(runs.counting("slot")), "line_id", "order_line_count")
+def _lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
+    lines = lookup_join(cart_lines(cart_item), _each_id_once(purchase, "order_id"), OWN_ORDER)
+    return _each_id_once(lines, "line_id").withColumn("order_line_count", F.lit(1))
 
 
 def _returns(facts: Facts, runs: _Runs) -> DataFrame:
@@ -115,12 +105,12 @@ def _returns(facts: Facts, runs: _Runs) -> DataFrame:
         {name: run_set.bitwiseAND(once_open) for name, run_set in runs.counting("decided").items()}
     )
     return stack_rows(
-        _each_id_once(opened, "return_id", "return_count"),
+        _each_id_once(opened, "return_id").withColumn("return_count", F.lit(1)),
         opened.select("merchant_id", *_RUN_SETS, "return_value"),
         decided.select("merchant_id", *_RUN_SETS, "approve_count", "decline_count"),
     )
 
 
-def _each_id_once(rows: DataFrame, id_column: str, metric: str) -> DataFrame:
-    united = (F.bit_or(name).alias(name) for name in _RUN_SETS)
-    return rows.groupBy("merchant_id", id_column).agg(*united, F.lit(1).alias(metric))
+def _each_id_once(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row per merchant and id, which counts in every run that one of its rows counts in."""
+    return rows.groupBy("merchant_id", id_column).agg(*(F.bit_or(name).alias(name) for name in _RUN_SETS))

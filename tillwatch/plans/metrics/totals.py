@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, is_review, ratio, sums
 from tillwatch.functions.windows import WINDOW_NAMES, Windows, per_window, window_columns
-from tillwatch.operators.distinct import pack_ids
 from tillwatch.operators.joins import lookup_join
+from tillwatch.plans.lines import line_blocks, own_lines
 from tillwatch.sources.snapshot import Source, read_table
 
 # The ten metrics, in the order of the metrics row and of the report's lines.
@@ -76,26 +76,6 @@ def purchase_totals(purchase: DataFrame, windows: Windows) -> DataFrame:
     )
 
 
-def cart_lines(cart_item: DataFrame) -> DataFrame:
-    """The cart rows that name an order and a merchant, as ``line_id``, ``order_id`` and ``merchant_id``."""
-    lines = cart_item.withColumnsRenamed({"id": "line_id", "purchase_order": "order_id"})
-    return lines.where(has_merchant() & F.col("order_id").isNotNull())
-
-
-def line_blocks(cart_item: DataFrame) -> DataFrame:
-    """The ``cart_lines`` of each order and merchant, with their ids packed into ``block`` and ``ids``."""
-    return pack_ids(cart_lines(cart_item), ["order_id", "merchant_id"], "line_id")
-
-
-def own_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines, single or in blocks, that a merchant sells in its own orders, with the orders' columns.
-
-    ``orders`` holds ``order_id``, ``merchant_id`` and a coarse form of the time, such as its windows or its
-    date. An order then has few distinct rows however often it is repeated, and cannot multiply its lines.
-    """
-    return lines.join(orders.where(has_merchant()).distinct(), ["order_id", "merchant_id"])
-
-
 def line_totals(purchase: DataFrame, cart_item: DataFrame, windows: Windows) -> DataFrame:
     """Distinct own lines per window, dated by their orders."""
     orders = purchase.select("order_id", "merchant_id", windows.of("timestamp").alias("windows"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import has_merchant, sums_or_zero
 from tillwatch.operators.joins import stack_rows
-from tillwatch.plans.metrics.totals import line_blocks
+from tillwatch.plans.lines import line_blocks
 from tillwatch.sources.snapshot import Source, read_table
 
 

@@ -7,7 +7,8 @@ from tillwatch.functions.measures import has_merchant, ratio
 from tillwatch.functions.windows import Windows
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.operators.ordering import even_slices, running
-from tillwatch.plans.metrics.totals import Facts, cart_lines, merchant_totals, own_lines
+from tillwatch.plans.lines import cart_lines, own_lines
+from tillwatch.plans.metrics.totals import Facts, merchant_totals
 from tillwatch.sources.snapshot import Source, read_table
 
 # What the report calls a merchant that the merchant table lacks.

@@ -18,6 +18,8 @@ _TUNING = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Hash joins replace sort-merge joins once the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small batch is cached in few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches of small merchants are tiny, so many fit in memory before sorting is needed.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A batch uploads its changes to the state store, and does not read every key just to count it.

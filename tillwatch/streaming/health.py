@@ -7,12 +7,11 @@ from pyspark.sql.types import StructType
 from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.windows import Windows, per_window, window_columns
 from tillwatch.operators.joins import key_filter, stack_rows
+from tillwatch.plans.lines import cart_lines, own_lines
 from tillwatch.plans.metrics.totals import (
     BASE_METRICS,
     HEALTH_SCHEMA,
-    cart_lines,
     health_rows,
-    own_lines,
     purchase_totals,
     return_totals,
     valued_requests,

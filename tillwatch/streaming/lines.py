@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import key_filter, lookup_join, stack_rows
-from tillwatch.plans.metrics.totals import cart_lines
+from tillwatch.plans.lines import OWN_ORDER, cart_lines
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import StreamJob
 
 _SCHEMA = "line_id bigint, order_id bigint, merchant_id bigint, order_ms bigint"
-_ORDER = ["order_id", "merchant_id"]
 
 
 class OrderLines(StreamJob):
@@ -26,25 +25,25 @@ class OrderLines(StreamJob):
         super().__init__(spark, folder)
         # An arrival without ``line_id`` is a purchase.
         self._arrivals = StoredTable(spark, f"{folder}/arrivals", _SCHEMA)
-        self._matches = KeyedTable(spark, f"{folder}/order_lines", _SCHEMA, ["line_id", *_ORDER])
+        self._matches = KeyedTable(spark, f"{folder}/order_lines", _SCHEMA, ["line_id", *OWN_ORDER])
 
     def prepare(self, purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
-        orders = purchase.where(has_merchant()).select(*_ORDER, F.col("timestamp").alias("order_ms"))
+        orders = purchase.where(has_merchant()).select(*OWN_ORDER, F.col("timestamp").alias("order_ms"))
         return stack_rows(cart_lines(cart_item), orders)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(rows, batch)
-        of_touched_orders = key_filter(self._arrivals.read_batch(batch).select(*_ORDER))
+        of_touched_orders = key_filter(self._arrivals.read_batch(batch).select(*OWN_ORDER))
         touched = of_touched_orders(self._arrivals.read_marking(batch))
         time_before = F.min(F.when(~F.col("is_new"), F.col("order_ms")))
         has_changed = F.bool_and("is_new") | ~F.min("order_ms").eqNullSafe(time_before)
         orders = (
             touched.where("line_id IS NULL")
-            .groupBy(*_ORDER)
+            .groupBy(*OWN_ORDER)
             .agg(F.min("order_ms").alias("order_ms"), has_changed.alias("has_changed"))
         )
         lines = touched.where("line_id IS NOT NULL").drop("order_ms")
-        matches = lookup_join(lines, orders, _ORDER).where("is_new OR has_changed")
+        matches = lookup_join(lines, orders, OWN_ORDER).where("is_new OR has_changed")
         self._matches.upsert(matches.select(*self._matches.schema.names).distinct(), batch)
 
     def read(self) -> DataFrame:
