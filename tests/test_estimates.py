@@ -3,12 +3,14 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import date
 from statistics import fmean
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, write_snapshot
+from tests.support import assert_same_rows, run_sql, table_frame, write_snapshot
 from tests.worked_example import NOW
+from tillwatch.functions.clock import midnight_ms
 from tillwatch.jobs.customer_sketches import CustomerSketches, approx_customer_rollup
 from tillwatch.plans.customers.reach import approx_unique_customers
 from tillwatch.plans.orders.amounts import approx_order_value_quantiles
@@ -51,6 +53,20 @@ def test_estimated_customers_per_list_and_month(spark, source, tmp_path):
     assert_same_rows(from_summaries.drop("unique_customers"), exact)
 
 
+def test_summaries_are_refreshed_from_a_month_on(spark, tmp_path):
+    december, january = date(2023, 12, 1), date(2024, 1, 1)
+
+    def purchases(customers: int):
+        rows = [(1, 1, no, midnight_ms(month), 1, None) for month in (december, january) for no in range(customers)]
+        return table_frame(spark, "purchase", rows)
+
+    sketches = CustomerSketches(spark, str(tmp_path))
+    sketches.build(purchases(1), NOW)
+    sketches.build(purchases(2), NOW, since=date(2024, 1, 20))
+    months = sketches.by_list_and_month(table_frame(spark, "merchant_list_file", [(7, "1")]))
+    assert_same_rows(months, [(7, december, 1, 1), (7, january, 2, 2)])
+
+
 def test_estimated_quantiles_are_amounts_of_nearly_the_right_rank(spark, source):
     exact = {row[:2]: row[2] for row in run_sql(sql_spec("sorted_amounts"), source)[1]}
     rows = approx_order_value_quantiles(spark, source).collect()

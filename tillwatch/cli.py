@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.catalog import QUERIES
 from tillwatch.jobs.backfill import report_backfill
-from tillwatch.jobs.customer_sketches import approx_customer_rollup
+from tillwatch.jobs.customer_sketches import CustomerSketches
 from tillwatch.jobs.daily_facts import merchant_daily_facts
 from tillwatch.jobs.daily_report import daily_monitoring_report
 from tillwatch.jobs.extract import extract_snapshot
@@ -89,7 +89,8 @@ def build_parser() -> ArgumentParser:
     command("lifetime-totals", _lifetime_totals, "output").add_argument("deliveries", nargs="+")
     command("merge-returns", _merge_returns, "source", "output").add_argument("changes", nargs="*")
     command("status-history", _status_history, "source", "output")
-    command("customer-sketches", _customer_sketches, "source", "output", "as-of")
+    sketches = command("customer-sketches", _customer_sketches, "source", "output", "as-of")
+    sketches.add_argument("--since", type=date.fromisoformat, help="keep the months before this date's as they are")
     stream = command("stream", _stream, "output", "as-of")
     stream.add_argument("name", choices=_STREAM_JOBS, metavar="NAME", help="one of: %(choices)s")
     stream.add_argument("--inbox", required=True, help="folder with one subfolder of arriving files per table")
@@ -206,7 +207,8 @@ def _status_history(spark: SparkSession, options: Namespace) -> None:
 
 def _customer_sketches(spark: SparkSession, options: Namespace) -> None:
     """Store the daily customer summaries of all merchants."""
-    approx_customer_rollup(spark, options.source, _as_of(options), options.output)
+    purchase = spark.read.parquet(table_path(options.source, "purchase"))
+    CustomerSketches(spark, options.output).build(purchase, _as_of(options), options.since)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

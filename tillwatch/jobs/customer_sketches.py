@@ -1,39 +1,44 @@
 """Small daily customer summaries, from which any list's distinct customers follow without the purchases."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
+from tillwatch.functions.clock import DEFAULT_AS_OF_MS, midnight_ms, run_date_of
 from tillwatch.plans.customers.reach import SKETCH_BITS
 from tillwatch.plans.days import with_full_day
 from tillwatch.sources.merchant_lists import list_members
+from tillwatch.sources.schemas import check_schema
 from tillwatch.sources.snapshot import Source, check_tables, read_table
 from tillwatch.storage.scratch import scratch_folder
 from tillwatch.storage.tables import StoredTable
 
-_SCHEMA = "merchant_id bigint, order_date date, order_count bigint, customers binary"
+_SCHEMA = "merchant_id bigint, order_date date, order_count bigint, customers binary, month_start date"
 
 
 class CustomerSketches:
     """Per merchant and day, the exact order count and a HyperLogLog sketch of the customers."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._table = StoredTable(spark, f"{output}/customer_sketches", _SCHEMA)
-
-    def build(self, purchase: DataFrame, as_of_ms: int) -> None:
-        """Summarise every day that has ended at ``as_of_ms``."""
-        self._table.replace(
-            with_full_day(purchase, "timestamp", as_of_ms)
-            .groupBy("merchant_id", F.date_from_unix_date("day").alias("order_date"))
-            .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
-        )
+        self._table = StoredTable(spark, f"{output}/customer_sketches", _SCHEMA, "month_start")
+
+    def build(self, purchase: DataFrame, as_of_ms: int, since: date | None = None) -> None:
+        """Summarise the days that have ended at ``as_of_ms``. Months before that of ``since`` stay as they are."""
+        check_schema("purchase", purchase.schema)
+        if since is None:
+            self._table.replace(_daily_sketches(purchase, as_of_ms))
+            return
+        first_day = since.replace(day=1)
+        days = (first_day + timedelta(days=number) for number in range((run_date_of(as_of_ms) - first_day).days))
+        recent = purchase.where(F.col("timestamp") >= midnight_ms(first_day))
+        self._table.replace_partitions([day for day in days if day.day == 1], _daily_sketches(recent, as_of_ms))
 
     def by_list_and_month(self, list_files: DataFrame) -> DataFrame:
         """Orders and estimated distinct customers of each list's members together, per month."""
         united = F.sum("order_count").alias("order_count"), F.hll_union_agg("customers").alias("customers")
         # Days are united first, so a merchant sends one sketch per month to each of its lists.
-        month = F.trunc("order_date", "month").alias("month_start")
-        months = self._table.read().groupBy("merchant_id", month).agg(*united)
+        months = self._table.read().groupBy("merchant_id", "month_start").agg(*united)
         return (
             list_members(list_files)
             .join(months, "merchant_id")
@@ -52,3 +57,12 @@ def approx_customer_rollup(
     sketches = CustomerSketches(spark, output or scratch_folder(spark))
     sketches.build(read_table(spark, source, "purchase"), as_of_ms)
     return sketches.by_list_and_month(read_table(spark, source, "merchant_list_file"))
+
+
+def _daily_sketches(purchase: DataFrame, as_of_ms: int) -> DataFrame:
+    return (
+        with_full_day(purchase, "timestamp", as_of_ms)
+        .groupBy("merchant_id", F.date_from_unix_date("day").alias("order_date"))
+        .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+        .withColumn("month_start", F.trunc("order_date", "month"))
+    )

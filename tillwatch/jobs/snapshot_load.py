@@ -43,9 +43,9 @@ class CheckedTable:
             marked = rows.withColumn("is_copy", F.lit(False))
         else:
             marked = split_copies(rows)
-        judged = marked.withColumn("outcome", _outcome(rows.columns, as_of_ms))
+        sorted_out = marked.withColumn("outcome", _outcome(rows.columns, as_of_ms))
         area = F.when(F.col("outcome") == "ok", "checked").otherwise("quarantine")
-        self._table.replace(judged.withColumn("area", area))
+        self._table.replace(sorted_out.withColumn("area", area))
 
     def checked(self) -> DataFrame:
         """The rows that passed."""

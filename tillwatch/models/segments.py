@@ -1,4 +1,4 @@
-"""Group merchants of a kind, so that each can be judged against its own."""
+"""Group merchants of a kind, so that each can be compared with its own."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
