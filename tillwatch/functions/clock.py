@@ -27,7 +27,7 @@ def run_date_of(instant_ms: int) -> date:
 FIRST_PLAUSIBLE_MS = midnight_ms(date(2000, 1, 1))
 LAST_CALENDAR_MS = midnight_ms(date.max) + DAY_MS - 1
 
-# Library calls never read the wall clock, so that they can be repeated. The command line does.
+# The default run time is fixed, so that a call can be repeated. The command line passes the present time.
 DEFAULT_AS_OF_MS = midnight_ms(date(2024, 1, 31))
 
 

@@ -29,7 +29,7 @@ _TUNING = {
 
 
 def build_session(app_name: str = "tillwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Tuning given in ``settings`` or to ``spark-submit`` wins over ours."""
+    """Start or join a session. ``settings`` win over all defaults here, ``spark-submit`` over the tuning."""
     spark = SparkSession.builder.appName(app_name).config(map=_STARTUP | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in _TUNING.items():
