@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -19,11 +20,17 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in scratch space.
 
-    This cuts the lineage, lets later readers prune columns, and tells the planner the true size.
+    This cuts the lineage, lets later readers prune columns, and tells the planner the true size. Nothing needs
+    the shuffles behind the table again, so Spark is told to free their disk space at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 
