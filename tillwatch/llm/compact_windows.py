@@ -27,7 +27,8 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
     """For each of ``hashes`` functions, the windows that hold the passages of ``width`` shingles.
 
     The passages that start at ``first`` to ``last`` have the min-hash ``signature`` under function
-    ``hash_no``, from the shingle at ``pivot``. Each passage is in exactly one window per function.
+    ``hash_no``, from the shingle at ``pivot``. Each passage is in exactly one window per function. ``origin``
+    is the first pivot in the document with that signature.
     """
 
     def find(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple]:
@@ -35,13 +36,16 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
         shingles, lengths = np.concatenate(by_doc), np.array(list(map(len, by_doc)))
         starts = np.cumsum(lengths) - lengths
         for hash_no in range(hashes):
-            values = _permuted(shingles, hash_no)
+            values = permuted(shingles, hash_no)
             doc, low, pivot, high = cartesian_nodes(values, lengths, width)
             first, last = np.maximum(low, pivot - width + 1), np.minimum(pivot, high - width)
             signatures = values[starts[doc] + pivot].view(np.int64)
-            yield doc_ids.take(doc), np.full(len(doc), hash_no), signatures, pivot, first, last
+            distinct, alike = np.unique(signatures + doc, return_inverse=True)
+            origins = np.full(len(distinct), len(shingles))
+            np.minimum.at(origins, alike, pivot)
+            yield doc_ids.take(doc), np.full(len(doc), hash_no), signatures, pivot, origins[alike], first, last
 
-    schema = "doc_id long, hash_no int, signature long, pivot int, first int, last int"
+    schema = "doc_id long, hash_no int, signature long, pivot int, origin int, first int, last int"
     return map_slices(docs.select("doc_id", text_bytes()), find, schema)
 
 
@@ -74,6 +78,7 @@ def cartesian_nodes(values: np.ndarray, lengths: np.ndarray, width: int) -> np.n
     return np.concatenate(nodes, axis=1)
 
 
-def _permuted(shingles: np.ndarray, hash_no: int) -> np.ndarray:
+def permuted(shingles: np.ndarray, hash_no: int) -> np.ndarray:
+    """The shingles' values under one of the hash functions."""
     mixed = (shingles ^ np.uint64(xxhash.xxh3_64_intdigest(b"", hash_no))) * _ODD
     return (mixed ^ mixed >> 32) * _ODD

@@ -14,21 +14,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import per_row, per_slice
-from tillwatch.llm.compact_windows import compact_windows, shingle_hashes
+from tillwatch.llm.compact_windows import compact_windows, permuted, shingle_hashes
 from tillwatch.llm.documents import KEY, annotate, identified, key_columns, text_bytes
 from tillwatch.operators.joins import lookup_join
 from tillwatch.storage.scratch import materialize
 
 # Intervals are joined within cells of this many positions, so a long document makes no more pairs per word.
 _CELL = 64
+# Candidates are verified in sections of this many starts, which bounds their rows and the gaps that they span.
+_SECTION = 512
 _CHECK = """struct<
     matches: array<struct<start: int, end: int, similarity: double>>,
-    misses: array<struct<start: int, digest: binary>>
+    missed: array<int>, high_digests: array<long>, low_digests: array<long>
 >"""
 _CUT = "struct<text: string, spans: array<struct<start: int, end: int>>>"
 _WORD = r"[^ \t-\r]+"
@@ -59,7 +60,7 @@ def repeated_passages(
         raise ValueError("A passage must hold a shingle, and min_shared must lie between 1 and hashes.")
     docs, width = identified(docs), passage_words - shingle_words + 1
     windows = compact_windows(docs, shingle_words, width, hashes)
-    repeated = windows.groupBy("signature").count().where("count > 1").select("signature")
+    repeated = windows.where("pivot = origin").groupBy("signature").count().where("count > 1").select("signature")
     shared = materialize(lookup_join(windows, repeated, ["signature"], "left_semi").distinct())
     candidates = materialize(_aligned_with_earliest(_intersections(shared, min_shared)))
     compare = partial(_compare_all, width, similarity)
@@ -67,9 +68,8 @@ def repeated_passages(
     pairs = _with_shingles(candidates, docs, shingle_words, width)
     checked = materialize(pairs.select(*KEY, "source_id", "shift", check.alias("check")))
     near = checked.select(*KEY, "source_id", "shift", F.inline("check.matches"))
-    near = near.withColumns({"end": F.col("end") + shingle_words - 1, "source_start": F.col("start") + F.col("shift")})
-    verbatim = _verbatim_repeats(checked.select(*KEY, F.inline("check.misses")), passage_words)
-    return near.select(*verbatim.columns).union(verbatim).distinct()
+    near = near.withColumn("end", F.col("end") + shingle_words - 1)
+    return _joined_up(near.unionByName(_verbatim_repeats(checked, passage_words)))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -105,14 +105,15 @@ def _intersections(windows: DataFrame, min_shared: int) -> DataFrame:
 def _aligned_with_earliest(stretches: DataFrame) -> DataFrame:
     """The starts of a document that are to be compared with those ``shift`` places further in ``source_id``."""
     holders = stretches.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "pivot")).alias("earliest"), F.max("doc_id").alias("latest_id")
+        F.min("doc_id").alias("source_id"),
+        F.min_by("origin", "doc_id").alias("anchor"),
+        F.max("doc_id").alias("last_id"),
     )
-    sources = holders.where("earliest.doc_id < latest_id").select("signature", "earliest")
-    source_id, shift = F.col("earliest.doc_id"), F.col("earliest.pivot") - F.col("pivot")
     return (
-        lookup_join(stretches, sources, ["signature"])
-        .where((F.col("doc_id") != source_id) | (shift != 0))
-        .groupBy("doc_id", source_id.alias("source_id"), shift.alias("shift"))
+        lookup_join(stretches, holders.where("source_id < last_id"), ["signature"])
+        .withColumns({"shift": F.col("anchor") - F.col("pivot"), "section": F.expr(f"first div {_SECTION}")})
+        .where("doc_id != source_id OR shift != 0")
+        .groupBy("doc_id", "source_id", "shift", "section")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
@@ -148,7 +149,7 @@ def _compare_all(
 
 
 def _compare(width: int, similarity: float, own: np.ndarray, theirs: np.ndarray, first: int, skipped: int) -> tuple:
-    """The ranges of shingles in verified passages, and the start and digest of every other passage."""
+    """The ranges of shingles in verified passages, and the starts and 128-bit digests of the others."""
     scores = np.zeros(max(len(own) - width + 1, 0))
     beside = own[skipped : skipped + len(theirs)]
     if len(beside) >= width:
@@ -159,8 +160,11 @@ def _compare(width: int, similarity: float, own: np.ndarray, theirs: np.ndarray,
         covered = own[start : end + width - 1]
         common = np.flatnonzero(np.isin(covered, theirs[start - skipped :][: len(covered)])) + first + start
         matches.append((common[0], common[-1] + 1, scores[start:end].min()))
-    misses = [(first + at, xxhash.xxh3_128_digest(own[at : at + width])) for at in np.flatnonzero(~verified).tolist()]
-    return matches, misses
+    missed = np.flatnonzero(~verified).astype(np.int32)
+    if not len(missed):
+        return matches, [], [], []
+    totals = (np.cumsum(np.append(0, permuted(own.view(np.uint64), half).view(np.int64))) for half in (0, 1))
+    return matches, first + missed, *(total[missed + width] - total[missed] for total in totals)
 
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
@@ -181,19 +185,31 @@ def _sliding_distinct(rows: np.ndarray, width: int) -> np.ndarray:
     return np.cumsum(changes)[: len(rows) - width + 1]
 
 
-def _verbatim_repeats(misses: DataFrame, passage_words: int) -> DataFrame:
-    earliest = misses.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("source"))
+def _verbatim_repeats(checked: DataFrame, passage_words: int) -> DataFrame:
+    digest = ["high", "low"]
+    each_miss = F.inline(F.arrays_zip("check.missed", "check.high_digests", "check.low_digests"))
+    misses = checked.select(*KEY, each_miss.alias("start", *digest))
+    start, earliest = F.col("start"), F.min(F.struct("doc_id", "start"))
+    holders = misses.groupBy(*digest).agg(earliest.alias("source"), F.max("doc_id").alias("last_id"))
     return (
-        lookup_join(misses, earliest, ["digest"])
+        lookup_join(misses, holders.where("source.doc_id < last_id"), digest)
         .where("source.doc_id < doc_id")
-        .select(
-            *KEY,
-            "start",
-            (F.col("start") + passage_words).alias("end"),
-            F.col("source.doc_id").alias("source_id"),
-            F.col("source.start").alias("source_start"),
-            F.lit(1.0).alias("similarity"),
-        )
+        .select(*KEY, F.col("source.doc_id").alias("source_id"), (F.col("source.start") - start).alias("shift"), start)
+        .withColumns({"end": start + passage_words, "similarity": F.lit(1.0)})
+    )
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Unite the overlapping pieces that a document has from one place in one source."""
+    alignment = [*KEY, "source_id", "shift"]
+    in_order = Window.partitionBy(*alignment).orderBy("start")
+    earlier_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("opens", F.col("start") > earlier_end)
+        .withColumn("passage_no", F.count_if("opens").over(in_order))
+        .groupBy(*alignment, "passage_no")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("similarity").alias("similarity"))
+        .selectExpr(*KEY, "start", "end", "source_id", "start + shift AS source_start", "similarity")
     )
 
 
