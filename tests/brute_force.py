@@ -4,7 +4,8 @@ from collections import Counter, defaultdict, namedtuple
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from decimal import Decimal
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS, run_date_of
+from tests.worked_example import NOW
+from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS, run_date_of
 
 Purchase = namedtuple("Purchase", "order merchant customer time amount decision")
 
@@ -73,7 +74,7 @@ def new_customers(purchase: list[tuple]) -> Iterator[tuple]:
 
 def merchant_activity(purchase: list[tuple]) -> Iterator[tuple]:
     pause = 6 * HOUR_MS
-    orders = _dated(purchase, FIRST_PLAUSIBLE_MS, DEFAULT_AS_OF_MS)
+    orders = _dated(purchase, FIRST_PLAUSIBLE_MS, NOW)
     for merchant, rows in _grouped(orders, lambda row: row.merchant).items():
         spells = []
         for time in sorted(row.time for row in rows):
@@ -81,7 +82,7 @@ def merchant_activity(purchase: list[tuple]) -> Iterator[tuple]:
                 spells.append([])
             spells[-1].append(time)
         for times in spells:
-            yield merchant, times[0], times[-1], len(times), times[-1] >= DEFAULT_AS_OF_MS - pause
+            yield merchant, times[0], times[-1], len(times), times[-1] >= NOW - pause
 
 
 def _of_merchants(purchase: list[tuple]) -> list[Purchase]:

@@ -1,11 +1,21 @@
 import os
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import odd_tables
 from tests.support import start_test_session, write_snapshot
-from tests.worked_example import WORKED_EXAMPLE
+from tests.worked_example import NOW, WORKED_EXAMPLE
+from tillwatch.functions.clock import AS_OF_VARIABLE
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock() -> Iterator[None]:
+    """Let every run that is given no time happen at ``NOW``."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, str(NOW))
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -39,4 +49,6 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of a sample snapshot of about 400 merchants."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample snapshot sf0.01.", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -6,7 +6,8 @@ bound, extreme numbers, nulls wherever they are possible, exact copies and delib
 
 import random
 
-from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS
+from tests.worked_example import NOW
+from tillwatch.functions.clock import DAY_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS
 from tillwatch.plans.metrics.families import DEFAULT_REPLAY_MS
 
 ODD_NAMES = (
@@ -48,13 +49,13 @@ def odd_tables(seed: int, size: int = 600) -> dict[str, list[tuple]]:
     def time() -> int | None:
         on_a_bound = rng.choice(
             (
-                DEFAULT_AS_OF_MS - rng.choice((0, 1, 7, 8, 28, 30, rng.randint(-2, 45))) * DAY_MS,
-                DEFAULT_AS_OF_MS - rng.randint(0, 12) * 6 * HOUR_MS,
+                NOW - rng.choice((0, 1, 7, 8, 28, 30, rng.randint(-2, 45))) * DAY_MS,
+                NOW - rng.randint(0, 12) * 6 * HOUR_MS,
                 DEFAULT_REPLAY_MS - rng.choice((0, 24, 168, 169, 192, 193)) * HOUR_MS,
             )
         )
         extreme = rng.choice((0, -1, FIRST_PLAUSIBLE_MS - 1, LAST_CALENDAR_MS, 2**63 - 1, -(2**63), 1706659200))
-        recent = DEFAULT_AS_OF_MS - int(rng.expovariate(1 / (rng.choice((1, 12)) * DAY_MS)))
+        recent = NOW - int(rng.expovariate(1 / (rng.choice((1, 12)) * DAY_MS)))
         return maybe(rng.choices((on_a_bound + rng.choice((-1, 0, 0, 1)), extreme, recent), (5, 1, 10))[0])
 
     def amount() -> str | None:

@@ -135,6 +135,32 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_metrics(result: DataFrame, nodes: str, metric: str) -> list[int]:
+    """Run ``result``, and give a metric of each node of its plan whose name holds ``nodes``."""
+    result.collect()
+    values, waiting = [], [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif nodes in name and node.metrics().contains(metric):
+            values.append(node.metrics().apply(metric).value())
+        waiting += map(children.apply, range(children.size()))
+    return values
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """The rows written by each shuffle of ``result``."""
+    return plan_metrics(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    return sum(plan_metrics(result, "Scan parquet", "numOutputRows"))
+
+
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def exact_values_first(row: tuple) -> tuple[str, list[float]]:
         floats = [value for value in row if isinstance(value, float)]

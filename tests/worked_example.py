@@ -1,8 +1,9 @@
 """A few made-up rows, small enough to work out by hand, with one row for each rule of the metrics."""
 
-from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS
+from tillwatch.functions.clock import DAY_MS
 
-NOW = DEFAULT_AS_OF_MS
+# 2024-01-31 00:00 UTC: the run time of all tests, and the instant of the sample snapshot.
+NOW = 1_706_659_200_000
 DAY_AGO, WEEK_AGO, EIGHT_DAYS_AGO = (NOW - days * DAY_MS for days in (1, 7, 8))
 
 WORKED_EXAMPLE = {

@@ -1,6 +1,8 @@
 """Epoch-millisecond arithmetic. Everything here is UTC, whatever the session's time zone."""
 
+import os
 from datetime import date, timedelta
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,8 +29,15 @@ def run_date_of(instant_ms: int) -> date:
 FIRST_PLAUSIBLE_MS = midnight_ms(date(2000, 1, 1))
 LAST_CALENDAR_MS = midnight_ms(date.max) + DAY_MS - 1
 
-# The default run time is fixed, so that a call can be repeated. The command line passes the present time.
-DEFAULT_AS_OF_MS = midnight_ms(date(2024, 1, 31))
+# Epoch milliseconds in this environment variable stand in for the clock, as when replaying an old snapshot.
+AS_OF_VARIABLE = "TILLWATCH_AS_OF_MS"
+
+
+def run_time(as_of_ms: int | None = None) -> int:
+    """The instant of a run: the given one, else the environment's, else the present. A run asks once."""
+    if as_of_ms is not None:
+        return as_of_ms
+    return int(os.environ.get(AS_OF_VARIABLE) or time_ns() // 1_000_000)
 
 
 def last_full_day(as_of_ms: int) -> int:
@@ -54,3 +63,6 @@ def utc_date(time: str) -> Column:
 def in_full_days(time: str, as_of_ms: int) -> Column:
     """Whether a time is plausible and lies in a UTC day that has ended at ``as_of_ms``."""
     return F.col(time).between(FIRST_PLAUSIBLE_MS, (last_full_day(as_of_ms) + 1) * DAY_MS - 1)
+
+
+DEFAULT_AS_OF_MS = midnight_ms(date(2024, 1, 31))

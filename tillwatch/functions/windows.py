@@ -20,7 +20,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY_MS
+from tillwatch.functions.clock import DAY_MS, run_time
 
 WINDOW_BITS = {"7d": 1, "wow": 2, "now": 4, "global": 8}
 WINDOW_NAMES = tuple(WINDOW_BITS)
@@ -35,8 +35,9 @@ class Windows:
     eight_days_ago: int
 
     @classmethod
-    def at(cls, as_of_ms: int) -> Self:
-        """Bounds that count days of 24 hours."""
+    def at(cls, as_of_ms: int | None) -> Self:
+        """Bounds that count days of 24 hours, by default back from the present."""
+        as_of_ms = run_time(as_of_ms)
         return cls(as_of_ms - DAY_MS, as_of_ms - 7 * DAY_MS, as_of_ms - 8 * DAY_MS)
 
     @classmethod
