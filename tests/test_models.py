@@ -15,7 +15,7 @@ from tillwatch.models.anomalies import merchant_anomaly_scores
 from tillwatch.models.forecast import order_volume_forecast
 from tillwatch.models.propensity import return_decline_model, review_decision_model
 from tillwatch.models.segments import merchant_segments
-from tillwatch.models.shrinkage import PRIOR_RANGE, fit_beta_binomial, review_rate_shrinkage
+from tillwatch.models.shrinkage import PRIOR_RANGE, _histograms, fit_beta_binomial, review_rate_shrinkage
 from tillwatch.plans.metrics.health import merchant_health
 
 
@@ -109,6 +109,18 @@ def test_the_forecast_never_sees_the_week_that_it_predicts(spark, odd, odd_rows,
     assert_same_rows(blind.drop("actual_orders"), forecast.drop("actual_orders"))
 
 
+def test_orders_a_hundred_days_old_move_the_forecast(spark, tmp_path):
+    steady = [(0, merchant, 1, NOW - days * DAY_MS, 1, None) for merchant in (1, 2) for days in range(1, 130)] * 20
+    old_rush = [(0, 1, 1, WEEK_AGO - 100 * DAY_MS, 1, None)] * 20_000
+
+    def first_merchants_forecasts(name: str, purchases: list[tuple]) -> set[float]:
+        rows = order_volume_forecast(spark, write_snapshot(tmp_path / name, purchase=purchases)).collect()
+        return {row.forecast_orders for row in rows if row.merchant_id == 1}
+
+    assert first_merchants_forecasts("steady", steady) == {20}
+    assert first_merchants_forecasts("rush", steady + old_rush) == {23}
+
+
 def log_likelihood(groups: list[tuple[int, int]], alpha: float, beta: float) -> float:
     def rising(start: float, terms: int) -> float:
         return math.fsum(np.log(start + np.arange(terms)))
@@ -150,6 +162,12 @@ def test_the_fitted_prior_is_the_most_likely_one(spark, groups):
     assert_most_likely(groups, alpha, beta)
 
 
+def test_neighbouring_large_counts_stay_apart(spark):
+    counts = [2**20, 2**20 + 200]
+    (histogram,) = _histograms(spark.createDataFrame([(count,) for count in counts], "trials long"), "trials")
+    assert histogram.level(1.0) == pytest.approx(sum(math.lgamma(count + 1) for count in counts), abs=1e-5)
+
+
 def test_segments_are_tight_settled_and_numbered_by_their_first_merchant(spark, sample):
     table = np.array(sorted(merchant_segments(spark, sample).collect()))
     traits, segment = table[:, 1:5], table[:, 5].astype(int)

@@ -3,45 +3,44 @@
 Most merchants have too few orders to show a weekly cycle or a trend. The platform has enough for both.
 """
 
+import json
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, last_full_day
+from tillwatch.functions.clock import last_full_day, run_time
 from tillwatch.plans.days import daily_order_counts
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 12 * _WEEK
-_TREND_DAYS = 6 * _WEEK
 _MAX_DAILY_GROWTH = 0.02
 
 
 def order_volume_forecast(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, half_life_days: float = 14
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, half_life_days: float = 14
 ) -> DataFrame:
     """The last seven finished days of each merchant: forecast from the days before, actual, and a week ago.
 
-    The forecast is the median of the expected count, which has the least absolute error. An ``as_of_ms`` a
-    week ahead forecasts the coming days.
+    Every earlier day counts, with a weight that halves every ``half_life_days``. The forecast is the median of
+    the expected count, which has the least absolute error. An ``as_of_ms`` a week ahead forecasts the coming days.
     """
+    as_of_ms = run_time(as_of_ms)
     last_known = last_full_day(as_of_ms) - _WEEK
     daily = materialize(daily_order_counts(read_table(spark, source, "purchase"), as_of_ms))
     # The age of the last known day is 0, and the days to forecast have the ages -1 to -7.
     age, orders = F.col("age"), F.col("order_count")
     daily = daily.withColumn("age", last_known - F.col("day"))
-    in_history = age.between(0, _HISTORY_DAYS - 1)
 
-    totals = dict(daily.where(in_history).groupBy(age).agg(F.sum(orders)).collect())
-    platform = np.array([totals.get(days, 0) for days in range(_HISTORY_DAYS)], dtype=float)
+    # One row per calendar day.
+    totals = dict(daily.where(age >= 0).groupBy(age).agg(F.sum(orders)).collect())
+    platform = np.array([totals.get(days, 0) for days in range(max(totals, default=0) + 1)], dtype=float)
     decay = 0.5 ** (1 / half_life_days)
+    weights = decay ** np.arange(len(platform))
     # A young merchant's share is taken of the days since its first order only.
-    platform_since = F.lit(np.cumsum(platform * decay ** np.arange(_HISTORY_DAYS)).tolist())
-    share = F.try_divide(
-        F.sum(F.when(in_history, orders * F.pow(decay, age))),
-        F.get(platform_since, F.least(F.max(age), F.lit(_HISTORY_DAYS - 1))),
-    )
+    platform_since = F.from_json(F.lit(json.dumps(np.cumsum(platform * weights).tolist())), "array<double>")
+    share = F.try_divide(F.sum(F.when(age >= 0, orders * F.pow(decay, age))), F.get(platform_since, F.max(age)))
     days = [
         F.struct(
             F.date_from_unix_date(F.lit(last_known + ahead)).alias("forecast_date"),
@@ -49,7 +48,7 @@ def order_volume_forecast(
             F.expr(f"sum(IF(age = {_WEEK - ahead}, order_count, 0)) AS wow_orders"),
             F.lit(expected).alias("platform_orders"),
         )
-        for ahead, expected in enumerate(_platform_week(platform), start=1)
+        for ahead, expected in enumerate(_platform_week(platform, weights), start=1)
     ]
     mean = F.col("share") * F.col("platform_orders")
     poisson_median = F.greatest(F.floor(mean + 1 / 3 - F.try_divide(F.lit(0.02), mean)), F.lit(0))
@@ -63,18 +62,24 @@ def order_volume_forecast(
     )
 
 
-def _platform_week(by_age: np.ndarray) -> list[float]:
-    """The next seven daily totals: each weekday's recent median after taking out steady growth.
+def _platform_week(by_age: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The next seven daily totals: each weekday's weighted median after taking out steady growth.
 
     Medians keep a sales weekend or an outage from leaving a mark.
     """
-    recent = np.trim_zeros(by_age[:_TREND_DAYS], "b")
-    if len(recent) < 2 * _WEEK:
-        return [float(recent.sum()) / max(len(recent), 1)] * _WEEK
-    weekly_steps = np.log1p(recent[:-_WEEK]) - np.log1p(recent[_WEEK:])
-    growth = np.clip(np.median(weekly_steps) / _WEEK, -_MAX_DAILY_GROWTH, _MAX_DAILY_GROWTH)
-    at_present_level = recent * np.exp(growth * np.arange(len(recent)))
+    if len(by_age) < 2 * _WEEK:
+        return [float(np.average(by_age, weights=weights))] * _WEEK
+    weekly_steps = np.log1p(by_age[:-_WEEK]) - np.log1p(by_age[_WEEK:])
+    growth = np.clip(_median(weekly_steps, weights[:-_WEEK]) / _WEEK, -_MAX_DAILY_GROWTH, _MAX_DAILY_GROWTH)
+    at_present_level = by_age * np.exp(growth * np.arange(len(by_age)))
+    weekdays = {ahead: slice(_WEEK - ahead, None, _WEEK) for ahead in range(1, _WEEK + 1)}
     return [
-        float(np.median(at_present_level[_WEEK - ahead :: _WEEK]) * np.exp(growth * ahead))
-        for ahead in range(1, _WEEK + 1)
+        float(_median(at_present_level[days], weights[days]) * np.exp(growth * ahead))
+        for ahead, days in weekdays.items()
     ]
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    so_far = np.cumsum(weights[order])
+    return values[order[np.searchsorted(so_far, so_far[-1] / 2)]]

@@ -14,8 +14,6 @@ from tillwatch.storage.scratch import materialize
 
 PRIOR_RANGE = (1e-3, 1e6)
 
-# Counts are grouped by this many leading bits: exactly up to 8,191, and to within 0.025% above.
-_COUNT_BITS = 13
 # Sums over fewer terms are taken term by term; from here on Stirling's series is exact to rounding.
 _HEAD = 64
 
@@ -33,7 +31,8 @@ def fit_beta_binomial(groups: DataFrame, hits: str, trials: str) -> tuple[float,
     """The alpha and beta within ``PRIOR_RANGE`` under which the groups' counts are most likely.
 
     The likelihood depends only on how often each number of hits, of misses and of trials occurs. One pass
-    makes these three histograms, whose size is bounded, and the search then needs no more of the data.
+    makes these three histograms, and the search then needs no more of the data. They are small, because it
+    takes n * n / 2 trials to have n different counts.
     """
     of_hits, of_misses, of_trials = _histograms(groups, hits, f"{trials} - {hits}", trials)
 
@@ -74,14 +73,8 @@ class _RisingProducts:
 
 
 def _histograms(groups: DataFrame, *counts: str) -> list[_RisingProducts]:
-    dropped_bits = f"greatest(length(bin(value)) - {_COUNT_BITS}, 0)"
-    bins = (
-        groups.selectExpr(f"posexplode(array({', '.join(counts)})) AS (kind, value)")
-        .groupBy("kind", F.expr(f"shiftleft(shiftright(value, {dropped_bits}), {dropped_bits})").alias("bin"))
-        .agg((F.sum("value") / F.count("*")).alias("mean"), F.count("*").alias("weight"))
-        .drop("bin")
-        .collect()
-    )
+    values = groups.selectExpr(f"posexplode(array({', '.join(counts)})) AS (kind, value)")
+    bins = values.groupBy("kind", "value").count().collect()
     table = np.array(sorted(bins), dtype=float).reshape(-1, 3)
     return [_RisingProducts(*table[table[:, 0] == kind, 1:].T) for kind in range(len(counts))]
 
