@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, stop_before_commit
+from tests.support import assert_same_rows, scanned_rows, shuffled_rows, stop_before_commit
 from tillwatch.storage.scratch import materialize, scratch_folder
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 
@@ -73,10 +73,13 @@ def test_partitions_are_replaced_and_emptied_alone(spark, tmp_path):
     assert all(f"day={TUESDAY}" in path for path in table.read_partition(TUESDAY).inputFiles())
     table.replace_partitions([MONDAY, TUESDAY], spark.createDataFrame([(TUESDAY, 5)], schema))
     assert_same_rows(table.read(), [(TUESDAY, 5), (None, 3)])
+    assert table.read_partition(None).collect() == [(3,)]
+    table.replace_partition(None, spark.createDataFrame([(6,)], "value bigint"))
+    assert_same_rows(table.read(), [(TUESDAY, 5), (None, 6)])
 
 
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "COMPACT_AT", 3)
+    monkeypatch.setattr(KeyedTable, "MERGE_AT", 3)
     table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {}
     for number in range(11):
         rows = {number % 4: number, 10 + number: None}
@@ -84,7 +87,34 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, pairs,
         expected |= rows
     assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(pairs((1, 0), (3, 0), (3, 0), (5, 0)).select("key")), [(1, 9), (3, 7)])
-    assert len(table.live_folders()) <= 3
+    base, *others = table.live_folders()
+    assert "/version=1/" in base and len(others) <= 3
+
+
+def test_small_appends_merge_with_each_other_and_stay_readable_by_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "MERGE_AT", 3)
+    table = StoredTable(spark, str(tmp_path), f"{SCHEMA}, half int", "half", sort_by=["key"])
+    sizes = [2, 100_000, *[2] * 9]
+    for number, size in enumerate(sizes):
+        rows = spark.range(size, numPartitions=1).selectExpr("xxhash64(id) key", f"{number} value", "id % 2 half")
+        table.append(rows, Batch(f"feed {number}"))
+    versions = {folder.split("/version=")[1].split("/")[0] for folder in table.live_folders()}
+    assert {"1", "2"} < versions and len(versions) <= 5
+    assert_same_rows(table.read().groupBy("value").count(), enumerate(sizes))
+    assert_same_rows(table.read_batch(Batch("feed 3")).select("value", "half"), [(3, 0), (3, 1)])
+
+
+def test_a_lookup_costs_the_same_with_ten_times_the_history(spark, tmp_path, pairs):
+    def cost(history: int) -> tuple[int, int]:
+        table = KeyedTable(spark, str(tmp_path / str(history)), SCHEMA, ["key"])
+        table.upsert(spark.range(history, numPartitions=2).selectExpr(f"id * 7919 % {history} AS key", "0 AS value"))
+        table.upsert(pairs((5, 1)))
+        keys = pairs((5, 0), (history // 2, 0), (history - 1, 0)).select("key")
+        assert_same_rows(table.read(keys).select("value"), [(1,), (0,), (0,)])
+        return scanned_rows(table.read(keys)), sum(shuffled_rows(table.read(keys)))
+
+    # At most a page per key in each of the base's two files, and the one later row.
+    assert all(scanned <= 3 * 2 * 2000 + 1 and shuffled == 7 for scanned, shuffled in map(cost, (100_000, 1_000_000)))
 
 
 def test_accumulating_sums_unless_told_otherwise(spark, tmp_path):

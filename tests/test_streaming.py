@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import brute_force
-from tests.support import assert_same_rows, stop_before_commit, table_frame, write_rows
+from tests.support import assert_same_rows, scanned_rows, stop_before_commit, table_frame, write_rows
 from tests.worked_example import NOW, WORKED_EXAMPLE
 from tillwatch.functions.clock import DAY_MS, HOUR_MS, run_date_of
 from tillwatch.operators import joins
@@ -54,7 +54,11 @@ class Feed:
 
 @pytest.fixture
 def feed(spark, tmp_path):
-    return lambda job_type, **options: Feed(job_type(spark, str(tmp_path / "job"), **options), tmp_path / "inbox")
+    def start(job_type: type[StreamJob], **options: int) -> Feed:
+        timing = {"as_of_ms": NOW} if job_type in (MerchantActivity, MerchantHealth) else {}
+        return Feed(job_type(spark, str(tmp_path / "job"), **timing, **options), tmp_path / "inbox")
+
+    return start
 
 
 def order(time: int | None, decision: str = "APPROVE", order_id: int = 1) -> tuple:
@@ -68,7 +72,7 @@ def order(time: int | None, decision: str = "APPROVE", order_id: int = 1) -> tup
         (SlidingReviewAlerts, 1, brute_force.review_alerts),
         (PurchaseDedup, 1, brute_force.distinct_purchases),
         (MerchantActivity, 1, brute_force.merchant_activity),
-        (NewCustomers, 2, brute_force.new_customers),
+        (NewCustomers, 1, brute_force.new_customers),
         (OrderLines, 2, brute_force.order_lines),
     ],
 )
@@ -116,6 +120,14 @@ def test_a_late_row_unites_two_spells(feed):
     assert_same_rows(spells.run(purchase=[order(NOW - 12 * HOUR_MS)]), [(1, first, last, 3, True)])
 
 
+def test_a_batch_reads_no_spells_that_ended_before_it(spark, feed):
+    spells = feed(MerchantActivity, pause_ms=1)
+    spells.run(purchase=[order(NOW - 10 * number) for number in range(50_000)])
+    pieces = spark.createDataFrame([(1, NOW - 9)], "merchant_id long, first_ms long")
+    in_reach = spells.job._spells_in_reach(pieces)
+    assert scanned_rows(in_reach) < 20_000 and in_reach.count() == 2
+
+
 def test_a_late_row_moves_a_customers_first_day_back(feed):
     customers = feed(NewCustomers)
     assert_same_rows(customers.run(purchase=[order(NOW)]), [(1, run_date_of(NOW), 1, 0)])

@@ -4,6 +4,8 @@ Money is summed as exact decimals and becomes a double only in a final result, s
 the order in which partitions finish.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -21,6 +23,12 @@ def has_merchant() -> Column:
     return F.col("merchant_id").isNotNull()
 
 
+def is_among(column: Column, values: Sequence[object]) -> Column:
+    """Like ``isin``, but None among the values matches null."""
+    listed = column.isin([value for value in values if value is not None])
+    return listed | column.isNull() if None in values else listed
+
+
 def is_review() -> Column:
     """Whether a purchase was sent to review; never null."""
     return F.col("decision").eqNullSafe(REVIEW)

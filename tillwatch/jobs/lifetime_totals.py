@@ -19,7 +19,8 @@ class LifetimeTotals:
 
     def __init__(self, spark: SparkSession, output: str):
         self._totals = KeyedTable(spark, f"{output}/lifetime_totals", _TOTALS_SCHEMA, ["merchant_id"])
-        self._customers = StoredTable(spark, f"{output}/lifetime_customers", "customer_id bigint, merchant_id bigint")
+        pairs = "customer_id bigint, merchant_id bigint"
+        self._customers = StoredTable(spark, f"{output}/lifetime_customers", pairs, sort_by=["customer_id"])
 
     def merge(self, delivery: DataFrame, name: str) -> None:
         """Add a delivery of purchase rows. Deliveries may come in any order; a known name is skipped.

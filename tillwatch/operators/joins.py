@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows of ids that are broadcast, and only after they have been counted: some tens of megabytes.
+# The most distinct keys that are broadcast, and only after they have been counted: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
@@ -23,21 +23,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that narrows a table toward the rows that match ``keys``, as far as it can without a shuffle.
+def key_filter(keys: DataFrame, ranges: int = 64) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows of a table that match ``keys``, whose first column holds integers.
 
-    Every matching row stays, and the rows of any other key stay or go together. The range of the first key
-    column is pushed into the scan, which skips old history where ids rise with time. The keys themselves
-    are broadcast if they are few. Joining many would cost as much as the work that it is meant to save.
+    That column is covered by up to ``ranges`` narrow ranges, which are pushed into the scan. Where a table is
+    stored in its order, or ids rise with time, only the Parquet pages around the keys are then read. The
+    distinct keys are broadcast if they are few, and otherwise joined.
     """
-    keys, leading = keys.dropna(), keys.columns[0]
+    keys, leading = keys.dropna().distinct(), keys.columns[0]
     count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    if not count:
+        return lambda rows: rows.limit(0)
+    spans = [(lowest, highest)]
+    if ranges > 1:
+        width = 1 if count <= ranges else (highest - lowest) // (ranges - 1) + 1
+        part = F.floor(F.col(leading) / float(width))
+        spans = keys.groupBy(part.alias("part")).agg(F.min(leading), F.max(leading)).drop("part").collect()
+    in_spans = " OR ".join(f"{leading} >= {low} AND {leading} <= {high}" for low, high in sorted(spans))
 
     def narrow(rows: DataFrame) -> DataFrame:
-        in_range = rows.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))
         if count > MAX_BROADCAST_KEYS:
-            return in_range
-        return in_range.join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
+            return lookup_join(rows.where(in_spans), keys, keys.columns, "left_semi")
+        return rows.where(in_spans).join(F.broadcast(keys), keys.columns, "left_semi").select(*rows.columns)
 
     return narrow
 

@@ -36,6 +36,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

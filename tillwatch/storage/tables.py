@@ -7,12 +7,14 @@ it::
     <table>/version=3/attempt=<id>/[<partition column>=<value>/]part-*.parquet
     <table>/_manifests/0000000003.json
 
-Nothing that was written is removed; ``live_folders`` tells a retention policy what it must keep.
+Appended folders of like size are merged with each other, so they stay few and a row is rewritten only a few
+times. Nothing that was written is removed; ``live_folders`` tells a retention policy what it must keep.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -20,10 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.measures import is_among
 from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import cached
 
+# What Spark calls the partition of the null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A lookup reads whole Parquet pages, so sorted tables get short ones.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 class Batch(NamedTuple):
     """Names a write, so that repeating it changes nothing. A feed's numbers must rise."""
@@ -39,6 +47,8 @@ class _Manifest:
     # By feed: the number of its last batch, and the version that this batch wrote.
     last_numbers: dict[str, int] = field(default_factory=dict)
     last_versions: dict[str, int] = field(default_factory=dict)
+    # By version: the bytes of the appended rows that may still be merged.
+    sizes: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_numbers.get(batch.feed, -1) >= batch.number
@@ -48,13 +58,32 @@ def _manifest_name(version: int) -> str:
     return f"{version:010}.json"
 
 
-class StoredTable:
-    """A table with a declared schema. It reads as empty until it is first written."""
+def _version_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix("version=")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
+
+class StoredTable:
+    """A table with a declared schema. It reads as empty until it is first written.
+
+    Rows are stored in the order of ``sort_by``, so that a ``key_filter`` on such a column skips most of them.
+    """
+
+    # So many appends of like size are merged into one folder, of at most so many bytes.
+    MERGE_AT = 8
+    MAX_MERGE_BYTES = 32 << 30
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
+        self._sort_by = [partition_by, *sort_by] if partition_by and sort_by else list(sort_by)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._manifests = Folder(spark, f"{self.path}/_manifests")
@@ -64,15 +93,19 @@ class StoredTable:
         return self._scan(self._manifest().folders).drop("version")
 
     def read_partition(self, value: object) -> DataFrame:
-        """One partition without its partition column. No other folder is listed."""
-        folders = [name for name in self._manifest().folders if name.endswith(self._suffix(value))]
-        return self._scan(folders).drop("version", self._partition_by)
+        """One partition, that of None too, without its partition column. No other folder is listed."""
+        return self.read_partitions([value]).drop(self._partition_by)
+
+    def read_partitions(self, values: Sequence[object]) -> DataFrame:
+        suffixes = tuple(map(self._suffix, values))
+        return self._scan([name for name in self._manifest().folders if name.endswith(suffixes)]).drop("version")
 
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows written by the last batch of a feed."""
+        """The rows written by the last batch of a feed. A later merge may have moved them."""
         manifest = self._manifest()
-        prefix = f"version={manifest.last_versions[batch.feed]}/"
-        return self._scan([name for name in manifest.folders if name.startswith(prefix)]).drop("version")
+        version = manifest.last_versions[batch.feed]
+        rows = self._scan([name for name in manifest.folders if int(_version_of(name)) >= version])
+        return rows.where(F.col("version") == version).drop("version")
 
     def read_marking(self, batch: Batch) -> DataFrame:
         """All appended rows, with ``is_new`` on those written by the last batch of a feed."""
@@ -102,14 +135,40 @@ class StoredTable:
     def replace_partitions(self, values: Sequence[object], rows: DataFrame) -> None:
         """Make ``rows`` the content of these partitions, emptying those that it has no rows for."""
         base = self._manifest()
-        written = self._write(base, rows.where(F.col(self._partition_by).isin(*values)))
+        written = self._write(base, rows.where(is_among(F.col(self._partition_by), values)))
         self._commit(base, self._other_partitions(base, values) + written)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows``, unless the table has this batch already."""
         base = self._manifest()
-        if not base.has(batch):
-            self._commit(base, base.folders + self._write(base, rows), batch)
+        if base.has(batch):
+            return
+        if self._merge_small_folders(base):
+            base = self._manifest()
+        self._add(base, base.folders, self._write(base, rows), batch)
+
+    def _merge_small_folders(self, base: _Manifest) -> bool:
+        """Merge the most of the smallest appends among which none outweighs the others, if they are enough."""
+        versions = sorted(base.sizes, key=base.sizes.get)
+        totals = zip(versions, accumulate(map(base.sizes.get, versions)))
+        fits = [2 * base.sizes[version] <= total <= self.MAX_MERGE_BYTES for version, total in totals]
+        count = max((count for count, fit in enumerate(fits, 1) if fit), default=0)
+        if count < self.MERGE_AT:
+            return False
+        small = [name for name in base.folders if _version_of(name) in versions[:count]]
+        rows = self._live(self._scan(small)).withColumnRenamed("version", "first_version")
+        merged = self._store(base, rows.repartitionByRange(*self._sort_by) if self._sort_by else rows)
+        self._add(base, [name for name in base.folders if name not in small], merged)
+        return True
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        """Of scanned rows with their ``version``, those that still count."""
+        return rows
+
+    def _add(self, base: _Manifest, kept: list[str], written: list[str], batch: Batch | None = None) -> None:
+        """A table's first folders are its base, often a whole snapshot. They are never merged."""
+        size = sum(map(self._folder.size, written)) if kept else 0
+        self._commit(base, kept + written, batch, size)
 
     def _manifest(self) -> _Manifest:
         """The newest manifest. A stream makes thousands, so they are listed only until one has been seen."""
@@ -123,18 +182,25 @@ class StoredTable:
         return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(self._seen_version))))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("version", "long").add("attempt", "string")
+        schema = StructType(list(self.schema)).add("first_version", "long")
+        schema = schema.add("version", "long").add("attempt", "string")
         if folders:
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         else:
             # The limit tells the optimizer that there is nothing to read or join.
             rows = self.spark.createDataFrame([], schema).limit(0)
-        return rows.select(*self.schema.names, "version")
+        return rows.select(*self.schema.names, F.coalesce("first_version", "version").alias("version"))
 
     def _write(self, base: _Manifest, rows: DataFrame) -> list[str]:
+        return self._store(base, self._typed(rows))
+
+    def _store(self, base: _Manifest, rows: DataFrame) -> list[str]:
         name = self._new_folder(base)
-        self._typed(rows).write.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
+        writer = rows.write
+        if self._sort_by:
+            writer = rows.sortWithinPartitions(*self._sort_by).write.options(**_SHORT_PAGES)
+        writer.parquet(f"{self.path}/{name}", partitionBy=self._partition_by)
         if self._partition_by is None:
             return [name]
         return [f"{name}/{child}" for child in self._folder.names(name) if "=" in child]
@@ -147,14 +213,17 @@ class StoredTable:
         return f"version={base.version + 1}/attempt={uuid4().hex}"
 
     def _suffix(self, value: object) -> str:
-        return f"/{self._partition_by}={value}"
+        return f"/{self._partition_by}={_NULL_PARTITION if value is None else value}"
 
     def _other_partitions(self, base: _Manifest, values: Sequence[object]) -> list[str]:
-        return [name for name in base.folders if not name.endswith(tuple(map(self._suffix, values)))]
+        suffixes = tuple(map(self._suffix, values))
+        return [name for name in base.folders if not name.endswith(suffixes)]
 
-    def _commit(self, base: _Manifest, folders: list[str], batch: Batch | None = None) -> None:
+    def _commit(self, base: _Manifest, folders: list[str], batch: Batch | None = None, size: int = 0) -> None:
         """Publish the next manifest. Of two writers that started from the same one, the second fails."""
         manifest = _Manifest(base.version + 1, folders, dict(base.last_numbers), dict(base.last_versions))
+        sizes = base.sizes | {str(manifest.version): size}
+        manifest.sizes = {version: sizes[version] for version in map(_version_of, folders) if sizes.get(version)}
         if batch is not None:
             manifest.last_numbers[batch.feed] = batch.number
             manifest.last_versions[batch.feed] = manifest.version
@@ -164,23 +233,28 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key. An upsert writes only the changed rows; readers take the newest."""
 
-    # With this many folders the table is rewritten as one, which keeps reading cheap.
-    COMPACT_AT = 24
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], sort_by: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, schema, sort_by=sort_by or key)
         self.key = list(key)
         self._values = [name for name in self.schema.names if name not in key]
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows. Those that match nothing in ``near``, which holds key columns, may be left out."""
-        return self._current(self._manifest().folders, near)
+    def read(self, near: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; with ``near``, which holds key columns, only those that match it.
+
+        ``where`` is tested in the scan, so if it holds for a row it must hold for every later one of its key.
+        """
+        folders = self._manifest().folders
+        rows = self._scan(folders)
+        if where is not None:
+            rows = rows.where(where)
+        if folders and near is not None:
+            rows = rows.transform(key_filter(near))
+        return (self._live(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once, unless the table has this batch already."""
-        base = self._manifest()
-        if len(base.folders) >= self.COMPACT_AT and not base.has(batch):
-            self._commit(base, self._write(base, self._current(base.folders)))
         self.append(rows, batch)
 
     def accumulate(self, rows: DataFrame, batch: Batch, **combine: Callable[[str], Column]) -> None:
@@ -193,10 +267,6 @@ class KeyedTable(StoredTable):
             merged = both.groupBy(*self.key).agg(*totals, F.bool_or("_is_new").alias("_has_changed"))
             self.upsert(merged.where("_has_changed"), batch)
 
-    def _current(self, folders: Sequence[str], near: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folders)
-        if folders and near is not None:
-            rows = rows.transform(key_filter(near))
-        if len(folders) > 1:
-            rows = rows.groupBy(*self.key).agg(*(F.expr(f"max_by({name}, version) AS {name}") for name in self._values))
-        return rows.select(*self.schema.names)
+    def _live(self, rows: DataFrame) -> DataFrame:
+        newest = (F.expr(f"max_by({name}, version) AS {name}") for name in self._values)
+        return rows.groupBy(*self.key).agg(F.max("version").alias("version"), *newest)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, period_no
+from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, HOUR_MS, period_no
 from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import stack_rows
 from tillwatch.storage.scratch import cached
@@ -16,17 +16,15 @@ _SCHEMA = "merchant_id bigint, first_ms bigint, last_ms bigint, order_count bigi
 class MerchantActivity(StreamJob):
     """One row per spell of orders that has no pause longer than ``pause_ms``.
 
-    Orders dated after ``as_of_ms`` are ignored, and a spell is live if it could still go on then. With
-    None in its place the job follows the clock.
+    Orders dated after ``as_of_ms`` are ignored, and a spell is live if it could still go on then. Without
+    it the job follows the clock.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, pause_ms: int = 6 * HOUR_MS, as_of_ms: int | None = DEFAULT_AS_OF_MS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, pause_ms: int = 6 * HOUR_MS, as_of_ms: int | None = None):
         super().__init__(spark, folder, pause_ms=pause_ms)
         self.pause_ms = pause_ms
         self._now = F.unix_millis(F.current_timestamp()) if as_of_ms is None else F.lit(as_of_ms)
-        self._spells = KeyedTable(spark, f"{folder}/spells", _SCHEMA, ["merchant_id", "first_ms"])
+        self._spells = KeyedTable(spark, f"{folder}/spells", _SCHEMA, ["merchant_id", "first_ms"], sort_by=["last_ms"])
 
     def prepare(self, purchase: DataFrame) -> DataFrame:
         dated = purchase.where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, self._now))
@@ -39,13 +37,20 @@ class MerchantActivity(StreamJob):
             F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"), F.count("*").alias("order_count")
         )
         with cached(pieces):
-            stored = self._spells.read(pieces.select("merchant_id")).where("NOT is_absorbed")
-            self._spells.upsert(self._changed_spells(stored, pieces), batch)
+            self._spells.upsert(self._changed_spells(self._spells_in_reach(pieces), pieces), batch)
 
     def read(self) -> DataFrame:
         spells = self._spells.read().where("NOT is_absorbed").drop("is_absorbed")
         return spells.withColumn("is_live", F.col("last_ms") >= self._now - self.pause_ms)
 
+    def _spells_in_reach(self, pieces: DataFrame) -> DataFrame:
+        """The stored spells that are not over before their merchant's earliest piece. Older ones are not read."""
+        reach = (F.min("first_ms") - self.pause_ms).alias("reach_ms")
+        reaches = pieces.groupBy("merchant_id").agg(reach)
+        is_recent = F.col("last_ms") >= F.lit(pieces.agg(reach).first().reach_ms)
+        recent = self._spells.read(reaches.select("merchant_id"), is_recent).join(reaches, "merchant_id")
+        return recent.where("last_ms >= reach_ms AND NOT is_absorbed")
+
     def _changed_spells(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         """The spells that hold a new piece, and the stored ones that they absorb."""
         in_order = Window.partitionBy("merchant_id").orderBy("first_ms", "is_stored")

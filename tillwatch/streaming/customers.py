@@ -1,51 +1,55 @@
 """Tell new customers from returning ones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, utc_date
-from tillwatch.operators.joins import key_filter
-from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
-from tillwatch.streaming.job import StreamJob
+from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, day_no
+from tillwatch.storage.tables import Batch, KeyedTable
+from tillwatch.streaming.job import AggregateJob
 
 _CUSTOMER = ["customer_id", "merchant_id"]
+# A guest account's orders of one day are shared among this many tasks.
+_LANES = 16
 
 
-class NewCustomers(StreamJob):
+class NewCustomers(AggregateJob):
     """Each merchant's new and returning customers per day.
 
-    A customer is new on the earliest day of their orders, not on the first to arrive. A late row can move
-    that day back, so each batch compares the visits of its customers before and after it.
+    A customer is new on the earliest day of their orders, not on the first to arrive, so a late row can move
+    that day back. Spark's state store keeps each customer's days at each merchant, with the times of the
+    batches that brought them. A batch touches only its own customers, and compares their days before and after.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._visits = StoredTable(spark, f"{folder}/visits", "customer_id bigint, merchant_id bigint, order_date date")
-        schema = "merchant_id bigint, order_date date, new_customers bigint, returning_customers bigint"
-        self._counts = KeyedTable(spark, f"{folder}/daily_customers", schema, ["order_date", "merchant_id"])
+        super().__init__(spark, folder, lanes=_LANES)
+        schema = "day int, merchant_id bigint, new_customers bigint, returning_customers bigint"
+        self.table = KeyedTable(spark, f"{folder}/daily_customers", schema, ["day", "merchant_id"])
 
     def prepare(self, purchase: DataFrame) -> DataFrame:
-        plausible = purchase.where(F.col("timestamp") >= FIRST_PLAUSIBLE_MS)
-        return plausible.select(*_CUSTOMER, utc_date("timestamp").alias("order_date")).dropna()
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._visits.append(rows.distinct(), batch)
-        visits = (
-            self._visits.read_marking(batch)
-            .transform(key_filter(self._visits.read_batch(batch).select(*_CUSTOMER)))
-            .repartition(*_CUSTOMER)
-            .groupBy(*_CUSTOMER, "order_date")
-            .agg(F.bool_and("is_new").alias("is_new"))
+        lane = F.pmod(F.xxhash64("order_id", "timestamp"), F.lit(_LANES))
+        return (
+            purchase.where(F.col("timestamp") >= FIRST_PLAUSIBLE_MS)
+            .select(*_CUSTOMER, day_no("timestamp").alias("day"), lane.alias("lane"))
+            .dropna()
+            .dropDuplicates()
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*_CUSTOMER)
+            .agg(F.collect_set(F.struct("day", "batch_time")).alias("visits"), F.max("batch_time").alias("now"))
         )
-        day, customer = F.col("order_date"), Window.partitionBy(*_CUSTOMER)
-        is_first = day == F.min(day).over(customer)
-        was_first = day.eqNullSafe(F.min(F.when(~F.col("is_new"), day)).over(customer))
+
+    def store(self, rows: DataFrame, batch: Batch) -> None:
+        day, before, after = F.col("day"), F.col("before"), F.col("visits.day")
+        became_first = (day == F.col("first")).cast("int") - day.eqNullSafe(F.col("first_before")).cast("int")
+        is_new = ~day.eqNullSafe(F.col("first_before"))
         changes = (
-            visits.withColumn("new_customers", is_first.cast("int") - was_first.cast("int"))
-            .withColumn("returning_customers", F.col("is_new").cast("int") - F.col("new_customers"))
+            rows.withColumn("before", F.filter("visits", lambda visit: visit.batch_time < F.col("now"))["day"])
+            .withColumns({"first": F.array_min(after), "first_before": F.array_min(before)})
+            .withColumn("day", F.explode(F.array_append(F.array_except(after, before), F.col("first_before"))))
+            .withColumns({"new_customers": became_first, "returning_customers": is_new.cast("int") - became_first})
             .where("new_customers != 0 OR returning_customers != 0")
         )
-        self._counts.accumulate(changes, batch)
+        self.table.accumulate(changes, batch)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        order_date = F.date_from_unix_date("day").alias("order_date")
+        return self.table.read().select("merchant_id", order_date, "new_customers", "returning_customers")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.windows import Windows, per_window, window_columns
 from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.plans.lines import cart_lines, own_lines
@@ -36,12 +35,14 @@ class MerchantHealth(StreamJob):
 
     inputs = FACT_TABLES
 
-    def __init__(self, spark: SparkSession, folder: str, as_of_ms: int = DEFAULT_AS_OF_MS):
+    def __init__(self, spark: SparkSession, folder: str, as_of_ms: int):
         super().__init__(spark, folder, as_of_ms=as_of_ms)
         self._windows = Windows.at(as_of_ms)
         columns = {column.name: column for table in FACT_TABLES for column in SCHEMAS[table]}
         arrival = StructType(list(columns.values())).add("table_name", "string")
-        self._arrivals = StoredTable(spark, f"{folder}/arrivals", arrival, "table_name")
+        # Each table has one of these columns, by which a batch looks its rows up.
+        lookups = ["order_id", "purchase_order", "return_id"]
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals", arrival, "table_name", sort_by=lookups)
         self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, ["merchant_id"])
         self._metrics = KeyedTable(spark, f"{folder}/merchant_health", HEALTH_SCHEMA, ["merchant_id"])
 

@@ -24,7 +24,7 @@ class OrderLines(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         # An arrival without ``line_id`` is a purchase.
-        self._arrivals = StoredTable(spark, f"{folder}/arrivals", _SCHEMA)
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals", _SCHEMA, sort_by=["order_id"])
         self._matches = KeyedTable(spark, f"{folder}/order_lines", _SCHEMA, ["line_id", *OWN_ORDER])
 
     def prepare(self, purchase: DataFrame, cart_item: DataFrame) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS, period_no
-from tillwatch.functions.measures import has_merchant, is_review, money_as_double, order_measures, ratio
+from tillwatch.functions.clock import HOUR_MS, period_no
+from tillwatch.functions.measures import has_merchant, money_as_double, order_measures, ratio
+from tillwatch.plans.trends.sliding import MIN_ORDERS, MIN_RATE, alerts_by_busy_day, windows_by_day
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import AggregateJob
 
-_HOURS_PER_DAY = DAY_MS // HOUR_MS
-
 
 class HourlyOrders(AggregateJob):
     """Orders, value and reviews per merchant and clock hour. A late row corrects its own hour."""
@@ -42,7 +41,7 @@ class SlidingReviewAlerts(AggregateJob):
     day's alerts are stored together too, and replacing them withdraws those that late rows have undone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_orders: int = 10, min_rate: float = 0.3):
+    def __init__(self, spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS, min_rate: float = MIN_RATE):
         super().__init__(spark, folder, min_orders=min_orders, min_rate=min_rate)
         self.min_orders, self.min_rate = min_orders, min_rate
         alert = "struct<window_start_ms: bigint, order_count: bigint, review_count: bigint>"
@@ -50,29 +49,11 @@ class SlidingReviewAlerts(AggregateJob):
         self.table = KeyedTable(spark, f"{folder}/review_alerts", schema, ["merchant_id", "day"])
 
     def prepare(self, purchase: DataFrame) -> DataFrame:
-        day = period_no("timestamp", DAY_MS)
-        windows = (
-            f"""struct(day * {DAY_MS} + {start * HOUR_MS} AS window_start_ms,
-                       count(*) FILTER (WHERE {inside}) AS order_count,
-                       count(*) FILTER (WHERE is_review AND {inside}) AS review_count)"""
-            for start in range(_HOURS_PER_DAY)
-            for inside in [f"hour >= {start} AND hour < {start + _HOURS_PER_DAY}"]
-        )
-        return (
-            purchase.where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, LAST_CALENDAR_MS))
-            .withColumn("day", F.explode(F.array(day - 1, day)))
-            .withColumn("hour", period_no("timestamp", HOUR_MS) - F.col("day") * _HOURS_PER_DAY)
-            .withColumn("is_review", is_review())
-            .groupBy("merchant_id", "day")
-            .agg(F.expr(f"array({', '.join(windows)})").alias("windows"))
-        )
+        return windows_by_day(purchase)
 
     def store(self, rows: DataFrame, batch: Batch) -> None:
-        busy = F.filter("windows", lambda window: window["order_count"] >= max(self.min_orders, 1))
-        alerts = F.filter("busy", lambda window: window["review_count"] / window["order_count"] >= self.min_rate)
         # Counts only grow, so a day without a busy window has never had an alert to withdraw.
-        busy_days = rows.withColumn("busy", busy).where(F.size("busy") > 0)
-        self.table.upsert(busy_days.withColumn("alerts", alerts), batch)
+        self.table.upsert(alerts_by_busy_day(rows, self.min_orders, self.min_rate), batch)
 
     def read(self) -> DataFrame:
         standing = self.table.read().select("merchant_id", F.inline("alerts"))
