@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows, plan_metrics, session_settings
 from tillwatch.operators import similarity
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.copies import split_copies
@@ -119,9 +119,10 @@ def nearest_by_brute_force(memberships, k):
             yield set_id, other_id, shared, -negated_similarity, rank
 
 
-@pytest.mark.parametrize(("seed", "k", "longest_beginning"), [(0, 1, 1000), (1, 3, 1000), (2, 5, 2)])
-def test_nearest_sets_are_exact_despite_widespread_members(spark, monkeypatch, seed, k, longest_beginning):
-    monkeypatch.setattr(similarity, "_LONGEST_BEGINNING", longest_beginning)
+@pytest.mark.parametrize(("seed", "k", "spread", "guests"), [(0, 1, 32, 512), (1, 3, 1, 100), (2, 5, 32, 2)])
+def test_nearest_sets_are_exact_despite_widespread_members(spark, monkeypatch, seed, k, spread, guests):
+    monkeypatch.setattr(similarity, "_ORDINARY_SPREAD", spread)
+    monkeypatch.setattr(similarity, "_MOST_GUESTS", guests)
     rng = random.Random(seed)
     chances = [1, 0.9, 0.5, 0.5, 0.3, 0.1, *[0.03] * 10, *[0.005] * 300]
     memberships = [(s, member) for s in range(250) for member, chance in enumerate(chances) if rng.random() < chance]
@@ -134,3 +135,12 @@ def test_members_of_every_set_do_not_make_all_pairs(spark):
     rows = spark.range(sets).selectExpr("id AS set_id", "explode(array(-1, -2, -3, id)) AS member")
     nearest = similarity.nearest_sets(rows, 2).groupBy("other_id", "shared").count()
     assert_same_rows(nearest, [(0, 3, sets - 1), (1, 3, sets - 1), (2, 3, 2)])
+
+
+def test_thirty_independent_guests_beside_ordinary_members_make_few_pairs(spark):
+    def pairs(sets: int) -> int:
+        guests = "filter(sequence(-30, -1), guest -> pmod(xxhash64(id, guest), 10) < 3)"
+        rows = spark.range(sets).selectExpr("id AS set_id", f"explode(concat({guests}, sequence(id, id + 12))) member")
+        return max(plan_metrics(similarity.nearest_sets(rows, 5), "Join", "numOutputRows"))
+
+    assert pairs(10_000) < 15 * pairs(1000)

@@ -1,69 +1,116 @@
 """Exact nearest neighbours among sets, by Jaccard similarity.
 
-Joining the sets on their members would make all pairs of the sets that hold a widespread member. Most of
-those pairs cannot matter. List each set's members from the most to the least widespread, and take several
-sets whose lists begin alike. To a set that shares nothing but some of that beginning with them, the smaller
-ones are the more similar. So once k + 1 smaller sets begin the same way, the beginning is *crowded*: nobody
-finds one of its k nearest there. Only the other memberships are joined, and the crowded ones are looked up
-for the pairs found. A member of every set thus makes k + 1 pairs per set, and the result is still exact.
+Joining the sets on their members would make all pairs of the sets that hold a widespread member. So those
+members, the *guests*, become bits of a mask on each set, and only the others are joined. That gives each set
+a score to beat. Sets that share nothing but guests then meet at the least widespread guest that they share,
+and only where two bounds leave a chance:
+
+- They share at most the guests up to that one, which limits the size that the other set may have.
+- Of the sets that have the same guests up to that one, the smaller are the more similar. So only the k + 1
+  smallest can be among anybody's k nearest.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import lookup_join, stack_rows
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ordering import top_per_group
 from tillwatch.storage.scratch import materialize
 
-# Only so many members of a set are tested for being crowded; the rest are simply joined.
-_LONGEST_BEGINNING = 1000
+# Members of more sets than this become guests, the most widespread first. Neither limit changes the result.
+_ORDINARY_SPREAD = 32
+_MOST_GUESTS = 512
+
+_PAIR = ["set_id", "other_id"]
+# Covers the rounding of a similarity, so that a bound never rules out a tie.
+_SLACK = 1e-6
 
 
 def nearest_sets(memberships: DataFrame, k: int) -> DataFrame:
     """For each set its ``k`` most similar overlapping sets; ties go to the smaller id.
 
-    ``memberships`` has the non-null columns ``set_id`` and ``member``, and may repeat rows. The result has
-    ``set_id``, ``other_id``, ``shared``, ``similarity`` and ``rank``.
+    ``memberships`` has the non-null integer columns ``set_id`` and ``member``, and may repeat rows. The result
+    has ``set_id``, ``other_id``, ``shared``, ``similarity`` and ``rank``.
     """
-    shared_members = materialize(_with_size_and_spread(memberships.distinct()))
-    crowded = materialize(_crowded(shared_members, k))
-    findable = shared_members.join(crowded, ["set_id", "member"], "left_anti").selectExpr(
-        "member", "set_id AS other_id", "size AS other_size"
-    )
-    pair = ["set_id", "other_id"]
-    found = (
-        lookup_join(shared_members, findable, ["member"])
-        .where(F.col("set_id") != F.col("other_id"))
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"), F.max(F.col("size") + F.col("other_size")).alias("sizes"))
-    )
-    skipped = lookup_join(found.select(*pair), crowded.withColumnRenamed("set_id", "other_id"), ["other_id"])
-    also_shared = lookup_join(skipped, shared_members, ["set_id", "member"], "left_semi")
-    scored = (
-        stack_rows(found, also_shared.withColumn("shared", F.lit(1)))
-        .groupBy(*pair)
-        .agg(F.sum("shared").alias("shared"), F.max("sizes").alias("sizes"))
-        .select(*pair, "shared", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
-    )
-    return top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_id"], k, "rank")
-
-
-def _with_size_and_spread(memberships: DataFrame) -> DataFrame:
-    """The memberships of members of several sets, with the set's ``size`` and the member's ``spread``."""
-    sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
-    spreads = memberships.groupBy("member").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    return lookup_join(lookup_join(memberships, spreads, ["member"]), sizes, ["set_id"])
-
-
-def _crowded(memberships: DataFrame, k: int) -> DataFrame:
-    """The memberships that end a beginning which more than ``k`` smaller sets have too."""
-    widest_first = [F.desc("spread"), "member"]
-    leading = top_per_group(
-        memberships.where(F.col("spread") > k + 1), ["set_id"], widest_first, _LONGEST_BEGINNING, "place"
-    )
-    # A beginning is known by a 128-bit fingerprint of its members.
-    so_far = Window.partitionBy("set_id").orderBy(*widest_first)
-    halves = {f"half_{half}": F.bit_xor(F.xxhash64(F.lit(half), "member")).over(so_far) for half in (1, 2)}
-    beginnings = leading.withColumns(halves)
-    smallest = top_per_group(beginnings, ["member", *halves], ["size", "set_id"], k + 1, "size_rank")
-    return beginnings.select("set_id", "member").join(smallest, ["set_id", "member"], "left_anti")
+    memberships = materialize(memberships.distinct())
+    spreads = materialize(memberships.groupBy("member").count().where("count > 1"))
+    widest = spreads.where(F.col("count") > _ORDINARY_SPREAD).orderBy(F.desc("count"), "member").head(_MOST_GUESTS)
+    guest_no = F.array_position(F.lit([row.member for row in widest]).cast("array<long>"), F.col("member")) - 1
+    words = range(len(widest) // 64 + 1)
+    masks = [
+        F.expr(f"bit_or(IF(shiftright(guest_no, 6) = {word}, shiftleft(1L, guest_no), 0)) AS guests_{word}")
+        for word in words
+    ]
+    numbered = memberships.withColumn("guest_no", guest_no.cast("int"))
+    sets = materialize(numbered.groupBy("set_id").agg(F.count("*").alias("size"), *masks))
+
+    ordinary = lookup_join(numbered.where("guest_no < 0"), spreads, ["member"], "left_semi")
+    nearest = materialize(_best(_pairs_by_ordinary_members(ordinary, sets, words), k))
+    if not widest:
+        return nearest
+    bars = nearest.where(F.col("rank") == k).select("set_id", F.col("similarity").alias("bar"))
+    by_guests = _best(_pairs_by_guests(sets, bars, words, k), k)
+    # A pair that was found both ways has its whole score from the first.
+    both = nearest.union(by_guests).groupBy(*_PAIR)
+    return _best(both.agg(F.max("shared").alias("shared"), F.max("similarity").alias("similarity")), k)
+
+
+def _pairs_by_ordinary_members(memberships: DataFrame, sets: DataFrame, words: range) -> DataFrame:
+    others = memberships.select("member", F.col("set_id").alias("other_id"))
+    pairs = lookup_join(memberships, others, ["member"]).where("set_id != other_id").groupBy(*_PAIR).count()
+    pairs = lookup_join(lookup_join(pairs, sets, ["set_id"]), _as_others(sets, words), ["other_id"])
+    return _scored(pairs, F.col("count") + _common_bits("guests", words))
+
+
+def _pairs_by_guests(sets: DataFrame, bars: DataFrame, words: range, k: int) -> DataFrame:
+    """The pairs whose shared guests alone reach the first set's ``bar``, scored by those guests."""
+    masks = f"array({', '.join(f'guests_{word}' for word in words)})"
+    has_guest = f"getbit(get({masks}, shiftright(number, 6)), number % 64) = 1"
+    each_guest = F.expr(f"explode(filter(sequence(0, {64 * len(words) - 1}), number -> {has_guest}))")
+    leading = {
+        f"leading_{word}": F.expr(
+            f"""IF(guest_no < {64 * word}, 0,
+                   guests_{word} & shiftrightunsigned(-1L, greatest({64 * word + 63} - guest_no, 0)))"""
+        )
+        for word in words
+    }
+    visits = sets.withColumn("guest_no", each_guest).withColumns(leading)
+    smallest = top_per_group(visits, list(leading), ["size", "set_id"], k + 1, "size_rank").drop(*leading)
+    findable = _as_others(smallest.withColumn("size_class", _size_class(F.col("size"))), words)
+
+    size, bar = F.col("size"), F.zeroifnull("bar") * (1 - _SLACK)
+    most_shared = reduce(add, map(F.bit_count, leading))
+    largest = F.least(F.try_divide(most_shared, bar) + most_shared - size, F.lit(sets.agg(F.max(size)).first()[0]))
+    seeking = lookup_join(visits, bars, ["set_id"], "left").where(most_shared >= bar * size)
+    seeking = seeking.withColumn("size_class", F.explode(F.sequence(_size_class(bar * size), _size_class(largest))))
+    shared = _common_bits("guests", words)
+    met = seeking.join(findable, ["guest_no", "size_class"]).where("set_id != other_id")
+    return _scored(met.where((shared == _common_bits("leading", words)) & (_jaccard(shared) >= bar)), shared)
+
+
+def _as_others(sets: DataFrame, words: range) -> DataFrame:
+    renamed = {name: f"other_{name}" for name in ("size", *(f"guests_{word}" for word in words))}
+    return sets.withColumnsRenamed(renamed | {"set_id": "other_id"})
+
+
+def _common_bits(mask: str, words: range) -> Column:
+    return F.expr(" + ".join(f"bit_count({mask}_{word} & other_guests_{word})" for word in words))
+
+
+def _size_class(size: Column) -> Column:
+    return F.floor(F.log2(F.greatest(size, F.lit(1))))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _scored(pairs: DataFrame, shared: Column) -> DataFrame:
+    return pairs.select(*_PAIR, shared.cast("long").alias("shared"), _jaccard(shared).alias("similarity"))
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["set_id"], [F.desc("similarity"), "other_id"], k, "rank")
