@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, session_settings
+from tests.support import assert_same_rows, final_plan, session_settings, shuffled_rows
 from tests.worked_example import EIGHT_DAYS_AGO, NOW
 from tillwatch.functions.clock import DAY_MS
+from tillwatch.operators import joins
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.customers.activity import customer_order_velocity, top_customers_per_merchant
 from tillwatch.plans.merchants.trade import cross_merchant_lines, merchant_trade_groups
@@ -17,6 +18,8 @@ from tillwatch.plans.metrics.health import merchant_health, merchant_health_sing
 from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.orders.decisions import review_audit_sample
 from tillwatch.plans.report.grid import top_wow_movers
+from tillwatch.plans.report.targets import report_entries
+from tillwatch.plans.trends.periods import calendar_rollup
 from tillwatch.plans.trends.reviews import review_rate_shift_alerts
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.snapshot import read_table
@@ -56,7 +59,7 @@ def test_the_metrics_row_needs_no_python_no_row_expansion_and_no_customers(spark
 
 def test_one_merchants_id_reaches_every_scan_that_has_the_column(spark, example):
     with_column = [scan for scan in scans(spark, merchant_health_single(spark, example, 1)) if "merchant_id" in scan]
-    assert len(with_column) == 4 and all("EqualTo(merchant_id,1)" in scan for scan in with_column)
+    assert len(with_column) == 5 and all("EqualTo(merchant_id,1)" in scan for scan in with_column)
 
 
 def test_tables_bucketed_by_order_meet_without_a_shuffle(spark, sample, tmp_path):
@@ -82,6 +85,35 @@ def test_a_lookup_of_keys_pushes_their_range_into_the_scan(spark, example):
     assert "GreaterThanOrEqual(order_id,3)" in scan and "LessThanOrEqual(order_id,5)" in scan
 
 
+def test_many_keys_still_filter_but_are_not_broadcast(spark, example, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    for ids, is_broadcast in (([3, 5] * 9, True), ([1, 3, 5], False)):
+        keep = key_filter(spark.createDataFrame([(order_id,) for order_id in ids], "order_id long"))
+        with session_settings(spark, SMALL_SKEW_LIMITS):
+            kept = keep(read_table(spark, example, "purchase"))
+            assert ("Broadcast" in final_plan(kept)) == is_broadcast
+        assert {row.order_id for row in kept.collect()} == set(ids)
+
+
+def test_the_merchant_filter_reaches_the_details_before_their_shuffle(spark, example, generated):
+    tables = {name: read_table(spark, example, name) for name in SCHEMAS}
+    tables["return_request"] = generated("return_request", "id", f"IF(id % {ROWS - 1} = 0, 1, 99)", 0, 0, 1)
+    tables["return_details"] = generated("return_details", "id", 1, 1)
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        for result in (merchant_health_single(spark, tables, 1), report_entries(spark, tables, NOW)):
+            assert sum(shuffled_rows(result)) < 200
+            assert result.where("merchant_id = 1").first().return_count_global == 2
+
+
+def test_the_rollup_shuffles_under_twice_its_input(spark, sample):
+    assert sum(shuffled_rows(calendar_rollup(spark, sample))) < 2 * read_table(spark, sample, "purchase").count()
+
+
+def test_the_daily_facts_join_the_returns_once(spark, sample):
+    with session_settings(spark, SMALL_SKEW_LIMITS):
+        assert len(shuffled_rows(daily_facts(Facts.read(spark, sample)))) <= 15
+
+
 @pytest.mark.parametrize("query", [top_customers_per_merchant, review_audit_sample, top_wow_movers])
 def test_top_rows_are_picked_before_the_shuffle(spark, sample, query):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(query(spark, sample)))

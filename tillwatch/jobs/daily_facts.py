@@ -21,16 +21,19 @@ def daily_facts_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def merchant_daily_facts(
-    spark: SparkSession, source: Source, dates: Sequence[date] | None = None, output: str | None = None
+    spark: SparkSession, source: Source, dates: Sequence[date | None] | None = None, output: str | None = None
 ) -> DataFrame:
-    """Build the table, partitioned by date, and return it. With ``dates``, replace only those."""
+    """Build the table, partitioned by date, and return it. With ``dates``, replace only those; None is one too."""
     check_tables(spark, source, FACT_TABLES)
     table = daily_facts_table(spark, output or scratch_folder(spark))
-    rows = daily_facts(Facts.read(spark, source), dates)
-    # Ranges give a quiet date few files and share a busy one among several tasks.
-    rows = rows.repartitionByRange(shuffle_partitions(rows), "fact_date", "merchant_id")
+    rows = by_date(daily_facts(Facts.read(spark, source), dates))
     if dates:
         table.replace_partitions(dates, rows)
     else:
         table.replace(rows)
     return table.read()
+
+
+def by_date(rows: DataFrame) -> DataFrame:
+    """Arrange fact rows for writing. Ranges give a quiet date few files and share a busy one among several tasks."""
+    return rows.repartitionByRange(shuffle_partitions(rows), "fact_date", "merchant_id")

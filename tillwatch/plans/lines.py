@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.measures import has_merchant, sums
+from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.distinct import pack_ids
 from tillwatch.operators.joins import lookup_join, stack_rows
 
@@ -33,8 +33,8 @@ def own_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(orders.where(has_merchant()).distinct(), OWN_ORDER)
 
 
-def distinct_lines(blocks: DataFrame, orders: DataFrame, on: Sequence[str], label: str) -> DataFrame:
-    """Per selling merchant and ``label`` of the orders, the distinct ``line_count`` and ``order_count``.
+def line_terms(blocks: DataFrame, orders: DataFrame, on: Sequence[str], label: str) -> DataFrame:
+    """Rows that add up to the distinct ``line_count`` and ``order_count`` per seller and ``label`` of the orders.
 
     This is for labels of which one order may have many, such as dates. Lines are counted per order before
     they meet its labels; only a block with an id that stands under several orders meets them by itself.
@@ -57,4 +57,4 @@ def distinct_lines(blocks: DataFrame, orders: DataFrame, on: Sequence[str], labe
         .groupBy(label, "merchant_id", "block")
         .agg(F.bit_count(F.bit_or("ids")).alias("line_count"))
     )
-    return stack_rows(by_order, by_shared_block).groupBy(label, "merchant_id").agg(*sums("line_count", "order_count"))
+    return stack_rows(by_order, by_shared_block).select(label, "merchant_id", "line_count", "order_count")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import has_merchant, sums, sums_or_zero
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.joins import lookup_join, stack_rows
-from tillwatch.plans.lines import distinct_lines, line_blocks
+from tillwatch.plans.lines import line_blocks, line_terms
 from tillwatch.sources.snapshot import Source, read_table
 from tillwatch.storage.scratch import materialize
 
@@ -18,9 +18,10 @@ def cross_merchant_lines(spark: SparkSession, source: Source) -> DataFrame:
     """
     owners = _order_owners(spark, source)
     return (
-        distinct_lines(_foreign_lines(spark, source, owners), owners, ["order_id"], "order_merchant_id")
+        line_terms(_foreign_lines(spark, source, owners), owners, ["order_id"], "order_merchant_id")
         .where(F.col("order_merchant_id") != F.col("merchant_id"))
-        .withColumnRenamed("merchant_id", "line_merchant_id")
+        .groupBy("order_merchant_id", F.col("merchant_id").alias("line_merchant_id"))
+        .agg(*sums("line_count", "order_count"))
     )
 
 

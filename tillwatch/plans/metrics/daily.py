@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY_MS, midnight_ms, utc_date
-from tillwatch.functions.measures import has_merchant, money_as_double, order_terms, sums_or_zero
+from tillwatch.functions.clock import DAY_MS, LAST_CALENDAR_MS, midnight_ms, utc_date
+from tillwatch.functions.measures import has_merchant, is_among, money_as_double, order_terms, sums, sums_or_zero
 from tillwatch.operators.joins import stack_rows
-from tillwatch.plans.lines import OWN_ORDER, distinct_lines, line_blocks
-from tillwatch.plans.metrics.totals import Facts, valued_requests
+from tillwatch.plans.lines import OWN_ORDER, line_blocks, line_terms
+from tillwatch.plans.metrics.totals import RETURN_METRICS, Facts, valued_requests
 
+FACT_KEY = ("merchant_id", "fact_date")
 DAILY_METRICS = (
     "order_count",
     "order_value",
@@ -24,34 +25,43 @@ DAILY_METRICS = (
 )
 
 
-def daily_facts(facts: Facts, dates: Sequence[date] | None = None) -> DataFrame:
+def daily_facts(facts: Facts, dates: Sequence[date | None] | None = None) -> DataFrame:
     """One row per merchant and UTC date on which anything happened; times without a date share the null one.
 
-    With ``dates``, only those are computed, and their range is pushed into the scan of the purchases.
+    With ``dates``, only those are computed, None being the null date, and they are pushed into the scan of
+    the purchases.
     """
+    purchase = _dated(facts.purchase.where(has_merchant()), "timestamp", dates)
+    orders = purchase.select(*FACT_KEY, "amount", "decision").withColumns(order_terms())
+    lines = line_terms(line_blocks(facts.cart_item), purchase, OWN_ORDER, "fact_date")
+    lines = lines.select(*FACT_KEY, F.col("line_count").alias("order_line_count"))
+    returns = return_terms(facts.return_request, facts.return_details, dates)
+    return money_as_double(stack_rows(orders, lines, returns).groupBy(*FACT_KEY).agg(*sums_or_zero(*DAILY_METRICS)))
 
-    def dated(rows: DataFrame, time: str, *columns: str) -> DataFrame:
-        if dates:
-            in_range = F.col(time).between(midnight_ms(min(dates)), midnight_ms(max(dates)) + DAY_MS - 1)
-            rows = rows.where(in_range & utc_date(time).isin(*dates))
-        return rows.select("merchant_id", utc_date(time).alias("fact_date"), *columns)
-
-    purchase = facts.purchase.where(has_merchant())
-    requests = valued_requests(facts.return_request.where(has_merchant()), facts.return_details)
-    orders = dated(purchase, "timestamp", "amount", "decision").withColumns(order_terms())
-    order_dates = dated(purchase, "timestamp", "order_id")
-    lines = distinct_lines(line_blocks(facts.cart_item), order_dates, OWN_ORDER, "fact_date").selectExpr(
-        "merchant_id", "fact_date", "line_count AS order_line_count"
-    )
-    returns = (
-        dated(requests, "initiated_at", "return_id", "return_value")
-        .groupBy("merchant_id", "fact_date", "return_id")
-        .agg(F.sum("return_value").alias("return_value"), F.lit(1).alias("return_count"))
+
+def return_terms(
+    return_request: DataFrame, return_details: DataFrame, dates: Sequence[date | None] | None = None
+) -> DataFrame:
+    """What each return adds to its merchant's return metrics: on the date of its opening, and of its decision."""
+    events = valued_requests(return_request.where(has_merchant()), return_details).selectExpr(
+        "merchant_id",
+        "return_id",
+        f"""stack(2, initiated_at, 1, return_value, NULL, NULL, updated_at, NULL, NULL, approve_count, decline_count)
+            AS (time, {", ".join(RETURN_METRICS)})""",
     )
-    decided = requests.where(F.coalesce("approve_count", "decline_count").isNotNull())
-    decisions = dated(decided, "updated_at", "approve_count", "decline_count")
-    return money_as_double(
-        stack_rows(orders, lines, returns, decisions)
-        .groupBy("merchant_id", "fact_date")
-        .agg(*sums_or_zero(*DAILY_METRICS))
+    return (
+        _dated(events.dropna(how="all", subset=RETURN_METRICS), "time", dates)
+        .groupBy(*FACT_KEY, "return_id")
+        .agg(F.max("return_count").alias("return_count"), *sums("return_value", "approve_count", "decline_count"))
     )
+
+
+def _dated(rows: DataFrame, time: str, dates: Sequence[date | None] | None) -> DataFrame:
+    rows = rows.withColumn("fact_date", utc_date(time))
+    if not dates:
+        return rows
+    instant, days = F.col(time), [midnight_ms(day) for day in dates if day is not None]
+    in_range = instant.between(min(days), max(days) + DAY_MS - 1) if days else F.lit(False)
+    if None in dates:
+        in_range |= instant.isNull() | ~instant.between(0, LAST_CALENDAR_MS)
+    return rows.where(in_range & is_among(F.col("fact_date"), dates))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, is_review, ratio, sums
 from tillwatch.functions.windows import WINDOW_NAMES, Windows, per_window, window_columns
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.lines import line_blocks, own_lines
 from tillwatch.sources.snapshot import Source, read_table
 
@@ -57,9 +57,10 @@ class Facts(NamedTuple):
         return cls(*(read_table(spark, source, table) for table in cls._fields))
 
     def of_merchants(self, keep: Callable[[DataFrame], DataFrame]) -> Self:
-        """Apply a filter on ``merchant_id`` to every table that has one, ahead of any shuffle."""
-        tables = (keep(table) if "merchant_id" in table.columns else table for table in self)
-        return self._make(tables)
+        """Apply a filter on ``merchant_id`` ahead of any shuffle. It reaches the details through their requests."""
+        requests = keep(self.return_request)
+        details = self.return_details.transform(key_filter(requests.select("return_id"), ranges=1))
+        return self._make((keep(self.purchase), keep(self.cart_item), requests, details))
 
 
 def purchase_totals(purchase: DataFrame, windows: Windows) -> DataFrame:

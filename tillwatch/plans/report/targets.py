@@ -28,10 +28,14 @@ def named_targets(targets: DataFrame, merchant: DataFrame) -> DataFrame:
     )
 
 
-def report_entries(spark: SparkSession, source: Source, as_of_ms: int) -> DataFrame:
-    """Every list entry with its name and totals. ``reason`` says why it gets no page, or is null."""
-    targets = read_table(spark, source, "report_target")
-    facts = Facts.read(spark, source).of_merchants(key_filter(targets.select("merchant_id")))
+def report_entries(spark: SparkSession, source: Source, as_of_ms: int, targets: DataFrame | None = None) -> DataFrame:
+    """Every list entry with its name and totals. ``reason`` says why it gets no page, or is null.
+
+    The entries are the rows of ``targets``, by default those of the source's ``report_target``.
+    """
+    if targets is None:
+        targets = read_table(spark, source, "report_target")
+    facts = Facts.read(spark, source).of_merchants(key_filter(targets.select("merchant_id"), ranges=1))
     totals = merchant_totals(facts, Windows.at(as_of_ms))
     named = named_targets(targets, read_table(spark, source, "merchant"))
     reason = _reason(F.col("order_count_global").isNull(), F.col("order_line_count_global").isNull())
@@ -46,7 +50,7 @@ def merchant_names(spark: SparkSession, source: Source) -> DataFrame:
 def missing_merchants(spark: SparkSession, source: Source) -> DataFrame:
     """The list entries that get no page, because they have 'no_purchases' or 'no_own_lines'."""
     targets = read_table(spark, source, "report_target")
-    keep_listed = key_filter(targets.select("merchant_id"))
+    keep_listed = key_filter(targets.select("merchant_id"), ranges=1)
     orders = keep_listed(read_table(spark, source, "purchase")).select("order_id", "merchant_id")
     sold_in = cart_lines(keep_listed(read_table(spark, source, "cart_item"))).drop("line_id").distinct()
     lines = own_lines(orders, sold_in)

@@ -1,17 +1,9 @@
 """Trade by hour, day, week and month."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import (
-    DEFAULT_AS_OF_MS,
-    HOUR_MS,
-    WEEK_MS,
-    in_full_days,
-    last_full_day,
-    period_no,
-    utc_date,
-)
+from tillwatch.functions.clock import HOUR_MS, WEEK_MS, in_full_days, last_full_day, period_no, run_time, utc_date
 from tillwatch.functions.measures import (
     has_merchant,
     money_as_double,
@@ -21,7 +13,7 @@ from tillwatch.functions.measures import (
     sums,
     sums_or_zero,
 )
-from tillwatch.operators.joins import lookup_join, stack_rows
+from tillwatch.operators.joins import stack_rows
 from tillwatch.operators.series import add_quiet_days, trailing_sum
 from tillwatch.plans.days import with_full_day
 from tillwatch.plans.metrics.totals import valued_requests
@@ -33,31 +25,38 @@ def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
     Rows with a null merchant id are the totals of all merchants. Orders without a date count only in 'all'.
     """
-    orders = read_table(spark, source, "purchase").where(has_merchant())
-    orders = orders.withColumns({grain: F.trunc(utc_date("timestamp"), grain) for grain in ("week", "month")})
-    # The sums roll up from a few rows per merchant, which keeps the large shuffle of customer ids narrow.
-    weeks_in_months = orders.groupBy("merchant_id", "week", "month").agg(*order_measures())
-    totals = _by_period(weeks_in_months).agg(*sums("order_count", "order_value", "review_count"))
-    customers = _by_period(orders).agg(F.count_distinct("customer_id").alias("unique_customers"))
-    both = lookup_join(totals, customers, ["merchant_id", "grain", "period_start"])
-    return money_as_double(both.withColumn("grain", F.get(F.lit(["week", "month", "all"]), "grain")))
-
-
-def _by_period(rows: DataFrame) -> GroupedData:
-    """Group by week, month and lifetime (``grain`` 0, 1 and 2), per merchant and for all together."""
-    period = ["grain", "period_start"]
-    return (
-        rows.selectExpr("*", "posexplode(array(week, month, NULL)) AS (grain, period_start)")
-        .where("period_start IS NOT NULL OR grain = 2")
-        .groupingSets([["merchant_id", *period], period], "merchant_id", *period)
+    starts = F.struct(*(F.trunc(utc_date("timestamp"), grain).alias(grain) for grain in ("week", "month")))
+    orders = read_table(spark, source, "purchase").where(has_merchant()).withColumn("starts", starts)
+    measures = ["order_count", "order_value", "review_count"]
+    own_totals = orders.groupBy("merchant_id", F.array("starts").alias("periods")).agg(*order_measures())
+    totals = own_totals.withColumn("merchant_id", F.explode(F.array("merchant_id", F.lit(None))))
+    # A customer crosses the shuffle once, with the set of their periods, and only then counts in each.
+    buyers = orders.where(F.col("customer_id").isNotNull())
+    customers = (
+        buyers.groupBy(*among).agg(F.collect_set("starts").alias("periods"))
+        for among in (["merchant_id", "customer_id"], ["customer_id"])
+    )
+    each_period = F.expr(
+        """inline(concat(
+            transform(array_distinct(periods.week), start -> struct('week' AS grain, start AS period_start)),
+            transform(array_distinct(periods.month), start -> struct('month' AS grain, start AS period_start)),
+            array(struct('all' AS grain, date(NULL) AS period_start))))"""
+    )
+    return money_as_double(
+        stack_rows(totals, *customers)
+        .select("merchant_id", "customer_id", *measures, each_period)
+        .where("period_start IS NOT NULL OR grain = 'all'")
+        .groupBy("merchant_id", "grain", "period_start")
+        .agg(*sums(*measures), F.count("customer_id").alias("unique_customers"))
     )
 
 
-def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Each merchant's hours beside the same hours a week earlier, to see when a change began.
 
     An hour that fell silent has a row too. ``count_delta`` is positive for a fall, as in the report.
     """
+    as_of_ms = run_time(as_of_ms)
     hours = (
         with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
         .groupBy("merchant_id", (period_no("timestamp", HOUR_MS) * HOUR_MS).alias("hour_ms"))
@@ -77,8 +76,9 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int = DEFAU
     )
 
 
-def rolling_rates(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, days: int = 7) -> DataFrame:
+def rolling_rates(spark: SparkSession, source: Source, as_of_ms: int | None = None, days: int = 7) -> DataFrame:
     """Review and return rates over the trailing ``days``, for every date whose span saw any trade."""
+    as_of_ms = run_time(as_of_ms)
     orders = with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms).withColumns(order_terms())
     returns = valued_requests(
         with_full_day(read_table(spark, source, "return_request"), "initiated_at", as_of_ms),
