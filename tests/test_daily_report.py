@@ -1,6 +1,7 @@
 """The daily run, its file, and the history table that is loaded from such files."""
 
 import csv
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -73,6 +74,14 @@ def test_without_pages_the_run_warns_and_writes_neither_output(spark, tmp_path,
     assert "No listed merchant has data" in caplog.text
 
 
+def test_a_rerun_without_pages_leaves_the_earlier_outputs_consistent(spark, finished_run, tmp_path, caplog):
+    output = shutil.copytree(finished_run, tmp_path / "output")
+    before = {path: path.read_bytes() for path in output.rglob("*") if path.is_file()}
+    assert daily_monitoring_report(spark, listing(tmp_path, *range(5, 40)), NOW, str(output)).isEmpty()
+    assert {path: path.read_bytes() for path in output.rglob("*") if path.is_file()} == before
+    assert caplog.text.count("(no_purchases)") == 35 and "earlier outputs of that day still stand" in caplog.text
+
+
 def test_a_rerun_after_a_stop_replaces_its_date_and_no_other(spark, example, tmp_path):
     output = tmp_path / "output"
     daily_monitoring_report(spark, example, NOW - DAY_MS, str(output))

@@ -67,6 +67,11 @@ def test_daily_facts_can_be_replaced_date_by_date(spark, odd, example, tmp_path)
     assert_same_rows(mixed, kept + [row for row in new if row.fact_date in dates])
     assert len(daily_facts_table(spark, output).read_partition(dates[0]).inputFiles()) == 1
 
+    undated = [row for row in new if row.fact_date is None]
+    expected = [row for row in mixed.collect() if row.fact_date is not None] + undated
+    assert_same_rows(merchant_daily_facts(spark, example, [None], output), expected)
+    assert daily_facts_table(spark, output).read_partition(None).collect() == [(1, 1, 60.0, 1, 0, 0, 0.0, 0, 0)]
+
 
 def test_checked_and_quarantined_rows_add_up_to_the_source_after_a_rerun(spark, example, odd, tmp_path):
     for source in (example, odd):
@@ -91,6 +96,13 @@ def test_a_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, example
     assert not (tmp_path / "output").exists()
 
 
+def test_a_query_fails_on_a_missing_column(spark, example, tmp_path):
+    renamed = read_table(spark, example, "purchase").withColumnRenamed("decision", "verdict")
+    renamed.write.parquet(f"{tmp_path}/purchase.parquet")
+    with pytest.raises(SchemaMismatchError, match="purchase: decision should be string but is missing"):
+        merchant_health(spark, str(tmp_path))
+
+
 def test_lifetime_totals_survive_stops_repeats_and_reordering(spark, odd_rows, tmp_path):
     purchases = odd_rows["purchase"]
     deliveries = {name: purchases[start::3] for start, name in enumerate("abc")} | {"empty": []}

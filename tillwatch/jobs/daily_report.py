@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, run_date_of
+from tillwatch.functions.clock import run_date_of, run_time
 from tillwatch.functions.formatting import page_heading
 from tillwatch.operators.ordering import even_slices, running
 from tillwatch.plans.metrics.totals import HEALTH_SCHEMA, HEALTH_TYPES, health_rows
 from tillwatch.plans.report.grid import formatted_cells
 from tillwatch.plans.report.targets import report_entries
 from tillwatch.sources.csv_file import read_csv_file, write_csv_file
-from tillwatch.sources.schemas import FACT_TABLES
-from tillwatch.sources.snapshot import Source, check_tables
+from tillwatch.sources.snapshot import Source
+from tillwatch.storage.files import Folder
 from tillwatch.storage.scratch import scratch_folder
 from tillwatch.storage.tables import StoredTable
 
@@ -56,13 +56,15 @@ def missing_merchants_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def daily_monitoring_report(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, output: str | None = None
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the day's file and pages, and return the pages: ten formatted lines per listed merchant.
 
-    A merchant listed twice gets two pages. If nobody gets one, neither output is written. Running a date
-    again replaces its outputs and leaves other dates alone. Without ``output`` they go to scratch space.
+    A merchant listed twice gets two pages. Running a date again replaces its outputs and leaves other dates
+    alone. If nobody gets a page, neither output is written, and those of an earlier run of the date stand.
+    Without ``output`` they go to scratch space.
     """
+    as_of_ms = run_time(as_of_ms)
     output, run_date = output or scratch_folder(spark), run_date_of(as_of_ms)
     records = write_metrics_file(spark, source, as_of_ms, output)
     if records is None:
@@ -77,9 +79,10 @@ def daily_monitoring_report(
 
 
 def daily_metrics_csv(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, output: str | None = None
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Write the day's file without the pages, and return its records as read back."""
+    as_of_ms = run_time(as_of_ms)
     output = output or scratch_folder(spark)
     if write_metrics_file(spark, source, as_of_ms, output) is None:
         return spark.createDataFrame([], f"record_no bigint, {RECORD_SCHEMA}")
@@ -89,10 +92,16 @@ def daily_metrics_csv(
 def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, output: str) -> DataFrame | None:
     """Write the day's file and the missing merchants. Return the file's rows, or None if it has none."""
     run_date = run_date_of(as_of_ms)
-    check_tables(spark, source, (*FACT_TABLES, "merchant", "report_target"))
     entries = even_slices(report_entries(spark, source, as_of_ms), "list_position")
     listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
-    _report_missing(entries.where(F.col("reason").isNotNull()), missing, run_date, output)
+    without_page = entries.where(F.col("reason").isNotNull())
+    if listed == missing and Folder(spark, output).has(metrics_file_name(run_date)):
+        # Stored beside the earlier run's pages these entries would contradict them, so they are only logged.
+        for entry in without_page.orderBy("list_position").select("merchant_id", "reason").toLocalIterator():
+            logger.warning("No data for merchant %d (%s)", *entry)
+        logger.warning("No listed merchant has data for %s; the earlier outputs of that day still stand", run_date)
+        return None
+    _report_missing(without_page, missing, run_date, output)
     if listed == missing:
         logger.warning("No listed merchant has data for %s, so no metrics and no pages are written", run_date)
         return None

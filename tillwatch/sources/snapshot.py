@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.schemas import SCHEMAS, check_schema
@@ -10,26 +11,35 @@ from tillwatch.sources.schemas import SCHEMAS, check_schema
 Source = str | Mapping[str, DataFrame]
 
 
+class MissingTableError(LookupError):
+    """The source lacks a table that a job needs."""
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of one table."""
-    if isinstance(source, Mapping):
-        check_schema(table, source[table].schema)
-        return source[table].select(*SCHEMAS[table].names)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+    """The declared columns of one table. One footer is checked, because Parquet reads a missing column as nulls."""
+    stored = _stored(spark, source, table, every_file=False)
+    check_schema(table, stored.schema)
+    return stored.select(*SCHEMAS[table].names)
 
 
 def check_tables(spark: SparkSession, source: Source, tables: Iterable[str]) -> None:
-    """Compare the stored columns with the declared ones.
-
-    Jobs do this before they write anything, because Parquet reads a missing column as nulls.
-    """
+    """Compare the columns of all files with the declared ones, as jobs that keep copies do before they write."""
     for table in tables:
-        if isinstance(source, Mapping):
-            stored = source[table]
-        else:
-            stored = spark.read.option("mergeSchema", True).parquet(table_path(source, table))
-        check_schema(table, stored.schema)
+        check_schema(table, _stored(spark, source, table, every_file=True).schema)
+
+
+def _stored(spark: SparkSession, source: Source, table: str, every_file: bool) -> DataFrame:
+    if isinstance(source, Mapping):
+        if table not in source:
+            raise MissingTableError(f"The source has no table {table}.")
+        return source[table]
+    try:
+        return spark.read.parquet(table_path(source, table), mergeSchema=every_file)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingTableError(f"{source} has no table {table}.") from None
+        raise
