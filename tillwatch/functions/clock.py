@@ -63,6 +63,3 @@ def utc_date(time: str) -> Column:
 def in_full_days(time: str, as_of_ms: int) -> Column:
     """Whether a time is plausible and lies in a UTC day that has ended at ``as_of_ms``."""
     return F.col(time).between(FIRST_PLAUSIBLE_MS, (last_full_day(as_of_ms) + 1) * DAY_MS - 1)
-
-
-DEFAULT_AS_OF_MS = midnight_ms(date(2024, 1, 31))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, run_date_of
+from tillwatch.functions.clock import run_date_of, run_time
 from tillwatch.plans.metrics.rewind import MAX_RUNS, rewound_health
 from tillwatch.plans.metrics.totals import HEALTH_SCHEMA, Facts
 from tillwatch.sources.schemas import FACT_TABLES
@@ -16,8 +16,7 @@ from tillwatch.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
-_DEFAULT_LAST_DATE = run_date_of(DEFAULT_AS_OF_MS)
-_DEFAULT_FIRST_DATE = _DEFAULT_LAST_DATE - timedelta(days=29)
+_DEFAULT_DAYS = 30
 
 
 def backfill_table(spark: SparkSession, output: str) -> StoredTable:
@@ -27,15 +26,17 @@ def backfill_table(spark: SparkSession, output: str) -> StoredTable:
 def report_backfill(
     spark: SparkSession,
     source: Source,
-    first_date: date = _DEFAULT_FIRST_DATE,
-    last_date: date = _DEFAULT_LAST_DATE,
+    first_date: date | None = None,
+    last_date: date | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Store one partition per run date with every merchant's metrics row at its midnight, and return them.
 
     Two months of dates share one pass over the tables and are committed together, so a stopped run keeps
-    its finished passes. Running dates again replaces them.
+    its finished passes. Running dates again replaces them. The default is the 30 dates up to today.
     """
+    last_date = last_date or run_date_of(run_time())
+    first_date = first_date or last_date - timedelta(days=_DEFAULT_DAYS - 1)
     if last_date < first_date:
         raise ValueError(f"the last run date {last_date} is before the first, {first_date}")
     check_tables(spark, source, FACT_TABLES)

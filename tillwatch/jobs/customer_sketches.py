@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, midnight_ms, run_date_of
+from tillwatch.functions.clock import midnight_ms, run_date_of, run_time
 from tillwatch.plans.customers.reach import SKETCH_BITS
 from tillwatch.plans.days import with_full_day
 from tillwatch.sources.merchant_lists import list_members
@@ -50,9 +50,10 @@ class CustomerSketches:
 
 
 def approx_customer_rollup(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, output: str | None = None
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Store the daily summaries, and answer from them alone for every merchant list and month."""
+    as_of_ms = run_time(as_of_ms)
     check_tables(spark, source, ["purchase"])
     sketches = CustomerSketches(spark, output or scratch_folder(spark))
     sketches.build(read_table(spark, source, "purchase"), as_of_ms)

@@ -17,7 +17,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS
+from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, run_time
 from tillwatch.operators.copies import split_copies
 from tillwatch.operators.joins import stack_rows
 from tillwatch.sources.schemas import FACT_TABLES, SCHEMAS
@@ -60,12 +60,13 @@ class CheckedTable:
 
 
 def source_snapshot_load(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, output: str | None = None
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Load the four fact tables and return the number of stored rows by table and outcome.
 
     A missing or mistyped column in any of them stops the job before it writes.
     """
+    as_of_ms = run_time(as_of_ms)
     check_tables(spark, source, FACT_TABLES)
     output = output or scratch_folder(spark)
     tables = [CheckedTable(spark, output, name) for name in FACT_TABLES]

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.plans.metrics.health import merchant_health
 from tillwatch.plans.metrics.totals import METRICS
 from tillwatch.sources.snapshot import Source
@@ -22,7 +21,7 @@ UNUSUAL_SCORE = 5.44
 _LEAST_VARIANCE = 0.05
 
 
-def merchant_anomaly_scores(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def merchant_anomaly_scores(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """One row per merchant with a metrics row; look at the highest ``anomaly_score`` first.
 
     ``leading_metric`` adds most to the score, and ``leading_deviation`` is positive if it is above normal.

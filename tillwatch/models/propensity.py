@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, HOUR_MS, period_no
+from tillwatch.functions.clock import DAY_MS, HOUR_MS, period_no, run_time
 from tillwatch.functions.measures import is_review, return_outcome
 from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.metrics.totals import detail_totals
@@ -29,12 +29,13 @@ _GRID_STEPS = 10
 
 
 def review_decision_model(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, scored_days: int = 7
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, scored_days: int = 7
 ) -> DataFrame:
     """The recent orders with their chance of review, learnt from the older ones.
 
     Summing the chances gives the number of reviews that was to be expected.
     """
+    as_of_ms = run_time(as_of_ms)
     orders = read_table(spark, source, "purchase").dropna(subset="timestamp").withColumn("is_review", is_review())
     day_part = F.pmod(period_no("timestamp", 24 // _DAY_PARTS * HOUR_MS), F.lit(_DAY_PARTS))
     scored = score_cases(
@@ -48,9 +49,10 @@ def review_decision_model(
 
 
 def return_decline_model(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, scored_days: int = 28
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, scored_days: int = 28
 ) -> DataFrame:
     """The recent and the undecided returns with their chance of a decline, learnt from older decisions."""
+    as_of_ms = run_time(as_of_ms)
     requests = materialize(
         current_requests(read_table(spark, source, "return_request"))
         .join(detail_totals(read_table(spark, source, "return_details")), "return_id", "left")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
+from tillwatch.functions.clock import run_time
 from tillwatch.functions.measures import has_merchant, ratio
 from tillwatch.functions.windows import Windows, per_window, window_columns
 from tillwatch.operators.distinct import distinct_per_window
@@ -16,16 +16,18 @@ from tillwatch.sources.snapshot import Source, read_table
 SKETCH_BITS = 14
 
 
-def unique_customer_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def unique_customer_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The exact number of distinct customers per merchant and window."""
+    as_of_ms = run_time(as_of_ms)
     orders = _windowed_orders(spark, source, as_of_ms)
     return distinct_per_window(orders, ["merchant_id"], "customer_id", "unique_customers")
 
 
 def approx_unique_customers(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, sketch_bits: int = SKETCH_BITS
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
     """An estimate of ``unique_customer_windows`` that shuffles bounded sketches instead of customer ids."""
+    as_of_ms = run_time(as_of_ms)
     sketches = per_window("unique_customers", f"hll_sketch_agg(customer_id, {sketch_bits})")
     estimates = (F.hll_sketch_estimate(name).alias(name) for name in window_columns("unique_customers"))
     orders = _windowed_orders(spark, source, as_of_ms)
@@ -33,7 +35,7 @@ def approx_unique_customers(
 
 
 def rolling_unique_customers(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, spans: Sequence[int] = (1, 7, 28)
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, spans: Sequence[int] = (1, 7, 28)
 ) -> DataFrame:
     """Exact active customers over each trailing span of days, for every day on which a merchant traded.
 
@@ -41,6 +43,7 @@ def rolling_unique_customers(
     the start and -1 at the end of these stretches turns the distinct counts into running sums, so the
     work does not grow with the length of a span.
     """
+    as_of_ms = run_time(as_of_ms)
     visits = (
         with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
         .select("merchant_id", "customer_id", "day")
@@ -66,8 +69,9 @@ def rolling_unique_customers(
     )
 
 
-def customer_cohort_retention(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Of the customers who first bought at a merchant in one week, the share buying there in each later week."""
+    as_of_ms = run_time(as_of_ms)
     # The set of a customer's weeks is bounded by the calendar, and is built before the shuffle.
     weeks = (
         with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import money_as_double
 from tillwatch.functions.windows import Windows, window_columns
 from tillwatch.plans.metrics.health import merchant_health
@@ -15,29 +14,29 @@ DEFAULT_REPLAY_MS = 1_699_358_400_000
 DEFAULT_ZONE = "America/New_York"
 
 
-def purchase_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def purchase_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Orders, order value, reviews and review rate of every merchant with purchases, reported or not."""
     totals = purchase_totals(read_table(spark, source, "purchase"), Windows.at(as_of_ms))
     return money_as_double(with_rates(totals, "review_rate"))
 
 
-def review_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def review_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The number of orders sent to review, for every merchant with purchases."""
     return _only(purchase_windows(spark, source, as_of_ms), "review_count")
 
 
-def review_rate(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def review_rate(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The share of orders sent to review, for every merchant with purchases."""
     return _only(purchase_windows(spark, source, as_of_ms), "review_rate")
 
 
-def order_line_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def order_line_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The distinct lines that each merchant sold in its own orders, dated by those orders."""
     purchase, cart_item = read_table(spark, source, "purchase"), read_table(spark, source, "cart_item")
     return line_totals(purchase, cart_item, Windows.at(as_of_ms))
 
 
-def return_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def return_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Returns, returned value, approvals and declines of every merchant with returns.
 
     A request without details counts nowhere.
@@ -46,12 +45,12 @@ def return_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_
     return money_as_double(return_totals(valued_requests(requests, details), Windows.at(as_of_ms)))
 
 
-def return_decision_windows(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def return_decision_windows(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Approved and declined articles by the time of the decision, for every merchant with returns."""
     return _only(return_windows(spark, source, as_of_ms), "approve_count", "decline_count")
 
 
-def return_rate(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def return_rate(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Returned value over ordered value, for every merchant with a metrics row."""
     return _only(merchant_health(spark, source, as_of_ms), "return_rate")
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import money_as_double, order_measures, ratio, sums
 from tillwatch.functions.windows import Windows, per_window, window_columns, windows_to_rows
 from tillwatch.operators.distinct import distinct_per_window
@@ -12,7 +11,7 @@ from tillwatch.plans.metrics.totals import Facts, health_rows, merchant_totals,
 from tillwatch.sources.snapshot import Source, read_table
 
 
-def merchant_health(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def merchant_health(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The metrics row of every merchant that has sold a line in one of its own orders.
 
     A merchant without returns has null, not 0, in its return, approval and decline columns, but a return
@@ -22,7 +21,7 @@ def merchant_health(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT
 
 
 def merchant_health_single(
-    spark: SparkSession, source: Source, merchant_id: int | None = None, as_of_ms: int = DEFAULT_AS_OF_MS
+    spark: SparkSession, source: Source, merchant_id: int | None = None, as_of_ms: int | None = None
 ) -> DataFrame:
     """The metrics row of one merchant, by default the first on the report's list.
 
@@ -36,7 +35,7 @@ def merchant_health_single(
     return health_rows(merchant_totals(facts, Windows.at(as_of_ms)))
 
 
-def platform_health(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def platform_health(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The headline metrics of all merchants together, one row per window.
 
     This is the yardstick for any single merchant. Rows that name no merchant count too.

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import has_merchant
 from tillwatch.functions.windows import Windows, per_window, windows_to_rows
 from tillwatch.operators.joins import lookup_join, stack_rows
@@ -55,7 +54,7 @@ def _medians_in_parallel(orders: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, accuracy: int = 1000
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, accuracy: int = 1000
 ) -> DataFrame:
     """The median, 90th and 99th percentile of the amounts per merchant and window, from bounded sketches.
 

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.formatting import change_cell, level_cell, metric_label
 from tillwatch.functions.measures import money_as_double
 from tillwatch.functions.windows import WINDOW_NAMES, Windows, windows_to_rows
@@ -45,26 +44,24 @@ def formatted_cells(health: DataFrame, keep: Sequence[str]) -> DataFrame:
     return lines.selectExpr(*keep, "metric_no", "label", *cells)
 
 
-def report_cells(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def report_cells(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The report's grid of labels and formatted cells for every merchant with a metrics row."""
     return formatted_cells(merchant_health(spark, source, as_of_ms), ["merchant_id"])
 
 
-def metrics_long(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def metrics_long(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """One row per merchant, metric and window, for dashboards. Null values keep their rows."""
     by_metric = metric_rows(merchant_health(spark, source, as_of_ms), ["merchant_id"])
     long = windows_to_rows(by_metric, ["merchant_id", "metric"], ["value"])
     return long.withColumnRenamed("value", "metric_value")
 
 
-def wow_delta(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def wow_delta(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Each metric's week-over-week difference. It is positive when the last 24 hours were lower."""
     return _differences(metric_rows(merchant_health(spark, source, as_of_ms), ["merchant_id"]))
 
 
-def top_wow_movers(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, movers: int = 20
-) -> DataFrame:
+def top_wow_movers(spark: SparkSession, source: Source, as_of_ms: int | None = None, movers: int = 20) -> DataFrame:
     """The merchants with the largest week-over-week rises and falls in each count and value.
 
     Missing values count as 0, so that a merchant that stopped selling shows up. Money is compared in exact

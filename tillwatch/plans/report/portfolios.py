@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import money_as_double, sums_or_zero
 from tillwatch.functions.windows import Windows, window_columns, windows_to_rows
 from tillwatch.operators.joins import lookup_join, stack_rows
@@ -31,7 +30,7 @@ def merchant_list_parse(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def list_portfolio_health(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def list_portfolio_health(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The metrics of each list's members taken together, one row per list and window.
 
     Rates come from the totals, so large members weigh more. Members without a metrics row add nothing.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY_MS, DEFAULT_AS_OF_MS, last_full_day, period_no
+from tillwatch.functions.clock import DAY_MS, last_full_day, period_no, run_time
 from tillwatch.functions.measures import APPROVED, DECLINED, has_merchant, ratio, return_outcome
 from tillwatch.functions.windows import Windows, per_window, windows_to_rows
 from tillwatch.operators.quantiles import exact_quantiles, value_counts
@@ -21,7 +21,7 @@ def current_requests(return_request: DataFrame) -> DataFrame:
     return return_request.groupBy("return_id").agg(newest.alias("newest")).select("return_id", "newest.*")
 
 
-def return_decisions_by_request(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def return_decisions_by_request(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Approved and declined requests and the approval rate, per merchant and window of the decision."""
     wide = (
         _merchants_requests(spark, source)
@@ -55,8 +55,9 @@ def return_decision_latency(spark: SparkSession, source: Source) -> DataFrame:
     return summary.join(exact_quantiles(waits, group, "wait_ms", percents), group)
 
 
-def pending_return_aging(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def pending_return_aging(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """The requests still waiting for a decision and the money tied up in them, by merchant and age."""
+    as_of_ms = run_time(as_of_ms)
     opened = F.col("initiated_at")
     age_band = F.when(opened.isNull(), "unknown")
     for days in _AGE_LIMITS_DAYS:
@@ -75,8 +76,9 @@ def pending_return_aging(spark: SparkSession, source: Source, as_of_ms: int = DE
     )
 
 
-def open_returns_daily(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def open_returns_daily(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Each merchant's backlog of undecided requests at the end of every day that has one or changed it."""
+    as_of_ms = run_time(as_of_ms)
     last_day = last_full_day(as_of_ms)
     closing_day = F.when(F.col("outcome") != "undecided", F.greatest("day", period_no("updated_at", DAY_MS)))
     so_far = Window.partitionBy("merchant_id").orderBy("day")

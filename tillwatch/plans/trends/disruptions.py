@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, last_full_day
+from tillwatch.functions.clock import FIRST_PLAUSIBLE_MS, HOUR_MS, last_full_day, run_time
 from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.quantiles import BUCKET_BITS, exact_quantiles, median_over, value_counts
@@ -16,11 +16,12 @@ from tillwatch.sources.snapshot import Source, read_table
 def merchant_traffic_gaps(
     spark: SparkSession,
     source: Source,
-    as_of_ms: int = DEFAULT_AS_OF_MS,
+    as_of_ms: int | None = None,
     min_gap_ms: int = 6 * HOUR_MS,
     min_factor: float = 20,
 ) -> DataFrame:
     """Past and ongoing silences of at least ``min_gap_ms`` and ``min_factor`` times the median pause."""
+    as_of_ms = run_time(as_of_ms)
     times = (
         read_table(spark, source, "purchase")
         .where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, as_of_ms))
@@ -67,7 +68,7 @@ def _next(time: str, *group: str) -> Column:
 def daily_volume_anomalies(
     spark: SparkSession,
     source: Source,
-    as_of_ms: int = DEFAULT_AS_OF_MS,
+    as_of_ms: int | None = None,
     z_limit: float = 3.0,
     baseline_days: int = 28,
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def daily_volume_anomalies(
     Days without orders count as 0. The deviation is taken as at least 1, so that a nearly constant series
     is not flagged for a single order.
     """
+    as_of_ms = run_time(as_of_ms)
     daily = daily_order_counts(read_table(spark, source, "purchase"), as_of_ms)
     # A quiet day after a wholly quiet baseline cannot stand out, so long silences are not spelled out.
     last_affected_day = F.least(F.col("day") + baseline_days, F.lit(last_full_day(as_of_ms)))

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DEFAULT_AS_OF_MS
 from tillwatch.functions.measures import has_merchant, is_review, ratio, sums
 from tillwatch.functions.windows import Windows
 from tillwatch.sources.snapshot import Source, read_table
 
 
 def review_rate_shift_alerts(
-    spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS, z_limit: float = 3.0
+    spark: SparkSession, source: Source, as_of_ms: int | None = None, z_limit: float = 3.0
 ) -> DataFrame:
     """A two-proportion z-test of each merchant's last 24 hours against the seven days before them.
 
@@ -40,7 +39,7 @@ def review_rate_shift_alerts(
     )
 
 
-def review_rate_change_drivers(spark: SparkSession, source: Source, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
+def review_rate_change_drivers(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
     """Split the overall week-over-week change in review rate among the merchants.
 
     ``rate_effect`` comes from a merchant's own rate and ``mix_effect`` from its share of all orders. Over

@@ -1,8 +1,8 @@
 """Load the plain SQL statements that specify what the plans return.
 
-The statements are written for DuckDB, over views named after the source tables, with every parameter at
-its default. They favour plainness over speed and serve as a second opinion in tests. A line
-``-- uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` available as tables.
+The statements are written for DuckDB, over views named after the source tables, for a run at 2024-01-31
+00:00 UTC with default parameters. They favour plainness over speed and serve as a second opinion in tests. A
+line ``-- uses: a, b`` makes the statements ``a.sql`` and ``b.sql`` available as tables.
 """
 
 import re
