@@ -5,10 +5,12 @@ import pytest
 from tests.support import assert_same_rows, write_rows
 from tests.worked_example import NOW, WORKED_EXAMPLE
 from tillwatch.cli import instant, main
+from tillwatch.functions.clock import AS_OF_VARIABLE
 from tillwatch.jobs.backfill import backfill_table
 from tillwatch.jobs.daily_facts import daily_facts_table
 from tillwatch.jobs.daily_report import report_pages_table
 from tillwatch.jobs.lifetime_totals import LifetimeTotals
+from tillwatch.jobs.list_reports import ListReports
 from tillwatch.jobs.metrics_history import MetricsHistory
 from tillwatch.jobs.return_tracking import ReturnRequestCopy
 from tillwatch.streaming.returns import ReturnDecisions
@@ -32,6 +34,26 @@ def test_a_report_on_chosen_merchants_goes_into_the_history(spark, example, outp
     assert MetricsHistory(spark, output).read().count() == 2
 
 
+def test_reports_come_from_the_latest_extract_or_a_checked_load(spark, example, output, tmp_path):
+    (tmp_path / "list.txt").write_text("4, 1")
+    main(["list-reports", "--source", example, "--output", output, "--lists", str(tmp_path / "list.txt")])
+    assert ListReports(spark, output).pages.read().count() == 20
+    from_extract = ["--source", f"{output}/extracts", "--output", output]
+    with pytest.raises(SystemExit, match="holds no merchant list"):
+        main(["daily-report", *from_extract])
+    main(["load", *from_extract])
+    with pytest.raises(SystemExit, match="no table merchant"):
+        main(["daily-report", "--source", output, "--output", output, "--merchants", "1"])
+    main(["daily-report", "--source", output, *from_extract, "--merchants", "1"])
+    # The load has set the undated order and the future one aside.
+    assert report_pages_table(spark, output).read().where("metric_no = 1").first().cell_global == "4"
+
+
+def test_changes_between_extracts_are_summed_up(example, empty, output, capsys):
+    main(["capture-changes", empty, example, "--output", output])
+    assert "|merchant|I|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_one_merchants_page_is_shown(spark, example, capsys):
     main(["merchant", "1", "--source", example, "--as-of", "2024-01-31"])
     rows = [[cell.strip() for cell in line.split("|")[1:-1]] for line in capsys.readouterr().out.splitlines()]
@@ -39,7 +61,8 @@ def test_one_merchants_page_is_shown(spark, example, capsys):
     assert ["Order Value", "$90.00", "$120.00", "-40.00", "$210.00"] in rows
 
 
-def test_a_query_runs_at_the_present_time_unless_told_otherwise(spark, example, output):
+def test_a_query_runs_at_the_present_time_unless_told_otherwise(spark, example, output, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     main(["query", "review_windows", "--source", example, "--output", output])
     assert spark.read.parquet(output).where("merchant_id = 1").collect() == [(1, 0, 0, 0, 3)]
 
@@ -73,7 +96,13 @@ def test_changes_are_merged_in_batches_or_as_a_stream(spark, example, output, tm
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("load", "purchase"), ("status-history", "return_status_history"), ("customer-sketches", "customer_sketches")],
+    [
+        ("load", "purchase"),
+        ("status-history", "return_status_history"),
+        ("customer-sketches", "customer_sketches"),
+        ("incident-log", "merchant_incident_log"),
+        ("restate-facts", "daily_fact_corrections"),
+    ],
 )
 def test_snapshot_jobs_store_their_tables(example, output, tmp_path, command, table):
     main([command, "--source", example, "--output", output])

@@ -2,7 +2,6 @@
 
 import inspect
 import logging
-import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from contextlib import suppress
@@ -12,21 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.catalog import QUERIES
 from tillwatch.jobs.backfill import report_backfill
+from tillwatch.jobs.change_capture import ExtractChanges
 from tillwatch.jobs.customer_sketches import CustomerSketches
 from tillwatch.jobs.daily_facts import merchant_daily_facts
 from tillwatch.jobs.daily_report import daily_monitoring_report
 from tillwatch.jobs.extract import extract_snapshot
+from tillwatch.jobs.incident_log import merchant_incident_log
+from tillwatch.jobs.inputs import find_tables
 from tillwatch.jobs.lifetime_totals import LifetimeTotals
+from tillwatch.jobs.list_reports import source_to_report_run
 from tillwatch.jobs.metrics_history import MetricsHistory
+from tillwatch.jobs.restatement import restate_daily_facts
 from tillwatch.jobs.return_tracking import ReturnRequestCopy, return_status_history
 from tillwatch.jobs.snapshot_load import source_snapshot_load
 from tillwatch.plans.metrics.health import merchant_health_single
 from tillwatch.plans.report.grid import COLUMN_TITLES, formatted_cells
 from tillwatch.session import build_session
 from tillwatch.sources.database import Database
-from tillwatch.sources.merchant_lists import targets_from_file, targets_from_ids
-from tillwatch.sources.schemas import FACT_TABLES
-from tillwatch.sources.snapshot import read_table, table_path
+from tillwatch.sources.merchant_lists import lists_from_files, targets_from_file, targets_from_ids
+from tillwatch.sources.schemas import SchemaMismatchError
+from tillwatch.sources.snapshot import MissingTableError, read_table
 from tillwatch.streaming.activity import MerchantActivity
 from tillwatch.streaming.customers import NewCustomers
 from tillwatch.streaming.health import MerchantHealth
@@ -51,14 +55,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    options.run(build_session(f"tillwatch {options.command}"), options)
+    spark = build_session(f"tillwatch {options.command}")
+    try:
+        if getattr(options, "source", None):
+            options.source = find_tables(spark, options.source)
+        options.run(spark, options)
+    except (FileNotFoundError, MissingTableError, SchemaMismatchError) as error:
+        raise SystemExit(str(error)) from None
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwatch", description="Merchant health metrics, reports and monitoring.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     shared = {
-        "source": {"required": True, "help": "folder of the snapshot's <table>.parquet"},
+        "source": {
+            "required": True,
+            "action": "append",
+            "help": "folder of <table>.parquet, of extracts or of a checked load; repeat it for tables that it lacks",
+        },
         "output": {"required": True, "help": "folder in which the job keeps its files and tables"},
         "as-of": {"type": instant, "help": "epoch milliseconds or an ISO time (UTC unless it says); default: now"},
     }
@@ -73,18 +87,28 @@ def build_parser() -> ArgumentParser:
     listed = command("daily-report", _daily_report, "source", "output", "as-of").add_mutually_exclusive_group()
     listed.add_argument("--merchants", type=int, nargs="+", help="ids to report in place of report_target")
     listed.add_argument("--merchant-list", help="file of comma-separated ids to report in place of report_target")
+    reports = command("list-reports", _list_reports, "output", "as-of")
+    reports.add_argument("--lists", nargs="+", help="files of comma-separated ids; default: merchant_list_file")
+    origin = reports.add_mutually_exclusive_group()
+    origin.add_argument("--source", action="append", help="folder to extract; default: the environment's database")
+    origin.add_argument("--latest-extract", action="store_true", help="extract nothing, and take the last complete one")
     command("merchant", _merchant, "source", "as-of").add_argument("merchant_id", type=int)
     query = command("query", _query, "source", "as-of")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
     query.add_argument("--set", type=setting, nargs="+", default=[], metavar="NAME=VALUE", help="its other parameters")
     command("extract", _extract, "output")
+    changes = command("capture-changes", _capture_changes, "output")
+    changes.add_argument("old_extract")
+    changes.add_argument("new_extract")
     command("load", _load, "source", "output", "as-of")
     backfill = command("backfill", _backfill, "source", "output")
     backfill.add_argument("first_date", type=date.fromisoformat)
     backfill.add_argument("last_date", type=date.fromisoformat)
     daily_facts = command("daily-facts", _daily_facts, "source", "output")
-    daily_facts.add_argument("--dates", type=date.fromisoformat, nargs="+", help="replace only these dates")
+    daily_facts.add_argument("--dates", type=fact_date, nargs="+", help="replace only these dates, or 'undated'")
+    command("restate-facts", _restate_facts, "source", "output")
+    command("incident-log", _incident_log, "source", "output", "as-of")
     command("metrics-history", _metrics_history, "output").add_argument("files", nargs="+")
     command("lifetime-totals", _lifetime_totals, "output").add_argument("deliveries", nargs="+")
     command("merge-returns", _merge_returns, "source", "output").add_argument("changes", nargs="*")
@@ -96,7 +120,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="folder with one subfolder of arriving files per table")
     stream.add_argument("--every", help="interval between batches, such as '5 minutes'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--source", help="snapshot whose requests return-decisions starts from")
+    stream.add_argument("--source", action="append", help="snapshot whose requests return-decisions starts from")
     return parser
 
 
@@ -117,8 +141,9 @@ def setting(text: str) -> tuple[str, int | float | str]:
     return name, value
 
 
-def _as_of(options: Namespace) -> int:
-    return time.time_ns() // 1_000_000 if options.as_of is None else options.as_of
+def fact_date(text: str) -> date | None:
+    """An ISO date, or None for 'undated'."""
+    return None if text == "undated" else date.fromisoformat(text)
 
 
 def _timing(target: Callable[..., object], as_of_ms: int | None) -> dict[str, int | None]:
@@ -132,26 +157,34 @@ def _show(rows: DataFrame) -> None:
 
 def _daily_report(spark: SparkSession, options: Namespace) -> None:
     """Write the day's metrics file and report pages."""
+    if options.merchants:
+        options.source["report_target"] = targets_from_ids(spark, options.merchants)
+    elif options.merchant_list:
+        options.source["report_target"] = targets_from_file(spark, options.merchant_list)
+    elif "report_target" not in options.source:
+        raise MissingTableError("The source holds no merchant list. Give one with --merchants or --merchant-list.")
+    daily_monitoring_report(spark, options.source, options.as_of, options.output)
+
+
+def _list_reports(spark: SparkSession, options: Namespace) -> None:
+    """Extract the source, and write a report for each merchant list from that extract."""
     source = options.source
-    if options.merchants or options.merchant_list:
-        source = {table: spark.read.parquet(table_path(source, table)) for table in (*FACT_TABLES, "merchant")}
-        if options.merchants:
-            source["report_target"] = targets_from_ids(spark, options.merchants)
-        else:
-            source["report_target"] = targets_from_file(spark, options.merchant_list)
-    daily_monitoring_report(spark, source, _as_of(options), options.output)
+    if source is None and not options.latest_extract:
+        source = Database.from_environment()
+    lists = lists_from_files(spark, options.lists) if options.lists else None
+    source_to_report_run(spark, source, lists, options.output, options.as_of)
 
 
 def _merchant(spark: SparkSession, options: Namespace) -> None:
     """Show one merchant's report page."""
-    health = merchant_health_single(spark, options.source, options.merchant_id, _as_of(options))
+    health = merchant_health_single(spark, options.source, options.merchant_id, options.as_of)
     _show(formatted_cells(health, []).orderBy("metric_no").drop("metric_no").withColumnsRenamed(COLUMN_TITLES))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run an analysis or a model."""
     query = QUERIES[options.name]
-    result = query(spark, options.source, **_timing(query, _as_of(options)), **dict(options.set))
+    result = query(spark, options.source, **_timing(query, options.as_of), **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -163,9 +196,15 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
     print(extract_snapshot(spark, Database.from_environment(), options.output))
 
 
+def _capture_changes(spark: SparkSession, options: Namespace) -> None:
+    """Store the rows that were removed and added between two extracts."""
+    keys = ExtractChanges(spark, options.old_extract, options.new_extract, options.output).capture()
+    _show(keys.groupBy("table_name", "change_type").count().orderBy("table_name", "change_type"))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Store checked copies of the fact tables, and their quarantine."""
-    _show(source_snapshot_load(spark, options.source, _as_of(options), options.output).orderBy("table_name", "outcome"))
+    _show(source_snapshot_load(spark, options.source, options.as_of, options.output).orderBy("table_name", "outcome"))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -178,6 +217,16 @@ def _daily_facts(spark: SparkSession, options: Namespace) -> None:
     merchant_daily_facts(spark, options.source, options.dates, options.output)
 
 
+def _restate_facts(spark: SparkSession, options: Namespace) -> None:
+    """Correct the stored daily facts by the change log of the returns."""
+    _show(restate_daily_facts(spark, options.source, options.output))
+
+
+def _incident_log(spark: SparkSession, options: Namespace) -> None:
+    """Store each merchant's incidents, merged from the outage, volume and review alerts."""
+    merchant_incident_log(spark, options.source, options.as_of, options.output)
+
+
 def _metrics_history(spark: SparkSession, options: Namespace) -> None:
     """Load daily metrics files into the history table, in the given order."""
     history = MetricsHistory(spark, options.output)
@@ -207,8 +256,8 @@ def _status_history(spark: SparkSession, options: Namespace) -> None:
 
 def _customer_sketches(spark: SparkSession, options: Namespace) -> None:
     """Store the daily customer summaries of all merchants."""
-    purchase = spark.read.parquet(table_path(options.source, "purchase"))
-    CustomerSketches(spark, options.output).build(purchase, _as_of(options), options.since)
+    purchase = read_table(spark, options.source, "purchase")
+    CustomerSketches(spark, options.output).build(purchase, options.as_of, options.since)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

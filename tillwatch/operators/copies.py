@@ -1,6 +1,6 @@
 """Tell originals from copies without losing a row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import shuffle_partitions
@@ -11,11 +11,19 @@ _CHUNK_ROWS = 10_000
 def split_copies(rows: DataFrame, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
     """The same rows with ``is_copy``, which is false for exactly one of each set of equal rows.
 
-    Numbering equal rows would bring all of them to one task. They are counted instead and then written out
-    again, a large set in chunks that are dealt to different tasks.
+    Numbering equal rows would bring all of them to one task. They are counted instead and then written out again.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_count"))
+    return repeated(counted, F.col("_count"), chunk_rows).drop("_count")
+
+
+def repeated(rows: DataFrame, times: Column, chunk_rows: int = _CHUNK_ROWS) -> DataFrame:
+    """Each row a positive number of ``times``, with ``is_copy`` on all but the first.
+
+    Many copies are made in chunks that are dealt to different tasks.
     """
     start, last = F.col("_start"), F.col("_last")
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    counted = rows.withColumn("_last", times - 1)
     small_sets = counted.where(last < chunk_rows).withColumn("_start", F.lit(0))
     chunks_of_large_sets = (
         counted.where(last >= chunk_rows)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import stack_rows
 from tillwatch.sources.schemas import SCHEMAS
 
 _BLANKS = " \t\r\n"
@@ -29,6 +30,12 @@ def list_members(list_files: DataFrame) -> DataFrame:
     return list_entries(list_files).select("file_id", "merchant_id").dropna().distinct()
 
 
+def lists_from_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A ``merchant_list_file`` table of these text files, numbered from 1 in the given order."""
+    texts = (spark.read.text(path, wholetext=True) for path in paths)
+    return stack_rows(*(text.selectExpr(f"{no}L AS file_id", "value AS content") for no, text in enumerate(texts, 1)))
+
+
 def targets_from_ids(spark: SparkSession, merchant_ids: Sequence[int]) -> DataFrame:
     """A ``report_target`` table that lists these merchants in this order."""
     return spark.createDataFrame(list(enumerate(merchant_ids, start=1)), SCHEMAS["report_target"])
