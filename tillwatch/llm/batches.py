@@ -1,35 +1,37 @@
 """Run Python on Arrow batches in slices of bounded size, whatever batch size the session has."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 
-
-def slices(rows: Rows) -> Iterator[Rows]:
-    """Consecutive non-empty parts, each of at most ``SLICE_BYTES`` or of a single row."""
-    if len(rows) > 1 and rows.nbytes > SLICE_BYTES:
-        yield from slices(rows.slice(0, len(rows) // 2))
-        yield from slices(rows.slice(len(rows) // 2))
+def slices(rows: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive non-empty parts, each of at most ``max_bytes`` or of a single row."""
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        yield from slices(rows.slice(0, len(rows) // 2), max_bytes)
+        yield from slices(rows.slice(len(rows) // 2), max_bytes)
     elif len(rows):
         yield rows
 
 
-def map_slices(rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Call ``function`` with the columns of each slice. It yields any number of tables, as sequences of columns."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes):
                 for columns in function(*part.columns):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
 
@@ -38,6 +40,7 @@ def map_slices(rows: DataFrame, function: Callable[..., Iterable[Sequence]], sch
 
 def per_slice(function: Callable[..., Sequence], result_type: str, *arguments: Column | str) -> Column:
     """A column made by ``function``, which takes slices of the arguments and returns a value for each row."""
+    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -54,3 +57,9 @@ def per_row(function: Callable[..., object], result_type: str, *arguments: Colum
         return list(map(function, *(column.to_pylist() for column in columns)))
 
     return per_slice(apply, result_type, *arguments)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Several batches per task live outside the heap at once, so limit them unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))

@@ -6,33 +6,31 @@ corpus. The commonest chunks, which would be the hot keys of a join, are broadca
 the documents that use them, and take their positions between the common ones.
 """
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.batches import map_slices, per_slice
+from tillwatch.llm.batches import BATCH_BYTES, map_slices, per_slice
 from tillwatch.llm.documents import KEY, key_columns, text_bytes
 from tillwatch.operators.joins import lookup_join
 from tillwatch.storage.scratch import materialize
 
 _MARKER = "▁"
-# No piece holds a line feed either, so one begins a chunk too.
-_CHUNK = rb"(?: +|\n)[^ \n]*"
 # Has what a normalising model would change, and what a model without byte fallback would merge.
 _PROBE = "  A ﬁne\tday,\n\n① is   not▁here \n ǅ\U000e0041\U000e0042 "
-# What a dictionary entry takes in a Python worker beside its chunk and ids.
-_ENTRY_BYTES = 110
+# What a common chunk takes in a worker beside its bytes and ids: offsets, and a place in a hash table.
+_ENTRY_BYTES = 48
+# That hash table is built for each slice, so the slices are whole batches.
+_SLICE_BYTES = 2 * BATCH_BYTES
 
 
 def load_model(path: str | Path) -> SentencePieceProcessor:
@@ -41,7 +39,7 @@ def load_model(path: str | Path) -> SentencePieceProcessor:
     pieces = map(model.id_to_piece, range(model.get_piece_size()))
     if any(_MARKER in piece.lstrip(_MARKER) or ("\n" in piece and len(piece) > 1) for piece in pieces):
         raise ValueError(f"{path} has pieces that cross white space, so its texts cannot be encoded by chunks.")
-    by_chunks = b"".join(_segment(model, _chunks(_PROBE.encode())))
+    by_chunks = b"".join(_segment(model, _chunks([_PROBE.encode()]).flatten()))
     if np.frombuffer(by_chunks, _id_type(model)).tolist() != model.encode(_PROBE):
         raise ValueError(f"{path} rewrites white space, so its texts cannot be encoded by chunks.")
     return model
@@ -59,13 +57,14 @@ def encode(docs: DataFrame, model: SentencePieceProcessor, broadcast_bytes: int
     common, others = _split_by_use(table, broadcast_bytes)
     common = docs.sparkSession.sparkContext.broadcast(common)
 
-    wanted = map_slices(docs, partial(_rare_chunks, common), "doc_id long, text_hash long, place int, chunk binary")
+    places = "doc_id long, text_hash long, place int, chunk binary"
+    wanted = map_slices(docs, partial(_rare_chunks, common), places, _SLICE_BYTES)
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     rare_ids = materialize(lookup_join(wanted, others, ["chunk"]).groupBy(*KEY).agg(in_order.alias("rare_ids")))
 
     packed = map_slices(docs, _pack, "doc_id long, text_hash long, packed binary")
     joined = lookup_join(packed, rare_ids, KEY, "left").select("doc_id", "packed", "rare_ids")
-    return map_slices(joined, partial(_assemble, common, _id_type(model)), "doc_id long, ids array<int>")
+    return map_slices(joined, partial(_assemble, common, _id_type(model)), "doc_id long, ids array<int>", BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:
@@ -87,34 +86,41 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(texts: pa.Array) -> Iterator[tuple]:
-        uses = Counter()
-        for whole in texts.to_pylist():
-            uses.update(_chunks(whole))
-        yield list(uses), list(uses.values())
+        yield _chunks(texts.to_pylist()).flatten().value_counts().flatten()
 
-    counted = map_slices(docs.select(F.col("text").cast("binary")), count, "chunk binary, uses long")
-    ids = per_slice(lambda chunks: _segment(shared.value, chunks.to_pylist()), "binary", "chunk")
+    counted = map_slices(docs.select(F.col("text").cast("binary")), count, "chunk binary, uses long", _SLICE_BYTES)
+    ids = per_slice(lambda chunks: _segment(shared.value, chunks), "binary", "chunk")
     return counted.groupBy("chunk").agg(F.sum("uses").alias("uses")).withColumn("ids", ids)
 
 
-def _chunks(whole: bytes | None) -> list[bytes]:
-    """The model puts a marker before every text that is not empty, and takes a written one for a space."""
-    return re.findall(_CHUNK, b" " + whole.replace(_MARKER.encode(), b" ")) if whole else []
+def _chunks(texts: Iterable[bytes | None]) -> pa.ListArray:
+    """Each text's chunks. One begins at every run of spaces, and at every line feed, which no piece holds either.
+
+    The model puts a marker before every text that is not empty, and takes a written one for a space.
+    """
+    marked = [b" " + whole.replace(_MARKER.encode(), b" ") if whole else b"" for whole in texts]
+    joined, text_starts = np.frombuffer(b"".join([*marked, b" "]), np.uint8), np.cumsum([0, *map(len, marked)])
+    is_space, begins = joined == ord(" "), joined == ord("\n")
+    begins[1:] |= is_space[1:] > is_space[:-1]
+    begins[text_starts] = True
+    starts = np.flatnonzero(begins).astype(np.int32)
+    chunks = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(joined)])
+    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), chunks)
 
 
 def _id_type(model: SentencePieceProcessor) -> str:
     return "<u2" if model.get_piece_size() <= 1 << 16 else "<u4"
 
 
-def _segment(model: SentencePieceProcessor, chunks: list[bytes]) -> list[bytes]:
+def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> list[bytes]:
     """A line feed before each chunk takes the model's leading marker, and is cut off again with it."""
     lead, id_type = len(model.encode("\n")), _id_type(model)
-    encoded = model.encode([b"\n" + chunk for chunk in chunks], num_threads=1)
+    encoded = model.encode([b"\n" + chunk for chunk in chunks.to_pylist()], num_threads=1)
     return [np.array(ids[lead:], id_type).tobytes() for ids in encoded]
 
 
-def _split_by_use(table: DataFrame, max_bytes: int) -> tuple[dict[bytes, bytes], DataFrame]:
-    """The most used chunks that fit into ``max_bytes``, as a dictionary, and the rest of the table."""
+def _split_by_use(table: DataFrame, max_bytes: int) -> tuple[pa.Table, DataFrame]:
+    """The most used chunks that fit into ``max_bytes``, collected, and the rest of the table."""
     grade = F.floor(8 * F.log2("uses"))
     size = F.sum(F.length("chunk") + F.length("ids") + _ENTRY_BYTES)
     is_common, total = F.lit(False), 0
@@ -122,21 +128,16 @@ def _split_by_use(table: DataFrame, max_bytes: int) -> tuple[dict[bytes, bytes],
         total += grade_bytes
         if total <= max_bytes:
             is_common = grade >= value
-    common = table.where(is_common).select("chunk", "ids").toArrow()
-    others = table.where(~is_common).select("chunk", "ids")
-    return dict(zip(common["chunk"].to_pylist(), common["ids"].to_pylist())), others
-
-
-def _uncommon(chunks: list[bytes], common: dict[bytes, bytes]) -> list[bytes]:
-    """The distinct chunks that are not common, in the order of their first use."""
-    return list(dict.fromkeys(filterfalse(common.__contains__, chunks)))
+    return table.where(is_common).drop("uses").toArrow().combine_chunks(), table.where(~is_common).drop("uses")
 
 
 def _rare_chunks(common: Broadcast, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
-    rare = pa.array([_uncommon(_chunks(whole), common.value) for whole in texts.to_pylist()], pa.list_(pa.binary()))
-    rows = rare.value_parent_indices().to_numpy()
-    places = np.arange(len(rows)) - rare.offsets.to_numpy()[rows]
-    yield doc_ids.take(rows), text_hashes.take(rows), places, rare.flatten()
+    """The chunks that are not common, numbered within their documents."""
+    chunks = _chunks(texts.to_pylist())
+    is_rare = pc.invert(pc.is_in(chunks.values, common.value["chunk"]))
+    rows = chunks.value_parent_indices().filter(is_rare).to_numpy()
+    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    yield doc_ids.take(rows), text_hashes.take(rows), places, chunks.values.filter(is_rare)
 
 
 def _pack(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
@@ -145,10 +146,11 @@ def _pack(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator
 
 
 def _assemble(common: Broadcast, id_type: str, doc_ids: pa.Array, packed: pa.Array, rare: pa.Array) -> Iterator[tuple]:
-    table, unpack, encoded = common.value, zstandard.ZstdDecompressor().decompress, []
-    for whole, rare_ids in zip(packed.to_pylist(), rare.to_pylist()):
-        chunks = _chunks(unpack(whole))
-        own = dict(zip(_uncommon(chunks, table), rare_ids or (), strict=True))
-        ids = b"".join([table.get(chunk) or own[chunk] for chunk in chunks])
-        encoded.append(np.frombuffer(ids, id_type).astype(np.int32))
-    yield doc_ids, encoded
+    """Look every chunk up among the common ones, and fill the positions that are left with the rare ids in order."""
+    chunks = _chunks(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
+    rows = pc.index_in(chunks.values, common.value["chunk"])
+    rare_rows = len(common.value) + np.arange(rows.null_count, dtype=np.int32)
+    table = pa.concat_arrays([*common.value["ids"].chunks, rare.flatten()])
+    by_chunk = table.take(pc.replace_with_mask(rows, rows.is_null(), rare_rows))
+    by_text = pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, by_chunk), b"")
+    yield doc_ids, [np.frombuffer(ids, id_type).astype(np.int32) for ids in by_text.to_pylist()]

@@ -1,12 +1,16 @@
 """Each corpus operator with its production settings, on a folder of ``<table>.parquet`` tables."""
 
+import hashlib
 import os
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import pieces
+from tillwatch.llm.batches import per_slice
 from tillwatch.llm.crf import ChainModel
 from tillwatch.llm.documents import lower_ascii
 from tillwatch.llm.exact_copies import exact_groups
@@ -134,12 +138,18 @@ def tokenised(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame
     return pieces.decode(pieces.encode(docs, model), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        per_slice(_digests_of_ids, "string", "ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
 
+def _digests_of_ids(lists: pa.Array) -> list[str]:
+    """The SHA-256 of each list's decimal numbers, joined by commas."""
+    written = pc.binary_join(lists.cast(pa.list_(pa.string())), ",")
+    return [hashlib.sha256(line.as_buffer()).hexdigest() for line in written]
+
+
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of their decoded text."""
     return tokenised(read_corpus(spark, folder), tokenizer_folder).drop("ids")
