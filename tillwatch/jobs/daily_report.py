@@ -95,7 +95,7 @@ def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, outpu
     entries = even_slices(report_entries(spark, source, as_of_ms), "list_position")
     listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
     without_page = entries.where(F.col("reason").isNotNull())
-    if listed == missing and Folder(spark, output).has(metrics_file_name(run_date)):
+    if listed == missing and _has_outputs(spark, output, run_date):
         # Stored beside the earlier run's pages these entries would contradict them, so they are only logged.
         for entry in without_page.orderBy("list_position").select("merchant_id", "reason").toLocalIterator():
             logger.warning("No data for merchant %d (%s)", *entry)
@@ -112,6 +112,11 @@ def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, outpu
     return records
 
 
+def _has_outputs(spark: SparkSession, output: str, run_date: date) -> bool:
+    has_file = Folder(spark, output).has(metrics_file_name(run_date))
+    return has_file or report_pages_table(spark, output).has_partition(run_date)
+
+
 def _report_missing(missing: DataFrame, count: int, run_date: date, output: str) -> None:
     table = missing_merchants_table(missing.sparkSession, output)
     table.replace_partition(run_date, missing)

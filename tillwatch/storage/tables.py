@@ -116,6 +116,9 @@ class StoredTable:
     def has(self, batch: Batch) -> bool:
         return self._manifest().has(batch)
 
+    def has_partition(self, value: object) -> bool:
+        return any(name.endswith(self._suffix(value)) for name in self._manifest().folders)
+
     def live_folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
         return [f"{self.path}/{name}" for name in self._manifest().folders]
