@@ -85,7 +85,8 @@ def close_links(nodes: DataFrame, max_distance: int, shared_blocks: int, max_buc
         entries = entries.distinct()
     members = F.collect_set(F.struct("fingerprint", "node")).alias("members")
     joined = reduce(DataFrame.union, settled).groupBy(*_BUCKET).agg(members).select("members")
-    return map_slices(joined, partial(_verify, max_distance), "node long, root long")
+    # Which links connect a group depends on the batches, so they are stored before a retried task could mix them.
+    return materialize(map_slices(joined, partial(_verify, max_distance), "node long, root long"))
 
 
 def _fingerprint(shingle_words: int, whole: bytes) -> int:
