@@ -5,11 +5,9 @@ Everywhere a null text counts as empty, and a word is a run of characters other
 
 from collections.abc import Mapping
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import per_slice
 from tillwatch.operators.joins import lookup_join
 
 # Tells documents apart even where an id is null or used twice. Repeated rows share it.
@@ -20,6 +18,11 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The text with U+FFFD in place of bytes that are not UTF-8, as Python strings need it."""
+    return F.make_valid_utf8(text())
+
+
 def text_bytes() -> Column:
     """The text in UTF-8. Python splits and lower-cases bytes by ASCII rules alone, which is what words need."""
     return text().cast("binary")
@@ -35,11 +38,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text().alias("text")).where(F.col("doc_id").isNotNull())
 
 
-def lower_ascii(texts: Column) -> Column:
-    """Lower-case A to Z and nothing else. On long texts this is many times faster than ``translate``."""
-    return per_slice(lambda values: pc.ascii_lower(values), "string", texts)
-
-
 def annotate(docs: DataFrame, findings: DataFrame, on: list[Column], columns: Mapping[str, Column]) -> DataFrame:
     """Every row of ``docs`` with ``columns``, which replace its own of the same names.
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import per_slice
 from tillwatch.llm.crf import ChainModel, fit_chains
-from tillwatch.llm.documents import identified, text
+from tillwatch.llm.documents import identified, valid_text
 
 _SHARES = (0.001, 0.01, 0.02, 0.04, 0.08, 0.16, 0.32, 0.64)
 # What is measured on a line, and the values at which each measurement passes into its next bin.
@@ -57,8 +57,8 @@ def train_quality_model(
     usable = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1))
     known = usable.groupBy("doc_id").agg(F.min("quality").alias("label")).join(docs, "doc_id", "left_semi")
     chosen = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(max_docs)
-    measured = docs.join(F.broadcast(chosen), "doc_id")
-    measured = measured.select("draw", "label", per_slice(_packed_bins, "binary", "text").alias("bins")).distinct()
+    packed = per_slice(_packed_bins, "binary", valid_text())
+    measured = docs.join(F.broadcast(chosen), "doc_id").select("draw", "label", packed.alias("bins")).distinct()
     order, lines = ("draw", "bins"), F.length("bins") / len(_BIN_EDGES)
     lines_so_far = F.sum(F.when(lines <= max_lines, lines)).over(Window.partitionBy(F.lit(0)).orderBy(*order))
     sample = measured.orderBy(*order).limit(max_docs).withColumn("lines_so_far", lines_so_far)
@@ -77,7 +77,7 @@ def score_quality(docs: DataFrame, model: ChainModel) -> DataFrame:
     0. Every row is scored, whatever its id and also if it is repeated. Other columns are kept unless they have
     one of the two new names. No rows give no rows.
     """
-    scores = per_slice(partial(_score, model), "struct<whole: double, lines: array<double>>", text())
+    scores = per_slice(partial(_score, model), "struct<whole: double, lines: array<double>>", valid_text())
     scored = docs.withColumn("score", scores)
     return scored.withColumns({"score": F.col("score.whole"), "line_scores": F.col("score.lines")})
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import pieces
 from tillwatch.llm.batches import per_slice
 from tillwatch.llm.crf import ChainModel
-from tillwatch.llm.documents import lower_ascii
-from tillwatch.llm.exact_copies import exact_groups
+from tillwatch.llm.exact_copies import exact_groups, lower_ascii
 from tillwatch.llm.line_templates import drop_template_lines
 from tillwatch.llm.mixing import cycled_weights, plan_mix
 from tillwatch.llm.neighbours import nearest_neighbours
@@ -44,7 +43,10 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts by kind, spans as ``kind:start:end``, and a digest of the patterns' spans."""
+    """Each document's secrets: counts by kind, spans as ``kind:start:end``, and digests of the patterns' spans.
+
+    In ``base_sha256`` an assignment spans its name and value, and in ``values_sha256`` only the value.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda found: found.kind.isin(*kinds))
@@ -53,12 +55,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(findings, lambda found: F.concat_ws(":", found.kind, found.start, found.end))
         return F.array_join(spans, ",")
 
+    def by_value(found: Column) -> Column:
+        kind_no = F.array_position(F.lit(list(PATTERN_KINDS)), found.kind)
+        return F.struct(found.value_start.alias("start"), kind_no, found.kind.alias("kind"), found.end.alias("end"))
+
+    base = of_kind(*PATTERN_KINDS)
     return scan_secrets(read_corpus(spark, folder)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
-        F.sha2(written(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
         F.size(of_kind(NOVEL)).cast("long").alias("n_novel"),
+        F.sha2(written(F.sort_array(F.transform(base, by_value))), 256).alias("values_sha256"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_slices, per_slice
-from tillwatch.llm.documents import text, text_bytes
+from tillwatch.llm.documents import text_bytes, valid_text
 
 # Kind, pattern, and the least length of its group ``value``. Shorter matches are consumed but not reported.
 _PATTERNS = (
@@ -48,7 +48,7 @@ _CODE_WORDS = (
 )
 _IDENTIFIER_PART = rb"[A-Za-z][a-z]{3,23}"
 _ZSTD_LEVEL = 19
-_FINDINGS = "array<struct<kind: string, start: int, end: int, novelty: double>>"
+_FINDINGS = "array<struct<kind: string, start: int, end: int, value_start: int, novelty: double>>"
 
 
 def scan_secrets(
@@ -59,7 +59,8 @@ def scan_secrets(
     Places count code points and exclude the end. The kinds of ``PATTERN_KINDS`` span a whole match, leftmost
     first and without overlap within a kind, and have no novelty. The kind ``NOVEL`` spans a candidate that
     costs at least ``min_novelty`` compressed bytes per character, given ``context_chars`` on either side and
-    the ``dictionary_words`` identifier parts that most documents use.
+    the ``dictionary_words`` identifier parts that most documents use. The secret itself begins at
+    ``value_start``, which in an assignment lies after the name.
 
     Whole texts are scanned, however long. Every row gets a result, whatever its id and also if it is
     repeated; a null or empty text has no findings. Other columns are kept, but for one named ``secrets``.
@@ -70,7 +71,7 @@ def scan_secrets(
         meter = NoveltyMeter(dictionary, context_chars)
         return [_findings(whole, meter, min_novelty) for whole in texts.to_pylist()]
 
-    return docs.withColumn("secrets", per_slice(scan, _FINDINGS, text()))
+    return docs.withColumn("secrets", per_slice(scan, _FINDINGS, valid_text()))
 
 
 def identifier_dictionary(docs: DataFrame, words: int) -> bytes:
@@ -111,14 +112,14 @@ class NoveltyMeter:
 
 def _findings(whole: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
     found = [
-        (kind, *match.span(), None)
+        (kind, *match.span(), match.start("value"), None)
         for kind, pattern, least in _PATTERNS
         for match in re.finditer(pattern, whole)
         if len(match["value"]) >= least
     ]
     for start, end in _candidates(whole):
         if (novelty := meter.novelty(whole, start, end)) >= min_novelty:
-            found.append((NOVEL, start, end, novelty))
+            found.append((NOVEL, start, end, start, novelty))
     return sorted(found, key=lambda finding: finding[1])
 
 
