@@ -38,6 +38,16 @@ def map_slices(
     return rows.mapInArrow(apply, schema)
 
 
+def map_groups(rows: DataFrame, key: str, function: Callable[[int, pa.Table], Sequence], schema: str) -> DataFrame:
+    """Call ``function`` with each ``key`` and all its rows, which must be of bounded size. It returns columns."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(keys: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        return pa.table(list(function(keys[0].as_py(), table)), schema=arrow_schema)
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def per_slice(function: Callable[..., Sequence], result_type: str, *arguments: Column | str) -> Column:
     """A column made by ``function``, which takes slices of the arguments and returns a value for each row."""
     _prefer_small_batches(SparkSession.active())

@@ -1,4 +1,4 @@
-"""The min-hashes of all passages of a text, in a few rows.
+"""The min-hashes of all passages of a text, in a few records.
 
 In the Cartesian tree over a text's shingle hashes each node is the least hash of its range, so every passage
 that lies in the range and covers the node has that min-hash. Node and range are a compact window. Ranges
@@ -7,78 +7,114 @@ et al., "Near-Duplicate Sequence Search at Scale for Large Language Model Memori
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
 
-from tillwatch.llm.batches import map_slices
-from tillwatch.llm.documents import text_bytes
+from tillwatch.llm.batches import slices
+from tillwatch.llm.stretches import new_stretches
 
 # Odd multipliers: 2 ** 64 and 2 ** 32 over the golden ratio, and what undoes the second.
 _ODD = 0x9E3779B97F4A7C15
 _SCRAMBLE = 0x9E3779B9
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = (1 << 32) - 1
+# The trees of so much text grow together; its hashes then stay in the processor's cache.
+_FOREST_BYTES = 512 << 10
 
 
-def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
-    """For each of ``hashes`` functions, the windows that hold the passages of ``width`` shingles.
+def compact_windows(shingle_words: int, width: int, hashes: int, docs: pa.Table) -> np.ndarray:
+    """For each of ``hashes`` functions, the windows that hold the documents' passages of ``width`` shingles.
 
-    The passages that start at ``first`` to ``last`` have the min-hash ``signature`` under function
-    ``hash_no``, from the shingle at ``pivot``. Each passage is in exactly one window per function. ``origin``
-    is the first pivot in the document with that signature.
+    They are stretches whose key is the min-hash. Each passage is in exactly one window per function.
     """
 
-    def find(doc_ids: pa.Array, texts: pa.Array) -> Iterator[tuple]:
+    def windows(doc_ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
         by_doc = [shingle_hashes(whole, shingle_words) for whole in texts.to_pylist()]
-        shingles, lengths = np.concatenate(by_doc), np.array(list(map(len, by_doc)))
-        starts = np.cumsum(lengths) - lengths
+        shingles, forest = np.concatenate(by_doc), CartesianForest(np.array(list(map(len, by_doc))))
         for hash_no in range(hashes):
             values = permuted(shingles, hash_no)
-            doc, low, pivot, high = cartesian_nodes(values, lengths, width)
-            first, last = np.maximum(low, pivot - width + 1), np.minimum(pivot, high - width)
-            signatures = values[starts[doc] + pivot].view(np.int64)
-            distinct, alike = np.unique(signatures + doc, return_inverse=True)
-            origins = np.full(len(distinct), len(shingles))
-            np.minimum.at(origins, alike, pivot)
-            yield doc_ids.take(doc), np.full(len(doc), hash_no), signatures, pivot, origins[alike], first, last
-
-    schema = "doc_id long, hash_no int, signature long, pivot int, origin int, first int, last int"
-    return map_slices(docs.select("doc_id", text_bytes()), find, schema)
+            doc, low, pivot, high = forest.nodes(values, width)
+            yield new_stretches(
+                key=values[forest.starts[doc] + pivot].view(np.int64),
+                doc_id=doc_ids.to_numpy()[doc],
+                pivot=pivot,
+                first=np.maximum(low, pivot - width + 1),
+                last=np.minimum(pivot, high - width),
+                hash_no=hash_no,
+            )
+
+    in_order = docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    parts = (part for batch in in_order.to_batches() for part in slices(batch, _FOREST_BYTES))
+    return np.concatenate([found for part in parts for found in windows(*part.columns)])
+
+
+def intersections(hashes: int, min_shared: int, windows: np.ndarray) -> np.ndarray:
+    """The stretches that lie in ``min_shared`` windows of different functions, with a key made of all of theirs."""
+    doc_ids = np.unique(windows["doc_id"])
+    windows = windows.take(np.argsort(_places(doc_ids, windows, "first")))
+    by_function = [windows.compress(windows["hash_no"] == hash_no) for hash_no in range(hashes)]
+    joined = (reduce(partial(_interval_join, doc_ids), some) for some in combinations(by_function, min_shared))
+    stretches = np.concatenate(list(joined))
+    stretches["is_shared"] = False
+    return stretches
 
 
 def shingle_hashes(whole: bytes, shingle_words: int) -> np.ndarray:
     """A hash of each run of ``shingle_words`` words, with A to Z lower-cased."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, whole.lower().split()), np.uint64)
+    words = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, whole.lower().split())), "<u8")
     shingles = np.zeros(max(len(words) - shingle_words + 1, 0), np.uint64)
     for offset in range(shingle_words):
         shingles = shingles * _ODD + words[offset : offset + len(shingles)]
     return shingles
 
 
-def cartesian_nodes(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """The sequence, range start, position and range end of each tree node whose range has ``width`` values.
-
-    ``values`` are sequences of the given lengths, one after the other. All their trees grow together, level
-    by level. Ties go by scrambled position, which keeps the tree of a repetitive text shallow.
-    """
-    starts = np.cumsum(lengths) - lengths
-    positions = (np.arange(len(values)) - np.repeat(starts, lengths)).view(np.uint64)
-    keys = np.append(values >> 32 << 32 | positions * _SCRAMBLE & _LOW_HALF, np.uint64(0))
-    ranges = np.stack([np.arange(len(lengths)), np.zeros_like(lengths), lengths], axis=1)
-    nodes = [np.empty((4, 0), np.int64)]
-    while len(ranges := ranges[ranges[:, 2] - ranges[:, 1] >= width]):
-        sequence, low, high = ranges.T
-        least = np.minimum.reduceat(keys, (starts[sequence, None] + ranges[:, 1:]).ravel())[::2]
-        pivot = (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
-        nodes.append(np.stack([sequence, low, pivot, high]))
-        ranges = np.stack([sequence, low, pivot, sequence, pivot + 1, high], axis=1).reshape(-1, 3)
-    return np.concatenate(nodes, axis=1)
-
-
 def permuted(shingles: np.ndarray, hash_no: int) -> np.ndarray:
     """The shingles' values under one of the hash functions."""
     mixed = (shingles ^ np.uint64(xxhash.xxh3_64_intdigest(b"", hash_no))) * _ODD
     return (mixed ^ mixed >> 32) * _ODD
+
+
+class CartesianForest:
+    """The trees of sequences of the given lengths, which lie one after the other and grow level by level.
+
+    Ties go by scrambled position, which keeps the tree of a repetitive text shallow.
+    """
+
+    def __init__(self, lengths: np.ndarray):
+        self.starts = np.cumsum(lengths) - lengths
+        positions = (np.arange(lengths.sum()) - np.repeat(self.starts, lengths)).view(np.uint64)
+        self._ties = np.append(positions * _SCRAMBLE & _LOW_HALF, np.uint64(0))
+        self._roots = np.stack([np.arange(len(lengths)), np.zeros_like(lengths), lengths], axis=1)
+
+    def nodes(self, values: np.ndarray, width: int) -> np.ndarray:
+        """The sequence, range start, position and range end of each node whose range has ``width`` values."""
+        keys, ranges, nodes = self._ties.copy(), self._roots, [np.empty((4, 0), np.int64)]
+        keys[:-1] |= values & _LOW_HALF << 32
+        while len(ranges := ranges[ranges[:, 2] - ranges[:, 1] >= width]):
+            sequence, low, high = ranges.T
+            least = np.minimum.reduceat(keys, (self.starts[sequence, None] + ranges[:, 1:]).ravel())[::2]
+            pivot = (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
+            nodes.append(np.stack([sequence, low, pivot, high]))
+            ranges = np.stack([sequence, low, pivot, sequence, pivot + 1, high], axis=1).reshape(-1, 3)
+        return np.concatenate(nodes, axis=1)
+
+
+def _places(doc_ids: np.ndarray, stretches: np.ndarray, end: str) -> np.ndarray:
+    """An end of each stretch, on one line along all the sorted documents."""
+    return np.searchsorted(doc_ids, stretches["doc_id"]) << 32 | stretches[end]
+
+
+def _interval_join(doc_ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The overlaps of the left stretches with the right ones, which are in order."""
+    lowest = np.searchsorted(np.maximum.accumulate(_places(doc_ids, right, "last")), _places(doc_ids, left, "first"))
+    counts = np.searchsorted(_places(doc_ids, right, "first"), _places(doc_ids, left, "last"), "right") - lowest
+    joined = left.repeat(counts)
+    partners = right.take(np.arange(len(joined)) - np.repeat(np.cumsum(counts) - counts - lowest, counts))
+    joined["key"] = permuted(joined["key"].view(np.uint64), 0).view(np.int64) ^ partners["key"]
+    joined["first"] = np.maximum(joined["first"], partners["first"])
+    joined["last"] = np.minimum(joined["last"], partners["last"])
+    return joined.compress(joined["first"] <= joined["last"])

@@ -1,38 +1,32 @@
 """Find and cut passages that nearly repeat a passage of an earlier document.
 
-1. ``compact_windows`` give the min-hashes of all passages. Windows whose min-hash occurs once are set aside.
+1. ``compact_windows`` give the min-hashes of all passages. Only those that several documents have go on.
 2. Interval joins intersect a document's windows across hash functions. Each intersection is a stretch of
    passages that have several min-hashes in common, and those min-hashes together are its key.
 3. Every stretch is aligned with the earliest one of its key, so a passage that a million documents share
    makes a million candidates, not their pairs.
-4. Each candidate passage is verified by the exact Jaccard similarity of its shingles.
-5. Passages that fail against the earliest stretch may still repeat each other, so they are matched verbatim.
+4. Each candidate passage is verified by the Jaccard similarity of its shingles.
+5. Passages that fail against the earliest stretch may still repeat each other. They take steps 3 and 4 once
+   more, with a digest of all their shingles as the key.
 """
 
-import re
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import per_row, per_slice
-from tillwatch.llm.compact_windows import compact_windows, permuted, shingle_hashes
+from tillwatch.llm.batches import per_row
+from tillwatch.llm.compact_windows import compact_windows, intersections
 from tillwatch.llm.documents import KEY, annotate, identified, key_columns, text_bytes
-from tillwatch.operators.joins import lookup_join
+from tillwatch.llm.passage_check import CANDIDATE_SPAN, check_candidates, shingle_pages
+from tillwatch.llm.stretches import PACKS, new_stretches, packed, shared_stretches, unpacked
 from tillwatch.storage.scratch import materialize
 
-# Intervals are joined within cells of this many positions, so a long document makes no more pairs per word.
-_CELL = 64
-# Candidates are verified in sections of this many starts, which bounds their rows and the gaps that they span.
-_SECTION = 512
-_CHECK = """struct<
-    matches: array<struct<start: int, end: int, similarity: double>>,
-    missed: array<int>, high_digests: array<long>, low_digests: array<long>
->"""
+_CANDIDATES = "doc_id long, source_id long, shift int, first int, last int"
 _CUT = "struct<text: string, spans: array<struct<start: int, end: int>>>"
-_WORD = r"[^ \t-\r]+"
 
 
 def repeated_passages(
@@ -42,6 +36,7 @@ def repeated_passages(
     similarity: float = 0.8,
     hashes: int = 5,
     min_shared: int = 2,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Where a document repeats one with a smaller id: ``KEY``, ``start``, ``end``, ``source_id``, ``source_start``.
 
@@ -51,25 +46,33 @@ def repeated_passages(
     from 0 and exclude the end. Rows of one document may overlap.
 
     Passages are candidates if they share ``min_shared`` of ``hashes`` min-hashes: by default 99.3% of the pairs
-    at a similarity of 0.8. A verbatim repeat is always found, unless it repeats a shingle within itself.
+    at a similarity of 0.8. A verbatim repeat is always found, unless it repeats a shingle within itself. A
+    task works on about ``shard_bytes`` of text at a time, which does not change the result.
 
     Whole texts are searched. Null, empty and shorter texts have no passages, and rows without an id take no
     part. Rows that share an id never repeat each other. Other columns are ignored; no rows give no rows.
     """
-    if not 0 < shingle_words <= passage_words or not 0 < min_shared <= hashes:
-        raise ValueError("A passage must hold a shingle, and min_shared must lie between 1 and hashes.")
+    if not (0 < shingle_words <= passage_words and 0 < min_shared <= hashes and similarity > 0):
+        raise ValueError("A passage must hold a shingle, min_shared lie from 1 to hashes, and similarity above 0.")
     docs, width = identified(docs), passage_words - shingle_words + 1
-    windows = compact_windows(docs, shingle_words, width, hashes)
-    repeated = windows.where("pivot = origin").groupBy("signature").count().where("count > 1").select("signature")
-    shared = materialize(lookup_join(windows, repeated, ["signature"], "left_semi").distinct())
-    candidates = materialize(_aligned_with_earliest(_intersections(shared, min_shared)))
-    compare = partial(_compare_all, width, similarity)
-    check = per_slice(compare, _CHECK, "own", "theirs", "first", "skipped")
-    pairs = _with_shingles(candidates, docs, shingle_words, width)
-    checked = materialize(pairs.select(*KEY, "source_id", "shift", check.alias("check")))
-    near = checked.select(*KEY, "source_id", "shift", F.inline("check.matches"))
-    near = near.withColumn("end", F.col("end") + shingle_words - 1)
-    return _joined_up(near.unionByName(_verbatim_repeats(checked, passage_words)))
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
+
+    def intersect(windows: pa.Table) -> np.ndarray:
+        return intersections(hashes, min_shared, unpacked(windows))
+
+    texts = docs.select(shard, "doc_id", text_bytes().alias("text")).repartition("shard").distinct()
+    windows = shared_stretches(texts, shards, partial(compact_windows, shingle_words, width, hashes), packed, PACKS)
+    candidates = materialize(shared_stretches(materialize(windows), shards, intersect, _aligned, _CANDIDATES))
+
+    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+    pages = materialize(shingle_pages(docs.join(involved, "doc_id", "left_semi").distinct(), shingle_words, width))
+    checked = materialize(check_candidates(candidates, pages, width, similarity))
+    misses = checked.where(F.size("missed") > 0).select(shard, "doc_id", "missed", "digests")
+    verbatim = shared_stretches(misses, shards, _by_digest, _aligned, _CANDIDATES)
+    checked = checked.union(check_candidates(verbatim, pages, width, similarity))
+    matches = checked.select(*KEY, "source_id", "shift", F.inline_outer("matches")).dropna()
+    return _joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -79,124 +82,27 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     null text as null. Other columns are kept, but for one named ``cut_spans``.
     """
     by_doc = passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges"))
-    cut = per_row(_cut, _CUT, "doc.text", "ranges")
+    cut = per_row(_cut, _CUT, F.make_valid_utf8("doc.text"), "ranges")
     packed = annotate(docs, by_doc, key_columns(), {"cut_spans": cut})
     return packed.withColumns({"text": F.col("cut_spans.text"), "cut_spans": F.col("cut_spans.spans")})
 
 
-def _intersections(windows: DataFrame, min_shared: int) -> DataFrame:
-    """The starts that ``min_shared`` windows of different functions have in common, with a joint ``signature``."""
-    cells = windows.withColumn("cell", F.explode(F.expr(f"sequence(first div {_CELL}, last div {_CELL})")))
-    further = cells.select("doc_id", "cell", F.struct("hash_no", "signature", "first", "last").alias("next"))
-    first, last = F.greatest("first", "next.first"), F.least("last", "next.last")
-    narrowed = {
-        "hash_no": F.col("next.hash_no"),
-        "signature": F.xxhash64("signature", "next.signature"),
-        "first": first,
-        "last": last,
-    }
-    stretches = cells
-    for _ in range(min_shared - 1):
-        overlapping = (F.col("hash_no") < F.col("next.hash_no")) & (first <= last)
-        stretches = stretches.join(further, ["doc_id", "cell"]).where(overlapping).withColumns(narrowed).drop("next")
-    return stretches.where(f"first div {_CELL} = cell").drop("cell", "hash_no")
-
-
-def _aligned_with_earliest(stretches: DataFrame) -> DataFrame:
-    """The starts of a document that are to be compared with those ``shift`` places further in ``source_id``."""
-    holders = stretches.groupBy("signature").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("origin", "doc_id").alias("anchor"),
-        F.max("doc_id").alias("last_id"),
-    )
-    return (
-        lookup_join(stretches, holders.where("source_id < last_id"), ["signature"])
-        .withColumns({"shift": F.col("anchor") - F.col("pivot"), "section": F.expr(f"first div {_SECTION}")})
-        .where("doc_id != source_id OR shift != 0")
-        .groupBy("doc_id", "source_id", "shift", "section")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-
+def _aligned(stretches: np.ndarray) -> list[pa.ChunkedArray]:
+    """The candidates that lay the stretches beside the earliest of their keys, pivot to pivot."""
+    fields = {name: stretches[name] for name in ("doc_id", "source_id", "first", "last")}
+    shifts = stretches["anchor"] - stretches["pivot"]
+    table = pa.table(fields | {"shift": shifts, "span": stretches["first"] // CANDIDATE_SPAN})
+    later = table.filter((fields["doc_id"] != fields["source_id"]) | (shifts != 0))
+    grouped = later.group_by(["doc_id", "source_id", "shift", "span"], use_threads=False)
+    united = grouped.aggregate([("first", "min"), ("last", "max")])
+    return united.select(["doc_id", "source_id", "shift", "first_min", "last_max"]).columns
 
-def _with_shingles(candidates: DataFrame, docs: DataFrame, shingle_words: int, width: int) -> DataFrame:
-    """Add the shingles of a candidate's passages as ``own``, and those beside them in its source as ``theirs``.
 
-    The first ``skipped`` of its own lie before the source's beginning. A document that is its own source gets
-    nothing to compare with, which hands its passages on to the verbatim match.
-    """
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    hashed = per_row(lambda whole: shingle_hashes(whole, shingle_words).view(np.int64), "array<long>", text_bytes())
-    texts = lookup_join(docs, involved, ["doc_id"], "left_semi").distinct()
-    shingles = materialize(texts.select(*key_columns(), hashed.alias("shingles")))
-    first, shift, skipped = F.col("first"), F.col("shift"), F.col("skipped")
-    length = F.col("last") - first + width
-    own = lookup_join(candidates, shingles, ["doc_id"]).withColumn("own", F.slice("shingles", first + 1, length))
-    own = own.withColumn("skipped", F.greatest(-first - shift, F.lit(0)))
-    sources = shingles.select(F.col("doc_id").alias("source_id"), "shingles")
-    their_length = F.when(F.col("doc_id") == F.col("source_id"), 0).otherwise(length - skipped)
-    theirs = F.slice("shingles", first + shift + skipped + 1, their_length)
-    return lookup_join(own.drop("shingles"), sources, ["source_id"]).withColumn("theirs", theirs).drop("shingles")
-
-
-def _compare_all(
-    width: int, similarity: float, own: pa.Array, theirs: pa.Array, firsts: pa.Array, skips: pa.Array
-) -> list[tuple]:
-    rows = zip(own, theirs, firsts.to_pylist(), skips.to_pylist())
-    return [
-        _compare(width, similarity, left.values.to_numpy(), right.values.to_numpy(), first, skipped)
-        for left, right, first, skipped in rows
-    ]
-
-
-def _compare(width: int, similarity: float, own: np.ndarray, theirs: np.ndarray, first: int, skipped: int) -> tuple:
-    """The ranges of shingles in verified passages, and the starts and 128-bit digests of the others."""
-    scores = np.zeros(max(len(own) - width + 1, 0))
-    beside = own[skipped : skipped + len(theirs)]
-    if len(beside) >= width:
-        scores[skipped : skipped + len(beside) - width + 1] = sliding_jaccard(beside, theirs[: len(beside)], width)
-    verified = scores >= similarity
-    matches = []
-    for start, end in np.flatnonzero(np.diff(verified, prepend=False, append=False)).reshape(-1, 2):
-        covered = own[start : end + width - 1]
-        common = np.flatnonzero(np.isin(covered, theirs[start - skipped :][: len(covered)])) + first + start
-        matches.append((common[0], common[-1] + 1, scores[start:end].min()))
-    missed = np.flatnonzero(~verified).astype(np.int32)
-    if not len(missed):
-        return matches, [], [], []
-    totals = (np.cumsum(np.append(0, permuted(own.view(np.uint64), half).view(np.int64))) for half in (0, 1))
-    return matches, first + missed, *(total[missed + width] - total[missed] for total in totals)
-
-
-def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
-    """For each start, the Jaccard similarity of the next ``width`` values of two equally long sequences."""
-    if np.array_equal(left, right):
-        return np.ones(len(left) - width + 1)
-    either = _sliding_distinct(np.stack([left, right], axis=1), width)
-    return (_sliding_distinct(left[:, None], width) + _sliding_distinct(right[:, None], width) - either) / either
-
-
-def _sliding_distinct(rows: np.ndarray, width: int) -> np.ndarray:
-    """The number of distinct values in every ``width`` consecutive rows. A value counts where it is the first."""
-    order = np.argsort(rows, axis=None, kind="stable")
-    values, places = rows.ravel()[order], order // rows.shape[1]
-    seen_before = np.append(-1, np.where(values[1:] == values[:-1], places[:-1], -1))
-    begins, ends = np.maximum(seen_before, places - width) + 1, places + 1
-    changes = np.bincount(begins, minlength=len(rows) + 1) - np.bincount(ends, minlength=len(rows) + 1)
-    return np.cumsum(changes)[: len(rows) - width + 1]
-
-
-def _verbatim_repeats(checked: DataFrame, passage_words: int) -> DataFrame:
-    digest = ["high", "low"]
-    each_miss = F.inline(F.arrays_zip("check.missed", "check.high_digests", "check.low_digests"))
-    misses = checked.select(*KEY, each_miss.alias("start", *digest))
-    start, earliest = F.col("start"), F.min(F.struct("doc_id", "start"))
-    holders = misses.groupBy(*digest).agg(earliest.alias("source"), F.max("doc_id").alias("last_id"))
-    return (
-        lookup_join(misses, holders.where("source.doc_id < last_id"), digest)
-        .where("source.doc_id < doc_id")
-        .select(*KEY, F.col("source.doc_id").alias("source_id"), (F.col("source.start") - start).alias("shift"), start)
-        .withColumns({"end": start + passage_words, "similarity": F.lit(1.0)})
-    )
+def _by_digest(misses: pa.Table) -> np.ndarray:
+    doc_ids = misses["doc_id"].to_numpy().repeat(pc.list_value_length(misses["missed"]))
+    starts, digests = (pc.list_flatten(misses[name]).to_numpy() for name in ("missed", "digests"))
+    stretches = new_stretches(key=digests, doc_id=doc_ids, pivot=starts, first=starts, last=starts)
+    return stretches.take(np.lexsort((digests, starts, doc_ids)))
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
@@ -223,7 +129,9 @@ def _cut(whole: str | None, ranges: list[list[int]] | None) -> tuple:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    words = [word.span() for word in re.finditer(_WORD, whole)]
-    spans = [(words[start][0], words[end - 1][1]) for start, end in merged]
+    codes = np.frombuffer(whole.encode("utf-32-le"), "<u4")
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    words = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2)
+    spans = [(words[start, 0], words[end - 1, 1]) for start, end in merged]
     edges = [0, *(edge for span in spans for edge in span), len(whole)]
     return "".join(whole[start:end] for start, end in zip(edges[::2], edges[1::2])), spans
