@@ -69,5 +69,10 @@ def test_the_first_document_can_keep_its_lines_and_odd_rows_stay(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "numbers"), [(*row, "extra") for row in expected])
 
 
+def test_a_very_long_line_gets_its_template_in_linear_time(spark):
+    docs = frame(spark, [(number, f"{prose(1, 100_000)} {prose(number, 1)}") for number in (2, 3)])
+    assert_same_rows(drop_template_lines(docs, min_docs=2), [(2, "", [0]), (3, "", [0])])
+
+
 def test_no_rows(spark):
     assert drop_template_lines(frame(spark, [])).collect() == []

@@ -18,6 +18,7 @@ WILDCARD = "<*>"
 
 _LOOSE_SPACE = r"[\t-\r]\s*| \s+"
 _TOKEN_WITH_DIGIT = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+_PLAIN_WORD = r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)"
 _SHAPE = ["leaf", "shape_hash"]
 
 
@@ -69,12 +70,13 @@ def template_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3, similarit
 def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     """Each line that is not blank, with its ``leaf`` and its ``shape``: the masked tokens, joined by spaces."""
     lines = docs.select(*key_columns(), F.split(text(), "\n").alias("lines"))
-    lines = lines.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    lines = lines.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
     line, shape = F.col("line"), F.col("shape")
-    lines = lines.withColumn("line", F.trim(F.regexp_replace(line, _LOOSE_SPACE, " ")))
-    lines = lines.withColumn("shape", F.when(line.rlike("[0-9]"), F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)))
-    # Rows of numbers would all look alike, so a line that masking leaves without a letter is taken as it is.
-    lines = lines.withColumn("shape", F.when(shape.rlike(r"\p{L}"), shape).otherwise(line))
+    spaced = F.trim(F.regexp_replace(line, _LOOSE_SPACE, " "))
+    # Rows of numbers would all look alike, so a line that masking would leave without a letter is not masked.
+    masked = F.when(line.rlike(_PLAIN_WORD), F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD)).otherwise(spaced)
+    is_plain = ~(line.contains("  ") | line.rlike(r"[0-9\x09\x0B\x0C\x0D]"))
+    lines = lines.where(line.rlike(r"\S")).withColumn("shape", F.when(is_plain, F.trim(line)).otherwise(masked))
     gaps = F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" ")))
     return lines.select(*KEY, "line_no", "shape", F.xxhash64(gaps, F.substring_index(shape, " ", depth)).alias("leaf"))
 
@@ -87,9 +89,10 @@ def _templates(shapes: DataFrame, similarity: float) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "token", "support")))
     fields = F.col("fields")
     least_kept = F.greatest(F.ceil(F.size(fields) * F.lit(similarity).cast("decimal(7, 6)")), F.lit(1)).cast("int")
-    bar = F.element_at(F.sort_array(fields["support"], asc=False), least_kept)
-    template = F.transform(fields, lambda field: F.when(field.support >= F.col("bar"), field.token).otherwise(WILDCARD))
-    by_shape = supported.groupBy(*_SHAPE).agg(in_order.alias("fields")).withColumn("bar", bar)
+    # A lambda would work the bar out anew for every token, so it is handed in beside each of them.
+    bars = F.array_repeat(F.element_at(F.sort_array(fields["support"], asc=False), least_kept), F.size(fields))
+    template = F.zip_with(fields, bars, lambda one, bar: F.when(one.support >= bar, one.token).otherwise(WILDCARD))
+    by_shape = supported.groupBy(*_SHAPE).agg(in_order.alias("fields"))
     return by_shape.select(*_SHAPE, F.array_join(template, " ").alias("template"))
 
 
