@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.catalog import QUERIES
+from tillwatch.functions.clock import run_time
 from tillwatch.jobs.backfill import report_backfill
 from tillwatch.jobs.change_capture import ExtractChanges
 from tillwatch.jobs.customer_sketches import CustomerSketches
@@ -257,7 +258,7 @@ def _status_history(spark: SparkSession, options: Namespace) -> None:
 def _customer_sketches(spark: SparkSession, options: Namespace) -> None:
     """Store the daily customer summaries of all merchants."""
     purchase = read_table(spark, options.source, "purchase")
-    CustomerSketches(spark, options.output).build(purchase, options.as_of, options.since)
+    CustomerSketches(spark, options.output).build(purchase, run_time(options.as_of), options.since)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
