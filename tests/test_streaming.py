@@ -1,5 +1,6 @@
 """Whatever the batches, restarts and stops, every stream ends with the result of one pass over all rows."""
 
+from collections.abc import Callable
 from pathlib import Path
 from unittest import mock
 
@@ -12,6 +13,7 @@ from tests.worked_example import NOW, WORKED_EXAMPLE
 from tillwatch.functions.clock import DAY_MS, HOUR_MS, run_date_of
 from tillwatch.operators import joins
 from tillwatch.plans.metrics.health import merchant_health
+from tillwatch.streaming import health
 from tillwatch.streaming.activity import MerchantActivity
 from tillwatch.streaming.customers import NewCustomers
 from tillwatch.streaming.health import MerchantHealth
@@ -106,6 +108,28 @@ def test_lines_and_details_wait_for_their_counterparts(spark, feed, example):
     assert_same_rows(result, merchant_health(spark, example))
 
 
+def test_a_small_batch_of_facts_reads_only_the_pages_around_it(feed):
+    def facts(ids: range) -> dict[str, list[tuple]]:
+        return {
+            "purchase": [order(NOW, order_id=number) for number in ids],
+            "cart_item": [(number, number, 1) for number in ids],
+            "return_request": [(number, 1, NOW, NOW, 1) for number in ids],
+            "return_details": [(number, 1, 1) for number in ids],
+        }
+
+    def measuring(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        scanned.append(scanned_rows(keys))
+        narrow = joins.key_filter(keys)
+        return lambda rows: scanned.append(scanned_rows(narrow(rows))) or narrow(rows)
+
+    stream, scanned = feed(MerchantHealth), []
+    stream.run(**facts(range(50_000)))
+    with mock.patch.object(health, "key_filter", measuring):
+        assert stream.run(**facts(range(49_998, 50_002))).first().order_line_count_global == 50_002
+    # The deepest lookup rests on two others, and each reads one page of 2,000 rows beside the batch's own.
+    assert scanned and max(scanned) < 3 * 2000 + 100
+
+
 def test_a_late_row_withdraws_an_alert(feed):
     alerts, hour = feed(SlidingReviewAlerts), NOW - 5 * HOUR_MS
     raised = alerts.run(purchase=[order(hour, "REVIEW")] * 3 + [order(hour)] * 7)

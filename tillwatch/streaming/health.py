@@ -97,5 +97,5 @@ def _touched_lines(new: DataFrame, known: DataFrame) -> DataFrame:
     """All rows of the line ids that are new, or that stand under an order with a new row."""
     lines = _table(known, "cart_item", "is_new")
     of_new_orders = key_filter(_table(new, "purchase").selectExpr("order_id AS purchase_order"))
-    touched = lines.where("is_new").union(of_new_orders(lines.where("NOT is_new")))
+    touched = _table(new, "cart_item").union(of_new_orders(_table(known, "cart_item")))
     return lines.transform(key_filter(touched.select("id")))
