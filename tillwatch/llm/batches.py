@@ -13,7 +13,7 @@ BATCH_BYTES = 8 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def slices(rows: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(rows: pa.RecordBatch | pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:
     """Consecutive non-empty parts, each of at most ``max_bytes`` or of a single row."""
     if len(rows) > 1 and rows.nbytes > max_bytes:
         yield from slices(rows.slice(0, len(rows) // 2), max_bytes)
@@ -34,6 +34,8 @@ def map_slices(
             for part in slices(batch, max_bytes):
                 for columns in function(*part.columns):
                     yield pa.record_batch(list(columns), schema=arrow_schema)
+            # A worker outlives its task, and Arrow would keep the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 

@@ -6,7 +6,7 @@ corpus. The commonest chunks, which would be the hot keys of a join, are broadca
 the documents that use them, and take their positions between the common ones.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,6 +24,9 @@ from tillwatch.llm.documents import KEY, key_columns, text_bytes
 from tillwatch.operators.joins import lookup_join
 from tillwatch.storage.scratch import materialize
 
+# Makes a text of each list of ids.
+TextsOfIds = Callable[[pa.Array], list[str]]
+
 _MARKER = "▁"
 # Has what a normalising model would change, and what a model without byte fallback would merge.
 _PROBE = "  A ﬁne\tday,\n\n① is   not▁here \n ǅ\U000e0041\U000e0042 "
@@ -45,12 +48,17 @@ def load_model(path: str | Path) -> SentencePieceProcessor:
     return model
 
 
-def encode(docs: DataFrame, model: SentencePieceProcessor, broadcast_bytes: int = 64 << 20) -> DataFrame:
+def encode(
+    docs: DataFrame, model: SentencePieceProcessor, broadcast_bytes: int = 64 << 20, **derived: TextsOfIds
+) -> DataFrame:
     """The ``doc_id`` and the ``ids`` of each row, exactly as ``model.encode`` gives them for its whole text.
 
     The common part of the chunk table takes at most ``broadcast_bytes`` in each worker; that limit does not
-    change the result. Every row is encoded, whatever its id and also if it is repeated. A null or empty text
-    has no ids. Other columns are ignored; no rows give no rows.
+    change the result. ``derived`` names further columns, such as that of a ``decoder``, which are made from the
+    ids in the same pass and so need no second Python worker.
+
+    Every row is encoded, whatever its id and also if it is repeated. A null or empty text has no ids. Other
+    columns are ignored; no rows give no rows.
     """
     docs = docs.select(*key_columns(), text_bytes().alias("text"))
     table = materialize(chunk_table(docs, model))
@@ -61,10 +69,16 @@ def encode(docs: DataFrame, model: SentencePieceProcessor, broadcast_bytes: int
     wanted = map_slices(docs, partial(_rare_chunks, common), places, _SLICE_BYTES)
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     rare_ids = materialize(lookup_join(wanted, others, ["chunk"]).groupBy(*KEY).agg(in_order.alias("rare_ids")))
+    id_type = _id_type(model)
+
+    def finish(doc_ids: pa.Array, *chunk_columns: pa.Array) -> Iterator[tuple]:
+        ids = _assemble(common.value, id_type, *chunk_columns)
+        yield doc_ids, ids, *(derive(ids) for derive in derived.values())
 
     packed = map_slices(docs, _pack, "doc_id long, text_hash long, packed binary")
     joined = lookup_join(packed, rare_ids, KEY, "left").select("doc_id", "packed", "rare_ids")
-    return map_slices(joined, partial(_assemble, common, _id_type(model)), "doc_id long, ids array<int>", BATCH_BYTES)
+    schema = ", ".join(["doc_id long, ids array<int>", *(f"{name} string" for name in derived)])
+    return map_slices(joined, finish, schema, BATCH_BYTES)
 
 
 def decode(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:
@@ -73,12 +87,17 @@ def decode(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     Null ids are skipped, and a null or empty list gives the empty text. Other columns are kept, but for one
     named ``decoded``.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    return encoded.withColumn("decoded", per_slice(decoder(encoded.sparkSession, model), "string", "ids"))
+
+
+def decoder(spark: SparkSession, model: SentencePieceProcessor) -> TextsOfIds:
+    """The function with which tasks ``decode``."""
+    shared = spark.sparkContext.broadcast(model)
 
     def to_texts(lists: pa.Array) -> list[str]:
         return [shared.value.decode(ids.values.drop_null().to_numpy()) if ids.is_valid else "" for ids in lists]
 
-    return encoded.withColumn("decoded", per_slice(to_texts, "string", "ids"))
+    return to_texts
 
 
 def chunk_table(docs: DataFrame, model: SentencePieceProcessor) -> DataFrame:
@@ -145,12 +164,12 @@ def _pack(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator
     yield doc_ids, text_hashes, list(map(zstandard.ZstdCompressor().compress, texts.to_pylist()))
 
 
-def _assemble(common: Broadcast, id_type: str, doc_ids: pa.Array, packed: pa.Array, rare: pa.Array) -> Iterator[tuple]:
+def _assemble(common: pa.Table, id_type: str, packed: pa.Array, rare: pa.Array) -> pa.Array:
     """Look every chunk up among the common ones, and fill the positions that are left with the rare ids in order."""
     chunks = _chunks(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
-    rows = pc.index_in(chunks.values, common.value["chunk"])
-    rare_rows = len(common.value) + np.arange(rows.null_count, dtype=np.int32)
-    table = pa.concat_arrays([*common.value["ids"].chunks, rare.flatten()])
+    rows = pc.index_in(chunks.values, common["chunk"])
+    rare_rows = len(common) + np.arange(rows.null_count, dtype=np.int32)
+    table = pa.concat_arrays([*common["ids"].chunks, rare.flatten()])
     by_chunk = table.take(pc.replace_with_mask(rows, rows.is_null(), rare_rows))
     by_text = pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, by_chunk), b"")
-    yield doc_ids, [np.frombuffer(ids, id_type).astype(np.int32) for ids in by_text.to_pylist()]
+    return pa.array([np.frombuffer(ids, id_type) for ids in by_text.to_pylist()]).cast(pa.list_(pa.int32()))

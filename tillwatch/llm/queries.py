@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import pieces
-from tillwatch.llm.batches import per_slice
+from tillwatch.llm.batches import slices
 from tillwatch.llm.crf import ChainModel
 from tillwatch.llm.exact_copies import exact_groups, lower_ascii
 from tillwatch.llm.line_templates import drop_template_lines
@@ -143,10 +143,10 @@ def tokenised(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame
     The model is ``PIECE_MODEL`` in ``tokenizer_folder``, by default the environment's ``TOKENIZER_DIR``.
     """
     model = pieces.load_model(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return pieces.decode(pieces.encode(docs, model), model).select(
+    return pieces.encode(docs, model, decoded=pieces.decoder(docs.sparkSession, model), digest=_digests_of_ids).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        per_slice(_digests_of_ids, "string", "ids").alias("ids_sha256"),
+        F.col("digest").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
@@ -154,8 +154,8 @@ def tokenised(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame
 
 def _digests_of_ids(lists: pa.Array) -> list[str]:
     """The SHA-256 of each list's decimal numbers, joined by commas."""
-    written = pc.binary_join(lists.cast(pa.list_(pa.string())), ",")
-    return [hashlib.sha256(line.as_buffer()).hexdigest() for line in written]
+    written = (pc.binary_join(pa.concat_arrays([part]).cast(pa.list_(pa.string())), ",") for part in slices(lists))
+    return [hashlib.sha256(line.as_buffer()).hexdigest() for lines in written for line in lines]
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
