@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import frame, prose, read_rows
 from tests.support import assert_same_rows
+from tillwatch.llm import pieces
 from tillwatch.llm.pieces import chunk_table, decode, encode, load_model
 from tillwatch.llm.queries import PIECE_MODEL, token_digests
 
@@ -42,6 +43,12 @@ def test_odd_texts_match_the_library_however_the_table_is_split(spark, model, br
         assert row.decoded == (text or "").replace("▁", " ")
 
 
+def test_texts_that_compress_well_are_unpacked_a_few_at_a_time(spark, model, monkeypatch):
+    monkeypatch.setattr(pieces, "_SLICE_BYTES", 1000)
+    for texts in (["la " * (50 * number) for number in range(20)], ["", ""]):
+        assert_same_rows(encode(frame(spark, enumerate(texts)), model), enumerate(model.encode(texts)))
+
+
 def test_the_table_holds_each_chunk_once(spark, model):
     table = chunk_table(frame(spark, [(1, "to be\nor  be"), (2, "be"), (3, None)]), model)
     assert_same_rows(table.select("chunk", "uses"), [(b" to", 1), (b" be", 2), (b"\nor", 1), (b"  be", 1)])

@@ -71,9 +71,10 @@ def encode(
     rare_ids = materialize(lookup_join(wanted, others, ["chunk"]).groupBy(*KEY).agg(in_order.alias("rare_ids")))
     id_type = _id_type(model)
 
-    def finish(doc_ids: pa.Array, *chunk_columns: pa.Array) -> Iterator[tuple]:
-        ids = _assemble(common.value, id_type, *chunk_columns)
-        yield doc_ids, ids, *(derive(ids) for derive in derived.values())
+    def finish(doc_ids: pa.Array, texts: pa.Array, rare: pa.Array) -> Iterator[tuple]:
+        for rows in _by_unpacked_size(texts):
+            ids = _assemble(common.value, id_type, texts.take(rows), rare.take(rows))
+            yield doc_ids.take(rows), ids, *(derive(ids) for derive in derived.values())
 
     packed = map_slices(docs, _pack, "doc_id long, text_hash long, packed binary")
     joined = lookup_join(packed, rare_ids, KEY, "left").select("doc_id", "packed", "rare_ids")
@@ -164,6 +165,12 @@ def _pack(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator
     yield doc_ids, text_hashes, list(map(zstandard.ZstdCompressor().compress, texts.to_pylist()))
 
 
+def _by_unpacked_size(packed: pa.Array) -> list[np.ndarray]:
+    """The row numbers in groups of about a slice of text, however well that was compressed."""
+    so_far = np.cumsum(list(map(zstandard.frame_content_size, packed.to_pylist())))
+    return np.split(np.arange(len(packed)), np.flatnonzero(np.diff(so_far // _SLICE_BYTES)) + 1)
+
+
 def _assemble(common: pa.Table, id_type: str, packed: pa.Array, rare: pa.Array) -> pa.Array:
     """Look every chunk up among the common ones, and fill the positions that are left with the rare ids in order."""
     chunks = _chunks(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
