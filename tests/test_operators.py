@@ -137,7 +137,7 @@ def test_members_of_every_set_do_not_make_all_pairs(spark):
     assert_same_rows(nearest, [(0, 3, sets - 1), (1, 3, sets - 1), (2, 3, 2)])
 
 
-def test_thirty_independent_guests_beside_ordinary_members_make_few_pairs(spark):
+def test_thirty_independent_guests_beside_ordinary_members_let_few_pairs_out_of_the_joins(spark):
     def pairs(sets: int) -> int:
         guests = "filter(sequence(-30, -1), guest -> pmod(xxhash64(id, guest), 10) < 3)"
         rows = spark.range(sets).selectExpr("id AS set_id", f"explode(concat({guests}, sequence(id, id + 12))) member")
