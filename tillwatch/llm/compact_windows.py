@@ -12,13 +12,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from tillwatch.llm.batches import slices
+from tillwatch.llm.shingles import permuted, shingle_hashes
 from tillwatch.llm.stretches import new_stretches
 
-# Odd multipliers: 2 ** 64 and 2 ** 32 over the golden ratio, and what undoes the second.
-_ODD = 0x9E3779B97F4A7C15
+# An odd multiplier, 2 ** 32 over the golden ratio, and what undoes it.
 _SCRAMBLE = 0x9E3779B9
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 32)
 _LOW_HALF = (1 << 32) - 1
@@ -33,8 +32,8 @@ def compact_windows(shingle_words: int, width: int, hashes: int, docs: pa.Table)
     """
 
     def windows(doc_ids: pa.Array, texts: pa.Array) -> Iterator[np.ndarray]:
-        by_doc = [shingle_hashes(whole, shingle_words) for whole in texts.to_pylist()]
-        shingles, forest = np.concatenate(by_doc), CartesianForest(np.array(list(map(len, by_doc))))
+        shingles, lengths = shingle_hashes(texts.to_pylist(), shingle_words)
+        forest = CartesianForest(lengths)
         for hash_no in range(hashes):
             values = permuted(shingles, hash_no)
             doc, low, pivot, high = forest.nodes(values, width)
@@ -63,21 +62,6 @@ def intersections(hashes: int, min_shared: int, windows: np.ndarray) -> np.ndarr
     return stretches
 
 
-def shingle_hashes(whole: bytes, shingle_words: int) -> np.ndarray:
-    """A hash of each run of ``shingle_words`` words, with A to Z lower-cased."""
-    words = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, whole.lower().split())), "<u8")
-    shingles = np.zeros(max(len(words) - shingle_words + 1, 0), np.uint64)
-    for offset in range(shingle_words):
-        shingles = shingles * _ODD + words[offset : offset + len(shingles)]
-    return shingles
-
-
-def permuted(shingles: np.ndarray, hash_no: int) -> np.ndarray:
-    """The shingles' values under one of the hash functions."""
-    mixed = (shingles ^ np.uint64(xxhash.xxh3_64_intdigest(b"", hash_no))) * _ODD
-    return (mixed ^ mixed >> 32) * _ODD
-
-
 class CartesianForest:
     """The trees of sequences of the given lengths, which lie one after the other and grow level by level.
 

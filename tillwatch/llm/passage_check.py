@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_slices, per_slice
-from tillwatch.llm.compact_windows import permuted, shingle_hashes
 from tillwatch.llm.documents import KEY, key_columns, text_bytes
+from tillwatch.llm.shingles import permuted, shingle_hashes
 from tillwatch.operators.joins import lookup_join
 
+SOURCE_KEY = ("source_id", "source_hash")
 # A candidate's starts begin within a span of this length, and reach at most a passage's width beyond it.
 CANDIDATE_SPAN = 512
 
@@ -32,9 +33,9 @@ def shingle_pages(docs: DataFrame, shingle_words: int, width: int) -> DataFrame:
     """Each document's ``KEY``, and by ``page`` its packed ``shingles``."""
 
     def pages(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
+        hashes, lengths = shingle_hashes(texts.to_pylist(), shingle_words)
         rows, numbers, contents = [], [], []
-        for row, whole in enumerate(texts.to_pylist()):
-            shingles = (shingle_hashes(whole, shingle_words) >> 32).astype(_SHINGLE)
+        for row, shingles in enumerate(np.split((hashes >> 32).astype(_SHINGLE), np.cumsum(lengths)[:-1])):
             for start in range(0, len(shingles) + 1, _PAGE):
                 rows.append(row)
                 numbers.append(start // _PAGE)
@@ -61,11 +62,11 @@ def check_candidates(candidates: DataFrame, pages: DataFrame, width: int, simila
     first, shift, end = F.col("first"), F.col("shift"), F.col("last") + width
     their_first = F.greatest(first + shift, F.lit(0))
     their_end = F.when(F.col("doc_id") == F.col("source_id"), their_first).otherwise(end + shift)
-    sources = pages.select(F.col("doc_id").alias("source_id"), "page", "shingles")
+    sources = pages.withColumnsRenamed(dict(zip(KEY, SOURCE_KEY)))
     pairs = with_shingles(candidates, pages, "doc_id", first, end, "own")
     pairs = with_shingles(pairs, sources, "source_id", their_first, their_end, "theirs")
     check = per_slice(partial(_check, width, similarity), _CHECK, "own", "theirs", first, their_first - first - shift)
-    return pairs.select(*KEY, "source_id", "shift", check.alias("check")).select(*KEY, "source_id", "shift", "check.*")
+    return pairs.withColumn("check", check).select(*KEY, *SOURCE_KEY, "shift", "check.*")
 
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:

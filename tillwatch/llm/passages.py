@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import per_row
 from tillwatch.llm.compact_windows import compact_windows, intersections
 from tillwatch.llm.documents import KEY, annotate, identified, key_columns, text_bytes
-from tillwatch.llm.passage_check import CANDIDATE_SPAN, check_candidates, shingle_pages
+from tillwatch.llm.passage_check import CANDIDATE_SPAN, SOURCE_KEY, check_candidates, shingle_pages
+from tillwatch.llm.shingles import word_spans
 from tillwatch.llm.stretches import PACKS, new_stretches, packed, shared_stretches, unpacked
+from tillwatch.operators.joins import stack_rows
 from tillwatch.storage.scratch import materialize
 
 _CANDIDATES = "doc_id long, source_id long, shift int, first int, last int"
@@ -38,7 +40,7 @@ def repeated_passages(
     min_shared: int = 2,
     shard_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Where a document repeats one with a smaller id: ``KEY``, ``start``, ``end``, ``source_id``, ``source_start``.
+    """Where a document repeats one of smaller id: ``KEY``, ``start``, ``end``, ``SOURCE_KEY`` and ``source_start``.
 
     A passage of ``passage_words`` words repeats another if their sets of shingles, with A to Z lower-cased,
     have at least the given Jaccard ``similarity``. Consecutive such passages make one row, trimmed to the
@@ -69,22 +71,28 @@ def repeated_passages(
     pages = materialize(shingle_pages(docs.join(involved, "doc_id", "left_semi").distinct(), shingle_words, width))
     checked = materialize(check_candidates(candidates, pages, width, similarity))
     misses = checked.where(F.size("missed") > 0).select(shard, "doc_id", "missed", "digests")
-    verbatim = shared_stretches(misses, shards, _by_digest, _aligned, _CANDIDATES)
+    verbatim = shared_stretches(misses, shards, partial(_by_digest, width), _aligned, _CANDIDATES)
+    verbatim = materialize(verbatim.where("doc_id != source_id"))
     checked = checked.union(check_candidates(verbatim, pages, width, similarity))
-    matches = checked.select(*KEY, "source_id", "shift", F.inline_outer("matches")).dropna()
-    return _joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1))
+    matches = checked.select(*KEY, *SOURCE_KEY, "shift", F.inline_outer("matches")).dropna()
+    return materialize(_joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1)))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut the ``repeated_passages`` out of each ``text``, and add ``cut_spans``, their code points in the old one.
 
-    Passages that overlap or touch are cut as one, and the white space around a cut stays. Every row stays, a
-    null text as null. Other columns are kept, but for one named ``cut_spans``.
+    Passages that overlap or touch are cut as one, and the white space around a cut stays. ``is_source`` marks the
+    documents that later ones repeat. Every row stays, a null text as null. Other columns are kept unless they
+    have one of the two new names.
     """
-    by_doc = passages.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("ranges"))
+    repeats = passages.select(*KEY, F.array("start", "end").alias("range"))
+    roles = stack_rows(repeats, passages.select(*SOURCE_KEY).toDF(*KEY))
+    by_doc = roles.groupBy(*KEY).agg(
+        F.sort_array(F.collect_set("range")).alias("ranges"), F.bool_or(F.isnull("range")).alias("is_source")
+    )
     cut = per_row(_cut, _CUT, F.make_valid_utf8("doc.text"), "ranges")
-    packed = annotate(docs, by_doc, key_columns(), {"cut_spans": cut})
-    return packed.withColumns({"text": F.col("cut_spans.text"), "cut_spans": F.col("cut_spans.spans")})
+    marked = annotate(docs, by_doc, key_columns(), {"cut_spans": cut, "is_source": F.col("is_source").eqNullSafe(True)})
+    return marked.withColumns({"text": F.col("cut_spans.text"), "cut_spans": F.col("cut_spans.spans")})
 
 
 def _aligned(stretches: np.ndarray) -> list[pa.ChunkedArray]:
@@ -98,16 +106,19 @@ def _aligned(stretches: np.ndarray) -> list[pa.ChunkedArray]:
     return united.select(["doc_id", "source_id", "shift", "first_min", "last_max"]).columns
 
 
-def _by_digest(misses: pa.Table) -> np.ndarray:
+def _by_digest(width: int, misses: pa.Table) -> np.ndarray:
+    """A stretch for each passage. Of equal ones that start within a width, the outer two cover those between."""
     doc_ids = misses["doc_id"].to_numpy().repeat(pc.list_value_length(misses["missed"]))
     starts, digests = (pc.list_flatten(misses[name]).to_numpy() for name in ("missed", "digests"))
     stretches = new_stretches(key=digests, doc_id=doc_ids, pivot=starts, first=starts, last=starts)
-    return stretches.take(np.lexsort((digests, starts, doc_ids)))
+    stretches = stretches.take(np.lexsort((starts, digests, doc_ids)))
+    changes = np.diff([stretches["doc_id"], stretches["key"], stretches["first"] // width]).any(axis=0)
+    return stretches.compress(np.append(True, changes) | np.append(changes, True))
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:
     """Unite the overlapping pieces that a document has from one place in one source."""
-    alignment = [*KEY, "source_id", "shift"]
+    alignment = [*KEY, *SOURCE_KEY, "shift"]
     in_order = Window.partitionBy(*alignment).orderBy("start")
     earlier_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -115,7 +126,7 @@ def _joined_up(pieces: DataFrame) -> DataFrame:
         .withColumn("passage_no", F.count_if("opens").over(in_order))
         .groupBy(*alignment, "passage_no")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("similarity").alias("similarity"))
-        .selectExpr(*KEY, "start", "end", "source_id", "start + shift AS source_start", "similarity")
+        .selectExpr(*KEY, "start", "end", *SOURCE_KEY, "start + shift AS source_start", "similarity")
     )
 
 
@@ -129,9 +140,7 @@ def _cut(whole: str | None, ranges: list[list[int]] | None) -> tuple:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    codes = np.frombuffer(whole.encode("utf-32-le"), "<u4")
-    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
-    words = np.flatnonzero(np.diff(is_space, prepend=True, append=True)).reshape(-1, 2)
+    words = word_spans(np.frombuffer(whole.encode("utf-32-le"), "<u4"))
     spans = [(words[start, 0], words[end - 1, 1]) for start, end in merged]
     edges = [0, *(edge for span in spans for edge in span), len(whole)]
     return "".join(whole[start:end] for start, end in zip(edges[::2], edges[1::2])), spans

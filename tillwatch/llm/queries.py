@@ -22,7 +22,6 @@ from tillwatch.llm.secret_scan import NOVEL, PATTERN_KINDS, scan_secrets
 from tillwatch.llm.simhash import simhash_groups
 from tillwatch.llm.url_filter import ALLOW, BLOCK, judge_urls
 from tillwatch.sources.snapshot import table_path
-from tillwatch.storage.scratch import materialize
 
 URL_RULES = (
     ("org", "/", ALLOW),
@@ -94,13 +93,10 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
     ``shares_passage`` is also true for the earliest document, which keeps the passage.
     """
-    docs = read_corpus(spark, folder).select("doc_id", "text")
-    passages = materialize(repeated_passages(docs))
-    sharing = passages.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"), F.lit(True).alias("shares"))
-    spans = F.col("cut_spans")
-    return cut_passages(docs.join(sharing.distinct(), "doc_id", "left"), passages).select(
+    docs, spans = read_corpus(spark, folder), F.col("cut_spans")
+    return cut_passages(docs, repeated_passages(docs)).select(
         "doc_id",
-        F.isnotnull("shares").alias("shares_passage"),
+        (F.col("is_source") | (F.size(spans) > 0)).alias("shares_passage"),
         F.size(spans).cast("long").alias("n_removed"),
         F.aggregate(spans, F.lit(0).cast("long"), lambda cut, span: cut + span.end - span.start).alias("removed_chars"),
         F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
