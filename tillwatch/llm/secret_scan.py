@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import map_slices, per_slice
 from tillwatch.llm.documents import text_bytes, valid_text
+from tillwatch.storage.scratch import materialize
 
 # Kind, pattern, and the least length of its group ``value``. Shorter matches are consumed but not reported.
 _PATTERNS = (
@@ -87,8 +88,13 @@ def identifier_dictionary(docs: DataFrame, words: int) -> bytes:
         yield list(uses), list(uses.values())
 
     counts = map_slices(docs.select(text_bytes()), count_parts, "part string, uses long")
-    totals = counts.groupBy("part").agg(F.sum("uses").alias("uses"))
-    commonest = totals.orderBy(F.desc("uses"), "part").limit(words).select("part").toArrow()["part"].to_pylist()
+    totals = materialize(counts.groupBy("part").agg(F.sum("uses").alias("uses")))
+    # A histogram tells how common a part must be, so that not every partition sends its own best ones.
+    grade = F.floor(F.log2("uses"))
+    sizes = dict(totals.groupBy(grade).count().collect())
+    enough = (least for least in sizes if sum(size for other, size in sizes.items() if other >= least) >= words)
+    contenders = totals.where(grade >= max(enough, default=0))
+    commonest = contenders.orderBy(F.desc("uses"), "part").limit(words).toArrow()["part"].to_pylist()
     return " ".join([*reversed(commonest), _CODE_WORDS]).encode()
 
 
