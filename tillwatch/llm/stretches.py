@@ -2,11 +2,17 @@
 
 A stretch says that the passages of a document that start at ``first`` to ``last`` have a ``key``, which comes
 from the shingle at ``pivot``. Documents are dealt to shards, and stretches cross a shuffle in packs, one for
-each destination. A shard sends only one stretch per key to that key's bucket and keeps the rest for itself, so
-a key that a third of all documents share is no larger there than any other that is in every shard.
+each destination.
+
+Shards form teams, teams form larger ones, and each team shares out its keys among as many places as it has
+shards. A place sends one stretch per key up to the next level and keeps the rest until the answer comes down.
+So it exchanges packs with at most ``_FAN_OUT`` others and gets at most that many stretches of one key, even of
+a key that a third of all documents share.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,9 @@ STRETCH = np.dtype(
 )
 PACKS = "shard int, pack binary"
 
+# Leaves some tens of stretches in a pack. With shards of 8 MiB, one level covers 32 GiB and two cover 128 TiB.
+_FAN_OUT = 4096
+
 
 def new_stretches(**fields: np.ndarray | int) -> np.ndarray:
     stretches = np.zeros(len(fields["key"]), STRETCH)
@@ -42,31 +51,40 @@ def shared_stretches(
 
     ``find`` must not depend on the order of the rows, so that a repeated task deals its stretches alike.
     """
+    team_sizes = _team_sizes(shards)
+    top, places = len(team_sizes) - 1, team_sizes[-1]
+
+    def address(level: int, stretches: np.ndarray) -> np.ndarray:
+        size = team_sizes[level]
+        return level * places + stretches["shard"] // size * size + stretches["key"] % size
+
+    def ask(level: int, stretches: np.ndarray) -> tuple:
+        stretches, is_first = _with_earliest(stretches)
+        return packed(stretches, np.where(is_first, address(level + 1, stretches), address(level, stretches)))
+
+    def answer(level: int, stretches: np.ndarray) -> tuple:
+        shared = _shared(stretches)
+        return packed(shared, address(level - 1, shared))
 
-    def ask(shard: int, table: pa.Table) -> tuple:
+    def begin(shard: int, table: pa.Table) -> tuple:
         found = find(table)
         found["source_id"], found["anchor"], found["shard"] = found["doc_id"], found["pivot"], shard
-        found, is_first = _with_earliest(found)
-        return packed(found, np.where(is_first, found["key"] % shards, -1 - shard))
+        return ask(0, found)
 
-    def answer(bucket: int, table: pa.Table) -> tuple:
-        if bucket < 0:
-            return [-1 - bucket] * len(table), table["pack"].to_pylist()
-        asked, _ = _with_earliest(unpacked(table))
-        return packed(asked.compress(asked["is_shared"]))
+    def take_turn(move: Callable[[int, np.ndarray], tuple], level: int, place: int, table: pa.Table) -> Sequence:
+        return move(level, unpacked(table)) if place // places == level else table.columns
 
-    def conclude(_: int, table: pa.Table) -> Sequence:
-        known, _ = _with_earliest(unpacked(table))
-        return finish(known.compress(known["is_shared"]))
-
-    answers = map_groups(map_groups(rows, "shard", ask, PACKS), "shard", answer, PACKS)
-    return map_groups(answers, "shard", conclude, schema)
+    packs = map_groups(rows, "shard", begin, PACKS)
+    for move, levels in ((ask, range(1, top)), (answer, range(top, 0, -1))):
+        for level in levels:
+            packs = map_groups(packs, "shard", partial(take_turn, move, level), PACKS)
+    return map_groups(packs, "shard", lambda _, table: finish(_shared(unpacked(table))), schema)
 
 
 def packed(stretches: np.ndarray, destinations: np.ndarray | None = None) -> tuple[np.ndarray, list[bytes]]:
     """The columns of ``PACKS``; by default a stretch goes to its own shard. Like bytes are stored together."""
     destinations = stretches["shard"] if destinations is None else destinations
-    order = np.argsort(destinations)
+    order = np.argsort(destinations, kind="stable")
     numbers, starts = np.unique(destinations[order], return_index=True)
     octets = stretches.take(order).view(np.uint8).reshape(-1, STRETCH.itemsize)
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -80,9 +98,21 @@ def unpacked(table: pa.Table) -> np.ndarray:
     return np.concatenate(octets).view(STRETCH)
 
 
+def _team_sizes(shards: int) -> list[int]:
+    """The number of shards in a team at each level, from a single one to all of them."""
+    levels = next(levels for levels in count(1) if _FAN_OUT**levels >= shards)
+    members = next(members for members in count(1) if members**levels >= shards)
+    return [members**level for level in range(levels + 1)]
+
+
+def _shared(stretches: np.ndarray) -> np.ndarray:
+    known, _ = _with_earliest(stretches)
+    return known.compress(known["is_shared"])
+
+
 def _with_earliest(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stretches by key, each knowing what any other of its key knew; and which are the first of their key."""
-    stretches = stretches.take(np.argsort(stretches["key"]))
+    stretches = stretches.take(np.argsort(stretches["key"], kind="stable"))
     is_first = np.diff(stretches["key"], prepend=~stretches["key"][:1]) != 0
     starts, group = np.flatnonzero(is_first), np.cumsum(is_first) - 1
     source_ids = np.minimum.reduceat(stretches["source_id"], starts)[group]
