@@ -3,11 +3,12 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import frame, prose, read_rows
 from tests.support import assert_same_rows
-from tillwatch.llm import pieces
+from tillwatch.llm import pieces, varints
 from tillwatch.llm.pieces import chunk_table, decode, encode, load_model
 from tillwatch.llm.queries import PIECE_MODEL, token_digests
 
@@ -44,11 +45,20 @@ def test_odd_texts_match_the_library_however_the_table_is_split(spark, model, br
 
 
 def test_texts_that_compress_well_are_unpacked_a_few_at_a_time(spark, model, monkeypatch):
-    monkeypatch.setattr(pieces, "_SLICE_BYTES", 1000)
+    monkeypatch.setattr(pieces, "SLICE_BYTES", 1000)
     for texts in (["la " * (50 * number) for number in range(20)], ["", ""]):
         assert_same_rows(encode(frame(spark, enumerate(texts)), model), enumerate(model.encode(texts)))
 
 
+@pytest.mark.parametrize(
+    ("lists", "sizes"),
+    [([], []), ([[], []], [0, 0]), ([[0]], [1]), ([[0, 127], [], [128, 16383], [16384, 2**31 - 1]], [2, 0, 4, 8])],
+)
+def test_ranks_take_a_byte_for_every_seven_bits_and_come_back(lists, sizes):
+    packed = varints.pack(pa.array(lists, pa.list_(pa.int32())))
+    assert list(map(len, packed.to_pylist())) == sizes and varints.unpack(packed).to_pylist() == lists
+
+
 def test_the_table_holds_each_chunk_once(spark, model):
     table = chunk_table(frame(spark, [(1, "to be\nor  be"), (2, "be"), (3, None)]), model)
     assert_same_rows(table.select("chunk", "uses"), [(b" to", 1), (b" be", 2), (b"\nor", 1), (b"  be", 1)])

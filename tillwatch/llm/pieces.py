@@ -13,13 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillwatch.llm.batches import BATCH_BYTES, map_slices, per_slice
+from tillwatch.llm import varints
+from tillwatch.llm.batches import BATCH_BYTES, SLICE_BYTES, map_slices, per_slice
 from tillwatch.llm.documents import KEY, key_columns, text_bytes
 from tillwatch.operators.joins import lookup_join
 from tillwatch.storage.scratch import materialize
@@ -33,7 +33,7 @@ _PROBE = "  A ﬁne\tday,\n\n① is   not▁here \n ǅ\U000e0041\U000e0042 "
 # What a common chunk takes in a worker beside its bytes and ids: offsets, and a place in a hash table.
 _ENTRY_BYTES = 48
 # That hash table is built for each slice, so the slices are whole batches.
-_SLICE_BYTES = 2 * BATCH_BYTES
+_LOOKUP_BYTES = 2 * BATCH_BYTES
 
 
 def load_model(path: str | Path) -> SentencePieceProcessor:
@@ -66,20 +66,21 @@ def encode(
     common = docs.sparkSession.sparkContext.broadcast(common)
 
     places = "doc_id long, text_hash long, place int, chunk binary"
-    wanted = map_slices(docs, partial(_rare_chunks, common), places, _SLICE_BYTES)
+    wanted = map_slices(docs, partial(_rare_chunks, common), places, _LOOKUP_BYTES)
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     rare_ids = materialize(lookup_join(wanted, others, ["chunk"]).groupBy(*KEY).agg(in_order.alias("rare_ids")))
     id_type = _id_type(model)
 
-    def finish(doc_ids: pa.Array, texts: pa.Array, rare: pa.Array) -> Iterator[tuple]:
-        for rows in _by_unpacked_size(texts):
-            ids = _assemble(common.value, id_type, texts.take(rows), rare.take(rows))
+    def finish(doc_ids: pa.Array, sizes: pa.Array, ranks: pa.Array, rare: pa.Array) -> Iterator[tuple]:
+        for rows in _by_text_size(sizes):
+            ids = _assemble(common.value, id_type, varints.unpack(ranks.take(rows)), rare.take(rows))
             yield doc_ids.take(rows), ids, *(derive(ids) for derive in derived.values())
 
-    packed = map_slices(docs, _pack, "doc_id long, text_hash long, packed binary")
-    joined = lookup_join(packed, rare_ids, KEY, "left").select("doc_id", "packed", "rare_ids")
+    outline = "doc_id long, text_hash long, size long, ranks binary"
+    ranked = map_slices(docs, partial(_ranked, common), outline, _LOOKUP_BYTES)
+    joined = lookup_join(ranked, rare_ids, KEY, "left").select("doc_id", "size", "ranks", "rare_ids")
     schema = ", ".join(["doc_id long, ids array<int>", *(f"{name} string" for name in derived)])
-    return map_slices(joined, finish, schema, BATCH_BYTES)
+    return map_slices(joined, finish, schema)
 
 
 def decode(encoded: DataFrame, model: SentencePieceProcessor) -> DataFrame:
@@ -108,7 +109,7 @@ def chunk_table(docs: DataFrame, model: SentencePieceProcessor) -> DataFrame:
     def count(texts: pa.Array) -> Iterator[tuple]:
         yield _chunks(texts.to_pylist()).flatten().value_counts().flatten()
 
-    counted = map_slices(docs.select(F.col("text").cast("binary")), count, "chunk binary, uses long", _SLICE_BYTES)
+    counted = map_slices(docs.select(F.col("text").cast("binary")), count, "chunk binary, uses long", _LOOKUP_BYTES)
     ids = per_slice(lambda chunks: _segment(shared.value, chunks), "binary", "chunk")
     return counted.groupBy("chunk").agg(F.sum("uses").alias("uses")).withColumn("ids", ids)
 
@@ -140,7 +141,7 @@ def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> list[bytes]:
 
 
 def _split_by_use(table: DataFrame, max_bytes: int) -> tuple[pa.Table, DataFrame]:
-    """The most used chunks that fit into ``max_bytes``, collected, and the rest of the table."""
+    """The most used chunks that fit into ``max_bytes``, collected in order of use, and the rest of the table."""
     grade = F.floor(8 * F.log2("uses"))
     size = F.sum(F.length("chunk") + F.length("ids") + _ENTRY_BYTES)
     is_common, total = F.lit(False), 0
@@ -148,7 +149,8 @@ def _split_by_use(table: DataFrame, max_bytes: int) -> tuple[pa.Table, DataFrame
         total += grade_bytes
         if total <= max_bytes:
             is_common = grade >= value
-    return table.where(is_common).drop("uses").toArrow().combine_chunks(), table.where(~is_common).drop("uses")
+    common = table.where(is_common).toArrow().sort_by([("uses", "descending")])
+    return common.drop_columns("uses").combine_chunks(), table.where(~is_common).drop("uses")
 
 
 def _rare_chunks(common: Broadcast, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
@@ -160,23 +162,22 @@ def _rare_chunks(common: Broadcast, doc_ids: pa.Array, text_hashes: pa.Array, te
     yield doc_ids.take(rows), text_hashes.take(rows), places, chunks.values.filter(is_rare)
 
 
-def _pack(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
-    """Texts are compressed for their one shuffle, which makes it a third smaller than Spark's default codec."""
-    yield doc_ids, text_hashes, list(map(zstandard.ZstdCompressor().compress, texts.to_pylist()))
+def _ranked(common: Broadcast, doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array) -> Iterator[tuple]:
+    """What is shuffled in place of a text: its size, and each chunk's rank among the common ones, or 0."""
+    chunks = _chunks(texts.to_pylist())
+    ranks = pc.index_in(chunks.values, common.value["chunk"]).fill_null(-1).to_numpy() + 1
+    yield doc_ids, text_hashes, pc.binary_length(texts), varints.pack(pa.ListArray.from_arrays(chunks.offsets, ranks))
 
 
-def _by_unpacked_size(packed: pa.Array) -> list[np.ndarray]:
-    """The row numbers in groups of about a slice of text, however well that was compressed."""
-    so_far = np.cumsum(list(map(zstandard.frame_content_size, packed.to_pylist())))
-    return np.split(np.arange(len(packed)), np.flatnonzero(np.diff(so_far // _SLICE_BYTES)) + 1)
+def _by_text_size(sizes: pa.Array) -> list[np.ndarray]:
+    """The row numbers in groups of about a slice of text, however few ranks stand for it."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy()) // SLICE_BYTES)) + 1)
 
 
-def _assemble(common: pa.Table, id_type: str, packed: pa.Array, rare: pa.Array) -> pa.Array:
-    """Look every chunk up among the common ones, and fill the positions that are left with the rare ids in order."""
-    chunks = _chunks(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
-    rows = pc.index_in(chunks.values, common["chunk"])
-    rare_rows = len(common) + np.arange(rows.null_count, dtype=np.int32)
+def _assemble(common: pa.Table, id_type: str, ranks: pa.ListArray, rare: pa.Array) -> pa.Array:
+    """Take the ids of the common chunks by rank, and fill the positions that are left with the rare ids in order."""
+    rows = ranks.values.to_numpy() - 1
     table = pa.concat_arrays([*common["ids"].chunks, rare.flatten()])
-    by_chunk = table.take(pc.replace_with_mask(rows, rows.is_null(), rare_rows))
-    by_text = pc.binary_join(pa.ListArray.from_arrays(chunks.offsets, by_chunk), b"")
+    rows[rows < 0] = np.arange(len(common), len(table))
+    by_text = pc.binary_join(pa.ListArray.from_arrays(ranks.offsets, table.take(rows)), b"")
     return pa.array([np.frombuffer(ids, id_type) for ids in by_text.to_pylist()]).cast(pa.list_(pa.int32()))
