@@ -25,7 +25,8 @@ CANDIDATE_SPAN = 512
 _PAGE = 1 << 14
 _SHINGLE = np.dtype("<u4")
 _CHECK = """struct<
-    matches: array<struct<start: int, end: int, similarity: double>>, missed: array<int>, digests: array<long>
+    matches: array<struct<start: int, end: int, similarity: double>>, missed: array<int>, digests: array<long>,
+    tried: array<int>, verified: array<int>, copied: array<int>
 >"""
 
 
@@ -51,6 +52,9 @@ def check_candidates(candidates: DataFrame, pages: DataFrame, width: int, simila
 
     A match is a run of verified passages, from the first to the last shingle that the source has too, with
     their lowest similarity. In a document that is its own source all passages miss.
+
+    ``tried``, ``verified`` and ``copied`` list where runs of starts begin and end, in turn: of all passages, of
+    the similar ones, and of those with the very shingles of their source.
     """
 
     def with_shingles(rows: DataFrame, table: DataFrame, doc: str, start: Column, end: Column, name: str) -> DataFrame:
@@ -111,6 +115,9 @@ def _check(
         "missed": (missed, places[missed].astype(np.int32)),
         "digests": (missed, totals[missed + width] - totals[missed]),
     }
+    for name, chosen in (("tried", is_start), ("verified", verified), ("copied", verified & (scores == 1))):
+        edges = np.flatnonzero(np.diff(chosen, prepend=False))
+        columns[name] = (edges, places[edges].astype(np.int32))
     lists = [pa.ListArray.from_arrays(np.searchsorted(at, row_starts), values) for at, values in columns.values()]
     return pa.StructArray.from_arrays(lists, list(columns))
 

@@ -8,6 +8,8 @@
 4. Each candidate passage is verified by the Jaccard similarity of its shingles.
 5. Passages that fail against the earliest stretch may still repeat each other. They take steps 3 and 4 once
    more, with a digest of all their shingles as the key.
+6. Those still without a source may nearly repeat any later holder of their keys, whether that matched or not.
+   ``hidden_candidates`` finds these by an exact similarity join, and they take step 4.
 """
 
 from functools import partial
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import per_row
 from tillwatch.llm.compact_windows import compact_windows, intersections
 from tillwatch.llm.documents import KEY, annotate, identified, key_columns, text_bytes
+from tillwatch.llm.hidden_repeats import hidden_candidates
 from tillwatch.llm.passage_check import CANDIDATE_SPAN, SOURCE_KEY, check_candidates, shingle_pages
 from tillwatch.llm.shingles import word_spans
 from tillwatch.llm.stretches import PACKS, new_stretches, packed, shared_stretches, unpacked
@@ -73,7 +76,9 @@ def repeated_passages(
     misses = checked.where(F.size("missed") > 0).select(shard, "doc_id", "missed", "digests")
     verbatim = shared_stretches(misses, shards, partial(_by_digest, width), _aligned, _CANDIDATES)
     verbatim = materialize(verbatim.where("doc_id != source_id"))
-    checked = checked.union(check_candidates(verbatim, pages, width, similarity))
+    checked = checked.union(materialize(check_candidates(verbatim, pages, width, similarity)))
+    hidden = materialize(hidden_candidates(docs, checked, shards, shingle_words, width, similarity))
+    checked = checked.union(check_candidates(hidden, pages, width, similarity))
     matches = checked.select(*KEY, *SOURCE_KEY, "shift", F.inline_outer("matches")).dropna()
     return materialize(_joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1)))
 
