@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.support import frame, read_rows
+from tests.llm.support import frame, read_rows, write_table
 from tests.support import assert_same_rows, final_plan
 from tillwatch.llm.neighbours import nearest_neighbours, recall
 from tillwatch.llm.queries import embedding_neighbours
@@ -42,6 +42,17 @@ def test_the_sample_reaches_its_recall_with_exact_scores(spark, sample):
     assert recall(frame(spark, exact[::2], NEIGHBOURS), frame(spark, exact, NEIGHBOURS)) == 0.5
 
 
+def test_a_few_long_vectors_cost_no_neighbours(spark, tmp_path):
+    matrix = np.random.default_rng(3).normal(size=(4000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[[7, 1234, 2345]] *= 4
+    vectors = dict(enumerate(matrix.tolist()))
+    found = embedding_neighbours(spark, write_table(tmp_path, "embeddings", vectors.items(), VECTORS)).collect()
+    exact = brute_force(vectors, list(range(0, 4000, 20)), 20)
+    assert recall(frame(spark, found, NEIGHBOURS), frame(spark, exact, NEIGHBOURS)) == 1
+    assert sorted(map(tuple, found)) == exact
+
+
 def test_larger_factors_compare_fewer_rows():
     points = np.random.default_rng(2).normal(size=(8000, 6))
     points /= np.linalg.norm(points, axis=1, keepdims=True)

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with one vantage-point tree per shard.
+"""Nearest neighbours by inner product, with one vantage-point tree per shard.
 
 Vectors are dealt to shards and queries to blocks by a hash of their ids, so equal vectors spread evenly. Every
 block is searched in every shard's tree, and only a query's best rows from each task are shuffled.
@@ -24,16 +24,16 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     count: int = 20,
-    factor: float = 1.5,
+    factor: float = 1,
     shard_values: int = 1 << 20,
     leaf_rows: int = 128,
 ) -> DataFrame:
     """Each query's ``count`` best vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and the inner product ``score``.
 
     Both inputs have a ``vec_id`` and an ``embedding``. Scores are exact, in double precision; ties go to the
-    smaller id, and a query never finds its own id. With ``factor`` 1 the search is exact, and larger ones
-    prune more; ``recall`` tells what that costs. Every row is indexed. A shard or a block of queries holds
-    about ``shard_values`` numbers.
+    smaller id, and a query never finds its own id. With the default ``factor`` 1 the search is exact. Larger
+    ones prune more, and lose most neighbours if a few vectors are much longer than the rest; ``recall`` tells
+    what they cost. Every row is indexed. A shard or a block of queries holds about ``shard_values`` numbers.
 
     Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite component.
     Of rows that share an id the smallest vector counts. Vectors meet only queries of their own length. A query
