@@ -78,8 +78,11 @@ def test_a_rerun_without_pages_leaves_the_earlier_outputs_consistent(spark, fini
     output = shutil.copytree(finished_run, tmp_path / "output")
     before = {path: path.read_bytes() for path in output.rglob("*") if path.is_file()}
     assert daily_monitoring_report(spark, listing(tmp_path, *range(5, 40)), NOW, str(output)).isEmpty()
-    assert {path: path.read_bytes() for path in output.rglob("*") if path.is_file()} == before
-    assert caplog.text.count("(no_purchases)") == 35 and "earlier outputs of that day still stand" in caplog.text
+    (folder,) = (output / "empty_runs").iterdir()
+    assert {path: path.read_bytes() for path in output.rglob("*") if path.is_file() and path.parent != folder} == before
+    assert_same_rows(spark.read.parquet(str(folder)), [(at, at + 5, "no_purchases") for at in range(35)])
+    assert f"None of the 35 list entries makes a page; all are in {folder}" in caplog.text
+    assert "no_purchases" not in caplog.text and "earlier outputs of that day still stand" in caplog.text
 
 
 def test_a_rerun_after_a_stop_replaces_its_date_and_no_other(spark, example, tmp_path):

@@ -1,14 +1,16 @@
 """The scheduled run: from the source tables and the merchant list to the day's file and report pages.
 
-It keeps three things in its output folder::
+It keeps four things in its output folder::
 
     daily_merchant_metrics_<date>.csv    the metrics and names of the listed merchants, in list order
     report_pages/                        the formatted lines of their pages, by run date
     missing_merchants/                   the entries that got no page and why, by run date
+    empty_runs/<date>-<id>/              the entries of a rerun in which nobody got a page, and why
 """
 
 import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,9 +98,8 @@ def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, outpu
     listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
     without_page = entries.where(F.col("reason").isNotNull())
     if listed == missing and _has_outputs(spark, output, run_date):
-        # Stored beside the earlier run's pages these entries would contradict them, so they are only logged.
-        for entry in without_page.orderBy("list_position").select("merchant_id", "reason").toLocalIterator():
-            logger.warning("No data for merchant %d (%s)", *entry)
+        # Stored beside the earlier run's pages these entries would contradict them, so they are kept apart.
+        store_empty_run(without_page.select("list_position", "merchant_id", "reason"), missing, run_date, output)
         logger.warning("No listed merchant has data for %s; the earlier outputs of that day still stand", run_date)
         return None
     _report_missing(without_page, missing, run_date, output)
@@ -112,6 +113,14 @@ def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, outpu
     return records
 
 
+def store_empty_run(entries: DataFrame, count: int, run_date: date, output: str) -> None:
+    """Write the ``count`` entries of a run without pages to a new Parquet folder, apart from the day's outputs."""
+    if count:
+        path = f"{output}/empty_runs/{run_date}-{uuid4().hex}"
+        entries.write.parquet(path)
+        logger.warning("None of the %d list entries makes a page; all are in %s", count, path)
+
+
 def _has_outputs(spark: SparkSession, output: str, run_date: date) -> bool:
     has_file = Folder(spark, output).has(metrics_file_name(run_date))
     return has_file or report_pages_table(spark, output).has_partition(run_date)

@@ -1,11 +1,12 @@
 """One run from the live source to a report for every hand-kept merchant list.
 
-It keeps four things in its output folder::
+It keeps five things in its output folder::
 
     extracts/        the copies of the source that the reports were made from
     list_records/    each page's metrics and merchant name, by run date
     list_pages/      the formatted lines of the pages, by run date
     list_missing/    the entries that got no page and why, by run date
+    empty_runs/      the entries of runs without any page, in a folder for each run
 """
 
 import logging
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import run_date_of, run_time
 from tillwatch.functions.formatting import page_heading
-from tillwatch.jobs.daily_report import PAGE_SCHEMA, RECORD_SCHEMA
+from tillwatch.jobs.daily_report import PAGE_SCHEMA, RECORD_SCHEMA, store_empty_run
 from tillwatch.jobs.extract import extract_snapshot, latest_snapshot
 from tillwatch.plans.metrics.totals import health_rows
 from tillwatch.plans.report.grid import formatted_cells
@@ -58,7 +59,8 @@ def source_to_report_run(
     ``merchant_list_file``, and may be left out if the source has that table. Every entry whose merchant has a
     metrics row makes a page, a repeated one too.
 
-    Running a date again replaces its outputs. A run without any page only logs its entries and a warning.
+    Running a date again replaces its outputs. A run without any page leaves them alone: it stores its entries
+    in a folder of its own, and logs their number and its path.
     """
     as_of_ms, output = run_time(as_of_ms), output or scratch_folder(spark)
     run_date, stored, extracts = run_date_of(as_of_ms), ListReports(spark, output), f"{output}/extracts"
@@ -69,8 +71,7 @@ def source_to_report_run(
     listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
     without_page = entries.where(F.col("reason").isNotNull()).orderBy("file_id", "entry_no")
     if listed == missing:
-        for entry in without_page.select("file_id", "entry_no", "token", "reason").toLocalIterator():
-            logger.warning("List %d, entry %d: no page for %r (%s)", *entry)
+        store_empty_run(without_page.select("file_id", "entry_no", "token", "reason"), missing, run_date, output)
         logger.warning("No list has a page for %s, so the outputs of that day stay as they are", run_date)
         return spark.createDataFrame([], _LINE_SCHEMA)
 
