@@ -1,13 +1,17 @@
+import hashlib
 import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, prose, read_rows, sql_rows, write_table
-from tests.support import assert_same_rows, final_plan
+from tests.support import assert_same_rows, final_plan, plan_metrics, session_settings
+from tillwatch.llm import exact_copies
 from tillwatch.llm.digest_runs import merge_runs
-from tillwatch.llm.exact_copies import exact_groups
+from tillwatch.llm.exact_copies import exact_groups, lower_ascii
 from tillwatch.llm.queries import exact_copy_groups
+from tillwatch.storage.scratch import materialize
 
 
 def test_groups_match_their_sql(spark, sample, tmp_path):
@@ -44,3 +48,25 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark):
     expected = [(1, 1, 2, True), (1, 1, 1, True), (2, 1, 2, False), (3, 3, 1, True), (4, 4, 1, True)]
     assert_same_rows(groups.drop("text_sha256"), expected)
     assert exact_groups(frame(spark, [])).collect() == []
+
+
+def test_lower_casing_changes_no_other_byte_and_needs_no_python(spark):
+    # Made up for the test; the last two are deliberately not UTF-8.
+    texts = [b"", bytes(range(128)), "ÀÉÎ İK Σ 😀 AZ@[".encode(), b"A\xff\x80Z", bytes(range(256))]
+    rows = frame(spark, enumerate(texts), "doc_id long, text binary")
+    lowered = rows.select("doc_id", F.sha2(lower_ascii(F.col("text").cast("string")), 256))
+    assert_same_rows(lowered, [(n, hashlib.sha256(text.lower()).hexdigest()) for n, text in enumerate(texts)])
+    assert "Python" not in final_plan(lowered)
+
+
+def test_texts_without_a_copy_cross_no_shuffle(spark, tmp_path, monkeypatch):
+    def measuring(rows):
+        shuffled.extend(plan_metrics(rows, "Exchange", "shuffleBytesWritten"))
+        return materialize(rows)
+
+    texts, shuffled = [prose(n % 99, 2000) for n in range(100)], []
+    monkeypatch.setattr(exact_copies, "materialize", measuring)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        groups = measuring(exact_copy_groups(spark, write_table(tmp_path, "documents", enumerate(texts))))
+    assert_same_rows(groups.where("group_size > 1").select("doc_id", "keep_id"), [(0, 99), (99, 99)])
+    assert sum(shuffled) < sum(map(len, texts)) / 10

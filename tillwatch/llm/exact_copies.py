@@ -1,26 +1,29 @@
 """Group documents with equal texts, by two sweeps of the digest merge tree.
 
 The first sweep merges bare digests and finds those that repeat. Only their documents enter the second, with
-their texts, which are compared at every level. So no two texts are ever equal by their digests alone.
+their texts, which are compared at every level. So no group is ever formed by digests alone. Texts cross no
+other shuffle: a document finds the group of its text by that text's SHA-256.
 """
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import per_slice
 from tillwatch.llm.digest_runs import merge_runs
 from tillwatch.llm.documents import identified
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import key_sieve, lookup_join
 from tillwatch.storage.scratch import materialize
 
 
 def lower_ascii(texts: Column) -> Column:
-    """Lower-case A to Z and nothing else. On long texts this is many times faster than ``translate``."""
-    return per_slice(lambda values: pc.ascii_lower(values), "string", texts)
+    """Lower-case A to Z and leave every other byte as it is, without sending the texts to a Python worker."""
+    is_ascii = (F.length(texts) == F.octet_length(texts)) & F.is_valid_utf8(texts)
+    # Latin-1 has one character for each byte, so bytes that are not UTF-8 survive as well.
+    by_byte = F.translate(F.decode(texts.cast("binary"), "ISO-8859-1"), ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(texts)).otherwise(F.encode(by_byte, "ISO-8859-1").cast("string"))
 
 
 def exact_groups(
@@ -46,17 +49,20 @@ def exact_groups(
     sha256 = F.sha2("content", 256).alias("text_sha256")
     digest = F.shiftleft(F.xxhash64("content"), 64 - digest_bits).alias("digest")
 
-    digests = materialize(docs.select("doc_id", content).select("doc_id", digest, sha256).distinct())
+    text_key = ["digest", "text_sha256"]
+    digests = docs.select("doc_id", content).select("doc_id", digest, sha256)
+    digests = materialize(digests.groupBy("doc_id", *text_key).agg((F.count("*") - 1).alias("repeats")))
     bare = digests.withColumns({"content": F.lit(b""), "id": ranked("doc_id")})
     repeated = merge_runs(bare, fan_in).where("count > 1").select("digest")
-    suspect_ids = lookup_join(digests, repeated, ["digest"], "left_semi").select("doc_id")
-    suspects = lookup_join(docs, suspect_ids, ["doc_id"], "left_semi").select("doc_id", content)
-    suspects = materialize(suspects.distinct().select("*", digest, sha256, ranked("doc_id").alias("id")))
+    of_suspects = key_sieve(lookup_join(digests, repeated, ["digest"], "left_semi").select("doc_id"))
+    suspects = of_suspects(docs).select(content, ranked("doc_id").alias("id")).select("*", digest)
 
-    groups = merge_runs(suspects, fan_in).select("digest", "content", ranked("id").alias("keeper"), "count")
-    members = lookup_join(suspects, groups, ["digest", "content"]).select("doc_id", "text_sha256", "keeper", "count")
+    groups = merge_runs(suspects, fan_in).select("digest", sha256, ranked("id").alias("keeper"), "count")
+    # The tree counts rows, among them those that repeat a document under its own id.
+    repeats = digests.where("repeats > 0").groupBy(*text_key).agg(F.sum("repeats").alias("repeats"))
+    groups = groups.join(repeats, text_key, "left").withColumn("count", F.col("count") - F.zeroifnull("repeats"))
     keep_id = F.coalesce("keeper", "doc_id")
-    return digests.join(members, ["doc_id", "text_sha256"], "left").select(
+    return lookup_join(digests, materialize(groups.drop("repeats")), text_key, "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("count", F.lit(1)).alias("group_size"),

@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.distinct import pack_ids
+from tillwatch.storage.scratch import materialize
+
 # The most distinct keys that are broadcast, and only after they have been counted: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# At 64 bits to a row, a sieve is no larger than that.
+_SIEVE_BITS = 64 * MAX_BROADCAST_KEYS
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -49,6 +54,18 @@ def key_filter(keys: DataFrame, ranges: int = 64) -> Callable[[DataFrame], DataF
     return narrow
 
 
+def key_sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps all rows that match ``keys`` and a few others, for rows too wide to shuffle for that.
+
+    Each key sets one bit of a broadcast bitmap, whose size is bounded. Ten million keys let a seventh of the
+    other rows through. The key columns must have the same types on both sides.
+    """
+    bit = F.pmod(F.xxhash64(*keys.columns), F.lit(_SIEVE_BITS))
+    bitmap = F.broadcast(materialize(pack_ids(keys.select(bit.alias("bit")), [], "bit").toDF("_block", "_bits")))
+    is_set = (F.shiftright(bit, 6) == F.col("_block")) & (F.bit_get("_bits", (bit % 64).cast("int")) == 1)
+    return lambda rows: rows.join(bitmap, is_set, "left_semi")
+
+
 def stack_rows(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, with null in the columns that a part lacks."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
