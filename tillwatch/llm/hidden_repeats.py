@@ -23,7 +23,7 @@ from tillwatch.llm.documents import KEY, key_columns, text_bytes
 from tillwatch.llm.passage_check import CANDIDATE_SPAN
 from tillwatch.llm.shingles import permuted, shingle_hashes
 from tillwatch.llm.stretches import new_stretches, shared_stretches
-from tillwatch.storage.scratch import materialize
+from tillwatch.storage.scratch import materialize, materialized
 
 # An open passage needs a source. A matched one can still be a source. For a copy, its original stands in.
 _IDLE, _OPEN, _MATCHED, _COPY = range(1, 5)
@@ -40,22 +40,33 @@ def hidden_candidates(
     docs: DataFrame, checked: DataFrame, shards: int, shingle_words: int, width: int, similarity: float
 ) -> DataFrame:
     """For each passage that matched nothing in ``checked``, candidates with similar earlier ones among the checked."""
-
-    def shard(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(shards)).cast("int").alias("shard")
-
     outcomes = checked.select(*KEY, "tried", "verified", "copied")
     rows = docs.select(*key_columns(), text_bytes().alias("text")).unionByName(outcomes, allowMissingColumns=True)
     find, finish = partial(_shingles, shingle_words, width), partial(_pieces, width, similarity)
-    pieces = shared_stretches(rows.select(shard("doc_id"), "*"), shards, find, finish, _PIECES)
-    pieces = materialize(pieces.withColumn("kind", F.unhex(F.md5(F.concat("shingles", "is_open")))))
+    pieces = shared_stretches(rows.select(_shard("doc_id", shards), "*"), shards, find, finish, _PIECES)
+    with (
+        materialized(pieces.withColumn("kind", F.unhex(F.md5(F.concat("shingles", "is_open"))))) as pieces,
+        materialized(_kinds(pieces)) as kinds,
+    ):
+        return materialize(_candidates(pieces, kinds, shards, width, similarity))
+
+
+def _shard(column: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(shards)).cast("int").alias("shard")
 
+
+def _kinds(pieces: DataFrame) -> DataFrame:
+    """One row for each kind, with the place of its earliest piece and the document of its latest."""
     kinds = pieces.groupBy("kind").agg(
         F.min(F.struct("doc_id", "first")).alias("earliest"),
         F.max("doc_id").alias("latest_id"),
         *(F.first(name).alias(name) for name in ("shingles", "is_open", "asks", "offers")),
     )
-    kinds = materialize(kinds.select("*", "earliest.*").drop("earliest"))
+    return kinds.select("*", "earliest.*").drop("earliest")
+
+
+def _candidates(pieces: DataFrame, kinds: DataFrame, shards: int, width: int, similarity: float) -> DataFrame:
+    """Search each kind once, and lay all its pieces beside the earliest sources found."""
     asks = kinds.selectExpr("explode(asks) AS key", "kind", "latest_id AS id").withColumn("asks", F.lit(True))
     entries = asks.union(kinds.selectExpr("explode(offers)", "kind", "doc_id", "false"))
     bounds = entries.groupBy("key").agg(
@@ -63,7 +74,7 @@ def hidden_candidates(
     )
     useful = entries.join(bounds.where("low < high"), "key").where("if(asks, id > low, id < high)")
     meetings = useful.join(kinds.drop("asks", "offers"), "kind")
-    meetings = meetings.select(shard("key"), "key", "asks", "kind", "id", "first", "shingles", "is_open")
+    meetings = meetings.select(_shard("key", shards), "key", "asks", "kind", "id", "first", "shingles", "is_open")
     found = map_groups(meetings, "shard", partial(_search, width, similarity), _FOUND)
 
     best = found.groupBy("kind", "offset").agg(F.min(F.struct("source_id", "source_start")).alias("source"))

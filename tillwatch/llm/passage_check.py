@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.batches import map_slices, per_slice
 from tillwatch.llm.documents import KEY, key_columns, text_bytes
 from tillwatch.llm.shingles import permuted, shingle_hashes
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import key_sieve, lookup_join
 
 SOURCE_KEY = ("source_id", "source_hash")
 # A candidate's starts begin within a span of this length, and reach at most a passage's width beyond it.
@@ -48,7 +48,7 @@ def shingle_pages(docs: DataFrame, shingle_words: int, width: int) -> DataFrame:
 
 
 def check_candidates(candidates: DataFrame, pages: DataFrame, width: int, similarity: float) -> DataFrame:
-    """For each candidate its ``matches``, and the starts that ``missed`` the similarity with their ``digests``.
+    """For each stored candidate its ``matches``, and the starts that ``missed`` the similarity with their ``digests``.
 
     A match is a run of verified passages, from the first to the last shingle that the source has too, with
     their lowest similarity. In a document that is its own source all passages miss.
@@ -58,8 +58,8 @@ def check_candidates(candidates: DataFrame, pages: DataFrame, width: int, simila
     """
 
     def with_shingles(rows: DataFrame, table: DataFrame, doc: str, start: Column, end: Column, name: str) -> DataFrame:
-        size = _SHINGLE.itemsize
-        found = lookup_join(rows.withColumn("page", F.floor(start / _PAGE)), table, [doc, "page"])
+        size, needed = _SHINGLE.itemsize, key_sieve(candidates.select(doc))(table)
+        found = lookup_join(rows.withColumn("page", F.floor(start / _PAGE)), needed, [doc, "page"])
         part = F.substring("shingles", start % _PAGE * size + 1, (end - start) * size)
         return found.withColumn(name, part).drop("shingles")
 

@@ -12,6 +12,7 @@
    ``hidden_candidates`` finds these by an exact similarity join, and they take step 4.
 """
 
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -27,8 +28,8 @@ from tillwatch.llm.hidden_repeats import hidden_candidates
 from tillwatch.llm.passage_check import CANDIDATE_SPAN, SOURCE_KEY, check_candidates, shingle_pages
 from tillwatch.llm.shingles import word_spans
 from tillwatch.llm.stretches import PACKS, new_stretches, packed, shared_stretches, unpacked
-from tillwatch.operators.joins import stack_rows
-from tillwatch.storage.scratch import materialize
+from tillwatch.operators.joins import key_sieve, stack_rows
+from tillwatch.storage.scratch import materialize, materialized
 
 _CANDIDATES = "doc_id long, source_id long, shift int, first int, last int"
 _CUT = "struct<text: string, spans: array<struct<start: int, end: int>>>"
@@ -68,19 +69,24 @@ def repeated_passages(
 
     texts = docs.select(shard, "doc_id", text_bytes().alias("text")).repartition("shard").distinct()
     windows = shared_stretches(texts, shards, partial(compact_windows, shingle_words, width, hashes), packed, PACKS)
-    candidates = materialize(shared_stretches(materialize(windows), shards, intersect, _aligned, _CANDIDATES))
-
-    involved = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
-    pages = materialize(shingle_pages(docs.join(involved, "doc_id", "left_semi").distinct(), shingle_words, width))
-    checked = materialize(check_candidates(candidates, pages, width, similarity))
-    misses = checked.where(F.size("missed") > 0).select(shard, "doc_id", "missed", "digests")
-    verbatim = shared_stretches(misses, shards, partial(_by_digest, width), _aligned, _CANDIDATES)
-    verbatim = materialize(verbatim.where("doc_id != source_id"))
-    checked = checked.union(materialize(check_candidates(verbatim, pages, width, similarity)))
-    hidden = materialize(hidden_candidates(docs, checked, shards, shingle_words, width, similarity))
-    checked = checked.union(check_candidates(hidden, pages, width, similarity))
-    matches = checked.select(*KEY, *SOURCE_KEY, "shift", F.inline_outer("matches")).dropna()
-    return materialize(_joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1)))
+    with ExitStack() as tables:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(materialized(rows))
+
+        with materialized(windows) as windows:
+            candidates = stored(shared_stretches(windows, shards, intersect, _aligned, _CANDIDATES))
+        involved = key_sieve(candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")))(docs)
+        pages = stored(shingle_pages(involved.distinct(), shingle_words, width))
+        checked = stored(check_candidates(candidates, pages, width, similarity))
+        misses = checked.where(F.size("missed") > 0).select(shard, "doc_id", "missed", "digests")
+        verbatim = shared_stretches(misses, shards, partial(_by_digest, width), _aligned, _CANDIDATES)
+        verbatim = stored(verbatim.where("doc_id != source_id"))
+        checked = checked.union(stored(check_candidates(verbatim, pages, width, similarity)))
+        hidden = hidden_candidates(involved, checked, shards, shingle_words, width, similarity)
+        checked = checked.union(check_candidates(hidden, pages, width, similarity))
+        matches = checked.select(*KEY, *SOURCE_KEY, "shift", F.inline_outer("matches")).dropna()
+        return materialize(_joined_up(matches.withColumn("end", F.col("end") + shingle_words - 1)))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

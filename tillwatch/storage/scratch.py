@@ -23,8 +23,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets later readers prune columns, and tells the planner the true size. Nothing needs
     the shuffles behind the table again, so Spark is told to free their disk space at once.
     """
+    return _stored(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table's new folder is removed on leaving the block."""
+    folder = Folder(rows.sparkSession, scratch_folder(rows.sparkSession))
+    with folder.drafts() as drafts:
+        yield _stored(rows, f"{folder.path}/{drafts}/rows")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
