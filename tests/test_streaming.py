@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests import brute_force
-from tests.support import assert_same_rows, scanned_rows, stop_before_commit, table_frame, write_rows
+from tests.support import assert_same_rows, scanned_rows, shuffled_rows, stop_before_commit, table_frame, write_rows
 from tests.worked_example import NOW, WORKED_EXAMPLE
 from tillwatch.functions.clock import DAY_MS, HOUR_MS, run_date_of
 from tillwatch.operators import joins
 from tillwatch.plans.metrics.health import merchant_health
+from tillwatch.storage.tables import Batch
 from tillwatch.streaming import health
 from tillwatch.streaming.activity import MerchantActivity
 from tillwatch.streaming.customers import NewCustomers
@@ -67,6 +68,13 @@ def order(time: int | None, decision: str = "APPROVE", order_id: int = 1) -> tup
     return order_id, 1, 1, time, "1.00", decision
 
 
+def orders_with_a_line(count: int) -> dict[str, list[tuple]]:
+    return {
+        "purchase": [order(NOW, order_id=number) for number in range(count)],
+        "cart_item": [(number, number, 1) for number in range(count)],
+    }
+
+
 @pytest.mark.parametrize(
     ("job_type", "commits_per_batch", "expected"),
     [
@@ -130,6 +138,19 @@ def test_a_small_batch_of_facts_reads_only_the_pages_around_it(feed):
     assert scanned and max(scanned) < 3 * 2000 + 100
 
 
+def test_a_large_batch_of_facts_is_not_shuffled_to_look_itself_up(feed):
+    def measuring(gains: DataFrame, batch: Batch) -> None:
+        shuffled.extend(shuffled_rows(gains))
+        accumulate(gains, batch)
+
+    stream, shuffled = feed(MerchantHealth), []
+    accumulate = stream.job._totals.accumulate
+    with mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0):
+        with mock.patch.object(stream.job._totals, "accumulate", measuring):
+            assert stream.run(**orders_with_a_line(5000)).first().order_line_count_global == 5000
+    assert sum(shuffled) < 4 * 5000 + 100
+
+
 def test_a_late_row_withdraws_an_alert(feed):
     alerts, hour = feed(SlidingReviewAlerts), NOW - 5 * HOUR_MS
     raised = alerts.run(purchase=[order(hour, "REVIEW")] * 3 + [order(hour)] * 7)

@@ -35,16 +35,10 @@ def key_filter(keys: DataFrame, ranges: int = 64) -> Callable[[DataFrame], DataF
     stored in its order, or ids rise with time, only the Parquet pages around the keys are then read. The
     distinct keys are broadcast if they are few, and otherwise joined.
     """
-    keys, leading = keys.dropna().distinct(), keys.columns[0]
-    count, lowest, highest = keys.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    count, in_spans = _key_spans(keys, ranges)
     if not count:
         return lambda rows: rows.limit(0)
-    spans = [(lowest, highest)]
-    if ranges > 1:
-        width = 1 if count <= ranges else (highest - lowest) // (ranges - 1) + 1
-        part = F.floor(F.col(leading) / float(width))
-        spans = keys.groupBy(part.alias("part")).agg(F.min(leading), F.max(leading)).drop("part").collect()
-    in_spans = " OR ".join(f"{leading} >= {low} AND {leading} <= {high}" for low, high in sorted(spans))
+    keys = keys.dropna().distinct()
 
     def narrow(rows: DataFrame) -> DataFrame:
         if count > MAX_BROADCAST_KEYS:
@@ -54,6 +48,35 @@ def key_filter(keys: DataFrame, ranges: int = 64) -> Callable[[DataFrame], DataF
     return narrow
 
 
+def range_filter(keys: DataFrame, ranges: int = 16) -> Callable[[DataFrame], DataFrame]:
+    """The ranges of ``key_filter`` without its join, which would shuffle the table if the keys are many.
+
+    Rows near the keys stay as well. Of each value of the first column, all rows stay or none.
+    """
+    _, in_spans = _key_spans(keys, ranges)
+    return lambda rows: rows.where(in_spans)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are so few that their keys would be broadcast."""
+    return rows.count() <= MAX_BROADCAST_KEYS
+
+
+def _key_spans(keys: DataFrame, ranges: int) -> tuple[int, str]:
+    """The distinct keys' number, to within a few percent, and an SQL condition that covers them. None is shuffled."""
+    keys, leading = keys.dropna(), keys.columns[0]
+    number = F.approx_count_distinct(F.xxhash64(*keys.columns))
+    count, lowest, highest = keys.agg(number, F.min(leading), F.max(leading)).first()
+    if lowest is None:
+        return 0, "false"
+    spans = [(lowest, highest)]
+    if ranges > 1:
+        width = 1 if count <= ranges else (highest - lowest) // (ranges - 1) + 1
+        part = F.floor(F.col(leading) / float(width))
+        spans = keys.groupBy(part.alias("part")).agg(F.min(leading), F.max(leading)).drop("part").collect()
+    return count, " OR ".join(f"{leading} >= {low} AND {leading} <= {high}" for low, high in sorted(spans))
+
+
 def key_sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that keeps all rows that match ``keys`` and a few others, for rows too wide to shuffle for that.
 

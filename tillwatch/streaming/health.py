@@ -1,11 +1,13 @@
 """Keep every merchant's metrics row current while the four fact tables arrive as streams."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.windows import Windows, per_window, window_columns
-from tillwatch.operators.joins import key_filter, stack_rows
+from tillwatch.operators.joins import fits_broadcast, key_filter, range_filter, stack_rows
 from tillwatch.plans.lines import cart_lines, own_lines
 from tillwatch.plans.metrics.totals import (
     BASE_METRICS,
@@ -25,12 +27,16 @@ _TOTALS_SCHEMA = "merchant_id bigint, " + ", ".join(
 # Of the rows of one line or return: the windows that it is in now and was not in before the batch.
 _GAINED_WINDOWS = "bit_or(windows) & ~bit_or(IF(is_new OR partner_is_new, 0, windows))"
 
+# Makes of some keys a step that keeps all their rows.
+_Lookup = Callable[[DataFrame], Callable[[DataFrame], DataFrame]]
+
 
 class MerchantHealth(StreamJob):
     """The rows of ``merchant_health`` for fixed window bounds, over everything that has arrived.
 
     A line or a detail counts once its counterpart is there, so all arrivals are kept. A batch looks up only
     the lines and returns that it touches, and adds to the totals what the pairs with a new row bring.
+    Others bring nothing, so a large batch takes whole ranges of ids instead of shuffling them to pick its own.
     """
 
     inputs = FACT_TABLES
@@ -53,18 +59,19 @@ class MerchantHealth(StreamJob):
         self._arrivals.append(rows, batch)
         new, known = self._arrivals.read_batch(batch), self._arrivals.read_marking(batch)
         order_gains = purchase_totals(_table(new, "purchase"), self._windows)
-        gains = stack_rows(order_gains, self._line_gains(new, known), self._return_gains(new, known))
+        near = key_filter if fits_broadcast(new) else range_filter
+        gains = stack_rows(order_gains, self._line_gains(new, known, near), self._return_gains(new, known, near))
         self._totals.accumulate(gains, batch)
         self._metrics.upsert(health_rows(self._totals.read_batch(batch)), batch)
 
     def read(self) -> DataFrame:
         return self._metrics.read()
 
-    def _line_gains(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        lines = _touched_lines(new, known)
+    def _line_gains(self, new: DataFrame, known: DataFrame, near: _Lookup) -> DataFrame:
+        lines = _touched_lines(new, known, near)
         orders = (
             _table(known, "purchase", "partner_is_new")
-            .transform(key_filter(lines.selectExpr("purchase_order AS order_id")))
+            .transform(near(lines.selectExpr("purchase_order AS order_id")))
             .select("order_id", "merchant_id", self._windows.of("timestamp").alias("windows"), "partner_is_new")
         )
         return (
@@ -75,8 +82,8 @@ class MerchantHealth(StreamJob):
             .agg(*per_window("order_line_count", "count(*)"))
         )
 
-    def _return_gains(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        touched = known.transform(key_filter(new.select("return_id")))
+    def _return_gains(self, new: DataFrame, known: DataFrame, near: _Lookup) -> DataFrame:
+        touched = known.transform(near(new.select("return_id")))
         requests = _table(touched, "return_request", "is_new")
         details = _table(touched, "return_details", "partner_is_new")
         only_if_new = {
@@ -93,9 +100,9 @@ def _table(arrivals: DataFrame, name: str, newness: str | None = None) -> DataFr
     return arrivals.where(F.col("table_name") == name).select(*SCHEMAS[name].names, *marks)
 
 
-def _touched_lines(new: DataFrame, known: DataFrame) -> DataFrame:
+def _touched_lines(new: DataFrame, known: DataFrame, near: _Lookup) -> DataFrame:
     """All rows of the line ids that are new, or that stand under an order with a new row."""
     lines = _table(known, "cart_item", "is_new")
-    of_new_orders = key_filter(_table(new, "purchase").selectExpr("order_id AS purchase_order"))
+    of_new_orders = near(_table(new, "purchase").selectExpr("order_id AS purchase_order"))
     touched = _table(new, "cart_item").union(of_new_orders(_table(known, "cart_item")))
-    return lines.transform(key_filter(touched.select("id")))
+    return lines.transform(near(touched.select("id")))
