@@ -18,7 +18,7 @@ from tillwatch.plans.metrics.health import merchant_health, merchant_health_sing
 from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.orders.decisions import review_audit_sample
 from tillwatch.plans.report.grid import top_wow_movers
-from tillwatch.plans.report.targets import report_entries
+from tillwatch.plans.report.targets import report_entries, report_entries_at
 from tillwatch.plans.trends.periods import calendar_rollup
 from tillwatch.plans.trends.reviews import review_rate_shift_alerts
 from tillwatch.sources.schemas import SCHEMAS
@@ -167,3 +167,10 @@ def test_a_guest_accounts_trailing_day_is_not_added_up_row_by_row(spark, generat
     every_second = {"purchase": generated("purchase", "id", 1, 1, "id * 1000", 1, "NULL")}
     errors = customer_order_velocity(spark, every_second).selectExpr("orders_24h - least(order_ms div 1000, 86400) - 1")
     assert_same_rows(errors.distinct(), [(0,)])
+
+
+def test_several_runs_share_their_joins_and_equal_single_runs(spark, odd):
+    instants = [NOW - 2 * DAY_MS, NOW]
+    for as_of_ms, entries in zip(instants, report_entries_at(spark, odd, instants), strict=True):
+        assert not re.search("purchase_order|quantity", "".join(scans(spark, entries)))
+        assert_same_rows(entries, report_entries(spark, odd, as_of_ms))

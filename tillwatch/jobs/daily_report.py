@@ -91,10 +91,15 @@ def daily_metrics_csv(
     return read_metrics_file(spark, f"{output}/{metrics_file_name(run_date_of(as_of_ms))}")
 
 
-def write_metrics_file(spark: SparkSession, source: Source, as_of_ms: int, output: str) -> DataFrame | None:
-    """Write the day's file and the missing merchants. Return the file's rows, or None if it has none."""
+def write_metrics_file(
+    spark: SparkSession, source: Source, as_of_ms: int, output: str, entries: DataFrame | None = None
+) -> DataFrame | None:
+    """Write the day's file and the missing merchants. Return the file's rows, or None if it has none.
+
+    Several runs over the same tables are cheaper if each is given its ``entries`` from ``report_entries_at``.
+    """
     run_date = run_date_of(as_of_ms)
-    entries = even_slices(report_entries(spark, source, as_of_ms), "list_position")
+    entries = even_slices(report_entries(spark, source, as_of_ms) if entries is None else entries, "list_position")
     listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
     without_page = entries.where(F.col("reason").isNotNull())
     if listed == missing and _has_outputs(spark, output, run_date):

@@ -4,7 +4,7 @@ Each fact is reduced to one row per merchant before the facts meet, so they neve
 Repeated source rows count again, except in the two distinct counts (lines and returns).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from tillwatch.functions.windows import WINDOW_NAMES, Windows, per_window, windo
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.lines import line_blocks, own_lines
 from tillwatch.sources.snapshot import Source, read_table
+from tillwatch.storage.scratch import materialize
 
 # The ten metrics, in the order of the metrics row and of the report's lines.
 METRICS = (
@@ -79,14 +80,26 @@ def purchase_totals(purchase: DataFrame, windows: Windows) -> DataFrame:
 
 def line_totals(purchase: DataFrame, cart_item: DataFrame, windows: Windows) -> DataFrame:
     """Distinct own lines per window, dated by their orders."""
-    orders = purchase.select("order_id", "merchant_id", windows.of("timestamp").alias("windows"))
-    return (
-        own_lines(orders, line_blocks(cart_item))
+    return _line_totals_of_runs(purchase, cart_item, [windows])[0]
+
+
+def _line_totals_of_runs(purchase: DataFrame, cart_item: DataFrame, runs: Sequence[Windows]) -> list[DataFrame]:
+    numbers = range(len(runs))
+    dated = (runs[no].of("timestamp").alias(f"windows_{no}") for no in numbers)
+    bitmaps = (ids for no in numbers for ids in per_window(f"ids_{no}", "bit_or(ids)", f"windows_{no}", empty=0))
+    counts = (
+        own_lines(purchase.select("order_id", "merchant_id", *dated), line_blocks(cart_item))
         .groupBy("merchant_id", "block")
-        .agg(*per_window("ids", "bit_or(ids)", empty=0))
+        .agg(*bitmaps)
         .groupBy("merchant_id")
-        .agg(*(F.expr(f"sum(bit_count(ids_{window})) AS order_line_count_{window}") for window in WINDOW_NAMES))
+        .agg(*(F.expr(f"sum(bit_count({ids})) AS {ids}") for no in numbers for ids in window_columns(f"ids_{no}")))
     )
+    counts, names = _shared_by(runs, counts), window_columns("order_line_count")
+    return [counts.select("merchant_id", *window_columns(f"ids_{no}")).toDF("merchant_id", *names) for no in numbers]
+
+
+def _shared_by(runs: Sequence[Windows], rows: DataFrame) -> DataFrame:
+    return materialize(rows) if len(runs) > 1 else rows
 
 
 def detail_totals(return_details: DataFrame, *apart_by: str) -> DataFrame:
@@ -135,12 +148,18 @@ def return_totals(valued: DataFrame, windows: Windows, counted_in: str = "bit_or
 
 def merchant_totals(facts: Facts, windows: Windows) -> DataFrame:
     """The base metrics of every merchant with purchases; null where it has no own lines or no returns."""
-    requests = valued_requests(facts.return_request, facts.return_details)
-    return (
+    return merchant_totals_of_runs(facts, [windows])[0]
+
+
+def merchant_totals_of_runs(facts: Facts, runs: Sequence[Windows]) -> list[DataFrame]:
+    """The ``merchant_totals`` of each of a few runs. Lines meet their orders, and requests their details, only once."""
+    requests = _shared_by(runs, valued_requests(facts.return_request, facts.return_details))
+    return [
         purchase_totals(facts.purchase, windows)
-        .join(line_totals(facts.purchase, facts.cart_item, windows), "merchant_id", "left")
+        .join(lines, "merchant_id", "left")
         .join(return_totals(requests, windows), "merchant_id", "left")
-    )
+        for windows, lines in zip(runs, _line_totals_of_runs(facts.purchase, facts.cart_item, runs))
+    ]
 
 
 def reported(totals: DataFrame) -> DataFrame:

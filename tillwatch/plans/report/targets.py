@@ -1,5 +1,7 @@
 """The merchants on the report's list: their names, their metrics, and who gets no page."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillwatch.functions.windows import Windows
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.operators.ordering import even_slices, running
 from tillwatch.plans.lines import cart_lines, own_lines
-from tillwatch.plans.metrics.totals import Facts, merchant_totals
+from tillwatch.plans.metrics.totals import Facts, merchant_totals_of_runs
 from tillwatch.sources.snapshot import Source, read_table
 
 # What the report calls a merchant that the merchant table lacks.
@@ -33,13 +35,20 @@ def report_entries(spark: SparkSession, source: Source, as_of_ms: int, targets:
 
     The entries are the rows of ``targets``, by default those of the source's ``report_target``.
     """
+    return report_entries_at(spark, source, [as_of_ms], targets)[0]
+
+
+def report_entries_at(
+    spark: SparkSession, source: Source, instants_ms: Sequence[int], targets: DataFrame | None = None
+) -> list[DataFrame]:
+    """The ``report_entries`` at each of a few instants. The joins of the fact tables are made once for all."""
     if targets is None:
         targets = read_table(spark, source, "report_target")
     facts = Facts.read(spark, source).of_merchants(key_filter(targets.select("merchant_id"), ranges=1))
-    totals = merchant_totals(facts, Windows.at(as_of_ms))
+    runs = merchant_totals_of_runs(facts, [Windows.at(as_of_ms) for as_of_ms in instants_ms])
     named = named_targets(targets, read_table(spark, source, "merchant"))
     reason = _reason(F.col("order_count_global").isNull(), F.col("order_line_count_global").isNull())
-    return lookup_join(named, totals, ["merchant_id"], "left").withColumn("reason", reason)
+    return [lookup_join(named, totals, ["merchant_id"], "left").withColumn("reason", reason) for totals in runs]
 
 
 def merchant_names(spark: SparkSession, source: Source) -> DataFrame:

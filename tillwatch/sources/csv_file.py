@@ -42,7 +42,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType) -> DataFra
     if header is None or header.value != ",".join(schema.names):
         raise SchemaMismatchError(f"{path} does not begin with the header {','.join(schema.names)}")
 
-    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     lines = running(lines, [], ["line_id"], totals={"quotes_so_far": quotes})
     starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
