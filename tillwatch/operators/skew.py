@@ -1,22 +1,39 @@
-"""Set apart the keys that need a plan of their own."""
+"""Keep tasks small, and set apart the keys that need a plan of their own."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.storage.scratch import materialize
 
+# Grouping and sorting so many narrow rows takes a task some hundreds of megabytes at most.
+ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_by_heat(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def task_count(table: DataFrame) -> int:
+    """Enough partitions for about ``ROWS_PER_TASK`` of a table's rows in each, and for every core.
+
+    Adaptive execution sizes partitions by their compressed bytes and never makes more than the session's number,
+    which says little about the hash tables and sorts built from them. A stream cannot be counted, and its state
+    has the session's number.
+    """
+    if table.isStreaming:
+        return shuffle_partitions(table)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return (table.count() // (ROWS_PER_TASK * cores) + 1) * cores
+
+
+def split_by_heat(rows: DataFrame, key: str, tasks: int = 1) -> tuple[DataFrame, DataFrame]:
     """The rows of the ordinary keys, and those of the hot ones. Keys must not be null.
 
-    A key is hot if it alone would fill over half of an average shuffle partition. So an ordinary key fits
-    in one task, and the hot keys, which are broadcast, are fewer than twice the partitions.
+    A key is hot if it alone would fill over half of an average shuffle partition, of which there are at least
+    ``tasks``. So an ordinary key fits in one task, and the hot keys, which are broadcast, are fewer than twice
+    the partitions.
     """
     counts = rows.groupBy(key).count()
-    half_partition = counts.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows))
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * max(shuffle_partitions(rows), tasks))
     hot_keys = F.broadcast(materialize(counts.where(F.col("count") > half_partition).select(key)))
     return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")

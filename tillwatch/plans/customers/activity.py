@@ -9,7 +9,7 @@ from tillwatch.operators.joins import stack_rows
 from tillwatch.operators.ordering import top_per_group
 from tillwatch.operators.series import trailing_sum
 from tillwatch.operators.similarity import nearest_sets
-from tillwatch.operators.skew import split_by_heat
+from tillwatch.operators.skew import split_by_heat, task_count
 from tillwatch.sources.snapshot import Source, read_table
 
 _MINUTES_PER_DAY = DAY_MS // MINUTE_MS
@@ -22,8 +22,9 @@ def customer_order_velocity(spark: SparkSession, source: Source) -> DataFrame:
     Orders at all merchants count, which explains review spikes that one merchant's rows cannot.
     """
     purchase = read_table(spark, source, "purchase")
-    ordinary, hot = split_by_heat(purchase.where("customer_id IS NOT NULL AND timestamp >= 0"), "customer_id")
-    in_one_task = _trailing_day(_moments(ordinary.repartition("customer_id")), "customer_id")
+    tasks = task_count(purchase)
+    ordinary, hot = split_by_heat(purchase.where("customer_id IS NOT NULL AND timestamp >= 0"), "customer_id", tasks)
+    in_one_task = _trailing_day(_moments(ordinary.repartition(tasks, "customer_id")), "customer_id")
     velocity = stack_rows(in_one_task, _trailing_day_in_parallel(_moments(hot)))
     return money_as_double(velocity.select("customer_id", "order_ms", *_DAY_SUMS, "previous_order_ms"))
 
