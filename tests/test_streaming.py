@@ -151,6 +151,18 @@ def test_a_large_batch_of_facts_is_not_shuffled_to_look_itself_up(feed):
     assert sum(shuffled) < 4 * 5000 + 100
 
 
+def test_a_large_batch_of_lines_is_not_shuffled_to_look_itself_up(feed):
+    def measuring(matches: DataFrame, batch: Batch) -> None:
+        shuffled.extend(shuffled_rows(matches))
+        upsert(matches, batch)
+
+    stream, shuffled = feed(OrderLines), []
+    upsert = stream.job._matches.upsert
+    with mock.patch.object(joins, "MAX_BROADCAST_KEYS", 0), mock.patch.object(stream.job._matches, "upsert", measuring):
+        assert_same_rows(stream.run(**orders_with_a_line(5000)), [(n, n, 1, NOW) for n in range(5000)])
+    assert sum(shuffled) <= 4 * 5000
+
+
 def test_a_late_row_withdraws_an_alert(feed):
     alerts, hour = feed(SlidingReviewAlerts), NOW - 5 * HOUR_MS
     raised = alerts.run(purchase=[order(hour, "REVIEW")] * 3 + [order(hour)] * 7)

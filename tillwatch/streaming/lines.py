@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import has_merchant
-from tillwatch.operators.joins import key_filter, lookup_join, stack_rows
+from tillwatch.operators.joins import fits_broadcast, key_filter, lookup_join, range_filter, stack_rows
 from tillwatch.plans.lines import OWN_ORDER, cart_lines
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 from tillwatch.streaming.job import StreamJob
@@ -16,7 +16,8 @@ class OrderLines(StreamJob):
     """Every own line with the earliest time of its order. Either may arrive first, by any margin.
 
     A stream-stream join would hold a huge order in one task and could not take back a time. So arrivals
-    wait in a table, and each batch matches the orders that it touches.
+    wait in a table, and each batch matches the orders that it touches. Others give no changed match, so a
+    large batch takes whole ranges of orders instead of shuffling them to pick its own.
     """
 
     inputs = ("purchase", "cart_item")
@@ -33,7 +34,8 @@ class OrderLines(StreamJob):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self._arrivals.append(rows, batch)
-        of_touched_orders = key_filter(self._arrivals.read_batch(batch).select(*OWN_ORDER))
+        new = self._arrivals.read_batch(batch).select(*OWN_ORDER)
+        of_touched_orders = key_filter(new) if fits_broadcast(new) else range_filter(new)
         touched = of_touched_orders(self._arrivals.read_marking(batch))
         time_before = F.min(F.when(~F.col("is_new"), F.col("order_ms")))
         has_changed = F.bool_and("is_new") | ~F.min("order_ms").eqNullSafe(time_before)
