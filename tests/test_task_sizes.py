@@ -11,6 +11,8 @@ from tests.worked_example import NOW
 from tillwatch.functions.clock import HOUR_MS
 from tillwatch.operators import skew
 from tillwatch.plans.customers.activity import customer_order_velocity
+from tillwatch.plans.trends.disruptions import daily_volume_anomalies, merchant_traffic_gaps
+from tillwatch.plans.trends.sliding import windows_by_day
 
 ORDERS = 4000
 TASKS = 40
@@ -41,3 +43,10 @@ def test_order_velocity_takes_more_tasks_for_more_orders(spark, source):
     velocity = customer_order_velocity(spark, source)
     assert wide_shuffles(velocity) == 1
     assert velocity.agg(F.sum("orders_24h"), F.count("previous_order_ms")).first() == (ORDERS, ORDERS - 1000)
+
+
+def test_every_kind_of_alert_takes_more_tasks_for_more_orders(spark, source):
+    windows = windows_by_day(source["purchase"])
+    for alerts in (merchant_traffic_gaps(spark, source), daily_volume_anomalies(spark, source), windows):
+        assert wide_shuffles(alerts) >= 1
+    assert windows.select(F.inline("windows")).agg(F.sum("review_count")).first() == (24 * ORDERS,)

@@ -8,7 +8,7 @@ from tillwatch.functions.measures import has_merchant
 from tillwatch.operators.joins import lookup_join, stack_rows
 from tillwatch.operators.quantiles import BUCKET_BITS, exact_quantiles, median_over, value_counts
 from tillwatch.operators.series import add_quiet_days, trailing_sum
-from tillwatch.operators.skew import split_by_heat
+from tillwatch.operators.skew import split_by_heat, task_count
 from tillwatch.plans.days import daily_order_counts
 from tillwatch.sources.snapshot import Source, read_table
 
@@ -22,34 +22,33 @@ def merchant_traffic_gaps(
 ) -> DataFrame:
     """Past and ongoing silences of at least ``min_gap_ms`` and ``min_factor`` times the median pause."""
     as_of_ms = run_time(as_of_ms)
-    times = (
-        read_table(spark, source, "purchase")
-        .where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, as_of_ms))
-        .select("merchant_id", F.col("timestamp").alias("start_ms"))
-    )
-    ordinary, hot = split_by_heat(times, "merchant_id")
+    purchase = read_table(spark, source, "purchase")
+    dated = purchase.where(has_merchant() & F.col("timestamp").between(FIRST_PLAUSIBLE_MS, as_of_ms))
+    times, tasks = dated.select("merchant_id", F.col("timestamp").alias("start_ms")), task_count(purchase)
+    ordinary, hot = split_by_heat(times, "merchant_id", tasks)
     length = F.col("end_ms") - F.col("start_ms")
     return (
-        stack_rows(_gaps_in_one_task(ordinary), _gaps_in_parallel(hot))
+        stack_rows(_gaps_in_one_task(ordinary, tasks), _gaps_in_parallel(hot, tasks))
         .withColumns({"is_open": F.col("next_ms").isNull(), "end_ms": F.coalesce("next_ms", F.lit(as_of_ms))})
         .where((length >= min_gap_ms) & (length >= F.col("usual_gap_ms") * min_factor))
         .select("merchant_id", "start_ms", "end_ms", "usual_gap_ms", "is_open")
     )
 
 
-def _gaps_in_one_task(times: DataFrame) -> DataFrame:
+def _gaps_in_one_task(times: DataFrame, tasks: int) -> DataFrame:
     """Each distinct order time with the merchant's next one, null after the last, and its median gap."""
-    gaps = times.repartition("merchant_id").distinct().withColumn("next_ms", _next("start_ms", "merchant_id"))
+    gaps = times.repartition(tasks, "merchant_id").distinct().withColumn("next_ms", _next("start_ms", "merchant_id"))
     return gaps.withColumn("usual_gap_ms", median_over("next_ms - start_ms", "merchant_id"))
 
 
-def _gaps_in_parallel(times: DataFrame) -> DataFrame:
+def _gaps_in_parallel(times: DataFrame, tasks: int) -> DataFrame:
     """The same for merchants too large for one task.
 
     Time is cut into slices of about 17 minutes. The gaps across the cuts need only each slice's two ends.
     """
     merchant_slice = ["merchant_id", "slice"]
-    times = times.distinct().withColumn("slice", F.shiftright("start_ms", BUCKET_BITS)).repartition(*merchant_slice)
+    times = times.distinct().withColumn("slice", F.shiftright("start_ms", BUCKET_BITS))
+    times = times.repartition(tasks, *merchant_slice)
     within = times.withColumn("next_ms", _next("start_ms", *merchant_slice)).dropna()
     across = (
         times.groupBy(*merchant_slice)
@@ -78,7 +77,8 @@ def daily_volume_anomalies(
     is not flagged for a single order.
     """
     as_of_ms = run_time(as_of_ms)
-    daily = daily_order_counts(read_table(spark, source, "purchase"), as_of_ms)
+    purchase = read_table(spark, source, "purchase")
+    daily = daily_order_counts(purchase, as_of_ms).repartition(task_count(purchase), "merchant_id")
     # A quiet day after a wholly quiet baseline cannot stand out, so long silences are not spelled out.
     last_affected_day = F.least(F.col("day") + baseline_days, F.lit(last_full_day(as_of_ms)))
     series = Window.partitionBy("merchant_id").orderBy("day")

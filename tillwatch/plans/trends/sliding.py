@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY_MS, FIRST_PLAUSIBLE_MS, HOUR_MS, LAST_CALENDAR_MS, period_no
 from tillwatch.functions.measures import has_merchant, is_review
+from tillwatch.operators.skew import task_count
 
 # By default a window is an alert with this many orders, of which this share was sent to review.
 MIN_ORDERS = 10
@@ -14,7 +15,10 @@ _HOURS_PER_DAY = DAY_MS // HOUR_MS
 
 
 def windows_by_day(purchase: DataFrame) -> DataFrame:
-    """Per merchant and ``day``, the start, orders and reviews of the 24 ``windows`` that begin on it."""
+    """Per merchant and ``day``, the start, orders and reviews of the 24 ``windows`` that begin on it.
+
+    A day's 48 counters outweigh the orders of most merchants, so the orders are shuffled and counted afterwards.
+    """
     day = period_no("timestamp", DAY_MS)
     windows = (
         f"""struct(day * {DAY_MS} + {start * HOUR_MS} AS window_start_ms,
@@ -28,6 +32,7 @@ def windows_by_day(purchase: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.array(day - 1, day)))
         .withColumn("hour", period_no("timestamp", HOUR_MS) - F.col("day") * _HOURS_PER_DAY)
         .withColumn("is_review", is_review())
+        .repartition(task_count(purchase), "merchant_id", "day")
         .groupBy("merchant_id", "day")
         .agg(F.expr(f"array({', '.join(windows)})").alias("windows"))
     )
