@@ -12,6 +12,7 @@ from tillwatch.functions.clock import HOUR_MS
 from tillwatch.operators import skew
 from tillwatch.plans.customers.activity import customer_order_velocity
 from tillwatch.plans.trends.disruptions import daily_volume_anomalies, merchant_traffic_gaps
+from tillwatch.plans.trends.periods import calendar_rollup
 from tillwatch.plans.trends.sliding import windows_by_day
 
 ORDERS = 4000
@@ -50,3 +51,18 @@ def test_every_kind_of_alert_takes_more_tasks_for_more_orders(spark, source):
     for alerts in (merchant_traffic_gaps(spark, source), daily_volume_anomalies(spark, source), windows):
         assert wide_shuffles(alerts) >= 1
     assert windows.select(F.inline("windows")).agg(F.sum("review_count")).first() == (24 * ORDERS,)
+
+
+def test_only_a_hot_key_is_dealt_to_lanes_and_no_member_is_split(source):
+    orders = source["purchase"]
+    dealt = orders.withColumn("lane", skew.lanes(orders, "merchant_id", "customer_id", TASKS))
+    assert dealt.where("lane != 0").groupBy("merchant_id").agg(F.count_distinct("lane")).collect() == [(0, TASKS - 1)]
+    assert dealt.select("merchant_id", "customer_id", "lane").distinct().count() == 1000
+
+
+def test_the_rollup_takes_more_tasks_for_more_orders(spark, source):
+    rollup = calendar_rollup(spark, source)
+    assert wide_shuffles(rollup) == 2
+    largest = rollup.where("grain = 'all'").orderBy(F.desc("order_count"))
+    expected = [(None, ORDERS, 1000), (0, ORDERS // 2, 500)]
+    assert largest.select("merchant_id", "order_count", "unique_customers").head(2) == expected

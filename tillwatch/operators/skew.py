@@ -1,6 +1,6 @@
 """Keep tasks small, and set apart the keys that need a plan of their own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.storage.scratch import materialize
@@ -33,7 +33,20 @@ def split_by_heat(rows: DataFrame, key: str, tasks: int = 1) -> tuple[DataFrame,
     ``tasks``. So an ordinary key fits in one task, and the hot keys, which are broadcast, are fewer than twice
     the partitions.
     """
-    counts = rows.groupBy(key).count()
-    half_partition = counts.agg(F.sum("count")).scalar() / (2 * max(shuffle_partitions(rows), tasks))
-    hot_keys = F.broadcast(materialize(counts.where(F.col("count") > half_partition).select(key)))
+    hot_keys = F.broadcast(materialize(_hot_keys(rows, key, max(shuffle_partitions(rows), tasks))))
     return rows.join(hot_keys, key, "left_anti"), rows.join(hot_keys, key, "left_semi")
+
+
+def lanes(rows: DataFrame, key: str, member: str, tasks: int) -> Column:
+    """A number that deals the members of a hot key to ``tasks`` lanes, and is 0 for any other key.
+
+    Partitioned by key and lane, a task has all rows of its members and the totals of only a few keys.
+    """
+    hot_keys = [row[key] for row in _hot_keys(rows, key, tasks).collect()]
+    return F.when(F.col(key).isin(hot_keys), F.pmod(F.xxhash64(member), F.lit(tasks))).otherwise(0)
+
+
+def _hot_keys(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    counts = rows.groupBy(key).count()
+    half_partition = counts.agg(F.sum("count")).scalar() / (2 * partitions)
+    return counts.where(F.col("count") > half_partition).select(key)

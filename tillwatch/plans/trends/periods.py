@@ -15,10 +15,13 @@ from tillwatch.functions.measures import (
 )
 from tillwatch.operators.joins import stack_rows
 from tillwatch.operators.series import add_quiet_days, trailing_sum
+from tillwatch.operators.skew import lanes, task_count
 from tillwatch.plans.days import with_full_day
 from tillwatch.plans.metrics.totals import valued_requests
 from tillwatch.sources.snapshot import Source, read_table
 
+_IS_PERIOD = "period_start IS NOT NULL OR grain = 'all'"
+
 
 def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, value, reviews and distinct customers by 'week', 'month' and 'all' time.
@@ -26,29 +29,40 @@ def calendar_rollup(spark: SparkSession, source: Source) -> DataFrame:
     Rows with a null merchant id are the totals of all merchants. Orders without a date count only in 'all'.
     """
     starts = F.struct(*(F.trunc(utc_date("timestamp"), grain).alias(grain) for grain in ("week", "month")))
-    orders = read_table(spark, source, "purchase").where(has_merchant()).withColumn("starts", starts)
+    purchase = read_table(spark, source, "purchase")
+    orders, tasks = purchase.where(has_merchant()).withColumn("starts", starts), task_count(purchase)
     measures = ["order_count", "order_value", "review_count"]
-    own_totals = orders.groupBy("merchant_id", F.array("starts").alias("periods")).agg(*order_measures())
-    totals = own_totals.withColumn("merchant_id", F.explode(F.array("merchant_id", F.lit(None))))
+    lane, period = ["merchant_id", "lane"], ["grain", "period_start"]
+    own = (
+        orders.withColumns(order_terms() | {"lane": lanes(orders, "merchant_id", "customer_id", tasks)})
+        .repartition(tasks, *lane)
+        .selectExpr("*", "stack(3, 'week', starts.week, 'month', starts.month, 'all', NULL) AS (grain, period_start)")
+        .where(_IS_PERIOD)
+        .groupBy(*lane, *period)
+        .agg(*sums(*measures), F.count_distinct("customer_id").alias("unique_customers"))
+    )
     # A customer crosses the shuffle once, with the set of their periods, and only then counts in each.
     buyers = orders.where(F.col("customer_id").isNotNull())
-    customers = (
-        buyers.groupBy(*among).agg(F.collect_set("starts").alias("periods"))
-        for among in (["merchant_id", "customer_id"], ["customer_id"])
+    customers = buyers.groupBy("customer_id").agg(F.collect_set("starts").alias("periods"))
+    totals = orders.groupBy(F.array("starts").alias("periods")).agg(*order_measures())
+    together = (
+        _in_each_period(stack_rows(totals, customers))
+        .groupBy(*period)
+        .agg(*sums(*measures), F.count("customer_id").alias("unique_customers"))
     )
+    own = own.repartition(tasks, "merchant_id").groupBy("merchant_id", *period)
+    return money_as_double(stack_rows(own.agg(*sums(*measures), *sums_or_zero("unique_customers")), together))
+
+
+def _in_each_period(rows: DataFrame) -> DataFrame:
+    """Each row once for every week and month among its ``periods``, and once for all time."""
     each_period = F.expr(
         """inline(concat(
             transform(array_distinct(periods.week), start -> struct('week' AS grain, start AS period_start)),
             transform(array_distinct(periods.month), start -> struct('month' AS grain, start AS period_start)),
             array(struct('all' AS grain, date(NULL) AS period_start))))"""
     )
-    return money_as_double(
-        stack_rows(totals, *customers)
-        .select("merchant_id", "customer_id", *measures, each_period)
-        .where("period_start IS NOT NULL OR grain = 'all'")
-        .groupBy("merchant_id", "grain", "period_start")
-        .agg(*sums(*measures), F.count("customer_id").alias("unique_customers"))
-    )
+    return rows.select("*", each_period).where(_IS_PERIOD)
 
 
 def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int | None = None) -> DataFrame:
