@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_metrics, session_settings
 from tests.worked_example import NOW
-from tillwatch.functions.clock import HOUR_MS
+from tillwatch.functions.clock import HOUR_MS, run_date_of
 from tillwatch.operators import skew
 from tillwatch.plans.customers.activity import customer_order_velocity
+from tillwatch.plans.metrics.rewind import rewound_health
+from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.trends.disruptions import daily_volume_anomalies, merchant_traffic_gaps
 from tillwatch.plans.trends.periods import calendar_rollup
 from tillwatch.plans.trends.sliding import windows_by_day
@@ -66,3 +68,11 @@ def test_the_rollup_takes_more_tasks_for_more_orders(spark, source):
     largest = rollup.where("grain = 'all'").orderBy(F.desc("order_count"))
     expected = [(None, ORDERS, 1000), (0, ORDERS // 2, 500)]
     assert largest.select("merchant_id", "order_count", "unique_customers").head(2) == expected
+
+
+def test_past_runs_take_more_tasks_for_more_orders(spark, source, empty):
+    lines = source["purchase"].selectExpr("order_id AS id", "order_id AS purchase_order", "merchant_id")
+    facts = Facts.read(spark, empty)._replace(purchase=source["purchase"], cart_item=lines.union(lines))
+    rows = rewound_health(facts, run_date_of(NOW), run_date_of(NOW))
+    assert wide_shuffles(rows) == 4
+    assert rows.agg(F.sum("order_count_global"), F.sum("order_line_count_global")).first() == (ORDERS, ORDERS)

@@ -15,7 +15,7 @@ from tillwatch.functions.clock import DAY_MS, midnight_ms
 from tillwatch.functions.measures import has_merchant, order_terms, sums
 from tillwatch.functions.windows import WINDOW_NAMES, window_columns
 from tillwatch.operators.joins import lookup_join, stack_rows
-from tillwatch.operators.skew import shuffle_partitions
+from tillwatch.operators.skew import lanes, task_count
 from tillwatch.plans.lines import OWN_ORDER, cart_lines
 from tillwatch.plans.metrics.totals import BASE_METRICS, RETURN_METRICS, Facts, health_rows, valued_requests
 
@@ -25,6 +25,7 @@ MAX_RUNS = 62
 _AGES = {"7d": (0, 7), "wow": (7, 8), "now": (0, 1)}
 _HORIZON_DAYS = 9
 _RUN_SETS = window_columns("runs")
+_LANE = ["merchant_id", "lane"]
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,13 @@ def rewound_health(facts: Facts, first_date: date, last_date: date) -> DataFrame
         raise ValueError(f"one pass covers 1 to {MAX_RUNS} run dates, not {runs.count}")
     purchase = facts.purchase.where(has_merchant()).withColumn("slot", runs.slot("timestamp"))
     purchase = purchase.withColumns(runs.counting("slot"))
-    reduced = (
-        stack_rows(purchase.withColumns(order_terms()), _lines(purchase, facts.cart_item), _returns(facts, runs))
-        .groupBy("merchant_id", *_RUN_SETS)
-        .agg(*sums(*BASE_METRICS))
-    )
+    tasks = max(task_count(table) for table in (facts.purchase, facts.cart_item, facts.return_request))
+    reduced = stack_rows(_orders(purchase, tasks), _lines(purchase, facts.cart_item, tasks), _returns(facts, runs))
     # The rows are about to multiply, so their number of partitions is not left to follow their present size.
     totals = (
-        reduced.repartition(shuffle_partitions(reduced), "merchant_id")
+        reduced.repartition(tasks, "merchant_id")
+        .groupBy("merchant_id", *_RUN_SETS)
+        .agg(*sums(*BASE_METRICS))
         .withColumn("run", F.explode(F.lit(list(range(runs.count)))))
         .where("bit_get(runs_global, run) = 1")
         .groupBy("merchant_id", "run")
@@ -89,9 +89,17 @@ def _total(metric: str, window: str) -> Column:
     return F.expr(f"coalesce({total}, 0)" if metric.endswith("count") else total).alias(f"{metric}_{window}")
 
 
-def _lines(purchase: DataFrame, cart_item: DataFrame) -> DataFrame:
-    lines = lookup_join(cart_lines(cart_item), _each_id_once(purchase, "order_id"), OWN_ORDER)
-    return _each_id_once(lines, "line_id").withColumn("order_line_count", F.lit(1))
+def _orders(purchase: DataFrame, tasks: int) -> DataFrame:
+    terms = order_terms()
+    orders = purchase.withColumns(terms | {"lane": lanes(purchase, "merchant_id", "order_id", tasks)})
+    return orders.repartition(tasks, *_LANE).groupBy(*_LANE, *_RUN_SETS).agg(*sums(*terms))
+
+
+def _lines(purchase: DataFrame, cart_item: DataFrame, tasks: int) -> DataFrame:
+    lines, orders = cart_lines(cart_item), _each_id_once(purchase.repartition(tasks, *OWN_ORDER), "order_id")
+    own = lookup_join(lines, orders, OWN_ORDER).withColumn("lane", lanes(lines, "merchant_id", "line_id", tasks))
+    once = _each_id_once(own.repartition(tasks, *_LANE), "lane", "line_id")
+    return once.groupBy(*_LANE, *_RUN_SETS).agg(F.count("*").alias("order_line_count"))
 
 
 def _returns(facts: Facts, runs: _Runs) -> DataFrame:
@@ -104,13 +112,14 @@ def _returns(facts: Facts, runs: _Runs) -> DataFrame:
     decided = opened.withColumns(
         {name: run_set.bitwiseAND(once_open) for name, run_set in runs.counting("decided").items()}
     )
-    return stack_rows(
+    terms = stack_rows(
         _each_id_once(opened, "return_id").withColumn("return_count", F.lit(1)),
         opened.select("merchant_id", *_RUN_SETS, "return_value"),
         decided.select("merchant_id", *_RUN_SETS, "approve_count", "decline_count"),
     )
+    return terms.groupBy("merchant_id", *_RUN_SETS).agg(*sums(*RETURN_METRICS))
 
 
-def _each_id_once(rows: DataFrame, id_column: str) -> DataFrame:
+def _each_id_once(rows: DataFrame, *id_columns: str) -> DataFrame:
     """One row per merchant and id, which counts in every run that one of its rows counts in."""
-    return rows.groupBy("merchant_id", id_column).agg(*(F.bit_or(name).alias(name) for name in _RUN_SETS))
+    return rows.groupBy("merchant_id", *id_columns).agg(*(F.bit_or(name).alias(name) for name in _RUN_SETS))
