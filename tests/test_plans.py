@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, session_settings, shuffled_rows
+from tests.support import assert_same_rows, final_plan, session_settings, shuffled_rows, write_snapshot
 from tests.worked_example import EIGHT_DAYS_AGO, NOW
 from tillwatch.functions.clock import DAY_MS
+from tillwatch.jobs.change_capture import ExtractChanges
 from tillwatch.operators import joins
 from tillwatch.operators.joins import key_filter, lookup_join
 from tillwatch.plans.customers.activity import customer_order_velocity, top_customers_per_merchant
@@ -174,3 +175,14 @@ def test_several_runs_share_their_joins_and_equal_single_runs(spark, odd):
     for as_of_ms, entries in zip(instants, report_entries_at(spark, odd, instants), strict=True):
         assert not re.search("purchase_order|quantity", "".join(scans(spark, entries)))
         assert_same_rows(entries, report_entries(spark, odd, as_of_ms))
+
+
+def test_extracts_shuffle_only_the_rows_around_their_changes(spark, tmp_path):
+    same = [(number, number // 3, 1) for number in range(20_000)]
+    removed, added = [(7, None, 5), (9, 1, 2), (9, 2, 1), (11, 3, 1), (11, 3, 1)], [(7, 5, None), (9, 1, 1), (9, 2, 2)]
+    old = write_snapshot(tmp_path / "old", cart_item=same + removed)
+    new = write_snapshot(tmp_path / "new", cart_item=added + same)
+    rows = ExtractChanges(spark, old, new, str(tmp_path))._differing_rows("cart_item")
+    assert sum(shuffled_rows(rows)) < 100
+    expected = [(*row, False) for row in removed] + [(*row, True) for row in added]
+    assert_same_rows(rows.select(*SCHEMAS["cart_item"].names, "is_added"), expected)

@@ -11,8 +11,12 @@ from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.sources.database import SPLIT_KEYS
 from tillwatch.sources.schemas import SCHEMAS
 from tillwatch.sources.snapshot import read_table
+from tillwatch.storage.scratch import materialize
 from tillwatch.storage.tables import StoredTable
 
+# The extracts are first compared by checksums of at most so many ranges of keys.
+_RANGES = 1 << 16
+
 
 class ExtractChanges:
     """The rows by which the extract ``new`` differs from ``old``. Each pair has its own table under ``output``.
@@ -49,8 +53,26 @@ class ExtractChanges:
         both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
         return both.withColumn("key_value", F.col(SPLIT_KEYS[table]))
 
+    def _in_changed_ranges(self, table: str) -> DataFrame:
+        """Those of ``_both`` whose range of keys has other rows in the new extract, so that no others are shuffled.
+
+        A range counts as unchanged if its number of rows and the sums of two 64-bit hashes of them are the same.
+        """
+        both, key, sign = self._both(table), F.col("key_value"), F.col("sign")
+        lowest, highest = both.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+        both = both.withColumn("key_range", F.expr(f"coalesce(key_value div {(highest - lowest) // _RANGES + 1}, 0)"))
+        # A hash skips nulls, so it is also told where they are. Halves of hashes add up without overflow.
+        names = SCHEMAS[table].names
+        nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(names))
+        hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), nulls, *names) for seed in range(2)}
+        halves = (F.expr(half) for name in hashes for half in (f"{name} >> 32", f"({name} << 32) >> 32"))
+        differs = F.greatest(*(F.sum(sign * term) != 0 for term in (1, *halves)))
+        ranges = both.withColumns(hashes).groupBy("key_range").agg(differs.alias("differs"))
+        changed = materialize(ranges.where("differs").select("key_range"))
+        return both.join(F.broadcast(changed), "key_range", "left_semi")
+
     def _differing_rows(self, table: str) -> DataFrame:
-        balance = self._both(table).groupBy(*SCHEMAS[table].names).agg(F.sum("sign").alias("surplus"))
+        balance = self._in_changed_ranges(table).groupBy(*SCHEMAS[table].names).agg(F.sum("sign").alias("surplus"))
         surplus = F.col("surplus")
         labels = {"key_value": F.col(SPLIT_KEYS[table]), "is_added": surplus > 0, "table_name": F.lit(table)}
         return repeated(balance.where(surplus != 0), F.abs(surplus)).withColumns(labels)
