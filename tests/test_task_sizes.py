@@ -11,6 +11,7 @@ from tests.worked_example import NOW
 from tillwatch.functions.clock import HOUR_MS, run_date_of
 from tillwatch.operators import skew
 from tillwatch.plans.customers.activity import customer_order_velocity
+from tillwatch.plans.customers.reach import rolling_unique_customers
 from tillwatch.plans.metrics.rewind import rewound_health
 from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.trends.disruptions import daily_volume_anomalies, merchant_traffic_gaps
@@ -76,3 +77,9 @@ def test_past_runs_take_more_tasks_for_more_orders(spark, source, empty):
     rows = rewound_health(facts, run_date_of(NOW), run_date_of(NOW))
     assert wide_shuffles(rows) == 4
     assert rows.agg(F.sum("order_count_global"), F.sum("order_line_count_global")).first() == (ORDERS, ORDERS)
+
+
+def test_rolling_customers_take_more_tasks_for_more_orders(spark, source):
+    active = rolling_unique_customers(spark, source)
+    assert wide_shuffles(active) == 2
+    assert active.agg(F.max("customers_1d"), F.max("customers_7d"), F.max("customers_28d")).first() == (12, 84, 336)

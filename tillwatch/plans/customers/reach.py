@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import run_time
-from tillwatch.functions.measures import has_merchant, ratio
+from tillwatch.functions.measures import has_merchant, ratio, sums
 from tillwatch.functions.windows import Windows, per_window, window_columns
 from tillwatch.operators.distinct import distinct_per_window
+from tillwatch.operators.skew import lanes, task_count
 from tillwatch.plans.days import with_full_day
 from tillwatch.sources.snapshot import Source, read_table
 
@@ -44,21 +45,27 @@ def rolling_unique_customers(
     work does not grow with the length of a span.
     """
     as_of_ms = run_time(as_of_ms)
+    purchase = read_table(spark, source, "purchase")
+    orders, tasks, lane = with_full_day(purchase, "timestamp", as_of_ms), task_count(purchase), ["merchant_id", "lane"]
     visits = (
-        with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
-        .select("merchant_id", "customer_id", "day")
+        orders.select("merchant_id", "customer_id", "day")
+        .withColumn("lane", lanes(orders, "merchant_id", "customer_id", tasks))
+        .repartition(tasks, *lane)
         .distinct()
-        .withColumn("next_day", F.lead("day").over(Window.partitionBy("merchant_id", "customer_id").orderBy("day")))
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy(*lane, "customer_id").orderBy("day")))
     )
     # The stretch of a span of 0 ends on the day of the visit, which marks the start of all the others.
     span = F.col("span")
     changes = (
         visits.withColumn("span", F.explode(F.lit([0, *spans])))
-        .groupBy("merchant_id", F.least(F.col("day") + span, "next_day").alias("day"))
+        .groupBy(*lane, F.least(F.col("day") + span, "next_day").alias("day"))
         .agg(
             F.bool_or(span == 0).alias("traded"),
             *(F.count(F.when(span == days, F.col("customer_id"))).alias(f"ends_{days}") for days in (0, *spans)),
         )
+        .repartition(tasks, "merchant_id")
+        .groupBy("merchant_id", "day")
+        .agg(F.bool_or("traded").alias("traded"), *sums(*(f"ends_{days}" for days in (0, *spans))))
     )
     so_far = Window.partitionBy("merchant_id").orderBy("day")
     active = {f"customers_{days}d": F.sum(F.col("ends_0") - F.col(f"ends_{days}")).over(so_far) for days in spans}
