@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import plan_metrics, session_settings
+from tests.support import plan_metrics, session_settings, shuffled_rows
 from tests.worked_example import NOW
 from tillwatch.functions.clock import HOUR_MS, run_date_of
 from tillwatch.operators import skew
@@ -15,7 +15,7 @@ from tillwatch.plans.customers.reach import rolling_unique_customers
 from tillwatch.plans.metrics.rewind import rewound_health
 from tillwatch.plans.metrics.totals import Facts
 from tillwatch.plans.trends.disruptions import daily_volume_anomalies, merchant_traffic_gaps
-from tillwatch.plans.trends.periods import calendar_rollup
+from tillwatch.plans.trends.periods import calendar_rollup, hourly_wow_series
 from tillwatch.plans.trends.sliding import windows_by_day
 
 ORDERS = 4000
@@ -83,3 +83,9 @@ def test_rolling_customers_take_more_tasks_for_more_orders(spark, source):
     active = rolling_unique_customers(spark, source)
     assert wide_shuffles(active) == 2
     assert active.agg(F.max("customers_1d"), F.max("customers_7d"), F.max("customers_28d")).first() == (12, 84, 336)
+
+
+def test_the_hourly_series_takes_one_shuffle_with_more_tasks_for_more_orders(spark, source):
+    hours = hourly_wow_series(spark, source)
+    assert wide_shuffles(hours) == 1 and shuffled_rows(hours) == [ORDERS]
+    assert hours.agg(F.sum("order_count")).first() == (ORDERS,)

@@ -71,9 +71,15 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int | None
     An hour that fell silent has a row too. ``count_delta`` is positive for a fall, as in the report.
     """
     as_of_ms = run_time(as_of_ms)
+    purchase = read_table(spark, source, "purchase")
+    # Hours a week apart land in one task, so a single shuffle serves both groupings.
+    series = ["merchant_id", "time_of_week"]
     hours = (
-        with_full_day(read_table(spark, source, "purchase"), "timestamp", as_of_ms)
-        .groupBy("merchant_id", (period_no("timestamp", HOUR_MS) * HOUR_MS).alias("hour_ms"))
+        with_full_day(purchase, "timestamp", as_of_ms)
+        .withColumn("hour_ms", period_no("timestamp", HOUR_MS) * HOUR_MS)
+        .withColumn("time_of_week", F.col("hour_ms") % WEEK_MS)
+        .repartition(task_count(purchase), *series)
+        .groupBy(*series, "hour_ms")
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("value"))
     )
     measures = ["order_count", "order_value", "wow_order_count", "wow_order_value"]
@@ -82,11 +88,12 @@ def hourly_wow_series(spark: SparkSession, source: Source, as_of_ms: int | None
             AS (hour_ms, {", ".join(measures)})"""
     )
     return money_as_double(
-        hours.select("merchant_id", in_both_roles)
+        hours.select(*series, in_both_roles)
         .where(in_full_days("hour_ms", as_of_ms))
-        .groupBy("merchant_id", "hour_ms")
+        .groupBy(*series, "hour_ms")
         .agg(*sums_or_zero(*measures))
         .withColumn("count_delta", F.col("wow_order_count") - F.col("order_count"))
+        .drop("time_of_week")
     )
 
 
