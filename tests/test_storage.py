@@ -1,13 +1,17 @@
 """Stored tables and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from queue import Queue
+from threading import Event
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, scanned_rows, shuffled_rows, stop_before_commit
+from tests.support import assert_same_rows, scanned_rows, session_settings, shuffled_rows, stop_before_commit
 from tillwatch.storage.scratch import materialize, scratch_folder
 from tillwatch.storage.tables import Batch, KeyedTable, StoredTable
 
@@ -132,6 +136,27 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, pairs):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_overlapping_intermediate_results_leave_the_session_as_it_was(spark, pairs, monkeypatch):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    write, waiting, while_writing = DataFrameWriter.parquet, Queue(), []
+
+    def held_write(*arguments: object, **options: object) -> None:
+        turn = Event()
+        waiting.put(turn)
+        assert turn.wait(timeout=60)
+        while_writing.append(spark.conf.get(cleanup))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", held_write)
+    with session_settings(spark, {cleanup: "false"}), ThreadPoolExecutor(2) as pool:
+        # Both writes begin before either ends, and the first to begin ends first.
+        writes = [(key, pool.submit(materialize, pairs((key, 0))), waiting.get(timeout=60)) for key in (1, 2)]
+        for key, stored, turn in writes:
+            turn.set()
+            assert stored.result().collect() == [(key, 0)]
+        assert (while_writing, spark.conf.get(cleanup)) == (["true", "true"], "false")
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "spark://host:7077"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

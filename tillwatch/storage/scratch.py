@@ -3,6 +3,8 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from tillwatch.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_earlier_cleanup: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -36,15 +40,29 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn shuffle cleanup on during a block.
+
+    A session's threads share the setting, so they share one stack of its earlier values: the last thread to leave
+    restores what the first one found.
+    """
+    with _cleanup_lock:
+        earlier = _earlier_cleanup.setdefault(spark, [])
+        earlier.append(spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, earlier.pop())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block. Unlike ``materialize`` this suits an endless stream."""
