@@ -1,12 +1,16 @@
 """Restating the daily facts, capturing changes between extracts, and the incident log."""
 
 from datetime import date
+from unittest import mock
 
-from tests.support import assert_same_rows, stop_before_commit, table_frame, write_snapshot
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, scanned_rows, session_settings, stop_before_commit, table_frame, write_snapshot
 from tests.worked_example import DAY_AGO, NOW, WORKED_EXAMPLE
 from tillwatch.functions.clock import DAY_MS, HOUR_MS
 from tillwatch.jobs.change_capture import ExtractChanges
 from tillwatch.jobs.daily_facts import daily_facts_table, merchant_daily_facts
+from tillwatch.jobs.extract import extract_snapshot
 from tillwatch.jobs.incident_log import incident_table, merchant_incident_log, merged_alerts
 from tillwatch.jobs.restatement import restate_daily_facts
 from tillwatch.sources.database import SPLIT_KEYS
@@ -64,6 +68,42 @@ def test_equal_rows_pair_off_and_a_rerun_replaces_the_pairs_changes(spark, tmp_p
     assert changes.removed("merchant").count() == 4
 
 
+def test_an_extract_reads_its_source_once(spark, example, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    tables = {name: read_table(spark, example, name) for name in SPLIT_KEYS}
+    tables["purchase"] = tables["purchase"].where(F.udf(lambda _: reads.add(1) or True, "boolean")("order_id"))
+    extract_snapshot(spark, tables, str(tmp_path))
+    assert reads.value == len(WORKED_EXAMPLE["purchase"])
+
+
+def test_extracts_are_read_whole_only_for_their_checksums(spark, example, tmp_path):
+    tables = {name: read_table(spark, example, name) for name in SPLIT_KEYS}
+    lines = spark.range(20_000, numPartitions=1).selectExpr("id", "id AS purchase_order", "1L AS merchant_id")
+    with session_settings(spark, {"parquet.page.row.count.limit": 1000}):
+        old, new = (
+            extract_snapshot(spark, tables | {"cart_item": lines.where(F.col("id") != lacking)}, str(tmp_path))
+            for lacking in (19_500, 500)
+        )
+    changes = ExtractChanges(spark, old, new, str(tmp_path))
+    with mock.patch.object(changes, "_both", wraps=changes._both) as both:
+        assert_same_rows(changes.capture(), [("cart_item", 500, "D", 1, 0), ("cart_item", 19_500, "I", 0, 1)])
+    assert both.call_count == len(SPLIT_KEYS)
+    assert scanned_rows(changes._differing_rows("cart_item")) <= 4 * 1000
+    assert scanned_rows(changes._differing_rows("purchase")) == 0
+    assert scanned_rows(changes._changed_keys("cart_item")) < 2 * 1000 + 100
+
+
+def test_null_repeated_negative_and_extreme_keys_are_captured(spark, tmp_path):
+    lowest, highest, same = -(2**63), 2**63 - 1, [(key, 1, 1) for key in (-(10**9), -5, 10**9)]
+    old = {"merchant": [(lowest, "a"), (None, "b"), *[(2, None)] * 2, (3, "")], "cart_item": [*same, (-70_001, 1, 1)]}
+    new = {"merchant": [(highest, "a"), *[(3, "")] * 3], "cart_item": [*same, (70_001, None, None), (None, 1, 1)]}
+    extracts = write_snapshot(tmp_path / "old", **old), write_snapshot(tmp_path / "new", **new)
+    merchants = [(lowest, "D", 1, 0), (highest, "I", 0, 1), (None, "U", 1, 0), (2, "D", 2, 0), (3, "U", 0, 2)]
+    lines = [(-70_001, "D", 1, 0), (70_001, "I", 0, 1), (None, "U", 0, 1)]
+    expected = [("merchant", *row) for row in merchants] + [("cart_item", *row) for row in lines]
+    assert_same_rows(ExtractChanges(spark, *extracts, str(tmp_path)).capture(), expected)
+
+
 def test_alerts_that_touch_or_lie_inside_another_are_one_incident(spark):
     alerts = [(1, 0, 50, "surge"), (1, 10, 20, "outage"), (1, 50, 60, "outage"), (1, 61, 70, "slump")]
     alerts.append((2, 0, 5, "surge"))

Pass over the extracts fewer times (extract_change_capture)

Symptom: Making and comparing two extracts went over each table of each of them seven times.
Evidence: Tables of 13.3 million rows took 192.7 million rows read, 104 scans and 178 stages. Whole passes served only to count the source, to find the key bounds, and to look the changed keys up in both extracts.
Fix: An extract notes its row counts and key bounds while it copies. A key's kind of change follows from the old extract and the stored changes alone, and the scan for differing rows skips wide stretches of unchanged keys.
Effect: at 1 GB of input CPU 1430 -> 1256 s, shuffle 4.35 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 12.23 -> 10.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 17981 -> 12142 s, shuffle 32.52 -> 32.09 GB, spill 11.67 -> 11.65 GB, read 73.64 -> 61.77 GB, longest task 118 -> 118 s, peak JVM execution memory of a task 1208 -> 839 MB; with hot keys, at 1 GB of input CPU 1294 -> 1266 s, shuffle 4.17 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 10.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,11 +1,13 @@
 """Find what the source inserted, changed and deleted between two extracts, where it keeps no change log."""
 
 import hashlib
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.jobs.extract import key_bounds
 from tillwatch.operators.copies import repeated
 from tillwatch.operators.joins import key_filter, stack_rows
 from tillwatch.sources.database import SPLIT_KEYS
@@ -16,6 +18,9 @@ from tillwatch.storage.tables import StoredTable
 
 # The extracts are first compared by checksums of at most so many ranges of keys.
 _RANGES = 1 << 16
+# A scan skips a gap of over so many unchanged ranges. A long filter for narrower ones costs more than it saves.
+_WIDE_GAP = _RANGES // 4
+_LOWEST_KEY, _HIGHEST_KEY = -(2**63), 2**63 - 1
 
 
 class ExtractChanges:
@@ -53,14 +58,21 @@ class ExtractChanges:
         both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
         return both.withColumn("key_value", F.col(SPLIT_KEYS[table]))
 
+    def _range_width(self, table: str) -> int:
+        """The keys to a range. No result depends on it, and only snapshots that noted no bounds are read for it."""
+        bounds = [key_bounds(self._spark, extract, table) for extract in (self._old, self._new)]
+        if None in bounds:
+            bounds = self._both(table).agg(F.min("key_value"), F.max("key_value")).collect()
+        keys = [key for key in chain(*bounds) if key is not None]
+        return (max(keys, default=0) - min(keys, default=0)) // _RANGES + 1
+
     def _in_changed_ranges(self, table: str) -> DataFrame:
         """Those of ``_both`` whose range of keys has other rows in the new extract, so that no others are shuffled.
 
         A range counts as unchanged if its number of rows and the sums of two 64-bit hashes of them are the same.
         """
-        both, key, sign = self._both(table), F.col("key_value"), F.col("sign")
-        lowest, highest = both.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
-        both = both.withColumn("key_range", F.expr(f"coalesce(key_value div {(highest - lowest) // _RANGES + 1}, 0)"))
+        width, sign = self._range_width(table), F.col("sign")
+        both = self._both(table).withColumn("key_range", F.expr(f"coalesce(key_value div {width}, 0)"))
         # A hash skips nulls, so it is also told where they are. Halves of hashes add up without overflow.
         names = SCHEMAS[table].names
         nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(names))
@@ -69,7 +81,8 @@ class ExtractChanges:
         differs = F.greatest(*(F.sum(sign * term) != 0 for term in (1, *halves)))
         ranges = both.withColumns(hashes).groupBy("key_range").agg(differs.alias("differs"))
         changed = materialize(ranges.where("differs").select("key_range"))
-        return both.join(F.broadcast(changed), "key_range", "left_semi")
+        in_spans = _covering([row.key_range for row in changed.collect()], width)
+        return both.where(in_spans).join(F.broadcast(changed), "key_range", "left_semi")
 
     def _differing_rows(self, table: str) -> DataFrame:
         balance = self._in_changed_ranges(table).groupBy(*SCHEMAS[table].names).agg(F.sum("sign").alias("surplus"))
@@ -78,15 +91,33 @@ class ExtractChanges:
         return repeated(balance.where(surplus != 0), F.abs(surplus)).withColumns(labels)
 
     def _changed_keys(self, table: str) -> DataFrame:
+        """A key's new rows are its old ones with the changes applied, so only the old extract is looked into."""
         changes = self._table.read_partition(table).select("key_value", "is_added")
-        holders = self._both(table).transform(key_filter(changes.select("key_value")))
-        change_type = F.when(F.min("sign") > 0, "I").when(F.max("sign") < 0, "D").otherwise("U")
+        old_keys = read_table(self._spark, self._old, table).select(F.col(SPLIT_KEYS[table]).alias("key_value"))
+        holders = old_keys.transform(key_filter(changes.select("key_value")))
+        is_added = F.col("is_added")
+        held, removed, added = F.count_if(is_added.isNull()), F.count_if(~is_added), F.count_if(is_added)
+        # A null is no key that one extract could have and the other lack.
+        change_type = F.when(F.isnull("key_value"), "U").when(held == 0, "I").when(held + added == removed, "D")
         return (
             stack_rows(changes, holders)
             .groupBy(F.lit(table).alias("table_name"), "key_value")
             .agg(
-                change_type.alias("change_type"),
-                F.count_if(~F.col("is_added")).alias("rows_removed"),
-                F.count_if("is_added").alias("rows_added"),
+                change_type.otherwise("U").alias("change_type"),
+                removed.alias("rows_removed"),
+                added.alias("rows_added"),
             )
         )
+
+
+def _covering(key_ranges: list[int], width: int) -> Column:
+    """A condition on ``key_value`` that holds in all these ranges, and lets a scan skip the wide gaps among them."""
+    if not key_ranges:
+        return F.lit(False)
+    gaps = [(below, above) for below, above in pairwise(sorted(key_ranges)) if above - below > _WIDE_GAP]
+    ends, key = sorted([min(key_ranges), *chain(*gaps), max(key_ranges)]), F.col("key_value")
+    covered = key.isNull()
+    for first, last in zip(ends[::2], ends[1::2]):
+        # Division rounds toward zero, so a range may lie on either side of its multiple of the width.
+        covered |= key.between(max((first - 1) * width, _LOWEST_KEY), min((last + 1) * width, _HIGHEST_KEY))
+    return covered
