@@ -11,7 +11,7 @@ It keeps five things in its output folder::
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import run_date_of, run_time
@@ -67,8 +67,9 @@ def source_to_report_run(
     targets = list_entries(_given_lists(spark, source, lists))
     extract = latest_snapshot(spark, extracts) if source is None else extract_snapshot(spark, source, extracts)
     reason = F.when(F.col("merchant_id").isNull(), "invalid").otherwise(F.col("reason"))
-    entries = materialize(report_entries(spark, extract, as_of_ms, targets).withColumn("reason", reason))
-    listed, missing = entries.agg(F.count("*"), F.count("reason")).first()
+    entries, counts = report_entries(spark, extract, as_of_ms, targets).withColumn("reason", reason), Observation()
+    entries = materialize(entries.observe(counts, F.count("*").alias("listed"), F.count("reason").alias("missing")))
+    listed, missing = counts.get["listed"], counts.get["missing"]
     without_page = entries.where(F.col("reason").isNotNull()).orderBy("file_id", "entry_no")
     if listed == missing:
         store_empty_run(without_page.select("file_id", "entry_no", "token", "reason"), missing, run_date, output)
@@ -78,10 +79,11 @@ def source_to_report_run(
     # A file is one source row, which bounds the size of these window partitions.
     page_no = F.row_number().over(Window.partitionBy("file_id").orderBy("entry_no"))
     records = health_rows(entries, "file_id", "entry_no", "merchant_name").withColumn("page_no", page_no)
-    records = records.orderBy("file_id", "page_no")
-    pages = records.withColumn("heading", page_heading(F.col("merchant_name"), F.col("merchant_id")))
     stored.missing.replace_partition(run_date, without_page)
-    stored.records.replace_partition(run_date, records)
+    stored.records.replace_partition(run_date, records.orderBy("file_id", "page_no"))
+    # The stored records have their page numbers, but a scan does not take their files in order.
+    pages = stored.records.read_partition(run_date).orderBy("file_id", "page_no")
+    pages = pages.withColumn("heading", page_heading(F.col("merchant_name"), F.col("merchant_id")))
     stored.pages.replace_partition(run_date, formatted_cells(pages, ["file_id", "page_no", "merchant_id", "heading"]))
     if missing:
         logger.warning("%d of %d list entries make no page; they are in %s", missing, listed, stored.missing.path)
